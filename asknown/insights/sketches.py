@@ -56,16 +56,16 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float) -> Dat
         F.expr("count(*) AS row_count"),
         *(F.expr(f"approx_top_k_accumulate({column}, {FREQUENT_KEY_COUNTERS}) AS {column}") for column in columns),
     )
-    merged = partial.selectExpr(
-        "sum(row_count) AS row_count",
-        *(f"approx_top_k_combine({column}, {FREQUENT_KEY_COUNTERS}) AS {column}" for column in columns),
+    # Spark fails to combine no summaries at all. With a constant group, empty input just gives no row.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr("sum(row_count) AS row_count"),
+        *(F.expr(f"approx_top_k_combine({column}, {FREQUENT_KEY_COUNTERS}) AS {column}") for column in columns),
     )
     # No more than 1 / min_share values can reach the share. Twice as many leaves room for overestimates.
     listed = min(int(2 / min_share), FREQUENT_KEY_COUNTERS)
     tops = ", ".join(f"'{column}', approx_top_k_estimate({column}, {listed})" for column in columns)
     return (
-        merged.where("row_count > 0")
-        .selectExpr("row_count", f"stack({len(columns)}, {tops}) AS (column_name, top)")
+        merged.selectExpr("row_count", f"stack({len(columns)}, {tops}) AS (column_name, top)")
         .selectExpr("row_count", "column_name", "inline(top) AS (key_value, estimated_rows)")
         .where(f"key_value IS NOT NULL AND estimated_rows >= {min_share} * row_count")
         .drop("row_count")

@@ -55,7 +55,7 @@ class KeyedTable:
 
     def _as_layer(self, rows: DataFrame, delete_where: str) -> DataFrame:
         return rows.selectExpr(
-            *self.schema.names, f"{self._commit_number + 1} AS _commit", f"{delete_where} AS _deleted"
+            *self.schema.names, f"{self._commit_number + 1} AS _commit", f"({delete_where}) IS TRUE AS _deleted"
         )
 
     def _read_layers(self, layers: list[str]) -> DataFrame:

@@ -16,14 +16,11 @@ _MEMBER_TYPES = {
     field.name: field.dataType for table in FEED_TABLES.values() for field in table.schema if field.name not in _DERIVED
 }
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_PATTERN = _DAY_PATTERN + r" \d\d:\d\d:\d\d"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unparsed_body",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 # Spark's JSON parser stops after the first value and ignores the rest. Inside an array the rest has
 # to parse as well, and a second element only shows if the body did not close that array itself.
@@ -36,17 +33,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns `line_id`, `feed` and the columns of all three feeds. A line that can't be loaded
     also keeps its `body`, and its `reason` names the first thing wrong with it.
     """
-    # Variants keep the JSON type of each member, which tells the number 1 from the text "1".
-    layout = ", ".join([*(f"{name} variant" for name in _MEMBER_TYPES), "_unparsed_body string"])
-    parsed = _evaluated_once(lines, "sent", F.from_json("body", layout, _STRICT_JSON))
-
-    values = ", ".join(f"{_typed(f'sent.{name}', data_type)} AS {name}" for name, data_type in _MEMBER_TYPES.items())
-    is_object = f"sent IS NOT NULL AND sent._unparsed_body IS NULL AND {_IS_ONE_VALUE}"
+    parsed = _evaluated_once(lines, "sent", _members())
+    values = ", ".join(f"{_typed(_member(name), data_type)} AS {name}" for name, data_type in _MEMBER_TYPES.items())
+    is_object = f"sent IS NOT NULL AND sent.corrupt IS NULL AND {_IS_ONE_VALUE}"
     typed = _evaluated_once(parsed, "event", F.expr(f"struct({values}, {is_object} AS is_object)"))
 
     has_misfit = " OR ".join(
-        f"({_feed_has(name)} AND event.{name} IS NULL AND sent.{name} IS NOT NULL AND NOT is_variant_null(sent.{name}))"
-        for name in _MEMBER_TYPES
+        f"({_feed_has(name)} AND {_member(name)} IS NOT NULL AND event.{name} IS NULL)" for name in _MEMBER_TYPES
     )
     ingestion_day = utc_date("event.transaction_datetime")
     month = year_month(f"IF(feed = 'purchase', event.order_date, {ingestion_day})")
@@ -78,24 +71,38 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("line_id", "feed", "body", "reason")
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that Catalyst doesn't copy it into every filter on it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _members() -> Column:
+    """The known members of the body as text, in which exactly the JSON strings start with a space.
 
+    Read as text, the number 1 and the string "1" would look the same. So a space is put at the start
+    of every string, member names included, before the body is parsed.
+    """
+    layout = ", ".join([*(f"` {name}` string" for name in _MEMBER_TYPES), "corrupt string"])
+    return F.from_json(F.regexp_replace("body", _JSON_STRING, '" $1'), layout, _STRICT_JSON)
 
-def _feed_has(column: str) -> str:
-    return is_one_of("feed", [feed for feed, table in FEED_TABLES.items() if column in table.schema.names])
+
+def _member(name: str) -> str:
+    return f"sent.` {name}`"
 
 
 def _typed(member: str, data_type: DataType) -> str:
-    """A JSON member as a value of a column type; null unless it has just the JSON form of that type."""
-    kind = f"schema_of_variant({member})"
-    text = f"try_cast({member} AS string)"
+    """A member as a value of a column type; null unless it has just the JSON form of that type."""
+    is_string = f"startswith({member}, ' ')"
+    is_integer = rf"{member} RLIKE r'\A-?\d+\z'"
     return {
-        BIGINT: f"IF({kind} = 'BIGINT', try_cast({member} AS bigint), NULL)",
-        INT: f"IF({kind} = 'BIGINT', try_cast({member} AS int), NULL)",
-        DOUBLE: f"IF({kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%', try_cast({member} AS double), NULL)",
-        TEXT: f"IF({kind} = 'STRING', {text}, NULL)",
-        DATE: rf"IF({text} RLIKE r'\A{_DAY_PATTERN}\z', try_cast({text} AS date), NULL)",
-        TIMESTAMP: rf"IF({text} RLIKE r'\A{_TIME_PATTERN}\z', try_cast({text} || 'Z' AS timestamp), NULL)",
+        BIGINT: f"IF({is_integer}, try_cast({member} AS bigint), NULL)",
+        INT: f"IF({is_integer}, try_cast({member} AS int), NULL)",
+        DOUBLE: f"""IF({is_string}, NULL, try_cast(btrim({member}, '"') AS double))""",
+        TEXT: f"IF({is_string}, substr({member}, 2), NULL)",
+        DATE: rf"IF({member} RLIKE r'\A {_DAY_PATTERN}\z', try_cast({member} AS date), NULL)",
+        TIMESTAMP: rf"IF({member} RLIKE r'\A {_TIME_PATTERN}\z', try_cast({member} || 'Z' AS timestamp), NULL)",
     }[data_type]
+
+
+def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that Catalyst doesn't copy it into every filter on it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _feed_has(column: str) -> str:
+    return is_one_of("feed", [feed for feed, table in FEED_TABLES.items() if column in table.schema.names])
