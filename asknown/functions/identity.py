@@ -10,9 +10,9 @@ NULL_TEXT = "<null>"
 BATCH_PREFIX = "gmv_daily__"
 
 
-def _digest(*columns: str) -> str:
-    texts = ", ".join(f"nvl(string({column}), '{NULL_TEXT}')" for column in columns)
-    return f"sha2(concat_ws('{SEPARATOR}', {texts}), 256)"
+def identifiers() -> dict[str, str]:
+    """The three identifier columns of a version, each as an expression over its other columns."""
+    return {"version_id": version_id(), "batch_id": batch_id("transaction_date"), "payload_hash": payload_hash()}
 
 
 def payload_hash() -> str:
@@ -20,6 +20,17 @@ def payload_hash() -> str:
     return _digest(*HASHED_FIELDS)
 
 
+def has_ambiguous_payload() -> str:
+    """Whether a row could share its payload hash with a row of other values.
+
+    Text is hashed without escaping, so it can be mistaken for a separator or for null.
+    """
+    return (
+        f"nvl(purchase_status, '{NULL_TEXT}') = '{NULL_TEXT}'"
+        f" OR contains(purchase_status, '{SEPARATOR}') OR contains(subsidiary, '{SEPARATOR}')"
+    )
+
+
 def version_id() -> str:
     """Digest of a row's purchase and version number."""
     return _digest("purchase_id", "version_number")
@@ -28,3 +39,8 @@ def version_id() -> str:
 def batch_id(day: str) -> str:
     """Name of the daily batch of an ingestion day."""
     return f"concat('{BATCH_PREFIX}', string({day}))"
+
+
+def _digest(*columns: str) -> str:
+    texts = ", ".join(f"nvl(string({column}), '{NULL_TEXT}')" for column in columns)
+    return f"sha2(concat_ws('{SEPARATOR}', {texts}), 256)"

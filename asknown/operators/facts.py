@@ -5,13 +5,37 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from asknown.functions.scalars import is_one_of, labels_where, or_zero
+from asknown.functions.scalars import is_one_of, labels_where, or_zero, text_literal
 from asknown.operators.compaction import newest_side_by_side
 from asknown.operators.timeline import parts_of, purchase_days, trimmed
 from asknown.rules import DEFAULT_RULES, UNKNOWN_SUBSIDIARY, Rules
 from asknown.sources.tables import Feeds
 
+# The times of the header, item and extra info behind a fact row; null for one that has not come yet.
+EVENT_TIMES = ("src_purchase_event_ts", "src_product_item_event_ts", "src_extra_info_event_ts")
+
+FACT_COLUMNS = (
+    "order_date",
+    "release_date",
+    "gmv_date",
+    "purchase_status",
+    "buyer_id",
+    "producer_id",
+    "product_id",
+    "item_quantity",
+    "purchase_gross_value",
+    "subsidiary",
+    "is_gmv_eligible",
+    "gmv_ineligibility_reason",
+    "gmv_amount",
+    "missing_components",
+    "is_complete",
+    *EVENT_TIMES,
+    "version_valid_from_ts",
+)
+
 
 def daily_facts(feeds: Feeds, rules: Rules = DEFAULT_RULES, first_day: date | None = None) -> DataFrame:
     """The candidates for a version: a fact row per purchase and ingestion day that touched it."""
@@ -21,27 +45,48 @@ def daily_facts(feeds: Feeds, rules: Rules = DEFAULT_RULES, first_day: date | No
 def current_facts(feeds: Feeds, rules: Rules = DEFAULT_RULES, **more_feeds: DataFrame) -> DataFrame:
     """A fact row per purchase, from its newest events. Works on batches and on streams.
 
-    Each of `more_feeds` adds a struct of that name with the purchase's newest event there.
+    Items are linked by purchase. Each of `more_feeds` adds a struct of that name with the purchase's
+    newest event there.
     """
+    if rules.shares_items:
+        raise ValueError("current facts link items by purchase; for shared items, take the latest daily facts")
     parts = parts_of(feeds)
     newest = newest_side_by_side({**parts, **more_feeds}).where("header IS NOT NULL")
     return _fact_rows(newest.withColumns({part: trimmed(part) for part in parts}), rules, *more_feeds)
 
 
-def _fact_rows(states: DataFrame, rules: Rules, *kept: str) -> DataFrame:
-    """A purchase counts, on its release date, if it is released and has a status that doesn't void it.
+def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Set the columns of a fact row that follow from its source fields and event times.
 
+    A purchase counts, on its release date, if it is released and has a status that doesn't void it.
     Any other purchase has the amount 0, so that GMV is a plain sum that needs no filter.
     """
-    voided = is_one_of("header.purchase_status", rules.cancelled_statuses)
-    counts = f"header.release_date IS NOT NULL AND header.purchase_status IS NOT NULL AND NOT {voided}"
-    missing = labels_where({"product_item": "item IS NULL", "purchase_extra_info": "extra IS NULL"})
-    return states.selectExpr(
+    voided = is_one_of("purchase_status", rules.cancelled_statuses)
+    counts = f"release_date IS NOT NULL AND purchase_status IS NOT NULL AND NOT {voided}"
+    # The few statuses are put in upper case here: Spark's `upper` takes seconds to start on each executor.
+    voiding_reasons = " ".join(
+        f"WHEN purchase_status = {text_literal(status)} THEN {text_literal(status.upper())}"
+        for status in rules.cancelled_statuses
+    )
+    lacks_item, lacks_extra_info = "src_product_item_event_ts IS NULL", "src_extra_info_event_ts IS NULL"
+    derived = {
+        "gmv_date": "release_date",
+        "is_gmv_eligible": counts,
+        "gmv_ineligibility_reason": f"CASE {voiding_reasons} WHEN release_date IS NULL THEN 'NOT_RELEASED' END",
+        "gmv_amount": or_zero(f"IF({counts}, purchase_gross_value, NULL)"),
+        "missing_components": labels_where({"product_item": lacks_item, "purchase_extra_info": lacks_extra_info}),
+        "is_complete": f"NOT ({lacks_item} OR {lacks_extra_info})",
+        "version_valid_from_ts": f"greatest({', '.join(EVENT_TIMES)})",
+    }
+    return rows.withColumns({column: F.expr(value) for column, value in derived.items()})
+
+
+def _fact_rows(states: DataFrame, rules: Rules, *kept: str) -> DataFrame:
+    sent = states.selectExpr(
         "purchase_id",
         *kept,
         "header.order_date",
         "header.release_date",
-        "header.release_date AS gmv_date",
         "header.purchase_status",
         "header.buyer_id",
         "header.producer_id",
@@ -49,16 +94,8 @@ def _fact_rows(states: DataFrame, rules: Rules, *kept: str) -> DataFrame:
         "item.item_quantity",
         "item.purchase_gross_value",
         f"coalesce(extra.subsidiary, '{UNKNOWN_SUBSIDIARY}') AS subsidiary",
-        f"{counts} AS is_gmv_eligible",
-        f"""CASE WHEN {voided} THEN upper(header.purchase_status)
-                 WHEN header.release_date IS NULL THEN 'NOT_RELEASED'
-            END AS gmv_ineligibility_reason""",
-        f"{or_zero(f'IF({counts}, item.purchase_gross_value, NULL)')} AS gmv_amount",
-        f"{missing} AS missing_components",
-        "item IS NOT NULL AND extra IS NOT NULL AS is_complete",
         "header.transaction_datetime AS src_purchase_event_ts",
         "item.transaction_datetime AS src_product_item_event_ts",
         "extra.transaction_datetime AS src_extra_info_event_ts",
-        "greatest(header.transaction_datetime, item.transaction_datetime, extra.transaction_datetime)"
-        " AS version_valid_from_ts",
     )
+    return apply_rules(sent, rules).selectExpr("purchase_id", *kept, *FACT_COLUMNS)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +12,15 @@ from asknown.sources.tables import union_all
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 20_000
 
+# Hot keys are looked for in a sample that holds about this many rows of a key that is just hot.
+SAMPLED_ROWS_PER_HOT_KEY = 100
+
 # Only this many of the largest keys are spread. Every other key then holds less than a
 # thousandth of the rows and is joined in the ordinary way, so no result depends on the number.
 MAX_HOT_KEYS = 1_000
 
-# At most this many 64-bit keys are broadcast, which is about 200 MB as a hash table.
-MAX_BROADCAST_KEYS = 5_000_000
+# At most this many 64-bit keys are broadcast, which is under 300 MB as a hash table.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -30,9 +32,13 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Count the rows per key, reading the key columns only. Null counts as a key."""
-        counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
-        largest = counts.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        """Find the hot keys, null included, from a sample of the key columns.
+
+        The sample only decides how work is spread. No result depends on it.
+        """
+        fraction = min(SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+        counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
+        largest = counts.where(f"count > {HOT_KEY_ROWS * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         return cls(columns, tuple(row["hash"] for row in largest.collect()))
 
     def __bool__(self) -> bool:
@@ -43,7 +49,7 @@ class HotKeys:
 
 
 def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str, condition: str = "true") -> DataFrame:
-    """Inner or left join on the columns of `hot`, where `few` has a bounded number of rows per key.
+    """An inner, left, semi or anti join on the columns of `hot`, where `few` has boundedly many rows per key.
 
     The rows of a hot key in `many` are dealt out over all shuffle partitions, and its rows in
     `few` are repeated for each share. `condition` narrows the matches further.
@@ -62,16 +68,32 @@ def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str, conditi
     return many.join(few.withColumnsRenamed(renamed), F.expr(matches), how).drop("_share", *renamed.values())
 
 
-def key_set(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    """The distinct values of a column in some frames, ready to be the right side of a semi or anti join.
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct values of a key column, for filtering other tables by them.
 
-    The values are counted first. If they are few, they are broadcast and the other side is filtered
-    where it is read. Otherwise the join is left to a shuffle.
+    If they are few, they are broadcast and a table is filtered where it is read. Otherwise the table
+    is shuffled, with its hot keys spread.
     """
-    values = union_all(frame.select(key) for frame in frames)
-    return F.broadcast(values.distinct()) if values.count() <= MAX_BROADCAST_KEYS else values.distinct()
 
+    keys: DataFrame
+    is_small: bool
 
-def among(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows whose key is in a `key_set`. Null keys are not."""
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    @classmethod
+    def of(cls, key: str, *frames: DataFrame, at_most: int | None = None) -> KeySet:
+        """The keys of some frames. Their rows are counted to bound the size, unless a bound is known."""
+        values = union_all(frame.select(key) for frame in frames)
+        return cls(values.distinct(), (values.count() if at_most is None else at_most) <= MAX_BROADCAST_KEYS)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set. Null keys are not."""
+        return self._join(rows, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows that `select` leaves out."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, how).selectExpr(*rows.columns)
+        return salted_join(rows, self.keys, HotKeys.of(rows, *self.keys.columns), how)

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.operators.compaction import by_day
-from asknown.operators.skew import HotKeys, among, key_set, salted_join
+from asknown.operators.skew import HotKeys, KeySet, salted_join
 from asknown.operators.timeline import item_holdings
 from asknown.rules import Rules
+from asknown.session import run_together
 from asknown.sources.schemas import FEED_TABLES
-from asknown.sources.tables import Feeds, union_all
+from asknown.sources.tables import Feeds, materialize, union_all
+
+# Picking out the touched purchases pays off once the earlier events outnumber the fresh ones by this factor.
+NARROWING_FACTOR = 4
 
 _TOUCH = ("transaction_date", "purchase_id")
 
@@ -85,14 +89,23 @@ def touched_per_day(feeds: Feeds) -> DataFrame:
     return touches.groupBy("transaction_date").agg(F.expr("count(DISTINCT purchase_id) AS touched_purchases"))
 
 
-def narrow_to_touched(state: Feeds, history: DataFrame, fresh: Feeds, rules: Rules) -> tuple[Feeds, DataFrame]:
-    """Cut the state and the history down to what is needed to load some fresh events."""
-    if rules.shares_items:
-        reached_by_items = among(key_set([fresh.product_item], "prod_item_id"), state.purchase)
-    else:
-        reached_by_items = fresh.product_item
-    purchases = key_set([fresh.purchase, fresh.purchase_extra_info, reached_by_items], "purchase_id")
-    headers = among(purchases, state.purchase)
-    items = key_set([fresh.purchase, headers], "prod_item_id") if rules.shares_items else purchases
-    needed = Feeds(headers, among(items, state.product_item), among(purchases, state.purchase_extra_info))
-    return needed, among(purchases, history)
+def narrow_to_touched(earlier: Feeds, history: DataFrame, fresh: Feeds, rules: Rules) -> tuple[Feeds, DataFrame]:
+    """Cut the earlier events and the history down to what is needed to load some fresh events.
+
+    A daily batch then shuffles only the purchases it touches. A load that touches much of the
+    history anyway gets both back whole.
+    """
+    earlier_events, fresh_events = run_together(history.sparkSession, earlier.event_count, fresh.event_count)
+    if earlier_events < NARROWING_FACTOR * fresh_events:
+        return earlier, history
+    if not rules.shares_items:
+        purchases = KeySet.of("purchase_id", *fresh, at_most=fresh_events)
+        return earlier.each(purchases.select), purchases.select(history)
+
+    holders = KeySet.of("prod_item_id", fresh.product_item, at_most=fresh_events).select(earlier.purchase)
+    touched = union_all(rows.select("purchase_id") for rows in (fresh.purchase, fresh.purchase_extra_info, holders))
+    purchases = KeySet.of("purchase_id", materialize(touched.distinct()))
+    headers = materialize(purchases.select(earlier.purchase))
+    items = KeySet.of("prod_item_id", fresh.purchase, headers)
+    needed = Feeds(headers, items.select(earlier.product_item), purchases.select(earlier.purchase_extra_info))
+    return needed, purchases.select(history)

@@ -5,27 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.functions.identity import batch_id, payload_hash, version_id
+from asknown.functions.identity import has_ambiguous_payload, identifiers, payload_hash
 from asknown.functions.scalars import labels_where
 from asknown.operators.compaction import by_day
-from asknown.operators.facts import daily_facts
-from asknown.rules import DEFAULT_RULES, FIELD_LABELS, UNKNOWN_SUBSIDIARY, Rules
+from asknown.operators.facts import EVENT_TIMES, apply_rules, daily_facts
+from asknown.rules import DEFAULT_RULES, FIELD_LABELS, SOURCE_FIELDS, UNKNOWN_SUBSIDIARY, Rules
 from asknown.sources.schemas import VERSION_COLUMNS
 from asknown.sources.tables import Feeds
 
-# What a version is compared with to explain it.
-_COMPARED = f"struct({', '.join(FIELD_LABELS)}, subsidiary, array_size(missing_components) AS missing)"
-_COMPONENT_ARRIVED = "array_size(missing_components) < previous.missing"
+_CONTENT = f"struct({', '.join(SOURCE_FIELDS)})"
 
 
 def version_history(feeds: Feeds, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole history of the feeds, equal to loading them one ingestion day after another."""
-    return new_versions(daily_facts(feeds, rules))
+    return as_versions(find_changes(daily_facts(feeds, rules)), rules)
 
 
 def change_verdicts(facts: DataFrame) -> DataFrame:
     """Whether each daily fact row is NEW, CHANGED or UNCHANGED against the purchase's row before it."""
-    return _with_hashes(facts).selectExpr(
+    hashed = facts.withColumn("payload_hash", F.expr(payload_hash()))
+    return hashed.withColumn("hash_before", F.lag("payload_hash").over(by_day("purchase_id"))).selectExpr(
         "purchase_id",
         "transaction_date",
         "payload_hash",
@@ -36,8 +35,8 @@ def change_verdicts(facts: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Keep the daily fact rows whose content changed, and number, type and explain them.
+def find_changes(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Keep the daily fact rows whose payload hash changed, and number, type and explain them.
 
     `stored` holds each purchase's latest version from before the fact rows. The first of them is
     compared with what is stored, not with what today's rules would have stored.
@@ -45,43 +44,83 @@ def new_versions(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame
     Changes are found between fact rows but explained between versions. The two differ when a
     component arrives without changing the content: that makes no version, and it is the next
     version that reports the arrival.
+
+    A change holds only what can't be derived, about a quarter of a version's bytes, so it is the
+    form in which to shuffle. `as_versions` adds the rest.
     """
-    rows = _with_hashes(facts).where("NOT payload_hash <=> hash_before")
+    changes = _without_repeats(facts)
     in_order = by_day("purchase_id")
-    number = F.row_number().over(in_order)
-    previous = F.lag(F.expr(_COMPARED)).over(in_order)
+    numbering = {
+        "version_number": F.row_number().over(in_order),
+        "previous": F.lag("content").over(in_order),
+        "missed": F.lag("missing").over(in_order),
+    }
     if stored is not None:
         latest = stored.selectExpr(
-            "purchase_id", "version_number AS stored_number", "payload_hash AS stored_hash", f"{_COMPARED} AS stored"
+            "purchase_id",
+            "version_number AS stored_number",
+            "payload_hash AS stored_hash",
+            f"{_CONTENT} AS stored_content",
+            "array_size(missing_components) AS stored_missing",
         )
-        rows = rows.join(latest, "purchase_id", "left").where("NOT payload_hash <=> coalesce(hash_before, stored_hash)")
-        number += F.expr("coalesce(stored_number, 0)")
-        previous = F.coalesce(previous, "stored")
-
-    derived = {
-        "version_id": version_id(),
-        "batch_id": batch_id("transaction_date"),
-        "version_type": f"IF(previous IS NULL, 'INITIAL', IF({_COMPONENT_ARRIVED}, 'LATE_ARRIVAL', 'RESTATEMENT'))",
-        "change_reason": f"IF(previous IS NULL, array('NEW'), {_change_labels()})",
-    }
-    return rows.withColumns({"version_number": number, "previous": previous}).selectExpr(
+        is_stored_already = f"is_first AND stored_hash IS NOT NULL AND stored_hash = {payload_hash()}"
+        changes = changes.join(latest, "purchase_id", "left").where(f"NOT ({is_stored_already})")
+        numbering = {
+            "version_number": numbering["version_number"] + F.expr("nvl(stored_number, 0)"),
+            "previous": F.coalesce(numbering["previous"], "stored_content"),
+            "missed": F.coalesce(numbering["missed"], "stored_missing"),
+        }
+    return changes.withColumns(numbering).selectExpr(
+        "purchase_id",
+        "transaction_date",
+        "version_number",
+        """CASE WHEN previous IS NULL THEN 'INITIAL'
+                WHEN missing < missed THEN 'LATE_ARRIVAL'
+                ELSE 'RESTATEMENT'
+           END AS version_type""",
+        f"IF(previous IS NULL, array('NEW'), {_change_labels()}) AS change_reason",
+        "content.*",
+        *EVENT_TIMES,
+    )
+
+
+def as_versions(changes: DataFrame, rules: Rules) -> DataFrame:
+    """Complete the result of `find_changes` to history rows, apart from the wall-clock columns."""
+    derived = identifiers()
+    return apply_rules(changes, rules).selectExpr(
         *(f"{derived[column]} AS {column}" if column in derived else column for column in VERSION_COLUMNS)
     )
 
 
-def _with_hashes(facts: DataFrame) -> DataFrame:
-    hashed = facts.withColumn("payload_hash", F.expr(payload_hash()))
-    return hashed.withColumn("hash_before", F.lag("payload_hash").over(by_day("purchase_id")))
+def _without_repeats(facts: DataFrame) -> DataFrame:
+    """Drop the fact rows that have the payload hash of the row before.
+
+    Under one set of rules the hash follows from the source fields, so these are compared instead.
+    Only the rare rows whose hash could also come from other values are hashed here.
+    """
+    compared = facts.selectExpr(
+        "*",
+        f"{_CONTENT} AS content",
+        "array_size(missing_components) AS missing",
+        f"IF({has_ambiguous_payload()}, {payload_hash()}, NULL) AS ambiguous_hash",
+    )
+    in_order = by_day("purchase_id")
+    before = {"content_before": F.lag("content").over(in_order), "hash_before": F.lag("ambiguous_hash").over(in_order)}
+    return (
+        compared.withColumns(before)
+        .where("NOT content <=> content_before AND nvl(ambiguous_hash <> hash_before, true)")
+        .selectExpr("*", "content_before IS NULL AS is_first")
+    )
 
 
 def _change_labels() -> str:
-    moved = "NOT subsidiary <=> previous.subsidiary"
+    moved = "NOT content.subsidiary <=> previous.subsidiary"
     was_unknown = f"previous.subsidiary <=> '{UNKNOWN_SUBSIDIARY}'"
     return labels_where(
         {
-            **{label: f"NOT {field} <=> previous.{field}" for field, label in FIELD_LABELS.items()},
+            **{label: f"NOT content.{field} <=> previous.{field}" for field, label in FIELD_LABELS.items()},
             "SUBSIDIARY_ARRIVED_LATE": f"{moved} AND {was_unknown}",
             "SUBSIDIARY_RESTATED": f"{moved} AND NOT {was_unknown}",
-            "LATE_COMPONENT_ARRIVED": _COMPONENT_ARRIVED,
+            "LATE_COMPONENT_ARRIVED": "missing < missed",
         }
     )

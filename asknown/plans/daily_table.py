@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from asknown.functions.scalars import date_literal, differ, total
-from asknown.operators.skew import among, key_set
+from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import GMV_FIELDS, then_and_now
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import BIGINT, DATE, TEXT, schema_of
@@ -45,7 +45,7 @@ class DailyGmvTable:
         last_day = last_day or arrived.agg(F.max("transaction_date")).first()[0]
         if last_day and last_day > merged:
             if self.progress:
-                history = among(key_set([arrived], "purchase_id"), history)
+                history = KeySet.of("purchase_id", arrived).select(history)
             self.apply(then_and_now(history, merged, *GMV_FIELDS), {"merged_through": last_day.isoformat()})
         return _change_set(before, self.read())
 

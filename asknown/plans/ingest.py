@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
+from asknown.sources.files import claim_folder
 from asknown.sources.landing import accepted_events, parse_lines, rejected_lines
 from asknown.sources.schemas import FEED_TABLES, QUARANTINED_LINES
 from asknown.sources.tables import Feeds, materialize, read_table, table_path
 
+_PURPOSE = "ingested lines"
+
 
 def ingest_lines(lines: DataFrame, target_dir: str) -> Feeds:
     """Replace the feeds and the quarantine in a data folder by what the lines hold, and read the feeds back.
@@ -19,6 +22,7 @@ def ingest_lines(lines: DataFrame, target_dir: str) -> Feeds:
     Every line ends up in exactly one of the four tables, and is parsed once for all of them.
     """
     spark = lines.sparkSession
+    claim_folder(spark, target_dir, _PURPOSE)
     parsed = materialize(parse_lines(lines))
     writes = [
         partial(DayTable(spark, table_path(target_dir, table), table.schema).replace, accepted_events(parsed, feed))
@@ -30,6 +34,7 @@ def ingest_lines(lines: DataFrame, target_dir: str) -> Feeds:
 
 def quarantine_lines(lines: DataFrame, target_dir: str) -> DataFrame:
     """Validate lines without loading them: replace only the quarantine table, and read it back."""
+    claim_folder(lines.sparkSession, target_dir, _PURPOSE)
     _replace_quarantine(parse_lines(lines), target_dir)
     return read_table(lines.sparkSession, target_dir, QUARANTINED_LINES)
 

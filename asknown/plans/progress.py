@@ -46,15 +46,5 @@ class Progress:
         """The first day that is not loaded; None if no day is."""
         return self.loaded_through and self.loaded_through + ONE_DAY
 
-    @property
-    def first_day_beyond_state(self) -> date | None:
-        """The first day whose events the stored state lacks; None if it lacks all."""
-        return self.state_layers[-1].through + ONE_DAY if self.state_layers else None
-
     def is_closed(self, day: date) -> bool:
         return self.loaded_through is not None and day <= self.loaded_through
-
-    def before(self, day: date) -> Progress:
-        """The progress without a closed day and all later ones. Layers that know of those days are left out."""
-        layers = tuple(layer for layer in self.state_layers if layer.through < day)
-        return replace(self, loaded_through=day - ONE_DAY, state_layers=layers)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from asknown.operators.compaction import ranked, unranked
-from asknown.operators.skew import among, key_set
+from asknown.operators.skew import KeySet
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import INT, TEXT, Table, schema_of
 from asknown.sources.tables import union_all
@@ -34,9 +34,7 @@ class StateTable:
     def merge(self, events: DataFrame) -> None:
         key = self._key
         events = events.selectExpr(*self._columns)
-        stored = self._table.read()
-        if self._merges:
-            stored = among(key_set([events], key), stored).union(stored.where(f"{key} IS NULL"))
+        stored = self._stored_rivals(events)
 
         event = ranked(events, key)
         rivals = union_all([stored.selectExpr(key, f"{event} AS held"), events.selectExpr(key, f"{event} AS offered")])
@@ -48,6 +46,13 @@ class StateTable:
         )
         self._table.upsert(winners, {"merges": self._merges + 1})
 
+    def _stored_rivals(self, events: DataFrame) -> DataFrame:
+        """The stored rows that the events could replace. A join can't find the null key, so that is always read."""
+        if not self._merges:
+            return self._table.read()
+        keys = KeySet.of(self._key, events)
+        return self._table.read(lambda rows: keys.select(rows).union(rows.where(f"{self._key} IS NULL")))
+
     @property
     def _merges(self) -> int:
         return self._table.progress.get("merges", 0)

@@ -13,42 +13,37 @@ and a restart simply does the same days again. One writer at a time is assumed.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from asknown.functions.identity import batch_id
+from asknown.days import ONE_DAY
 from asknown.functions.scalars import date_literal
-from asknown.operators.compaction import newest_events
 from asknown.operators.comparison import history_differences
-from asknown.operators.facts import daily_facts
+from asknown.operators.facts import EVENT_TIMES, daily_facts
 from asknown.operators.snapshots import latest_versions
 from asknown.operators.touched import narrow_to_touched, touched_per_day
-from asknown.operators.versions import new_versions
+from asknown.operators.versions import as_versions, find_changes
+from asknown.plans.batch_log import LOG_FOLDER, BatchLog, VersionCounts, count_versions
+from asknown.plans.feed_state import STATE_FOLDER, FeedState
 from asknown.plans.progress import Progress, StateLayer
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
-from asknown.sources.files import CommitRecords
-from asknown.sources.schemas import BIGINT, DATE, FEED_TABLES, HISTORY, schema_of
-from asknown.sources.tables import Feeds, from_records, ingested, materialize, read_files, table_path
-
-# A load adds a state layer with just the keys it touched. After this many, it folds all layers into one.
-MAX_STATE_LAYERS = 32
-
-# The counts that the batch log keeps of a day's versions, and the versions that each covers.
-_VERSION_COUNTS = {
-    "versions": "true",
-    "initial_versions": "version_type = 'INITIAL'",
-    "late_arrivals": "version_type = 'LATE_ARRIVAL'",
-    "restatements": "version_type = 'RESTATEMENT'",
+from asknown.sources.files import CommitRecords, SharedPath, claim_folder
+from asknown.sources.schemas import HISTORY
+from asknown.sources.tables import Feeds, ingested, materialize, no_rows
+
+logger = logging.getLogger(__name__)
+
+# These columns hardly ever repeat within a day, so Parquet would build their dictionaries in vain.
+_HISTORY_WRITE_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("purchase_id", "version_id", "payload_hash", "buyer_id", "version_valid_from_ts", *EVENT_TIMES)
 }
-_BATCH_LOG = schema_of(batch_date=DATE, touched_purchases=BIGINT, **dict.fromkeys(_VERSION_COUNTS, BIGINT))
 
 
 class ClosedDayError(RuntimeError):
@@ -64,6 +59,10 @@ class Load:
     versions: int
     progress: Progress
 
+    def __str__(self) -> str:
+        through = self.progress.loaded_through
+        return f"{self.mode}: {self.versions} versions from {self.days} days; loaded through {through}"
+
 
 class Warehouse:
     """The version history under a root folder, with the state and bookkeeping needed to extend it.
@@ -83,8 +82,9 @@ class Warehouse:
         self.root = root
         self.rules = rules
         self.append_only = append_only
-        self.file_format = file_format
-        self._history = DayTable(spark, f"{root}/history", HISTORY.schema, file_format)
+        self._history = DayTable(spark, f"{root}/history", HISTORY.schema, file_format, _HISTORY_WRITE_OPTIONS)
+        self._state = FeedState(spark, root, rules.item_link, file_format)
+        self._log = BatchLog(spark, root, file_format)
         self._commits = CommitRecords(spark, f"{root}/_commits")
 
     def progress(self) -> Progress:
@@ -96,12 +96,24 @@ class Warehouse:
 
     def state(self) -> Feeds:
         """Each feed's newest event per key, as stored by the committed loads."""
-        return self._newest(self._read_layers(self.progress().state_layers))
+        progress = self.progress()
+        self._require_same_item_link(progress)
+        return self._state.newest(self._state.read(progress.state_layers))
 
     def batch_log(self) -> DataFrame:
         """One row per loaded day with events: the purchases it touched and the versions it made."""
-        log = self._batch_log_at(self.progress())
-        return log.selectExpr("batch_date", f"{batch_id('batch_date')} AS batch_id", "* EXCEPT (batch_date)")
+        return self._log.read(self.progress())
+
+    def obsolete_folders(self) -> list[str]:
+        """The state layers and log editions that no longer count. They may be removed while no job is running."""
+        progress = self.progress()
+        in_use = {progress.batch_log, *(layer.folder for layer in progress.state_layers)}
+        written = {
+            f"{parent}/{name}"
+            for parent in (STATE_FOLDER, LOG_FOLDER)
+            for name in SharedPath(self.spark, f"{self.root}/{parent}").children()
+        }
+        return [f"{self.root}/{folder}" for folder in sorted(written - in_use)]
 
     def run_batch(self, feeds: Feeds, day: date) -> Load:
         """Load an ingestion day, together with any skipped days before it. A closed day is run again."""
@@ -109,7 +121,7 @@ class Warehouse:
         if not progress.is_closed(day):
             return self.catch_up(feeds, day)
         if day == progress.loaded_through:
-            return self._reload(feeds, progress.before(day), day)
+            return self._reload(feeds, progress, day, day)
         return self._rerun(feeds, progress, day)
 
     def catch_up(self, feeds: Feeds, last_day: date | None = None) -> Load:
@@ -119,155 +131,116 @@ class Warehouse:
     def replay_from(self, feeds: Feeds, day: date) -> Load:
         """Reprocess a day and all later ones, after events of that day were added, corrected or withdrawn."""
         progress = self.progress()
-        return self._reload(feeds, progress.before(day)) if progress.is_closed(day) else self.catch_up(feeds)
+        return self._reload(feeds, progress, day) if progress.is_closed(day) else self.catch_up(feeds)
 
     def replay_all(self, feeds: Feeds) -> Load:
         """Reset the warehouse and load every day."""
         progress = self.progress()
-        if progress.loaded_through is None:
-            return self.catch_up(feeds)
-        return self._reload(feeds, Progress(progress.commit_number, append_only=progress.append_only))
+        return self._reload(feeds, progress) if progress.loaded_through else self.catch_up(feeds)
 
     def stage(self, feeds: Feeds, last_day: date | None = None) -> Load:
         """Write the versions, state and log of the open days up to `last_day`, without making them count yet."""
+        claim_folder(self.spark, self.root, "a warehouse")
         progress = self.progress()
+        self._require_same_item_link(progress)
         if last_day and progress.is_closed(last_day):
             return Load("INCREMENTAL", 0, 0, progress)
 
         fresh = feeds.ingested(progress.first_open_day, last_day)
-        counts, (kept_layers, layer_folder), touched = run_together(
+        earlier = self._state.read(progress.state_layers)
+        counts, (kept_layers, new_layer), touched = run_together(
             self.spark,
-            lambda: self._write_versions(self._versions_after(progress, feeds, last_day), progress, last_day),
-            lambda: self._write_state(progress, feeds, last_day),
+            lambda: self._write_versions(self._changes_after(progress, earlier, fresh), progress, last_day),
+            lambda: self._state.merge(progress.state_layers, fresh),
             lambda: dict(touched_per_day(fresh).collect()),
         )
 
         through = last_day or max(touched, default=progress.loaded_through)
-        nothing = dict.fromkeys(_VERSION_COUNTS, 0)
-        entries = [{"batch_date": day, "touched_purchases": n, **counts.get(day, nothing)} for day, n in touched.items()]
         staged = replace(
             progress,
             loaded_through=through,
-            state_layers=(*kept_layers, StateLayer(layer_folder, through)) if through else (),
-            batch_log=self._write_batch_log(progress, entries),
+            state_layers=(*kept_layers, StateLayer(new_layer, through)) if through else (),
+            batch_log=self._log.extend(progress, touched, counts),
             item_link=self.rules.item_link,
             append_only=progress.append_only or self.append_only,
         )
-        return Load("INCREMENTAL", len(entries), sum(entry["versions"] for entry in entries), staged)
+        return Load("INCREMENTAL", len(touched), _total(counts), staged)
 
     def commit(self, staged: Load) -> Load:
         """Make the versions, the state and the log of a staged load count, all at once."""
         staged.progress.commit(self._commits)
+        logger.info("Committed to %s. %s", self.root, staged)
         return staged
 
-    def _reload(self, feeds: Feeds, rewound: Progress, last_day: date | None = None) -> Load:
+    def _reload(
+        self, feeds: Feeds, progress: Progress, first_day: date | None = None, last_day: date | None = None
+    ) -> Load:
         """Take the progress back first, so that nobody reads, or builds on, days that are half replaced."""
-        self._require_rewritable(rewound)
-        if rewound.loaded_through:
-            self._require_same_item_link(rewound)
+        self._require_rewritable(progress)
+        if first_day:
+            self._require_same_item_link(progress)
+            layers = self._state.rewind(progress.state_layers, feeds, first_day - ONE_DAY)
+            rewound = replace(progress, loaded_through=first_day - ONE_DAY, state_layers=layers)
+        else:
+            rewound = Progress(progress.commit_number)
         rewound.commit(self._commits)
-        return replace(self.catch_up(feeds, last_day), mode="REBUILD")
+        logger.info("Reopened %s from %s", self.root, first_day or "its first day")
+        return self.commit(replace(self.stage(feeds, last_day), mode="REBUILD"))
 
     def _rerun(self, feeds: Feeds, progress: Progress, day: date) -> Load:
         """Write one closed day again. Later versions build on it, so it has to come out as it was."""
         self._require_rewritable(progress)
-        rewound = progress.before(day)
-        versions = materialize(self._versions_after(rewound, feeds, day))
-        if not history_differences(ingested(self._history.read(), day, day), versions).isEmpty():
+        self._require_same_item_link(progress)
+        rewound = replace(progress, loaded_through=day - ONE_DAY)
+        earlier = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
+        changes = materialize(self._changes_after(rewound, earlier, feeds.ingested(day, day)))
+        stored = ingested(self._history.read(), day, day)
+        if not history_differences(stored, as_versions(changes, self.rules)).isEmpty():
             raise ClosedDayError(f"the feeds or rules no longer give the versions stored for {day}; replay from it")
-        counts = self._write_versions(versions, rewound, day)
-        return Load("REBUILD", 1, sum(day_counts["versions"] for day_counts in counts.values()), progress)
+        return Load("REBUILD", 1, _total(self._write_versions(changes, rewound, day)), progress)
 
     def _require_rewritable(self, progress: Progress) -> None:
         if progress.append_only or self.append_only:
             raise ClosedDayError("the warehouse is append-only; deliver corrections as events of a new day")
 
     def _require_same_item_link(self, progress: Progress) -> None:
-        if progress.item_link != self.rules.item_link:
+        if progress.loaded_through and progress.item_link != self.rules.item_link:
             raise ValueError(f"the warehouse links items by {progress.item_link}; replay all days to change that")
 
-    def _versions_after(self, progress: Progress, feeds: Feeds, last_day: date | None) -> DataFrame:
-        """The versions of the open days, from their events, the state before them and the stored versions."""
-        fresh = feeds.ingested(progress.first_open_day, last_day)
+    def _changes_after(self, progress: Progress, earlier: Feeds, fresh: Feeds) -> DataFrame:
+        """The changes of the open days, from their events, the state before them and the stored versions."""
         if progress.loaded_through is None:
-            return new_versions(daily_facts(fresh, self.rules))
+            return find_changes(daily_facts(fresh, self.rules))
+        earlier, stored = narrow_to_touched(earlier, self._history_at(progress), fresh, self.rules)
+        facts = daily_facts(earlier.union(fresh), self.rules, progress.first_open_day)
+        return find_changes(facts, latest_versions(stored))
 
-        self._require_same_item_link(progress)
-        state = self._read_layers(progress.state_layers)
-        if progress.first_day_beyond_state != progress.first_open_day:
-            # Going back in time set aside the layers that knew too much. The feeds fill in for them.
-            state = state.union(self._newest(feeds.ingested(progress.first_day_beyond_state, progress.loaded_through)))
-        state, stored = narrow_to_touched(state, self._history_at(progress), fresh, self.rules)
-        return new_versions(daily_facts(state.union(fresh), self.rules, progress.first_open_day), latest_versions(stored))
-
-    def _write_versions(
-        self, versions: DataFrame, progress: Progress, last_day: date | None
-    ) -> dict[date, dict[str, int]]:
-        """Make the versions the only content of the open days up to `last_day`, and count them per day."""
+    def _write_versions(self, changes: DataFrame, progress: Progress, last_day: date | None) -> VersionCounts:
+        """Make the changes the only versions of the open days up to `last_day`, and count them per day."""
         now = datetime.now(timezone.utc)
         stamp = f"TIMESTAMP '{now.isoformat()}'"
-        rows = versions.selectExpr("*", f"{date_literal(now.date())} AS processing_date", f"{stamp} AS inserted_at")
+
+        def complete(rows: DataFrame) -> DataFrame:
+            wall_clock = [f"{date_literal(now.date())} AS processing_date", f"{stamp} AS inserted_at"]
+            return as_versions(rows, self.rules).selectExpr("*", *wall_clock)
+
         if progress.loaded_through is None:
-            self._history.replace(rows)
+            self._history.replace(changes, complete)
         else:
-            self._history.replace_days(rows)
+            self._history.replace_days(changes, complete)
 
-        written = ingested(self._history.read(), progress.first_open_day, last_day).groupBy("transaction_date")
-        tally = written.agg(
-            *(F.expr(f"count_if(inserted_at = {stamp} AND {kind}) AS {name}") for name, kind in _VERSION_COUNTS.items())
-        )
-        counts = {day: dict(zip(_VERSION_COUNTS, figures)) for day, *figures in tally.collect()}
+        open_days = ingested(self._history.read(), progress.first_open_day, last_day)
+        counts = count_versions(open_days, f"inserted_at = {stamp}")
         # A day that has rows, but none of this load, is left over from an earlier one.
         leftovers = [day for day in counts if counts[day]["versions"] == 0]
         run_together(self.spark, *(partial(self._history.empty_day, day) for day in leftovers))
         return counts
 
-    def _write_state(self, progress: Progress, feeds: Feeds, last_day: date | None) -> tuple[Sequence[StateLayer], str]:
-        """Merge the events that the state lacks, as a new layer. Returns the layers under it and its folder."""
-        layers = progress.state_layers
-        events = feeds.ingested(progress.first_day_beyond_state, last_day)
-        if len(layers) >= MAX_STATE_LAYERS:
-            events, layers = events.union(self._read_layers(layers)), ()
-        folder = f"state/{uuid.uuid4().hex}"
-        writes = [
-            partial(state.write.save, self._state_path(folder, feed), self.file_format)
-            for feed, state in self._newest(events).by_name().items()
-        ]
-        run_together(self.spark, *writes)
-        return layers, folder
-
-    def _write_batch_log(self, progress: Progress, entries: list[dict]) -> str:
-        folder = f"batch_log/{uuid.uuid4().hex}"
-        log = self._batch_log_at(progress).unionByName(from_records(self.spark, entries, _BATCH_LOG))
-        log.coalesce(1).write.save(f"{self.root}/{folder}", self.file_format)
-        return folder
-
-    def _newest(self, events: Feeds) -> Feeds:
-        return Feeds(
-            newest_events(events.purchase),
-            newest_events(events.product_item, self.rules.item_link),
-            newest_events(events.purchase_extra_info),
-        )
-
-    def _state_path(self, folder: str, feed: str) -> str:
-        return table_path(f"{self.root}/{folder}", FEED_TABLES[feed], self.file_format)
-
-    def _read_layers(self, layers: Sequence[StateLayer]) -> Feeds:
-        """The events in some layers. A key may occur once per layer; its newest event is its state."""
-
-        def read(feed: str) -> DataFrame:
-            paths = [self._state_path(layer.folder, feed) for layer in layers]
-            return read_files(self.spark, paths, FEED_TABLES[feed].schema, self.file_format)
-
-        return Feeds(*map(read, FEED_TABLES))
-
     def _history_at(self, progress: Progress) -> DataFrame:
         if progress.loaded_through is None:
-            return read_files(self.spark, [], HISTORY.schema)
+            return no_rows(self.spark, HISTORY.schema)
         return ingested(self._history.read(), last_day=progress.loaded_through)
 
-    def _batch_log_at(self, progress: Progress) -> DataFrame:
-        if progress.loaded_through is None:
-            return read_files(self.spark, [], _BATCH_LOG)
-        log = read_files(self.spark, [f"{self.root}/{progress.batch_log}"], _BATCH_LOG, self.file_format)
-        return log.where(f"batch_date <= {date_literal(progress.loaded_through)}")
+
+def _total(counts: VersionCounts) -> int:
+    return sum(day["versions"] for day in counts.values())

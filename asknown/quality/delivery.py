@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from asknown.functions.scalars import month_of, utc_date
 from asknown.operators.compaction import by_day
+from asknown.operators.skew import HotKeys, KeySet, salted_join
 from asknown.operators.touched import daily_volumes, first_days
 from asknown.quality.gate import BASELINE_DAYS, VOLUME_FACTOR
 from asknown.rules import COMPONENT_LIMIT_DAYS
 from asknown.sources.schemas import COMPONENTS, FEED_TABLES
-from asknown.sources.tables import Feeds, union_all
+from asknown.sources.tables import Feeds, materialize, union_all
 
 _PURCHASE_DAY = ["feed", "purchase_id", "transaction_date"]
 
@@ -21,11 +22,12 @@ def delivery_profile(feeds: Feeds) -> DataFrame:
 
     A row is stale if a newer event of its purchase had been ingested on an earlier day.
     """
-    variants = _variants(feeds)
-    days = _event_time_spans(feeds)
     earlier = by_day("feed", "purchase_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_stale = days.withColumn("newest_known", F.max("newest").over(earlier)).where("oldest < newest_known")
-    stale = variants.join(with_stale, _PURCHASE_DAY).where("transaction_datetime < newest_known")
+    days = _event_time_spans(feeds).withColumn("newest_known", F.max("newest").over(earlier))
+    with_stale = days.where("oldest < newest_known").select(*_PURCHASE_DAY, "newest_known")
+    times = feeds.stacked().select(*_PURCHASE_DAY, "transaction_datetime")
+    hot = HotKeys.of(times, *_PURCHASE_DAY)
+    stale = salted_join(times, with_stale, hot, "left_semi", "transaction_datetime < newest_known")
 
     event_day = utc_date("transaction_datetime")
     counts = {
@@ -37,7 +39,7 @@ def delivery_profile(feeds: Feeds) -> DataFrame:
         "stale": "stale",
     }
     return (
-        union_all([variants, stale.selectExpr("feed", "transaction_date", "deliveries AS stale")])
+        union_all([_variants(feeds), stale.selectExpr("feed", "transaction_date", "1 AS stale")])
         .groupBy("feed", "transaction_date")
         .agg(*(F.expr(f"nvl(sum({rows}), 0) AS {name}") for name, rows in counts.items()))
     )
@@ -46,8 +48,12 @@ def delivery_profile(feeds: Feeds) -> DataFrame:
 def conflicting_ties(feeds: Feeds) -> DataFrame:
     """The instants at which a purchase has different events with the same ingestion day.
 
-    `decides_state` marks those where the day's final state rests on the tie-break.
+    `decides_state` marks those where the day's final state rests on the tie-break. Few purchases have
+    any tie, so these are picked out by their times alone before whole rows are compared.
     """
+    instants = feeds.stacked().groupBy(*_PURCHASE_DAY, "transaction_datetime").count()
+    tied = KeySet.of("purchase_id", materialize(instants.where("count > 1").select("purchase_id")))
+    feeds = feeds.each(tied.select)
     ties = (
         _variants(feeds)
         .groupBy(*_PURCHASE_DAY, "transaction_datetime")

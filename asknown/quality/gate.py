@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import date_literal, utc_date
-from asknown.operators.skew import among, key_set
+from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import ranked_version
 from asknown.quality.verdict import Verdict
 from asknown.rules import COMPONENT_LIMIT_DAYS, UNKNOWN_SUBSIDIARY
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
+from asknown.sources.files import claim_folder
 from asknown.sources.tables import ingested, read_files
 
 # A batch is suspect if it has more than VOLUME_FACTOR times the mean versions of the BASELINE_DAYS
@@ -99,16 +100,17 @@ def offenders(history: DataFrame, batch_day: date) -> DataFrame:
 def publish_without_offenders(history: DataFrame, batch_day: date, target_dir: str) -> DataFrame:
     """Split a history, by whole purchases, into `published` and `quarantine`, and return the stored `findings`."""
     spark = history.sparkSession
+    claim_folder(spark, target_dir, "a gated history")
     found = offenders(history, batch_day)
     found.write.parquet(f"{target_dir}/findings", mode="overwrite")
     findings = read_files(spark, [f"{target_dir}/findings"], found.schema)
 
-    offending = key_set([findings], "purchase_id")
+    offending = KeySet.of("purchase_id", findings)
     published = DayTable(spark, f"{target_dir}/published", history.schema)
     run_together(
         spark,
-        lambda: published.replace(history.join(offending, "purchase_id", "left_anti")),
-        lambda: among(offending, history).write.parquet(f"{target_dir}/quarantine", mode="overwrite"),
+        lambda: published.replace(offending.exclude(history)),
+        lambda: offending.select(history).write.parquet(f"{target_dir}/quarantine", mode="overwrite"),
     )
     return findings
 

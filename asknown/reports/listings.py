@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from asknown.functions.scalars import month_of
 from asknown.operators.snapshots import by_version, latest_versions, validity_intervals
-from asknown.rules import FIELD_LABELS
+from asknown.rules import SOURCE_FIELDS
 
 # The short headings of the listings, and the history columns they stand for.
 _HEADINGS = {
@@ -56,7 +56,7 @@ def intervals(history: DataFrame) -> DataFrame:
 
 def field_changes(history: DataFrame) -> DataFrame:
     """The old and the new value, as text, of each source field that a version changed."""
-    fields = [*FIELD_LABELS, "subsidiary"]
+    fields = SOURCE_FIELDS
     later = history.withColumn("previous", F.lag(F.struct(*fields)).over(by_version())).where("previous IS NOT NULL")
     pairs = ", ".join(f"'{field}', string(previous.{field}), string({field})" for field in fields)
     return (

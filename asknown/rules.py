@@ -41,6 +41,9 @@ FIELD_LABELS = {
     "product_id": "PRODUCT_CHANGED",
 }
 
+# The fields that come from the feeds. The rules derive the rest of the business content from them.
+SOURCE_FIELDS = (*FIELD_LABELS, "subsidiary")
+
 # Days that a purchase may wait for its item or its subsidiary before someone should look.
 COMPONENT_LIMIT_DAYS = 7
 

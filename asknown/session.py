@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from asknown.sources.files import SharedPath
+
 MAX_CONCURRENT_JOBS = 8
 
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     app_name: str = "asknown", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,32 +38,46 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
+    """Name a new folder that every executor can reach and that lasts until the application ends.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out; it then
+    uses the machine's temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="asknown-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    root = (shared or f"file:{tempfile.gettempdir()}").rstrip("/")
+    own = f"{root}/asknown-{uuid.uuid4().hex}"
+    SharedPath(spark, own).make_temporary_folder()
+    return f"{own}/{purpose}"
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply tuning settings for the duration of a block, except those the session sets itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply tuning settings for the duration of a block, except those the session sets itself.
+
+    Blocks may overlap in several threads. A setting is taken back when the last of them ends.
+    """
+    with _defaults_lock:
+        applied = [name for name in settings if _defaults_in_use[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+            _defaults_in_use[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in applied:
+                _defaults_in_use[spark, name] -= 1
+                if not _defaults_in_use[spark, name]:
+                    del _defaults_in_use[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

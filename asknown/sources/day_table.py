@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from asknown.session import session_defaults
-from asknown.sources.files import SharedPath
-from asknown.sources.tables import read_files
+from asknown.sources.tables import no_rows, read_if_written
 
 # Opening a file costs the same however little goes into it, so a write that covers many small
 # days should use all cores instead of being coalesced into one task.
 SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+Completion = Callable[[DataFrame], DataFrame]
+
 
 def grouped_by_day(rows: DataFrame) -> DataFrame:
     """Bring each day's rows together for writing. Adaptive execution splits a large day over many tasks."""
@@ -24,35 +26,40 @@ def grouped_by_day(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DayTable:
-    """A folder with one partition per `transaction_date`, its files sorted by purchase."""
+    """A folder with one partition per `transaction_date`, its files sorted by purchase.
+
+    A write takes an optional function `complete` that adds derived columns. It is applied after the
+    rows have been shuffled to their days, so that those columns are never shuffled or sorted.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """All rows; none if the table has never been written."""
-        paths = [self.path] if SharedPath(self.spark, self.path).exists() else []
-        return read_files(self.spark, paths, self.schema, self.file_format)
+        return read_if_written(self.spark, self.path, self.schema, self.file_format)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, complete: Completion | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, "static")
+        self._write(rows, complete, "static")
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, complete: Completion | None = None) -> None:
         """Replace the days that occur in the rows. The files of all other days stay untouched."""
-        self._write(rows, "dynamic")
+        self._write(rows, complete, "dynamic")
 
     def empty_day(self, day: date) -> None:
         """Replace a day by no rows, which `replace_days` has no way of saying."""
-        nothing = read_files(self.spark, [], self.schema).drop("transaction_date")
+        nothing = no_rows(self.spark, self.schema).drop("transaction_date")
         nothing.write.save(f"{self.path}/transaction_date={day.isoformat()}", self.file_format, "overwrite")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        arranged = grouped_by_day(rows.selectExpr(*self.schema.names))
-        writer = arranged.sortWithinPartitions("transaction_date", "purchase_id").write
+    def _write(self, rows: DataFrame, complete: Completion | None, overwrite_mode: str) -> None:
+        arranged = grouped_by_day(rows).sortWithinPartitions("transaction_date", "purchase_id")
+        if complete:
+            arranged = complete(arranged)
+        writer = arranged.selectExpr(*self.schema.names).write.partitionBy("transaction_date")
+        writer = writer.options(partitionOverwriteMode=overwrite_mode, **self.write_options)
         with session_defaults(rows.sparkSession, SPREAD_SMALL_WRITES):
-            writer.option("partitionOverwriteMode", overwrite_mode).save(
-                self.path, self.file_format, "overwrite", partitionBy="transaction_date"
-            )
+            writer.save(self.path, self.file_format, "overwrite")

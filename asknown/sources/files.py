@@ -1,4 +1,4 @@
-"""Small files on whatever file system Spark writes to, and the commit records kept in them."""
+"""Small files on whatever file system Spark writes to: ownership marks and commit records."""
 
 from __future__ import annotations
 
@@ -9,22 +9,32 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The file that marks a folder as made by this library. Spark's readers skip names like this one.
+OWNER_MARK = "_asknown"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed after this one had read the table."""
 
 
+class ForeignFolderError(RuntimeError):
+    """A job was asked to replace tables in a folder that holds something else."""
+
+
 class SharedPath:
     """A path reached through Hadoop's file system API, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, suffix: str = "") -> bool:
         return self._files.exists(self._path.suffix(suffix))
 
+    def children(self) -> list[str]:
+        """The names in a folder; none if there is no such folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -42,11 +52,25 @@ class SharedPath:
             stream.close()
         return not self.exists() and self._files.rename(draft, self._path)
 
-    def remove_at_exit(self) -> None:
-        """Drop a scratch folder that this application has just made, once the application ends."""
+    def make_temporary_folder(self) -> None:
+        """Make a new folder that is removed, with all that is put into it, when the application ends."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise OSError(f"could not make the new folder {self._path}")
         self._files.deleteOnExit(self._path)
 
 
+def claim_folder(spark: SparkSession, folder: str, purpose: str) -> None:
+    """Make sure that a folder is new, empty, or was set up by this library for the same purpose.
+
+    Jobs call this before they replace tables, so that a mistyped path can't cost anyone their data.
+    """
+    mark = SharedPath(spark, f"{folder}/{OWNER_MARK}")
+    if not mark.exists() and all(OWNER_MARK in name for name in SharedPath(spark, folder).children()):
+        mark.create(purpose)
+    if not mark.exists() or mark.read_text() != purpose:
+        raise ForeignFolderError(f"{folder} is in use for something other than {purpose}; choose a new folder")
+
+
 class CommitRecords:
     """JSON records numbered from 1, of which the last says what a table consists of.
 

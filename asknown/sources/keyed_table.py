@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from asknown.sources.files import CommitRecords
+from asknown.sources.files import CommitRecords, SharedPath
 from asknown.sources.schemas import BOOLEAN, INT, schema_of
 from asknown.sources.tables import read_files
 
 # Reading resolves keys across layers, so after this many the next write folds them into one.
 MAX_LAYERS = 32
 
+_LAYER_PREFIX = "layer-"
+
 
 class KeyedTable:
     """One row per key, stored as layers of changed rows in which the later layer wins.
@@ -38,8 +40,15 @@ class KeyedTable:
         self._layers: list[str] = record.get("layers", [])
         self.progress: dict[str, Any] = record.get("progress", {})
 
-    def read(self) -> DataFrame:
-        return self._resolve(self._read_layers(self._layers), is_layered=len(self._layers) > 1)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows, or those that `narrow` picks by their keys. It is applied before anything is shuffled."""
+        rows = self._read_layers(self._layers)
+        return self._resolve(narrow(rows) if narrow else rows, is_layered=len(self._layers) > 1)
+
+    def obsolete_folders(self) -> list[str]:
+        """The layers that no longer count. They may be removed while no job is using the table."""
+        written = [name for name in SharedPath(self.spark, self.path).children() if name.startswith(_LAYER_PREFIX)]
+        return [f"{self.path}/{name}" for name in sorted(written) if name not in self._layers]
 
     def upsert(self, changes: DataFrame, progress: dict[str, Any] | None = None, delete_where: str = "false") -> None:
         """Insert or replace rows, at most one per key. Rows that meet `delete_where` delete their key."""
@@ -69,7 +78,7 @@ class KeyedTable:
         return rows.where("NOT _deleted").selectExpr(*self.schema.names)
 
     def _commit(self, layer: DataFrame, kept_layers: list[str], progress: dict[str, Any] | None) -> None:
-        name = f"layer-{uuid.uuid4().hex}"
+        name = f"{_LAYER_PREFIX}{uuid.uuid4().hex}"
         layer.write.parquet(f"{self.path}/{name}")
         record = {"layers": [*kept_layers, name], "progress": progress or {}}
         self._commits.append(self._commit_number, record)

@@ -23,20 +23,29 @@ def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str
     return f"{data_dir}/{table.name}.{file_format}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that it drops the joins and unions with it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def read_files(
     spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read files or folders with a declared schema. No paths give no rows."""
     if not paths:
-        return spark.sql(
-            "SELECT " + ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        ).limit(0)
+        return no_rows(spark, schema)
     # Spark would start a task for every partition folder that it lists; one per core is enough.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with session_defaults(spark, listing):
         return spark.read.schema(schema).format(file_format).load(list(paths))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """Read a table that has no folder until its first write."""
+    return read_files(spark, [path] if SharedPath(spark, path).exists() else [], schema, file_format)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table, file_format: str = "parquet") -> DataFrame:
     return read_files(spark, [table_path(data_dir, table, file_format)], table.schema, file_format)
 
@@ -51,14 +60,13 @@ def from_records(spark: SparkSession, records: Iterable[dict], schema: StructTyp
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a new table in the shared scratch space that lasts until the application ends.
+    """Compute rows once, into a new table in the shared scratch space.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
     return read_files(spark, [folder], rows.schema)
 
 
@@ -99,6 +107,10 @@ class Feeds(NamedTuple):
     def union(self, other: Feeds) -> Feeds:
         return Feeds(*(mine.unionByName(theirs) for mine, theirs in zip(self, other)))
 
+    def event_count(self) -> int:
+        """The number of events in all three feeds. No column has to be read for it."""
+        return union_all(events.select() for events in self).count()
+
     def stacked(self) -> DataFrame:
         """All rows in one frame, with the name of their feed in the column `feed`."""
         return union_all(events.withColumn("feed", F.lit(feed)) for feed, events in self.by_name().items())

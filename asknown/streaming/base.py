@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from asknown.session import session_defaults
+from asknown.session import is_local, session_defaults
 from asknown.sources.day_table import SPREAD_SMALL_WRITES
-from asknown.sources.files import SharedPath
+from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import FEED_TABLES, Table
-from asknown.sources.tables import Feeds, read_files, table_path
+from asknown.sources.tables import Feeds, read_if_written, table_path
 
 # With no watermark, state grows with the keys. It is kept on disk and checkpointed by its changes.
 _STATE_ON_DISK = {
@@ -22,9 +23,11 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that follows the files arriving in the data folder `inbox`.
 
@@ -33,11 +36,10 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[Table, ...]]
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None) -> None:
-        self.spark = spark
-        self.inbox = inbox
-        self.folder = folder
-        self.files_per_batch = files_per_batch
+    spark: SparkSession
+    inbox: str
+    folder: str
+    files_per_batch: int | None = None
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -49,8 +51,12 @@ class StreamJob(ABC):
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start the queries, with a trigger such as `processingTime="1 minute"` if one is given."""
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with session_defaults(self.spark, {**_STATE_ON_DISK, **SPREAD_SMALL_WRITES, **partitions}):
+        claim_folder(self.spark, self.folder, f"the stream {type(self).__name__}")
+        defaults = {**_STATE_ON_DISK, **SPREAD_SMALL_WRITES}
+        if is_local(self.spark):
+            # Spark never coalesces state partitions, and 200 state stores would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with session_defaults(self.spark, defaults):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.folder}/checkpoints/{name}"
@@ -101,12 +107,16 @@ class UpsertJob(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key)
 
 
-def append_batch(rows: DataFrame, path: str, batch: int) -> None:
-    """Append rows as the batch's own partition of a table, so that a repeated batch only replaces itself."""
-    rows.write.parquet(f"{path}/batch={batch}", mode="overwrite")
+def append_batch(rows: DataFrame, path: str, batch: int) -> str:
+    """Append rows as the batch's own partition of a table, so that a repeated batch only replaces itself.
+
+    Returns the folder of that partition.
+    """
+    partition = f"{path}/batch={batch}"
+    rows.write.parquet(partition, mode="overwrite")
+    return partition
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows that `append_batch` has put into a table."""
-    paths = [path] if SharedPath(spark, path).exists() else []
-    return read_files(spark, paths, schema).selectExpr(*schema.names)
+    return read_if_written(spark, path, schema).selectExpr(*schema.names)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from asknown.operators.skew import among, key_set
+from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import GMV_FIELDS, ranked_version
 from asknown.plans.daily_table import DailyGmvTable
 from asknown.plans.warehouse import Warehouse
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import FEED_TABLES, HISTORY
-from asknown.sources.tables import Feeds, union_all
+from asknown.sources.tables import Feeds, read_files, union_all
 from asknown.streaming.base import StreamJob, append_batch, read_batches
 
 
+@dataclass
 class HistoryLoad(StreamJob):
     """Keeps a warehouse loaded from the three feeds.
 
@@ -40,10 +43,10 @@ class HistoryLoad(StreamJob):
         return self.warehouse.history()
 
     def _load(self, events: DataFrame, batch: int) -> None:
-        first_day = events.agg(F.min("transaction_date")).first()[0]
+        journal = f"{self.folder}/journal"
+        added = read_files(self.spark, [append_batch(events, journal, batch)], events.schema)
+        first_day = added.agg(F.min("transaction_date")).first()[0]
         if first_day:
-            journal = f"{self.folder}/journal"
-            append_batch(events, journal, batch)
             self.warehouse.replay_from(Feeds.unstacked(read_batches(self.spark, journal, events.schema)), first_day)
 
 
@@ -69,7 +72,7 @@ class LiveDailyGmv(StreamJob):
         current = KeyedTable(self.spark, f"{self.folder}/current", self._CURRENT, ["purchase_id"])
 
         row = ranked_version(*GMV_FIELDS)
-        held = among(key_set([versions], "purchase_id"), current.read())
+        held = current.read(KeySet.of("purchase_id", versions).select if current.progress else None)
         rivals = union_all([held.selectExpr("*", f"{row} AS held"), versions])
         replacements = (
             rivals.groupBy("purchase_id")

@@ -7,7 +7,7 @@ import pytest
 
 from asknown import Rules, Warehouse
 from asknown.operators.compaction import newest_events
-from asknown.plans import warehouse as warehouse_module
+from asknown.plans import feed_state
 from asknown.plans.repairs import repair_from
 from asknown.plans.warehouse import ClosedDayError
 from asknown.rules import CANCELLED_STATUSES, DEFAULT_RULES, SHARED_ITEM_RULES
@@ -60,7 +60,7 @@ def test_a_full_replay_equals_loading_day_by_day(spark, tmp_path, rules, seed):
 
 @both_item_links
 def test_batches_add_up_to_the_full_history_and_state(spark, tmp_path, feeds, rules, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_STATE_LAYERS", 2)
+    monkeypatch.setattr(feed_state, "MAX_STATE_LAYERS", 2)
     warehouse = Warehouse(spark, str(tmp_path), rules)
     loads = [warehouse.run_batch(feeds, day) for day in (DAYS[2], DAYS[3], DAYS[4], MIDDLE, DAYS[-1])]
     assert {load.mode for load in loads} == {"INCREMENTAL"}
