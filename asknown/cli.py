@@ -4,33 +4,43 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from asknown import catalog
 from asknown.days import as_day
 from asknown.plans.ingest import ingest_lines
+from asknown.plans.repairs import drift
 from asknown.plans.warehouse import Warehouse
 from asknown.quality.gate import run_gate
+from asknown.quality.gated_load import load_if_sound
 from asknown.quality.invariants import verify_invariants
 from asknown.quality.verdict import Verdict
 from asknown.reports import listings, revisions
-from asknown.reports.views import publish_views, run_saved_report
+from asknown.reports.views import publish_views, run_saved_report, run_sql
 from asknown.rules import CANCELLED_STATUSES, ITEM_LINKS, Rules
 from asknown.session import build_session
 from asknown.sources.schemas import LANDING_LINES
 from asknown.sources.tables import Feeds, ingested, read_table
+from asknown.streaming.jobs import STREAMS
+
+Command = Callable[[SparkSession, Namespace], int]
 
 _LISTINGS = {"versions": listings.all_versions, "current": listings.current_purchases, "lineage": listings.lineage}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(argv)
+    if options.command is None:
+        return _list_jobs()
     return options.command(spark or build_session(), options)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
     """Type the landed lines of a data folder into the three feeds."""
-    ingest_lines(read_table(spark, options.data, LANDING_LINES), options.into)
+    feeds = ingest_lines(read_table(spark, options.data, LANDING_LINES), options.into)
+    print(f"{feeds.event_count()} events in {options.into}")
     return 0
 
 
@@ -38,40 +48,61 @@ def load(spark: SparkSession, options: Namespace) -> int:
     """Load the feeds into a warehouse. With no day given, load all days that are not loaded yet."""
     feeds = Feeds.read(spark, options.data)
     warehouse = Warehouse(spark, options.warehouse, _rules(options), options.append_only, options.format)
+    if options.gated_day:
+        verdict, published = load_if_sound(warehouse, feeds, options.gated_day)
+        print(published or "nothing was published")
+        return _announce(verdict)
     if options.reset:
-        done = warehouse.replay_all(feeds)
+        print(warehouse.replay_all(feeds))
     elif options.replay_from:
-        done = warehouse.replay_from(feeds, options.replay_from)
+        print(warehouse.replay_from(feeds, options.replay_from))
     elif options.day:
-        done = warehouse.run_batch(feeds, options.day)
+        print(warehouse.run_batch(feeds, options.day))
     else:
-        done = warehouse.catch_up(feeds)
-    print(f"{done.mode}: {done.versions} versions from {done.days} days; loaded through {done.progress.loaded_through}")
+        print(warehouse.catch_up(feeds))
     return 0
 
 
+def status(spark: SparkSession, options: Namespace) -> int:
+    """Show how far a warehouse is loaded, its latest batches, and the folders that it no longer needs."""
+    warehouse = _loaded_warehouse(spark, options)
+    print(f"loaded through {warehouse.progress().loaded_through}")
+    for folder in warehouse.obsolete_folders():
+        print(f"obsolete: {folder}")
+    return _deliver(warehouse.batch_log().orderBy("batch_date", ascending=False), options)
+
+
 def report(spark: SparkSession, options: Namespace) -> int:
-    """Show a report on a warehouse, or write all of it to a new folder."""
-    history = ingested(_warehouse(spark, options).history(), last_day=options.as_of)
+    """Run one of the everyday reports on a warehouse."""
+    history = ingested(_loaded_warehouse(spark, options).history(), last_day=options.as_of)
     if options.name == "daily-gmv":
         publish_views(history)
-        rows = run_saved_report(spark, "daily_gmv")
-    elif options.name == "restatements":
+        return _deliver(run_saved_report(spark, "daily_gmv"), options)
+    if options.name == "restatements":
         if not options.close:
             raise SystemExit("the restatements report needs --close")
-        rows = revisions.restatements(history, options.close)
-    else:
-        rows = _LISTINGS[options.name](history)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(options.rows, truncate=False)
-    return 0
+        return _deliver(revisions.restatements(history, options.close), options)
+    return _deliver(_LISTINGS[options.name](history), options)
+
+
+def sql(spark: SparkSession, options: Namespace) -> int:
+    """Run a SQL file on the two views of a warehouse, with days for its named parameters."""
+    publish_views(_loaded_warehouse(spark, options).history())
+    return _deliver(run_sql(spark, options.file.read_text(), **dict(options.set)), options)
 
 
 def gate(spark: SparkSession, options: Namespace) -> int:
     """Run the quality gate on a warehouse."""
-    return _announce(run_gate(_warehouse(spark, options).history(), options.day))
+    warehouse = _loaded_warehouse(spark, options)
+    return _announce(run_gate(warehouse.history(), options.day or warehouse.progress().loaded_through))
+
+
+def audit(spark: SparkSession, options: Namespace) -> int:
+    """Check, without writing to it, that a warehouse holds exactly what a replay of the feeds would give."""
+    differences = drift(_loaded_warehouse(spark, options, _rules(options)), Feeds.read(spark, options.data))
+    versions, first_day = differences.selectExpr("count(*)", "min(transaction_date)").first()
+    print(f"{versions} versions differ; replay from {first_day}" if versions else "passed")
+    return 1 if versions else 0
 
 
 def verify(spark: SparkSession, options: Namespace) -> int:
@@ -80,6 +111,37 @@ def verify(spark: SparkSession, options: Namespace) -> int:
     return _announce(verify_invariants(feeds, options.snapshot, options.later, options.replay_from, _rules(options)))
 
 
+def stream(spark: SparkSession, options: Namespace) -> int:
+    """Start or resume a stream over the files that arrive in a data folder."""
+    job = STREAMS[options.name](spark, options.data, options.into, options.files_per_batch)
+    if options.every:
+        job.start(processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.run_available()
+    return 0
+
+
+def run(spark: SparkSession, options: Namespace) -> int:
+    """Run a ready-made job on a data folder."""
+    job = catalog.JOBS[options.job]
+    return _deliver(job(spark, options.data, **catalog.parse_arguments(job, dict(options.set))), options)
+
+
+def _list_jobs() -> int:
+    for name, job in catalog.JOBS.items():
+        print(f"{name}({', '.join(catalog.parameters(job))})\n    {job.__doc__.splitlines()[0]}")
+    return 0
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> int:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+    return 0
+
+
 def _announce(verdict: Verdict) -> int:
     for row in verdict.rows:
         print(" ".join(f"{name}={value}" for name, value in row.asDict().items()))
@@ -91,22 +153,34 @@ def _rules(options: Namespace) -> Rules:
     return Rules(options.item_link, tuple(options.cancelled_statuses))
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, file_format=options.format)
+def _loaded_warehouse(spark: SparkSession, options: Namespace, rules: Rules | None = None) -> Warehouse:
+    """A mistyped path would otherwise read as an empty history, which passes every check."""
+    warehouse = Warehouse(spark, options.warehouse, rules or Rules(), file_format=options.format)
+    if warehouse.progress().loaded_through is None:
+        raise SystemExit(f"nothing has been loaded into {options.warehouse}")
+    return warehouse
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> ArgumentParser:
-    data, warehouse, rules = (ArgumentParser(add_help=False) for _ in range(3))
+    data, warehouse, rules, values, output = (ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with the input tables")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--format", choices=["parquet", "orc"], default="parquet", help="its file format")
     rules.add_argument("--item-link", choices=ITEM_LINKS, default=ITEM_LINKS[0], help="what ties items to purchases")
     rules.add_argument("--cancelled-statuses", nargs="+", default=CANCELLED_STATUSES, metavar="STATUS")
+    values.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+    output.add_argument("--rows", type=int, default=50, help="rows to show")
+    output.add_argument("--output", help="new folder for the whole result as Parquet")
 
     parser = ArgumentParser(prog="asknown", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Callable[[SparkSession, Namespace], int], *shared: ArgumentParser) -> ArgumentParser:
+    def add(command: Command, *shared: ArgumentParser) -> ArgumentParser:
         own = commands.add_parser(command.__name__, parents=shared, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         return own
@@ -117,20 +191,32 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--append-only", action="store_true", help="forbid rewriting closed days from now on")
     days = loading.add_mutually_exclusive_group()
     days.add_argument("--day", type=as_day, help="run, or run again, the batch of this ingestion day")
+    days.add_argument("--gated-day", type=as_day, metavar="DAY", help="publish this day only if it passes the gate")
     days.add_argument("--replay-from", type=as_day, metavar="DAY", help="reprocess this day and all later ones")
     days.add_argument("--reset", action="store_true", help="start afresh and replay all days")
 
-    reporting = add(report, warehouse)
+    add(status, warehouse, output)
+
+    reporting = add(report, warehouse, output)
     reporting.add_argument("name", choices=["daily-gmv", "restatements", *_LISTINGS])
     reporting.add_argument("--as-of", type=as_day, metavar="DAY", help="use only what was known on this day")
     reporting.add_argument("--close", type=as_day, metavar="DAY", help="the close that restatements are measured from")
-    reporting.add_argument("--rows", type=int, default=50, help="rows to show")
-    reporting.add_argument("--output", help="new folder for the whole report as Parquet")
 
-    add(gate, warehouse).add_argument("--day", type=as_day, required=True, help="day of the latest batch")
+    add(sql, warehouse, values, output).add_argument("file", type=Path)
+    add(gate, warehouse).add_argument("--day", type=as_day, help="day of the batch; by default the last loaded one")
+    add(audit, data, warehouse, rules)
 
     verifying = add(verify, data, rules)
     verifying.add_argument("--snapshot", type=as_day, required=True, metavar="DAY", help="day of the early snapshot")
     verifying.add_argument("--later", type=as_day, required=True, metavar="DAY", help="day it is compared with")
     verifying.add_argument("--replay-from", type=as_day, required=True, metavar="DAY", help="day to reprocess from")
+
+    streaming = add(stream, data)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--into", required=True, help="folder for the stream's tables and checkpoints")
+    streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 minutes', say")
+    streaming.add_argument("--files-per-batch", type=int, help="most files that a batch takes from each table")
+
+    add(run, data, values, output).add_argument("job", choices=catalog.JOBS, metavar="JOB")
+    commands.add_parser("jobs", help="List the ready-made jobs with their parameters.").set_defaults(command=None)
     return parser

@@ -19,6 +19,11 @@ def ledger_entries_asof_history(spark: SparkSession, data_dir: str) -> DataFrame
     return ledger.entries_with_known_versions(read_history(spark, data_dir), read_table(spark, data_dir, LEDGER))
 
 
+def ledger_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ledger was behind the stored history at the end of each month."""
+    return ledger.monthly_balance(read_history(spark, data_dir), read_table(spark, data_dir, LEDGER))
+
+
 def net_gmv_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly GMV from the feeds, net of tax and instalment fees."""
     return costs.net_gmv(Feeds.read(spark, data_dir), read_table(spark, data_dir, COSTS))

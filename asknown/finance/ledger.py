@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asknown.functions.scalars import MONEY_TOTAL, differ, or_zero
+from asknown.functions.scalars import MONEY_TOTAL, differ, month_of, or_zero, total
 from asknown.operators.compaction import by_day
 from asknown.operators.skew import HotKeys, salted_join
-from asknown.operators.snapshots import GMV_FIELDS, known_on, latest_versions, validity_intervals
+from asknown.operators.snapshots import GMV_FIELDS, known_on, latest_versions, movements, validity_intervals
+from asknown.sources.tables import union_all
 
 
 def breaks(history: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -53,5 +54,29 @@ def entries_with_known_versions(history: DataFrame, ledger: DataFrame) -> DataFr
     )
 
 
+def monthly_balance(history: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per calendar month, the GMV that became known in it against what was posted in it.
+
+    Finance posts with a delay, so single months differ. `open_balance` is what had not been booked by
+    the month's end; one that keeps growing points to lost bookings rather than to late ones.
+    """
+    amounts = union_all(
+        [
+            movements(history).selectExpr("moved_on AS day", "moved_gmv"),
+            _entries(ledger).selectExpr("posted_on AS day", "amount"),
+        ]
+    )
+    months = amounts.groupBy(F.expr(f"{month_of('day')} AS month")).agg(
+        F.expr(f"{total('moved_gmv')} AS recognised"), F.expr(f"{total('amount')} AS booked")
+    )
+    difference = F.expr("recognised - booked")
+    return months.withColumns(
+        {
+            "difference": difference.cast(MONEY_TOTAL),
+            "open_balance": F.sum(difference).over(Window.orderBy("month")).cast(MONEY_TOTAL),
+        }
+    )
+
+
 def _entries(ledger: DataFrame) -> DataFrame:
     return ledger.select("entry_id", "purchase_id", "posted_on", "amount").distinct()

@@ -10,15 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import date_literal, is_one_of
 from asknown.insights.classifier import with_probability
-from asknown.operators.compaction import newest_of_each_day
-from asknown.operators.timeline import parts_of
+from asknown.operators.compaction import ranked
 from asknown.rules import CANCELLED_STATUSES, SUBSIDIARIES
-from asknown.sources.tables import Feeds
+from asknown.sources.tables import Feeds, union_all
 
 # The order of magnitude of a purchase, in doublings; 0 if no usable value is known.
 _VALUE = "nvl(nanvl(item.purchase_value, NULL), nanvl(header.purchase_total_value, NULL))"
@@ -34,7 +33,8 @@ _REFUND_DAYS = 14
 def refund_risks(feeds: Feeds, trained_through: date) -> DataFrame:
     """For each purchase first seen released after the training day, the chance that it ends up reversed."""
     cutoff = date_literal(trained_through)
-    purchases = _as_known_when_decided(feeds, feeds.purchase.where("release_date IS NOT NULL"), "header", cutoff)
+    releases = feeds.purchase.where("release_date IS NOT NULL")
+    purchases = _as_known_when_decided(releases, feeds.product_item, feeds.purchase, cutoff)
     is_training = f"decided_on <= {cutoff}"
     features = {
         **_SIZE_FEATURES,
@@ -60,7 +60,7 @@ def subsidiary_guesses(feeds: Feeds, trained_through: date) -> DataFrame:
     No feature comes from the purchase's own extra info, since the guess is for when that is missing.
     """
     cutoff = date_literal(trained_through)
-    purchases = _as_known_when_decided(feeds, feeds.purchase, "extra", cutoff)
+    purchases = _as_known_when_decided(feeds.purchase, feeds.product_item, feeds.purchase_extra_info, cutoff)
     is_labelled = f"decided_on <= {cutoff} AND {is_one_of('at_cutoff.subsidiary', SUBSIDIARIES)}"
     examples = _examples(
         purchases,
@@ -72,23 +72,34 @@ def subsidiary_guesses(feeds: Feeds, trained_through: date) -> DataFrame:
     return scored.selectExpr("purchase_id", "decided_on AS first_seen", "p_internacional", "actual")
 
 
-def _as_known_when_decided(feeds: Feeds, triggers: DataFrame, outcome_part: str, cutoff: str) -> DataFrame:
-    """One row per purchase with a trigger event, the first of which was ingested on `decided_on`.
+def _as_known_when_decided(headers: DataFrame, items: DataFrame, outcomes: DataFrame, cutoff: str) -> DataFrame:
+    """One row per purchase in `headers`, where its first event was ingested on `decided_on`.
 
-    `header` and `item` are as known on that day. `at_cutoff` and `at_last` hold the part that tells
-    the outcome, as known on the training day and in the end.
+    `header` is as known on that day, and `item` as first delivered, unless that was later. `at_cutoff`
+    and `at_last` are its newest events in `outcomes`, as known on the training day and in the end.
     """
-    marks = triggers.select("purchase_id", "transaction_datetime", "transaction_date")
-    days = newest_of_each_day({**parts_of(feeds), "mark": marks}, "purchase_id")
-    decided = days.withColumn("decided_on", F.min("mark.transaction_date").over(Window.partitionBy("purchase_id")))
-    return (
-        decided.where("decided_on IS NOT NULL")
-        .groupBy("purchase_id", "decided_on")
-        .agg(
-            *(F.expr(f"max(IF(transaction_date <= decided_on, {p}, NULL)) AS {p}") for p in ("header", "item")),
-            F.expr(f"max(IF(transaction_date <= {cutoff}, {outcome_part}, NULL)) AS at_cutoff"),
-            F.expr(f"max({outcome_part}) AS at_last"),
-        )
+    # The greatest of these structs is the newest event of the earliest day.
+    first_day = "-unix_date(transaction_date) AS earliness, transaction_datetime, transaction_date"
+    header = f"struct({first_day}, producer_id, order_date, release_date, purchase_total_value, purchase_status)"
+    item = f"struct({first_day}, product_id, item_quantity, purchase_value)"
+    events = union_all(
+        [
+            headers.selectExpr("purchase_id", f"{header} AS header"),
+            items.selectExpr("purchase_id", f"{item} AS item"),
+            outcomes.selectExpr("purchase_id", f"{ranked(outcomes, 'purchase_id')} AS outcome"),
+        ]
+    )
+    purchases = events.groupBy("purchase_id").agg(
+        F.expr("max(header) AS header"),
+        F.expr("max(item) AS item"),
+        F.expr(f"max(IF(outcome.transaction_date <= {cutoff}, outcome, NULL)) AS at_cutoff"),
+        F.expr("max(outcome) AS at_last"),
+    )
+    return purchases.where("purchase_id IS NOT NULL AND header IS NOT NULL").withColumns(
+        {
+            "decided_on": F.col("header.transaction_date"),
+            "item": F.expr("IF(item.transaction_date <= header.transaction_date, item, NULL)"),
+        }
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.sources.schemas import VERSION_COLUMNS
+from asknown.sources.tables import union_all
 
 # The columns that a fingerprint covers: a version's identity and its business content.
 FINGERPRINTED_COLUMNS = (
@@ -57,13 +58,22 @@ def fingerprints(history: DataFrame) -> DataFrame:
     hashed = history.selectExpr(
         "transaction_date", "purchase_id", f"xxhash64(1, {content}) AS hash_a", f"xxhash64(2, {content}) AS hash_b"
     )
-    sums = "sum(CAST(hash_a AS decimal(28,0))), sum(CAST(hash_b AS decimal(28,0)))"
-    figures = [
+    days = hashed.groupBy("transaction_date").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT purchase_id) AS purchases"),
-        F.expr(f"sha2(concat_ws(':', count(*), {sums}), 256) AS fingerprint"),
-    ]
-    days = hashed.groupBy("transaction_date").agg(*figures)
-    return days.unionByName(hashed.agg(*figures), allowMissingColumns=True).selectExpr(
-        "coalesce(string(transaction_date), 'ALL') AS scope", "row_count", "purchases", "fingerprint"
+        *(F.expr(f"sum(CAST({name} AS decimal(28,0))) AS {name}") for name in ("hash_a", "hash_b")),
+    )
+    # The whole is the sum of its days, apart from its purchases, which have to be counted again.
+    shares = union_all(
+        [
+            days.selectExpr(
+                "* EXCEPT (purchases)", "stack(2, string(transaction_date), purchases, 'ALL', 0L) AS (scope, purchases)"
+            ),
+            history.selectExpr("'ALL' AS scope", "0L AS row_count", "count(DISTINCT purchase_id) AS purchases"),
+        ]
+    )
+    return shares.groupBy("scope").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(purchases) AS purchases"),
+        F.expr("sha2(concat_ws(':', sum(row_count), sum(hash_a), sum(hash_b)), 256) AS fingerprint"),
     )

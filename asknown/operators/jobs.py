@@ -10,8 +10,8 @@ from asknown.days import MARCH_CLOSE
 from asknown.operators.compaction import newest_events
 from asknown.operators.facts import daily_facts
 from asknown.operators.touched import event_days, touched_purchases, touched_purchases_via_items
-from asknown.operators.versions import change_verdicts
-from asknown.sources.schemas import ITEMS, PURCHASES
+from asknown.operators.versions import change_verdicts, verdicts_per_day
+from asknown.sources.schemas import EXTRA_INFO, ITEMS, PURCHASES
 from asknown.sources.tables import Feeds, read_table
 
 
@@ -35,6 +35,16 @@ def purchase_state_asof(spark: SparkSession, data_dir: str, as_of: date = MARCH_
     return newest_events(read_table(spark, data_dir, PURCHASES), as_of=as_of)
 
 
+def item_state_asof(spark: SparkSession, data_dir: str, as_of: date = MARCH_CLOSE) -> DataFrame:
+    """Every purchase's item as it stood at the end of a past ingestion day."""
+    return newest_events(read_table(spark, data_dir, ITEMS), as_of=as_of)
+
+
+def extra_info_state_asof(spark: SparkSession, data_dir: str, as_of: date = MARCH_CLOSE) -> DataFrame:
+    """Every purchase's subsidiary as it stood at the end of a past ingestion day."""
+    return newest_events(read_table(spark, data_dir, EXTRA_INFO), as_of=as_of)
+
+
 def item_state_by_item_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest event of every item id, whichever purchase sent it."""
     state = newest_events(read_table(spark, data_dir, ITEMS), "prod_item_id")
@@ -47,5 +57,10 @@ def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of those fact rows bring something new, and which are mere resends."""
+    """Which daily fact rows bring something new, and which are mere resends."""
     return change_verdicts(daily_facts(Feeds.read(spark, data_dir)))
+
+
+def daily_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's work makes a version, and how much is spent on resends."""
+    return verdicts_per_day(daily_facts(Feeds.read(spark, data_dir)))

@@ -35,6 +35,18 @@ def change_verdicts(facts: DataFrame) -> DataFrame:
     )
 
 
+def verdicts_per_day(facts: DataFrame) -> DataFrame:
+    """Per ingestion day, how many of its fact rows were new, changed or mere resends."""
+    days = change_verdicts(facts).groupBy("transaction_date")
+    return days.agg(
+        F.expr("count(*) AS candidates"),
+        F.expr("count_if(verdict = 'NEW') AS new_purchases"),
+        F.expr("count_if(verdict = 'CHANGED') AS changed"),
+        F.expr("count_if(verdict = 'UNCHANGED') AS unchanged"),
+        F.expr("count_if(verdict = 'UNCHANGED') / count(*) AS unchanged_share"),
+    )
+
+
 def find_changes(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Keep the daily fact rows whose payload hash changed, and number, type and explain them.
 

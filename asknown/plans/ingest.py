@@ -23,7 +23,7 @@ def ingest_lines(lines: DataFrame, target_dir: str) -> Feeds:
     """
     spark = lines.sparkSession
     claim_folder(spark, target_dir, _PURPOSE)
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(_parse_on_all_cores(lines))
     writes = [
         partial(DayTable(spark, table_path(target_dir, table), table.schema).replace, accepted_events(parsed, feed))
         for feed, table in FEED_TABLES.items()
@@ -35,9 +35,15 @@ def ingest_lines(lines: DataFrame, target_dir: str) -> Feeds:
 def quarantine_lines(lines: DataFrame, target_dir: str) -> DataFrame:
     """Validate lines without loading them: replace only the quarantine table, and read it back."""
     claim_folder(lines.sparkSession, target_dir, _PURPOSE)
-    _replace_quarantine(parse_lines(lines), target_dir)
+    _replace_quarantine(_parse_on_all_cores(lines), target_dir)
     return read_table(lines.sparkSession, target_dir, QUARANTINED_LINES)
 
 
+def _parse_on_all_cores(lines: DataFrame) -> DataFrame:
+    """Lines compress well and parse slowly, so their files may give far fewer tasks than there are cores."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return parse_lines(lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines)
+
+
 def _replace_quarantine(parsed: DataFrame, target_dir: str) -> None:
     rejected_lines(parsed).write.parquet(table_path(target_dir, QUARANTINED_LINES), mode="overwrite")

@@ -19,7 +19,7 @@ from asknown.plans.ingest import ingest_lines, quarantine_lines
 from asknown.plans.repairs import withdraw_day
 from asknown.plans.state_table import StateTable
 from asknown.plans.warehouse import Warehouse
-from asknown.rules import CANCELLED_STATUSES, DEFAULT_RULES, SHARED_ITEM_RULES, Rules
+from asknown.rules import DEFAULT_RULES, SHARED_ITEM_RULES, WIDER_CANCELLED_STATUSES, Rules
 from asknown.session import scratch_folder
 from asknown.sources.day_table import DayTable
 from asknown.sources.schemas import EXTRA_INFO, LANDING_LINES, PURCHASES, WALL_CLOCK_COLUMNS
@@ -99,7 +99,7 @@ def history_load_after_rule_change(
     spark: SparkSession,
     data_dir: str,
     closed_through: date = MARCH_CLOSE,
-    cancelled_statuses: Sequence[str] = (*CANCELLED_STATUSES, "cancelada"),
+    cancelled_statuses: Sequence[str] = WIDER_CANCELLED_STATUSES,
 ) -> DataFrame:
     """Load the days after a close with another list of cancelled statuses, and return the whole history."""
     feeds = Feeds.read(spark, data_dir)

@@ -8,10 +8,21 @@ from pyspark.sql import DataFrame
 
 from asknown.functions.scalars import date_literal
 from asknown.operators.comparison import history_differences
+from asknown.operators.versions import version_history
 from asknown.plans.warehouse import Warehouse
 from asknown.sources.tables import Feeds, ingested, materialize
 
 
+def drift(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
+    """What replaying all loaded days would remove, add or change. Nothing is written.
+
+    The result is empty while the feeds and the rules are those that the warehouse was loaded with.
+    Otherwise its earliest day is the one to replay from.
+    """
+    loaded = feeds.ingested(last_day=warehouse.progress().loaded_through or date.min)
+    return history_differences(warehouse.history(), version_history(loaded, warehouse.rules))
+
+
 def repair_from(warehouse: Warehouse, feeds: Feeds, day: date) -> DataFrame:
     """Replay the corrected feeds from a day on, and return the versions that this removed, added or changed.
 

@@ -1,4 +1,4 @@
-"""What the feeds contain: values outside their domains, and keys that refer to nothing."""
+"""What the feeds contain: values outside their domains, and references that lead nowhere."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import is_one_of, labels_where
+from asknown.operators.compaction import newest_side_by_side
 from asknown.rules import APPROVED_STATUS, STATUSES, SUBSIDIARIES
 from asknown.sources.schemas import COSTS, EXTRA_INFO, ITEMS
 from asknown.sources.tables import Feeds, union_all
@@ -46,11 +47,12 @@ def violation_counts(feeds: Feeds) -> DataFrame:
 
 def violating_rows(feeds: Feeds) -> DataFrame:
     """The rows of all feeds that break a rule, unchanged, with their `feed` and `broken_rules`."""
-    marked = {
-        feed: events.withColumn("broken_rules", F.expr(labels_where(DOMAIN_RULES[feed])))
-        for feed, events in feeds.by_name().items()
-    }
-    return Feeds(**marked).stacked().where("array_size(broken_rules) > 0")
+
+    def marked(events: DataFrame, rules: dict[str, str]) -> DataFrame:
+        breaks_any = " OR ".join(f"({condition})" for condition in rules.values())
+        return events.where(breaks_any).withColumn("broken_rules", F.expr(labels_where(rules)))
+
+    return Feeds(**{feed: marked(events, DOMAIN_RULES[feed]) for feed, events in feeds.by_name().items()}).stacked()
 
 
 def orphan_keys(feeds: Feeds, costs: DataFrame) -> DataFrame:
@@ -90,3 +92,28 @@ def orphan_keys(feeds: Feeds, costs: DataFrame) -> DataFrame:
         )
 
     return union_all(orphans(column, tables) for column, tables in referring.items())
+
+
+def partition_mismatches(feeds: Feeds, costs: DataFrame) -> DataFrame:
+    """How often a purchase's item, extra info or costs lie in another source partition than its header names.
+
+    The source declares its partition columns as foreign keys, which invites joining on them to prune
+    files. Per table and header partition, `mismatched` counts the purchases that such a join would lose.
+    """
+    references = {
+        ITEMS.name: (feeds.product_item, "prod_item_partition"),
+        EXTRA_INFO.name: (feeds.purchase_extra_info, "purchase_partition"),
+        COSTS.name: (costs, "purchase_partition"),
+    }
+    newest = newest_side_by_side({"header": feeds.purchase, **{table: rows for table, (rows, _) in references.items()}})
+    cells = ", ".join(
+        f"'{table}', header.{column}, {table} IS NOT NULL, header.{column} = {table}.{column}"
+        for table, (_, column) in references.items()
+    )
+    return (
+        newest.where("header IS NOT NULL")
+        .selectExpr(f"stack({len(references)}, {cells}) AS (table_name, header_partition, is_present, is_matched)")
+        .where("is_present")
+        .groupBy("table_name", "header_partition")
+        .agg(F.expr("count(*) AS purchases"), F.expr("count_if(is_matched IS NOT TRUE) AS mismatched"))
+    )

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asknown.days import MARCH_CLOSE, REPLAY_DAY, YEAR_CLOSE
 from asknown.operators.comparison import fingerprints
+from asknown.plans.warehouse import Warehouse
 from asknown.quality import content, delivery, gate, history_audits, run_audits
+from asknown.quality.gated_load import load_if_sound
 from asknown.quality.invariants import verify_invariants
 from asknown.quality.schema_check import check_schema
 from asknown.session import scratch_folder
@@ -21,6 +24,13 @@ def quality_gate(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOS
     return gate.run_gate(read_history(spark, data_dir), batch_day).report
 
 
+def gated_batch_load(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOSE) -> DataFrame:
+    """Load the feeds behind the gate, and return its checks and whether they let the load be published."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    verdict, load = load_if_sound(warehouse, Feeds.read(spark, data_dir), batch_day)
+    return verdict.report.withColumn("published", F.lit(load is not None))
+
+
 def gate_offenders_quarantine(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOSE) -> DataFrame:
     """Publish the stored history without the purchases that block the gate, and return why each does."""
     return gate.publish_without_offenders(read_history(spark, data_dir), batch_day, scratch_folder(spark, "gated"))
@@ -107,3 +117,8 @@ def feed_domain_violations(spark: SparkSession, data_dir: str, side_table: str |
 def feed_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in the item, extra-info and cost feeds that no header has."""
     return content.orphan_keys(Feeds.read(spark, data_dir), read_table(spark, data_dir, COSTS))
+
+
+def feed_partition_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that a join on the source's partition columns would lose."""
+    return content.partition_mismatches(Feeds.read(spark, data_dir), read_table(spark, data_dir, COSTS))

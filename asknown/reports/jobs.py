@@ -13,6 +13,7 @@ from asknown.operators.versions import version_history
 from asknown.plans.warehouse import Warehouse
 from asknown.reports import activity, gmv, listings, producers, revisions
 from asknown.reports.views import CURRENT_VIEW, publish_views, run_saved_report
+from asknown.rules import WIDER_CANCELLED_STATUSES, Rules
 from asknown.session import scratch_folder
 from asknown.sources.schemas import PURCHASES
 from asknown.sources.tables import Feeds, read_history, read_table
@@ -89,6 +90,14 @@ def gmv_revision_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_triangle(read_history(spark, data_dir))
 
 
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, cancelled_statuses: Sequence[str] = WIDER_CANCELLED_STATUSES
+) -> DataFrame:
+    """What another list of cancelled statuses would do to each month's GMV, before anything is loaded with it."""
+    proposed = Rules(cancelled_statuses=tuple(cancelled_statuses))
+    return revisions.rule_impact(current_facts(Feeds.read(spark, data_dir)), proposed)
+
+
 def history_version_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions that the feeds give, by purchase."""
     return listings.all_versions(version_history(Feeds.read(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""How GMV moved as later versions arrived."""
+"""How GMV moved as later versions arrived, and how it would move under other rules."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import MONEY_TOTAL, differ, month_of, or_zero, total
+from asknown.operators.facts import apply_rules
 from asknown.operators.snapshots import GMV_FIELDS, movements, then_and_now
+from asknown.rules import Rules
 
 
 def restatements(history: DataFrame, close: date) -> DataFrame:
@@ -95,3 +97,19 @@ def revision_triangle(history: DataFrame) -> DataFrame:
         .where("as_of >= revised_at AND (revised_again_at IS NULL OR as_of < revised_again_at)")
         .selectExpr("as_of", "gmv_month", "gmv", "purchases", "IF(as_of = revised_at, change, 0) AS revision")
     )
+
+
+def rule_impact(facts: DataFrame, proposed: Rules) -> DataFrame:
+    """Per business month and subsidiary, the GMV of some fact rows as it is and under proposed rules."""
+    standing = facts.selectExpr("*", "gmv_amount AS amount_now", "is_gmv_eligible AS eligible_now")
+    months = (
+        apply_rules(standing, proposed)
+        .where("gmv_date IS NOT NULL")
+        .groupBy(F.expr(f"{month_of('gmv_date')} AS gmv_month"), "subsidiary")
+    )
+    return months.agg(
+        F.expr("count_if(is_gmv_eligible <> eligible_now) AS affected_purchases"),
+        F.expr(f"{total('amount_now')} AS gmv"),
+        F.expr(f"{total('gmv_amount')} AS proposed_gmv"),
+        F.expr(f"{total('gmv_amount - amount_now')} AS impact"),
+    )

@@ -30,11 +30,15 @@ def saved_reports() -> list[str]:
 
 
 def run_saved_report(spark: SparkSession, name: str, **days: date | str) -> DataFrame:
-    """Run a saved report on the published views. Its parameters are days, bound as values and never as text."""
+    """Run one of the library's own SQL reports on the published views."""
     if name not in saved_reports():
         raise ValueError(f"no saved report {name!r}; there are {', '.join(saved_reports())}")
-    arguments = {parameter: as_day(value) for parameter, value in days.items()}
-    return spark.sql((_SAVED_REPORTS / f"{name}.sql").read_text(), args=arguments)
+    return run_sql(spark, (_SAVED_REPORTS / f"{name}.sql").read_text(), **days)
+
+
+def run_sql(spark: SparkSession, text: str, /, **days: date | str) -> DataFrame:
+    """Run a statement whose named parameters are days. They are checked, and bound as values, never as text."""
+    return spark.sql(text, args={parameter: as_day(value) for parameter, value in days.items()})
 
 
 def history_table_ddl(name: str, location: str, file_format: str = "parquet") -> str:

@@ -72,3 +72,6 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 SHARED_ITEM_RULES = Rules(item_link="prod_item_id")
+
+# The rule change that the ready-made jobs try: the source sometimes sends its cancellations in lower case.
+WIDER_CANCELLED_STATUSES = (*CANCELLED_STATUSES, "cancelada")

@@ -22,9 +22,9 @@ _TIME_PATTERN = _DAY_PATTERN + r" \d\d:\d\d:\d\d"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-# Spark's JSON parser stops after the first value and ignores the rest. Inside an array the rest has
-# to parse as well, and a second element only shows if the body did not close that array itself.
-_IS_ONE_VALUE = "json_array_length('[' || body || ']') <=> 1 AND json_array_length('[' || body || ',0]') <=> 2"
+# Whether the body was exactly one JSON object, judged by the result of `_read_body`.
+_IS_OBJECT = """nvl(sent.corrupt IS NULL AND array_size(sent.objects) = 2
+                    AND line IS NOT NULL AND get(sent.objects, 1).is_end, false)"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -33,10 +33,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Returns `line_id`, `feed` and the columns of all three feeds. A line that can't be loaded
     also keeps its `body`, and its `reason` names the first thing wrong with it.
     """
-    parsed = _evaluated_once(lines, "sent", _members())
+    parsed = _evaluated_once(lines, "sent", _read_body()).selectExpr("*", "get(sent.objects, 0) AS line")
     values = ", ".join(f"{_typed(_member(name), data_type)} AS {name}" for name, data_type in _MEMBER_TYPES.items())
-    is_object = f"sent IS NOT NULL AND sent.corrupt IS NULL AND {_IS_ONE_VALUE}"
-    typed = _evaluated_once(parsed, "event", F.expr(f"struct({values}, {is_object} AS is_object)"))
+    typed = _evaluated_once(parsed, "event", F.expr(f"struct({values})"))
 
     has_misfit = " OR ".join(
         f"({_feed_has(name)} AND {_member(name)} IS NOT NULL AND event.{name} IS NULL)" for name in _MEMBER_TYPES
@@ -48,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "feed",
         "body",
         f"""CASE WHEN NOT {is_one_of("feed", FEED_TABLES)} THEN 'UNKNOWN_FEED'
-                 WHEN NOT event.is_object THEN 'MALFORMED'
+                 WHEN NOT {_IS_OBJECT} THEN 'MALFORMED'
                  WHEN event.transaction_datetime IS NULL THEN 'BAD_TIME'
                  WHEN event.purchase_id IS NULL THEN 'BAD_KEY'
                  WHEN {has_misfit} THEN 'BAD_VALUE'
@@ -71,27 +70,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("line_id", "feed", "body", "reason")
 
 
-def _members() -> Column:
-    """The known members of the body as text, in which exactly the JSON strings start with a space.
+def _read_body() -> Column:
+    """Parse the body once, keeping the known members as text. This makes up for two leniencies of Spark's parser.
 
-    Read as text, the number 1 and the string "1" would look the same. So a space is put at the start
-    of every string, member names included, before the body is parsed.
+    Read as text, the number 1 and the string "1" would look the same. So a space is first put at
+    the start of every string, member names included.
+
+    Whatever follows the first value would be ignored. So the body is put into an array, followed by
+    an end marker. No body can forge the marker, because its name lacks that space.
     """
-    layout = ", ".join([*(f"` {name}` string" for name in _MEMBER_TYPES), "corrupt string"])
-    return F.from_json(F.regexp_replace("body", _JSON_STRING, '" $1'), layout, _STRICT_JSON)
+    marked = F.regexp_replace("body", _JSON_STRING, '" $1')
+    document = F.concat(F.lit('{"objects":['), marked, F.lit(',{"is_end":true}]}'))
+    members = ", ".join(f"` {name}`: string" for name in _MEMBER_TYPES)
+    return F.from_json(document, f"objects array<struct<{members}, is_end: boolean>>, corrupt string", _STRICT_JSON)
 
 
 def _member(name: str) -> str:
-    return f"sent.` {name}`"
+    return f"line.` {name}`"
 
 
 def _typed(member: str, data_type: DataType) -> str:
     """A member as a value of a column type; null unless it has just the JSON form of that type."""
     is_string = f"startswith({member}, ' ')"
-    is_integer = rf"{member} RLIKE r'\A-?\d+\z'"
     return {
-        BIGINT: f"IF({is_integer}, try_cast({member} AS bigint), NULL)",
-        INT: f"IF({is_integer}, try_cast({member} AS int), NULL)",
+        BIGINT: f"IF({is_string}, NULL, try_cast({member} AS bigint))",
+        INT: f"IF({is_string}, NULL, try_cast({member} AS int))",
         DOUBLE: f"""IF({is_string}, NULL, try_cast(btrim({member}, '"') AS double))""",
         TEXT: f"IF({is_string}, substr({member}, 2), NULL)",
         DATE: rf"IF({member} RLIKE r'\A {_DAY_PATTERN}\z', try_cast({member} AS date), NULL)",

@@ -13,6 +13,18 @@ from asknown.streaming.feeds import EventDeduplication, HourlyActivity, LandingI
 from asknown.streaming.history import HistoryLoad, LiveDailyGmv
 from asknown.streaming.purchases import CurrentFacts, PurchaseState
 
+# The streams by the names under which the command line starts them on live folders.
+STREAMS: dict[str, type[StreamJob]] = {
+    "landing": LandingIngest,
+    "dedup": EventDeduplication,
+    "hourly-activity": HourlyActivity,
+    "purchase-state": PurchaseState,
+    "current-facts": CurrentFacts,
+    "history": HistoryLoad,
+    "daily-gmv": LiveDailyGmv,
+    "alerts": MissingComponentAlerts,
+}
+
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each landed line."""

@@ -26,7 +26,10 @@ STATEMENTS = {
     plans.gmv_daily_incremental_merge: "daily_gmv_change_set",
     operators.candidate_rows: "daily_facts",
     operators.candidate_change_detection: "change_verdicts",
+    operators.daily_change_summary: "verdicts_per_day",
     operators.purchase_state_asof: "headers_at_march_close",
+    operators.item_state_asof: "items_at_march_close",
+    operators.extra_info_state_asof: "extra_info_at_march_close",
     operators.item_state_by_item_key: "newest_items_by_item_id",
     operators.affected_purchases: "touched_purchases",
     operators.affected_purchases_item_key: "touched_purchases_via_items",
@@ -47,6 +50,7 @@ STATEMENTS = {
     reports.gmv_delta_postings: "delta_postings",
     reports.gmv_revision_triangle: "revision_triangle",
     reports.gmv_restatement_bridge: "bridge",
+    reports.rule_change_impact: "rule_impact",
     reports.incomplete_backlog_by_day: "backlog_by_day",
     reports.status_transitions: "status_transitions",
     reports.audit_sample: "stratified_sample",
@@ -56,6 +60,7 @@ STATEMENTS = {
     reports.producer_running_gmv: "producer_statements",
     reports.producer_order_outcomes: "order_outcomes",
     quality.quality_gate: "gate_report",
+    quality.gated_batch_load: "gate_report_of_a_load",
     quality.invariant_suite: "invariants_of_a_correct_load",
     quality.history_schema_contract: "column_report",
     quality.gate_offenders_quarantine: "gate_offenders",
@@ -69,6 +74,7 @@ STATEMENTS = {
     quality.feed_domain_violations: "violation_counts",
     quality.feed_conflicting_ties: "conflicting_ties",
     quality.feed_orphan_keys: "orphan_keys",
+    quality.feed_partition_mismatches: "partition_mismatches",
     quality.component_arrival_lag: "arrival_lags",
     quality.feed_volume_anomalies: "volume_anomalies",
     finance.header_item_value_check: "header_mismatches",
@@ -76,6 +82,7 @@ STATEMENTS = {
     finance.cost_events_asof_purchase: "costs_with_headers",
     finance.ledger_reconciliation: "ledger_breaks",
     finance.ledger_entries_asof_history: "entries_with_known_versions",
+    finance.ledger_monthly_balance: "monthly_balance",
     finance.net_gmv_after_costs: "net_gmv",
     streaming.stream_history_load: "version_history",
     streaming.stream_purchase_state: "headers_with_event_counts",
