@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.sources.schemas import VERSION_COLUMNS
+from asknown.sources.schemas import HISTORY, TEXTS, VERSION_COLUMNS
 from asknown.sources.tables import union_all
 
 # The columns that a fingerprint covers: a version's identity and its business content.
@@ -31,10 +33,23 @@ FINGERPRINTED_COLUMNS = (
 )
 
 
+def row_digest(columns: Iterable[str]) -> str:
+    """A struct of two 64-bit hashes, `a` and `b`, that stands for some history columns when rows are compared.
+
+    Null flags and list lengths are hashed too, because Spark's hash skips null values.
+    """
+
+    def shape(column: str) -> str:
+        return f"nvl(array_size({column}), -1)" if HISTORY.schema[column].dataType == TEXTS else f"{column} IS NULL"
+
+    content = ", ".join(f"{shape(column)}, {column}" for column in columns)
+    return f"struct(xxhash64(1, {content}) AS a, xxhash64(2, {content}) AS b)"
+
+
 def history_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per purchase and ingestion day at which a version was REMOVED, ADDED or CHANGED."""
     key = ["purchase_id", "transaction_date"]
-    version = f"struct({', '.join(column for column in VERSION_COLUMNS if column not in key)})"
+    version = f"struct(version_number, payload_hash, {row_digest(VERSION_COLUMNS)} AS digest)"
     pairs = before.selectExpr(*key, f"{version} AS before").join(
         after.selectExpr(*key, f"{version} AS after"), key, "full"
     )
@@ -51,17 +66,15 @@ def history_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def fingerprints(history: DataFrame) -> DataFrame:
     """A fingerprint for each ingestion day and, under the scope ALL, for the whole history.
 
-    Two 64-bit hashes of every row are summed exactly. Sums ignore order and file layout but, unlike
-    XOR, notice a repeated row. Null flags are hashed too, because Spark's hash skips null values.
+    The hashes of all rows are summed exactly. Sums ignore order and file layout but, unlike XOR,
+    notice a repeated row.
     """
-    content = ", ".join(f"{column} IS NULL, {column}" for column in FINGERPRINTED_COLUMNS)
-    hashed = history.selectExpr(
-        "transaction_date", "purchase_id", f"xxhash64(1, {content}) AS hash_a", f"xxhash64(2, {content}) AS hash_b"
-    )
+    hashed = history.selectExpr("transaction_date", "purchase_id", f"{row_digest(FINGERPRINTED_COLUMNS)} AS digest")
     days = hashed.groupBy("transaction_date").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT purchase_id) AS purchases"),
-        *(F.expr(f"sum(CAST({name} AS decimal(28,0))) AS {name}") for name in ("hash_a", "hash_b")),
+        F.expr("sum(CAST(digest.a AS decimal(28,0))) AS hash_a"),
+        F.expr("sum(CAST(digest.b AS decimal(28,0))) AS hash_b"),
     )
     # The whole is the sum of its days, apart from its purchases, which have to be counted again.
     shares = union_all(

@@ -13,9 +13,6 @@ from asknown.session import run_together
 from asknown.sources.schemas import FEED_TABLES
 from asknown.sources.tables import Feeds, materialize, union_all
 
-# Picking out the touched purchases pays off once the earlier events outnumber the fresh ones by this factor.
-NARROWING_FACTOR = 4
-
 _TOUCH = ("transaction_date", "purchase_id")
 
 
@@ -92,11 +89,11 @@ def touched_per_day(feeds: Feeds) -> DataFrame:
 def narrow_to_touched(earlier: Feeds, history: DataFrame, fresh: Feeds, rules: Rules) -> tuple[Feeds, DataFrame]:
     """Cut the earlier events and the history down to what is needed to load some fresh events.
 
-    A daily batch then shuffles only the purchases it touches. A load that touches much of the
-    history anyway gets both back whole.
+    A daily batch then shuffles only the purchases it touches. If the fresh events outnumber the
+    earlier ones, there is little to gain, and both are returned whole.
     """
     earlier_events, fresh_events = run_together(history.sparkSession, earlier.event_count, fresh.event_count)
-    if earlier_events < NARROWING_FACTOR * fresh_events:
+    if earlier_events < fresh_events:
         return earlier, history
     if not rules.shares_items:
         purchases = KeySet.of("purchase_id", *fresh, at_most=fresh_events)

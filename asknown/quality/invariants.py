@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import date_literal
+from asknown.operators.comparison import row_digest
 from asknown.plans.warehouse import Warehouse
 from asknown.quality.gate import STRUCTURAL_FAULTS, faults_per_purchase
 from asknown.quality.verdict import Verdict
@@ -50,10 +51,13 @@ def judge_histories(
     )
     form = [(name, "purchases" if name == "no_gaps" else "stored_rows", name, "true") for name in STRUCTURAL_FAULTS]
 
-    # One grouping by whole rows tells how often each row occurs in each of the four tables.
+    # One grouping by digests tells how often each row occurs in each of the four tables.
     tables = {"history": history, "snapshot": snapshot, "reprocessed": reprocessed, "rebuilt": rebuilt}
-    rows = union_all(table.selectExpr(*VERSION_COLUMNS, f"'{name}' AS origin") for name, table in tables.items())
-    occurrences = rows.groupBy(*VERSION_COLUMNS).agg(*(F.expr(f"count_if(origin = '{n}') AS {n}") for n in tables))
+    digest = f"{row_digest(VERSION_COLUMNS)} AS digest"
+    rows = union_all(table.selectExpr("transaction_date", digest, f"'{n}' AS origin") for n, table in tables.items())
+    occurrences = rows.groupBy("transaction_date", "digest.a", "digest.b").agg(
+        *(F.expr(f"count_if(origin = '{name}') AS {name}") for name in tables)
+    )
     by_later_day = f"IF(transaction_date <= {date_literal(later_day)}, history, 0)"
     sums = {
         "stored_rows": "history",

@@ -31,6 +31,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # One load generates more classes than the default cache holds, and a stream repeats it all day.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -49,7 +51,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out; it then
     uses the machine's temporary folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = _shared_folder(spark)
     if not shared and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = (shared or f"file:{tempfile.gettempdir()}").rstrip("/")
@@ -85,3 +87,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -34,30 +34,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     also keeps its `body`, and its `reason` names the first thing wrong with it.
     """
     parsed = _evaluated_once(lines, "sent", _read_body()).selectExpr("*", "get(sent.objects, 0) AS line")
-    values = ", ".join(f"{_typed(_member(name), data_type)} AS {name}" for name, data_type in _MEMBER_TYPES.items())
-    typed = _evaluated_once(parsed, "event", F.expr(f"struct({values})"))
-
-    has_misfit = " OR ".join(
-        f"({_feed_has(name)} AND {_member(name)} IS NOT NULL AND event.{name} IS NULL)" for name in _MEMBER_TYPES
-    )
-    ingestion_day = utc_date("event.transaction_datetime")
-    month = year_month(f"IF(feed = 'purchase', event.order_date, {ingestion_day})")
-    judged = typed.selectExpr(
+    texts = parsed.selectExpr(
         "line_id",
         "feed",
         "body",
-        f"""CASE WHEN NOT {is_one_of("feed", FEED_TABLES)} THEN 'UNKNOWN_FEED'
-                 WHEN NOT {_IS_OBJECT} THEN 'MALFORMED'
-                 WHEN event.transaction_datetime IS NULL THEN 'BAD_TIME'
-                 WHEN event.purchase_id IS NULL THEN 'BAD_KEY'
-                 WHEN {has_misfit} THEN 'BAD_VALUE'
-            END AS reason""",
-        *(f"event.{name}" for name in _MEMBER_TYPES),
+        f"{_IS_OBJECT} AS is_object",
+        *(f"line.` {name}` AS sent_{name}" for name in _MEMBER_TYPES),
+    )
+    values = (f"{_typed(f'sent_{name}', data_type)} AS {name}" for name, data_type in _MEMBER_TYPES.items())
+    judged = _evaluated_once(texts.selectExpr("*", *values), "reason", _first_fault())
+
+    ingestion_day = utc_date("transaction_datetime")
+    month = year_month(f"IF(feed = 'purchase', order_date, {ingestion_day})")
+    return judged.selectExpr(
+        "line_id",
+        "feed",
+        "IF(reason IS NULL, NULL, body) AS body",
+        "reason",
+        *_MEMBER_TYPES,
         f"{month} AS purchase_partition",
         f"{month} AS prod_item_partition",
         f"{ingestion_day} AS transaction_date",
     )
-    return judged.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
 
 
 def accepted_events(parsed: DataFrame, feed: str) -> DataFrame:
@@ -85,8 +83,19 @@ def _read_body() -> Column:
     return F.from_json(document, f"objects array<struct<{members}, is_end: boolean>>, corrupt string", _STRICT_JSON)
 
 
-def _member(name: str) -> str:
-    return f"line.` {name}`"
+def _first_fault() -> Column:
+    """Why a line can't be loaded, or null. A member that was sent but has no value did not fit its type."""
+    has_misfit = " OR ".join(
+        f"(sent_{name} IS NOT NULL AND {name} IS NULL AND {_feed_has(name)})" for name in _MEMBER_TYPES
+    )
+    return F.expr(
+        f"""CASE WHEN NOT {is_one_of("feed", FEED_TABLES)} THEN 'UNKNOWN_FEED'
+                 WHEN NOT is_object THEN 'MALFORMED'
+                 WHEN transaction_datetime IS NULL THEN 'BAD_TIME'
+                 WHEN purchase_id IS NULL THEN 'BAD_KEY'
+                 WHEN {has_misfit} THEN 'BAD_VALUE'
+            END"""
+    )
 
 
 def _typed(member: str, data_type: DataType) -> str:

@@ -1,7 +1,8 @@
-"""Helpers for comparing results."""
+"""Helpers for setting up runs and comparing their results."""
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -9,6 +10,22 @@ import duckdb
 import pyarrow as pa
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Override settings of the shared session for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:

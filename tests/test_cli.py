@@ -1,9 +1,14 @@
 """The command line, from landed lines to a gated report."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
+from asknown import catalog
 from asknown.cli import main
 from asknown.crosscheck import statement
+from asknown.sources.schemas import ITEMS
 from tests.made_up import write_data_dir
 from tests.support import assert_same_table, duckdb_result
 from tests.test_three_purchases import TABLES
@@ -35,6 +40,65 @@ def test_loads_reports_and_checks(run, tmp_path):
     assert run(f"verify --data {data} --snapshot 2023-03-31 --later 2023-12-31 --replay-from 2023-02-05")[0] == 0
 
 
+def test_a_gated_day_is_published_only_once_it_is_sound(run, tmp_path):
+    # Made-up fault: the correction of 2023-07-12 comes with a negative value.
+    *sound_items, correction = TABLES[ITEMS.name]
+    faulty_tables = {**TABLES, ITEMS.name: [*sound_items, {**correction, "purchase_value": -55.0}]}
+    sound, faulty = write_data_dir(TABLES, tmp_path / "sound"), write_data_dir(faulty_tables, tmp_path / "faulty")
+    warehouse = f"--warehouse {tmp_path}/warehouse"
+    assert run(f"load --data {faulty} {warehouse} --gated-day 2023-07-11")[0] == 0
+
+    status, output = run(f"load --data {faulty} {warehouse} --gated-day 2023-07-12")
+    assert status == 1 and output.endswith("failed: valid_amount\n")
+    assert run(f"status {warehouse}")[1].startswith("loaded through 2023-07-11\n")
+    assert run(f"gate {warehouse}")[0] == 0
+
+    assert run(f"load --data {sound} {warehouse} --gated-day 2023-07-12")[0] == 0
+    assert run(f"audit --data {sound} {warehouse}") == (0, "passed\n")
+    assert run(f"audit --data {faulty} {warehouse}") == (1, "1 versions differ; replay from 2023-07-12\n")
+
+
+def test_a_sql_file_gets_its_parameters(run, tmp_path):
+    run(f"load --data {write_data_dir(TABLES, tmp_path / 'data')} --warehouse {tmp_path}/warehouse")
+    file = tmp_path / "since.sql"
+    file.write_text("SELECT sum(gmv_amount) FROM vw_purchase_gmv_current WHERE gmv_date >= :since")
+    assert "|55.00 " in run(f"sql {file} --warehouse {tmp_path}/warehouse --set since=2023-03-01")[1]
+
+
+def test_a_mistyped_warehouse_does_not_pass_the_gate(run, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        run(f"gate --warehouse {tmp_path}/nowhere")
+
+
+def test_a_job_runs_with_its_parameters(run, tmp_path):
+    output = run(f"run extra_info_state_asof --data {write_data_dir(TABLES, tmp_path)} --set as_of=2023-01-23")[1]
+    assert "|nacional" in output and "internacional" not in output
+
+
+def test_parameters_take_the_types_of_their_defaults():
+    job = catalog.JOBS["gmv_month_at_cutoffs"]
+    cutoffs = (date(2023, 1, 2), date(2023, 3, 4))
+    assert catalog.parse_arguments(job, {"cutoffs": "2023-01-02,2023-03-04"}) == {"cutoffs": cutoffs}
+    assert catalog.parse_arguments(catalog.JOBS["audit_sample"], {"size": "3"}) == {"size": 3}
+    with pytest.raises(ValueError, match="takes month, cutoffs"):
+        catalog.parse_arguments(job, {"year": "2023"})
+
+
+def test_every_job_is_listed_and_documented(run):
+    listing, guide = run("jobs")[1], (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert not [name for name in catalog.JOBS if f"{name}(" not in listing or f"`{name}`" not in guide]
+
+
+def test_chained_streams_give_the_history_of_the_batch_commands(spark, run, tmp_path, unruly_dir):
+    spark.read.parquet(f"{unruly_dir}/landing_lines.parquet").write.parquet(f"{tmp_path}/landed/landing_lines.parquet")
+    run(f"stream landing --data {tmp_path}/landed --into {tmp_path}/streamed")
+    run(f"stream history --data {tmp_path}/streamed --into {tmp_path}/live")
+    run(f"ingest --data {tmp_path}/landed --into {tmp_path}/feeds")
+    run(f"load --data {tmp_path}/feeds --warehouse {tmp_path}/batch/warehouse")
+    live, batch = (run(f"report versions --rows 999 --warehouse {tmp_path}/{x}/warehouse")[1] for x in ("live", "batch"))
+    assert "RESTATEMENT" in live and live == batch
+
+
 def test_a_whole_report_can_be_written(spark, run, tmp_path, unruly_dir):
     run(f"load --data {unruly_dir} --warehouse {tmp_path}/warehouse")
     run(f"report lineage --warehouse {tmp_path}/warehouse --output {tmp_path}/lineage")

@@ -8,10 +8,10 @@ import pytest
 from asknown import Rules, Warehouse
 from asknown.operators.compaction import newest_events
 from asknown.plans import feed_state
-from asknown.plans.repairs import repair_from
+from asknown.plans.repairs import drift, repair_from
 from asknown.plans.warehouse import ClosedDayError
 from asknown.rules import CANCELLED_STATUSES, DEFAULT_RULES, SHARED_ITEM_RULES
-from asknown.sources.files import ConcurrentWriteError
+from asknown.sources.files import ConcurrentWriteError, ForeignFolderError
 from asknown.sources.schemas import EXTRA_INFO, ITEMS, PURCHASES, WALL_CLOCK_COLUMNS
 from tests.day_by_day import expected_history
 from tests.made_up import DAYS, at, feeds_of, unruly_tables
@@ -87,6 +87,42 @@ def test_running_the_latest_batch_twice_equals_running_it_once(warehouse, feeds)
     assert_holds(warehouse, only(lambda day: day <= MIDDLE))
 
 
+def test_the_latest_day_can_be_redone_without_old_events(warehouse, feeds, monkeypatch):
+    monkeypatch.setattr(feed_state, "MAX_STATE_LAYERS", 2)
+    warehouse.catch_up(feeds, DAYS[8])
+    warehouse.run_batch(feeds, DAYS[8])
+    for day in (DAYS[8], MIDDLE, MIDDLE):
+        warehouse.run_batch(feeds.ingested(day, day), day)
+    assert_holds(warehouse, only(lambda day: day <= MIDDLE))
+
+
+def test_obsolete_folders_are_exactly_those_that_are_not_read(warehouse, feeds):
+    warehouse.catch_up(feeds, MIDDLE)
+    assert not warehouse.obsolete_folders()
+    warehouse.replay_from(feeds, EARLY)
+    obsolete = tuple(warehouse.obsolete_folders())
+    read = {Path(file).name for table in (*warehouse.state(), warehouse.batch_log()) for file in table.inputFiles()}
+    stored = [file for name in ("state", "batch_log") for file in Path(warehouse.root, name).rglob("part-*")]
+    assert obsolete and {file.name for file in stored if not str(file).startswith(obsolete)} == read
+
+
+def test_a_folder_with_other_content_is_left_alone(warehouse, feeds, tmp_path):
+    precious = tmp_path / "history" / "notes.txt"
+    precious.parent.mkdir()
+    precious.write_text("not a warehouse")
+    with pytest.raises(ForeignFolderError):
+        warehouse.replay_all(feeds)
+    assert sorted(tmp_path.rglob("*")) == [precious.parent, precious]
+
+
+def test_drift_foretells_what_a_repair_changes(spark, warehouse, feeds):
+    warehouse.replay_all(feeds_of(spark, only(lambda day: day != MIDDLE)))
+    foretold = drift(warehouse, feeds).toArrow()
+    assert min(foretold["transaction_date"].to_pylist()) == MIDDLE
+    assert_same_table(repair_from(warehouse, feeds, MIDDLE).toArrow(), foretold)
+    assert drift(warehouse, feeds).isEmpty()
+
+
 def test_a_day_without_events_writes_no_versions_but_counts_as_loaded(warehouse, feeds):
     quiet_day = date(2023, 2, 7)
     warehouse.catch_up(feeds, DAYS[4])
