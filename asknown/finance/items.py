@@ -29,10 +29,18 @@ def link_disagreements(purchase_events: DataFrame, item_events: DataFrame) -> Da
         .selectExpr("purchase_id", "header.prod_item_id", "by_purchase")
     )
     items = newest_side_by_side({"by_item": item_events}, "prod_item_id")
-    compared = {"product": "{}.product_id", "quantity": "{}.item_quantity", "value": cents("{}.purchase_value")}
     sides = salted_join(purchases, items, HotKeys.of(purchase_events, "prod_item_id"), "left").selectExpr(
         "purchase_id",
         "prod_item_id",
-        *(f"{compared[name].format(side)} AS {name}_{side}" for name in compared for side in ("by_purchase", "by_item")),
+        "by_purchase.product_id AS product_by_purchase",
+        "by_item.product_id AS product_by_item",
+        "by_purchase.item_quantity AS quantity_by_purchase",
+        "by_item.item_quantity AS quantity_by_item",
+        f"{cents('by_purchase.purchase_value')} AS value_by_purchase",
+        f"{cents('by_item.purchase_value')} AS value_by_item",
+    )
+    return sides.where(
+        """NOT (product_by_purchase <=> product_by_item
+                AND quantity_by_purchase <=> quantity_by_item
+                AND value_by_purchase <=> value_by_item)"""
     )
-    return sides.where(" OR ".join(f"NOT {name}_by_purchase <=> {name}_by_item" for name in compared))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asknown.functions.scalars import utc_hour
 from asknown.operators.compaction import ranked
-from asknown.operators.running import running_max
+from asknown.operators.running import OrderedBlocks
 from asknown.operators.skew import HotKeys, salted_join
 from asknown.sources.tables import union_all
 
@@ -26,7 +25,7 @@ def as_of_join(rows: DataFrame, events: DataFrame, key: str, name: str) -> DataF
         return _sweep_by_key(rows, states, key, name)
     is_hot = hot.matches()
     return _sweep_by_key(rows.where(~is_hot), states.where(~is_hot), key, name).unionByName(
-        _sweep_by_hour(rows.where(is_hot), states.where(is_hot), key, name)
+        _sweep_in_blocks(rows.where(is_hot), states.where(is_hot), key, name)
     )
 
 
@@ -37,8 +36,8 @@ def _sweep_by_key(rows: DataFrame, states: DataFrame, key: str, name: str) -> Da
     return sequence.withColumn(name, F.max(name).over(so_far)).where("_asks").drop("_asks")
 
 
-def _sweep_by_hour(rows: DataFrame, states: DataFrame, key: str, name: str) -> DataFrame:
-    """For hot keys: answer each distinct instant once, an hour per task, and join the answers back."""
+def _sweep_in_blocks(rows: DataFrame, states: DataFrame, key: str, name: str) -> DataFrame:
+    """For hot keys: answer each distinct instant once, a stretch of time per task, and join the answers back."""
     instants = union_all([rows.select(key, _TIME), states]).groupBy(key, _TIME).agg(F.max(name).alias("_newest"))
-    answers = running_max(instants, [key], _TIME, utc_hour(_TIME), {name: "_newest"}).drop("_newest")
+    answers = OrderedBlocks.of_even_size(instants, [key], [_TIME]).running_max({name: "_newest"}).drop("_newest")
     return salted_join(rows, answers, HotKeys.of(rows, key, _TIME), "left")

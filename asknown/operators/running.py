@@ -1,60 +1,69 @@
 """Running aggregates over groups that may be too large for one task.
 
-Both operators cut a group into ordered blocks, run a window inside each block, and carry in what
-the earlier blocks amount to. Only one summary row per block is ever sorted together.
+A group is cut into ordered blocks. A window runs inside each block, and what the earlier blocks
+amount to is carried in. Only one summary row per block is ever sorted together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from asknown.sources.tables import materialize
 
 
-def running_max(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: str,
-    block: str,
-    values: Mapping[str, str],
-    include_own_row: bool = True,
-) -> DataFrame:
-    """Add, under each name in `values`, the greatest value of its expression so far in the group.
-
-    `block` is an expression that never falls as the column `order` rises, such as the hour of a time.
-    """
-    blocked = _with_earlier_blocks(rows.withColumn("_block", F.expr(block)), group, "max", values)
-    so_far = Window.partitionBy(*group, "_block").orderBy(order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if include_own_row else -1)
-    maxima = {name: F.greatest(F.max(F.expr(value)).over(so_far), f"_earlier.{name}") for name, value in values.items()}
-    return blocked.withColumns(maxima).drop("_block", "_earlier")
-
-
-def running_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    """Add, under each name in `values`, the sum of its expression through this row of the group.
-
-    The blocks are Spark's range partitions, which are even whatever the distribution. Their bounds
-    differ from run to run, so the assignment is written down before it is read twice.
-    """
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
-    so_far = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.sum(F.expr(value)).over(so_far) + F.expr(f"coalesce(_earlier.{name}, 0)")
-        for name, value in values.items()
-    }
-    return _with_earlier_blocks(ranged, group, "sum", values).withColumns(sums).drop("_block", "_earlier")
-
-
-def _with_earlier_blocks(
-    blocked: DataFrame, group: Sequence[str], aggregate: str, values: Mapping[str, str]
-) -> DataFrame:
-    """Add the struct `_earlier`: each value aggregated over the blocks of the group before the row's own."""
-    blocks = blocked.groupBy(*group, "_block").agg(
-        *(F.expr(f"{aggregate}({value}) AS {name}") for name, value in values.items())
-    )
-    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.struct(*(F.expr(f"{aggregate}({name})").over(before).alias(name) for name in values))
-    return blocked.join(blocks.select(*group, "_block", earlier.alias("_earlier")), [*group, "_block"], "left")
+@dataclass(frozen=True)
+class OrderedBlocks:
+    """Rows with a column `_block` that never falls as they rise in `order` within their non-null `group`."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of_even_size(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedBlocks:
+        """Take Spark's range partitions as blocks, which are even whatever the distribution.
+
+        Their bounds differ from run to run, so the assignment is written down before it is read twice.
+        """
+        ranged = rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
+        return cls(materialize(ranged), group, order)
+
+    @classmethod
+    def of_ids(cls, rows: DataFrame, serial_id: str) -> OrderedBlocks:
+        """Treat all rows as one group, ordered by a serial number and cut every 65,536 numbers."""
+        return cls(rows.withColumn("_block", F.shiftright(serial_id, 16)), [], [serial_id])
+
+    def running_sum(self, values: Mapping[str, str]) -> DataFrame:
+        """Add, under each name in `values`, the sum of its non-null expression through this row of the group."""
+        so_far = self._within_block(last_row=0)
+        sums = {
+            name: F.sum(F.expr(value)).over(so_far) + F.expr(f"coalesce(_earlier.{name}, 0)")
+            for name, value in values.items()
+        }
+        return self._with_earlier_blocks("sum", values).withColumns(sums).drop("_block", "_earlier")
+
+    def running_max(self, values: Mapping[str, str], include_own_row: bool = True) -> DataFrame:
+        """Add, under each name in `values`, the greatest value of its expression so far in the group."""
+        so_far = self._within_block(last_row=0 if include_own_row else -1)
+        maxima = {
+            name: F.greatest(F.max(F.expr(value)).over(so_far), f"_earlier.{name}") for name, value in values.items()
+        }
+        return self._with_earlier_blocks("max", values).withColumns(maxima).drop("_block", "_earlier")
+
+    def _within_block(self, last_row: int) -> WindowSpec:
+        in_order = Window.partitionBy(*self.group, "_block").orderBy(*self.order)
+        return in_order.rowsBetween(Window.unboundedPreceding, last_row)
+
+    def _with_earlier_blocks(self, aggregate: str, values: Mapping[str, str]) -> DataFrame:
+        """Add the struct `_earlier`: each value aggregated over the blocks of the group before the row's own."""
+        block = [*self.group, "_block"]
+        summaries = self.rows.groupBy(*block).agg(
+            *(F.expr(f"{aggregate}({value}) AS {name}") for name, value in values.items())
+        )
+        before = Window.partitionBy(*self.group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.struct(*(F.expr(f"{aggregate}({name})").over(before).alias(name) for name in values))
+        return self.rows.join(summaries.select(*block, earlier.alias("_earlier")), block, "left")

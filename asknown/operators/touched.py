@@ -19,7 +19,8 @@ _TOUCH = ("transaction_date", "purchase_id")
 def daily_volumes(feeds: Feeds) -> DataFrame:
     """One row per ingestion day with events, and a column per feed that counts its rows."""
     days = feeds.each(lambda events: events.select("transaction_date")).stacked()
-    return days.groupBy("transaction_date").agg(*(F.expr(f"count_if(feed = '{feed}') AS {feed}") for feed in FEED_TABLES))
+    counts = (F.expr(f"count_if(feed = '{feed}') AS {feed}") for feed in FEED_TABLES)
+    return days.groupBy("transaction_date").agg(*counts)
 
 
 def event_days(feeds: Feeds) -> DataFrame:

@@ -58,40 +58,29 @@ def violating_rows(feeds: Feeds) -> DataFrame:
 def orphan_keys(feeds: Feeds, costs: DataFrame) -> DataFrame:
     """The purchase and item ids that other feeds use but no purchase header ever had.
 
-    Headers and uses are counted in one aggregation per column, so there is no join for a hot key to skew.
+    Both sides are reduced to one row per key before they are joined.
     """
-    referring = {
-        "purchase_id": {ITEMS.name: feeds.product_item, EXTRA_INFO.name: feeds.purchase_extra_info, COSTS.name: costs},
-        "prod_item_id": {ITEMS.name: feeds.product_item},
-    }
 
-    def orphans(column: str, tables: dict[str, DataFrame]) -> DataFrame:
-        mentions = union_all(
-            [
-                feeds.purchase.selectExpr(f"{column} AS key_value", "true AS in_header"),
-                *(rows.selectExpr(f"{column} AS key_value", f"transaction_date AS {t}") for t, rows in tables.items()),
-            ]
-        )
-        uses = ", ".join(
-            f"struct('{t}' AS table_name, count({t}) AS row_count, min({t}) AS first_day, max({t}) AS last_day)"
-            for t in tables
+    def orphans(table: str, rows: DataFrame, column: str) -> DataFrame:
+        uses = rows.groupBy(column).agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(transaction_date) AS first_ingested"),
+            F.expr("max(transaction_date) AS last_ingested"),
         )
-        keys = mentions.groupBy("key_value").agg(F.expr("count(in_header) AS headers"), F.expr(f"array({uses}) AS uses"))
-        return (
-            keys.where("key_value IS NOT NULL AND headers = 0")
-            .selectExpr("key_value", "inline(uses)")
-            .where("row_count > 0")
-            .selectExpr(
-                "table_name",
-                f"'{column}' AS column_name",
-                "key_value",
-                "row_count",
-                "first_day AS first_ingested",
-                "last_day AS last_ingested",
-            )
+        in_headers = feeds.purchase.select(column).distinct()
+        unknown = uses.where(f"{column} IS NOT NULL").join(in_headers, column, "left_anti")
+        return unknown.selectExpr(
+            f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS key_value", f"* EXCEPT ({column})"
         )
 
-    return union_all(orphans(column, tables) for column, tables in referring.items())
+    return union_all(
+        [
+            orphans(ITEMS.name, feeds.product_item, "purchase_id"),
+            orphans(ITEMS.name, feeds.product_item, "prod_item_id"),
+            orphans(EXTRA_INFO.name, feeds.purchase_extra_info, "purchase_id"),
+            orphans(COSTS.name, costs, "purchase_id"),
+        ]
+    )
 
 
 def partition_mismatches(feeds: Feeds, costs: DataFrame) -> DataFrame:

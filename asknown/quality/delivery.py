@@ -105,7 +105,8 @@ def volume_anomalies(feeds: Feeds) -> DataFrame:
     """Each feed's rows on every calendar day, judged against the median of the days before."""
     volumes = daily_volumes(feeds).withColumn("next_day", F.lead("transaction_date").over(by_day()))
     # Each day with events also stands for the silent days that follow it.
-    calendar = volumes.selectExpr("*", "explode(sequence(transaction_date, nvl(next_day - 1, transaction_date))) AS day")
+    covered_days = "sequence(transaction_date, nvl(next_day - 1, transaction_date))"
+    calendar = volumes.selectExpr("*", f"explode({covered_days}) AS day")
     counts = calendar.unpivot(["day", "transaction_date"], list(FEED_TABLES), "feed", "events").selectExpr(
         "feed", "day AS transaction_date", "IF(day = transaction_date, events, 0) AS row_count"
     )

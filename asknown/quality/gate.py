@@ -8,10 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asknown.functions.scalars import date_literal, utc_date
+from asknown.functions.scalars import date_literal, text_literal, utc_date
 from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import ranked_version
-from asknown.quality.verdict import Verdict
+from asknown.quality.verdict import Verdict, tabulate
 from asknown.rules import COMPONENT_LIMIT_DAYS, UNKNOWN_SUBSIDIARY
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
@@ -25,6 +25,7 @@ VOLUME_FACTOR = 5
 MIN_VERSIONS_FOR_RATE = 10
 
 # Faults in how versions are numbered and dated, each as a count over the rows of one purchase.
+# A purchase gains at most one version number a day, so the set of its numbers stays small.
 STRUCTURAL_FAULTS = {
     "unique_grain": "count(*) - size(collect_set(version_number))",
     "no_gaps": "IF(max(version_number) <> count(*), 1L, 0L)",
@@ -38,24 +39,7 @@ def run_gate(history: DataFrame, batch_day: date) -> Verdict:
     Ten of them come out of one aggregation per purchase; the two about the batch itself read only
     the latest partitions. Rows after `batch_day` block, so the gate is meant for the newest batch.
     """
-    warnings = {
-        "complete_valued": "count_if(is_complete AND purchase_gross_value IS NULL)",
-        "unknown_sla": f"IF({_waited_too_long(batch_day)}, 1L, 0L)",
-    }
-    faults = {**_blocking_faults(batch_day), **warnings}
-    totals = faults_per_purchase(history, faults).selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in faults))
-    whole = _report(totals, [(n, "WARNING" if n in warnings else "BLOCKING", n, f"{n} = 0") for n in faults])
-
-    recent = batch_warnings(ingested(history, batch_day - timedelta(days=BASELINE_DAYS), batch_day))
-    batch = recent.selectExpr(f"max(IF(batch_date = {date_literal(batch_day)}, struct(*), NULL)) AS batch")
-    latest = _report(
-        batch,
-        [
-            ("batch_volume", "WARNING", "nvl(batch.versions, 0)", "nvl(batch.volume_ok, true)"),
-            ("restatement_rate", "WARNING", "nvl(batch.restatements, 0)", "nvl(batch.restatement_ok, true)"),
-        ],
-    )
-    return Verdict(whole.union(latest))
+    return Verdict(_history_checks(history, batch_day).union(_batch_checks(history, batch_day)))
 
 
 def batch_warnings(history: DataFrame) -> DataFrame:
@@ -121,6 +105,33 @@ def faults_per_purchase(history: DataFrame, faults: Mapping[str, str]) -> DataFr
     return history.groupBy("purchase_id").agg(F.expr("count(*) AS stored_rows"), *counts)
 
 
+def _history_checks(history: DataFrame, batch_day: date) -> DataFrame:
+    blocking = _blocking_faults(batch_day)
+    faults = {
+        **blocking,
+        "complete_valued": "count_if(is_complete AND purchase_gross_value IS NULL)",
+        "unknown_sla": f"IF({_waited_too_long(batch_day)}, 1L, 0L)",
+    }
+    totals = faults_per_purchase(history, faults).selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in faults))
+    checks = [_check(name, "BLOCKING" if name in blocking else "WARNING", name, ok=f"{name} = 0") for name in faults]
+    return tabulate(totals, checks)
+
+
+def _batch_checks(history: DataFrame, batch_day: date) -> DataFrame:
+    """The two warnings of the batch day. A day without versions passes both."""
+    recent = batch_warnings(ingested(history, batch_day - timedelta(days=BASELINE_DAYS), batch_day))
+    figures = recent.selectExpr(f"max(IF(batch_date = {date_literal(batch_day)}, struct(*), NULL)) AS batch")
+    checks = [
+        _check("batch_volume", "WARNING", "nvl(batch.versions, 0)", ok="nvl(batch.volume_ok, true)"),
+        _check("restatement_rate", "WARNING", "nvl(batch.restatements, 0)", ok="nvl(batch.restatement_ok, true)"),
+    ]
+    return tabulate(figures, checks)
+
+
+def _check(name: str, severity: str, observed: str, ok: str) -> dict[str, str]:
+    return {"check_name": text_literal(name), "severity": text_literal(severity), "observed": observed, "ok": ok}
+
+
 def _blocking_faults(batch_day: date) -> dict[str, str]:
     return {
         **STRUCTURAL_FAULTS,
@@ -136,9 +147,3 @@ def _waited_too_long(batch_day: date) -> str:
     """Over a purchase's rows: whether its subsidiary is still unknown although its time is up."""
     is_unknown = f"max({ranked_version('subsidiary')}).subsidiary = '{UNKNOWN_SUBSIDIARY}'"
     return f"{is_unknown} AND datediff({date_literal(batch_day)}, min(transaction_date)) > {COMPONENT_LIMIT_DAYS}"
-
-
-def _report(figures: DataFrame, checks: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Turn one row of figures into a row per (name, severity, observed figure, passing condition)."""
-    cells = ", ".join(f"'{name}', '{severity}', {observed}, {ok}" for name, severity, observed, ok in checks)
-    return figures.selectExpr(f"stack({len(checks)}, {cells}) AS (check_name, severity, observed, ok)")

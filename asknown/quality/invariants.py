@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.functions.scalars import date_literal
+from asknown.functions.scalars import date_literal, text_literal
 from asknown.operators.comparison import row_digest
 from asknown.plans.warehouse import Warehouse
 from asknown.quality.gate import STRUCTURAL_FAULTS, faults_per_purchase
-from asknown.quality.verdict import Verdict
+from asknown.quality.verdict import Verdict, tabulate
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.session import run_together, scratch_folder
 from asknown.sources.schemas import VERSION_COLUMNS
@@ -46,37 +46,50 @@ def judge_histories(
     history: DataFrame, snapshot: DataFrame, later_day: date, reprocessed: DataFrame, rebuilt: DataFrame
 ) -> Verdict:
     """Check that a history is well formed, strictly extends a snapshot by `later_day`, and equals two others."""
-    counts = faults_per_purchase(history, STRUCTURAL_FAULTS).selectExpr(
-        "count(*) AS purchases", *(f"nvl(sum({name}), 0) AS {name}" for name in ("stored_rows", *STRUCTURAL_FAULTS))
-    )
-    form = [(name, "purchases" if name == "no_gaps" else "stored_rows", name, "true") for name in STRUCTURAL_FAULTS]
-
-    # One grouping by digests tells how often each row occurs in each of the four tables.
     tables = {"history": history, "snapshot": snapshot, "reprocessed": reprocessed, "rebuilt": rebuilt}
-    digest = f"{row_digest(VERSION_COLUMNS)} AS digest"
-    rows = union_all(table.selectExpr("transaction_date", digest, f"'{n}' AS origin") for n, table in tables.items())
-    occurrences = rows.groupBy("transaction_date", "digest.a", "digest.b").agg(
-        *(F.expr(f"count_if(origin = '{name}') AS {name}") for name in tables)
+    return Verdict(_form_checks(history).union(_stability_checks(_occurrences(tables), later_day)))
+
+
+def _form_checks(history: DataFrame) -> DataFrame:
+    sums = (f"nvl(sum({name}), 0) AS {name}" for name in ("stored_rows", *STRUCTURAL_FAULTS))
+    figures = faults_per_purchase(history, STRUCTURAL_FAULTS).selectExpr("count(*) AS purchases", *sums)
+    checks = [
+        _check("unique_grain", examined="stored_rows", violations="unique_grain"),
+        _check("no_gaps", examined="purchases", violations="no_gaps"),
+        _check("not_before_source", examined="stored_rows", violations="not_before_source"),
+    ]
+    return tabulate(figures, checks)
+
+
+def _occurrences(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct version, with a column per table that says how often it occurs there."""
+    digests = union_all(
+        table.selectExpr("transaction_date", f"{row_digest(VERSION_COLUMNS)} AS digest", f"'{name}' AS origin")
+        for name, table in tables.items()
     )
+    counts = (F.expr(f"count_if(origin = '{name}') AS {name}") for name in tables)
+    return digests.groupBy("transaction_date", "digest.a", "digest.b").agg(*counts)
+
+
+def _stability_checks(occurrences: DataFrame, later_day: date) -> DataFrame:
     by_later_day = f"IF(transaction_date <= {date_literal(later_day)}, history, 0)"
-    sums = {
-        "stored_rows": "history",
-        "snapshot_rows": "snapshot",
-        "later_rows": by_later_day,
-        "lost": f"IF({by_later_day} = 0, snapshot, 0)",
-        "altered": "abs(history - reprocessed)",
-        "unrepeated": "abs(history - rebuilt)",
-    }
-    figures = occurrences.selectExpr(*(f"nvl(sum({value}), 0) AS {name}" for name, value in sums.items()))
-    stability = [
-        ("snapshot_prefix", "snapshot_rows", "lost", "later_rows > snapshot_rows"),
-        ("reprocess_unchanged", "stored_rows", "altered", "true"),
-        ("replay_deterministic", "stored_rows", "unrepeated", "true"),
+    figures = occurrences.selectExpr(
+        "sum(history) AS stored_rows",
+        "sum(snapshot) AS snapshot_rows",
+        f"sum({by_later_day}) AS later_rows",
+        f"sum(IF({by_later_day} = 0, snapshot, 0)) AS lost",
+        "sum(abs(history - reprocessed)) AS altered",
+        "sum(abs(history - rebuilt)) AS unrepeated",
+    ).fillna(0)
+    checks = [
+        _check("snapshot_prefix", examined="snapshot_rows", violations="lost", also="later_rows > snapshot_rows"),
+        _check("reprocess_unchanged", examined="stored_rows", violations="altered"),
+        _check("replay_deterministic", examined="stored_rows", violations="unrepeated"),
     ]
-    return Verdict(_report(counts, form).union(_report(figures, stability)))
+    return tabulate(figures, checks)
 
 
-def _report(figures: DataFrame, checks: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Turn one row of figures into a row per (name, examined, violations, further condition for passing)."""
-    cells = ", ".join(f"'{name}', {seen}, {bad}, {bad} = 0 AND {also}" for name, seen, bad, also in checks)
-    return figures.selectExpr(f"stack({len(checks)}, {cells}) AS (check_name, examined, violations, ok)")
+def _check(name: str, examined: str, violations: str, also: str = "true") -> dict[str, str]:
+    """A check passes if it has no violations and meets the further condition `also`."""
+    ok = f"{violations} = 0 AND {also}"
+    return {"check_name": text_literal(name), "examined": examined, "violations": violations, "ok": ok}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.operators.running import running_max
+from asknown.operators.running import OrderedBlocks
 
 
 def run_modes(runs: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def run_modes(runs: DataFrame) -> DataFrame:
         "last_success": "IF(outcome = 'OK', struct(run_id, batch_date), NULL)",
         "high_water": "IF(outcome = 'OK', batch_date, NULL)",
     }
-    return running_max(runs, [], "run_id", "shiftright(run_id, 16)", progress, include_own_row=False).selectExpr(
+    return OrderedBlocks.of_ids(runs, "run_id").running_max(progress, include_own_row=False).selectExpr(
         "run_id",
         "batch_date",
         "last_success.batch_date AS watermark",

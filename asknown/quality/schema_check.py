@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from asknown.functions.scalars import text_literal
-from asknown.quality.verdict import Verdict
+from asknown.quality.verdict import Verdict, tabulate
 from asknown.sources.schemas import HISTORY, REQUIRED_HISTORY_COLUMNS
 
 
@@ -17,18 +16,20 @@ def check_schema(table: DataFrame) -> Verdict:
     """
     declared = {field.name: field.dataType.simpleString() for field in HISTORY.schema}
     found = dict(table.dtypes)
-    position = {name: index for index, name in enumerate(found)}
-    numbered = table.toDF(*(f"column_{index}" for index in position.values()))
-    nulls = numbered.agg(*(F.expr(f"count_if({column} IS NULL) AS {column}") for column in numbered.columns))
-
-    def cells(name: str) -> str:
-        required = name in REQUIRED_HISTORY_COLUMNS
-        if name not in found:
-            return f"'{name}', string(NULL), {required}, bigint(NULL), false"
-        null_rows = f"column_{position[name]}"
-        ok = f"{found[name] == declared.get(name)} AND ({null_rows} = 0 OR NOT {required})"
-        return f"{text_literal(name)}, {text_literal(found[name])}, {required}, {null_rows}, {ok}"
-
-    names = list({**declared, **found})
-    rows = ", ".join(map(cells, names))
-    return Verdict(nulls.selectExpr(f"stack({len(names)}, {rows}) AS (column_name, data_type, required, null_rows, ok)"))
+    # Undeclared columns may have any name, so the counts go by position.
+    counter = {name: f"column_{position}" for position, name in enumerate(found)}
+    nulls = table.toDF(*counter.values()).selectExpr(*(f"count_if({c} IS NULL) AS {c}" for c in counter.values()))
+
+    def check(name: str) -> dict[str, str]:
+        is_required = name in REQUIRED_HISTORY_COLUMNS
+        has_declared_type = found.get(name) == declared.get(name)
+        null_rows = counter.get(name, "bigint(NULL)")
+        return {
+            "column_name": text_literal(name),
+            "data_type": text_literal(found[name]) if name in found else "string(NULL)",
+            "required": str(is_required),
+            "null_rows": null_rows,
+            "ok": f"{has_declared_type} AND ({null_rows} = 0 OR NOT {is_required})",
+        }
+
+    return Verdict(tabulate(nulls, [check(name) for name in declared | found]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,12 @@ class ChecksFailedError(RuntimeError):
     """Raised for a verdict that was required to pass."""
 
 
+def tabulate(figures: DataFrame, checks: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Turn one row of figures into a row per check. A check maps each column of the report to an expression."""
+    rows = (", ".join(f"{value} AS {column}" for column, value in check.items()) for check in checks)
+    return figures.selectExpr(f"inline(array({', '.join(f'struct({row})' for row in rows)}))")
+
+
 @dataclass(frozen=True)
 class Verdict:
     """A report with one row per check, named by its first column, and what the caller should make of it.

@@ -9,34 +9,51 @@ from asknown.functions.scalars import month_of
 from asknown.operators.snapshots import by_version, latest_versions, validity_intervals
 from asknown.rules import SOURCE_FIELDS
 
-# The short headings of the listings, and the history columns they stand for.
-_HEADINGS = {
-    "v": "version_number",
-    "ingested_on": "transaction_date",
-    "ingestion_day": "transaction_date",
-    "eligible": "is_gmv_eligible",
-    "status": "purchase_status",
-    "complete": "is_complete",
-    "why_not": "gmv_ineligibility_reason",
-}
-
 
 def all_versions(history: DataFrame) -> DataFrame:
     """Every version, purchase by purchase."""
-    headings = "purchase_id v ingested_on version_type subsidiary gmv_date gmv_amount eligible status complete"
-    return _listed(history, f"{headings} change_reason").orderBy("purchase_id", "v")
+    return history.selectExpr(
+        "purchase_id",
+        "version_number AS v",
+        "transaction_date AS ingested_on",
+        "version_type",
+        "subsidiary",
+        "gmv_date",
+        "gmv_amount",
+        "is_gmv_eligible AS eligible",
+        "purchase_status AS status",
+        "is_complete AS complete",
+        "change_reason",
+    ).orderBy("purchase_id", "v")
 
 
 def current_purchases(history: DataFrame) -> DataFrame:
     """Each purchase's current GMV and, if it doesn't count, why not."""
-    headings = "purchase_id v subsidiary gmv_date gmv_amount status why_not"
-    return _listed(latest_versions(history), headings).orderBy("purchase_id")
+    current = latest_versions(history)
+    return current.selectExpr(
+        "purchase_id",
+        "version_number AS v",
+        "subsidiary",
+        "gmv_date",
+        "gmv_amount",
+        "purchase_status AS status",
+        "gmv_ineligibility_reason AS why_not",
+    ).orderBy("purchase_id")
 
 
 def lineage(history: DataFrame) -> DataFrame:
     """Every version, day by day, with the batch that wrote it and the reasons why."""
-    headings = "ingestion_day batch_id purchase_id v version_type change_reason gmv_date gmv_amount subsidiary"
-    return _listed(history, headings).orderBy("ingestion_day", "purchase_id")
+    return history.selectExpr(
+        "transaction_date AS ingestion_day",
+        "batch_id",
+        "purchase_id",
+        "version_number AS v",
+        "version_type",
+        "change_reason",
+        "gmv_date",
+        "gmv_amount",
+        "subsidiary",
+    ).orderBy("ingestion_day", "purchase_id")
 
 
 def intervals(history: DataFrame) -> DataFrame:
@@ -56,11 +73,11 @@ def intervals(history: DataFrame) -> DataFrame:
 
 def field_changes(history: DataFrame) -> DataFrame:
     """The old and the new value, as text, of each source field that a version changed."""
-    fields = SOURCE_FIELDS
-    later = history.withColumn("previous", F.lag(F.struct(*fields)).over(by_version())).where("previous IS NOT NULL")
-    pairs = ", ".join(f"'{field}', string(previous.{field}), string({field})" for field in fields)
+    pairs = ", ".join(f"'{field}', string(previous.{field}), string({field})" for field in SOURCE_FIELDS)
     return (
-        later.selectExpr("*", f"stack({len(fields)}, {pairs}) AS (field_name, old_value, new_value)")
+        history.withColumn("previous", F.lag(F.struct(*SOURCE_FIELDS)).over(by_version()))
+        .where("previous IS NOT NULL")
+        .selectExpr("*", f"stack({len(SOURCE_FIELDS)}, {pairs}) AS (field_name, old_value, new_value)")
         .where("NOT old_value <=> new_value")
         .select("purchase_id", "transaction_date", "field_name", "version_number", "old_value", "new_value")
     )
@@ -85,7 +102,3 @@ def stratified_sample(history: DataFrame, size: int) -> DataFrame:
         "stratum_rows",
         f"stratum_rows / least(stratum_rows, {size}) AS weight",
     )
-
-
-def _listed(rows: DataFrame, headings: str) -> DataFrame:
-    return rows.selectExpr(*(f"{_HEADINGS.get(heading, heading)} AS {heading}" for heading in headings.split()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from asknown.functions.scalars import MONEY_TOTAL, is_one_of, month_of, or_zero
 from asknown.operators.compaction import newest_events
-from asknown.operators.running import running_sum
+from asknown.operators.running import OrderedBlocks
 from asknown.operators.snapshots import known_on, validity_intervals
 from asknown.rules import CANCELLED_STATUSES
 from asknown.sources.tables import materialize
@@ -46,8 +46,8 @@ def statements(facts: DataFrame) -> DataFrame:
     """Each producer's counted purchases in order of GMV date, numbered, with the GMV accumulated so far."""
     columns = ["purchase_id", "producer_id", "gmv_date", "gmv_amount"]
     counted = facts.where("is_gmv_eligible AND producer_id IS NOT NULL").select(*columns)
-    sums = {"line_number": "1", "running_gmv": "gmv_amount"}
-    lines = running_sum(counted, ["producer_id"], ["gmv_date", "purchase_id"], sums)
+    in_order = OrderedBlocks.of_even_size(counted, group=["producer_id"], order=["gmv_date", "purchase_id"])
+    lines = in_order.running_sum({"line_number": "1", "running_gmv": "gmv_amount"})
     return lines.selectExpr(*columns, "line_number", f"CAST(running_gmv AS {MONEY_TOTAL}) AS running_gmv")
 
 

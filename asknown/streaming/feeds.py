@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from asknown.functions.scalars import utc_date, utc_hour
 from asknown.sources.day_table import grouped_by_day
 from asknown.sources.landing import accepted_events, parse_lines, rejected_lines
-from asknown.sources.schemas import BIGINT, FEED_TABLES, LANDING_LINES, PURCHASES, QUARANTINED_LINES, schema_of
+from asknown.sources.schemas import BIGINT, FEED_TABLES, LANDING_LINES, PURCHASES, QUARANTINED_LINES, Table, schema_of
 from asknown.sources.tables import Feeds, read_files, read_table, table_path, union_all
 from asknown.streaming.base import StreamJob, UpsertJob, append_batch, read_batches
 
@@ -38,18 +38,17 @@ class LandingIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per line, with its `outcome`: ACCEPTED, or the reason for its quarantine."""
-        feeds = Feeds(
-            *(
-                read_files(self.spark, [table_path(self.folder, t)], StructType([*schema_of(line_id=BIGINT), *t.schema]))
-                for t in FEED_TABLES.values()
-            )
-        )
+        feeds = Feeds(*map(self._stored_events, FEED_TABLES.values()))
         accepted = feeds.stacked().selectExpr(
             "line_id", "feed", "'ACCEPTED' AS outcome", "purchase_id", "transaction_datetime", "transaction_date"
         )
         rejected = read_table(self.spark, self.folder, QUARANTINED_LINES)
         return union_all([accepted, rejected.selectExpr("line_id", "feed", "reason AS outcome")])
 
+    def _stored_events(self, feed: Table) -> DataFrame:
+        with_line_id = StructType([*schema_of(line_id=BIGINT), *feed.schema])
+        return read_files(self.spark, [table_path(self.folder, feed)], with_line_id)
+
 
 class EventDeduplication(StreamJob):
     """Passes each purchase event on once, however much later it is delivered again.

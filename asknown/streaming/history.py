@@ -59,7 +59,9 @@ class LiveDailyGmv(StreamJob):
     """
 
     inputs = (HISTORY,)
-    _CURRENT = StructType([HISTORY.schema[c] for c in ("purchase_id", "version_number", "transaction_date", *GMV_FIELDS)])
+    _CURRENT = StructType(
+        [HISTORY.schema[name] for name in ("purchase_id", "version_number", "transaction_date", *GMV_FIELDS)]
+    )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"daily": self.stream(HISTORY).select(*self._CURRENT.names).writeStream.foreachBatch(self._refresh)}

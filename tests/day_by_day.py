@@ -43,7 +43,8 @@ def _fact(tables, purchase: int, day: date, rules: Rules) -> dict | None:
         return None
 
     status, value = header["purchase_status"], _cents(item.get("purchase_value"))
-    reason = status.upper() if status in rules.cancelled_statuses else None if header["release_date"] else "NOT_RELEASED"
+    unreleased = None if header["release_date"] else "NOT_RELEASED"
+    reason = status.upper() if status in rules.cancelled_statuses else unreleased
     eligible = reason is None and status is not None
     missing = [name for name, event in (("product_item", item), ("purchase_extra_info", extra)) if not event]
     fact = {

@@ -87,7 +87,8 @@ def unruly_tables(seed: int, purchases: int = 40) -> dict[str, list[dict]]:
         draw.shuffle(rows)
         return rows
 
-    feeds = {table.name: events(table, n * purchases) for table, n in zip((*FEED_TABLES.values(), schemas.COSTS), (3, 2, 2, 2))}
+    per_purchase = {schemas.PURCHASES: 3, schemas.ITEMS: 2, schemas.EXTRA_INFO: 2, schemas.COSTS: 2}
+    feeds = {table.name: events(table, count * purchases) for table, count in per_purchase.items()}
     return {
         **feeds,
         schemas.LANDING_LINES.name: _landed(draw, feeds),
@@ -124,7 +125,8 @@ def _history(draw: random.Random, domains: dict[str, list], purchases: int) -> l
     for purchase in range(1, purchases + 1):
         days = sorted(draw.sample([*DAYS, date(2024, 1, 3)], draw.randint(1, 9)))
         for number, day in enumerate(days, start=1):
-            own = {"purchase_id": purchase, "version_number": draw.choice([number] * 5 + [1, 3]), "transaction_date": day}
+            stored_number = draw.choice([number] * 5 + [1, 3])
+            own = {"purchase_id": purchase, "version_number": stored_number, "transaction_date": day}
             rest = [field for field in schemas.HISTORY.schema if field.name not in own]
             rows.append({**own, **{f.name: draw.choice(domains.get(f.name) or by_type[f.dataType]) for f in rest}})
     return rows
@@ -133,7 +135,7 @@ def _history(draw: random.Random, domains: dict[str, list], purchases: int) -> l
 def _ledger(draw: random.Random, ids: list) -> list[dict]:
     pick = draw.choice
     entries = [
-        {"entry_id": n, "purchase_id": pick(ids), "entry_type": "SALE", "amount": pick(AMOUNTS), "posted_on": pick(DAYS)}
+        dict(entry_id=n, purchase_id=pick(ids), entry_type="SALE", amount=pick(AMOUNTS), posted_on=pick(DAYS))
         for n in range(len(ids))
     ]
     return entries + draw.choices(entries, k=10)

@@ -95,7 +95,8 @@ def test_chained_streams_give_the_history_of_the_batch_commands(spark, run, tmp_
     run(f"stream history --data {tmp_path}/streamed --into {tmp_path}/live")
     run(f"ingest --data {tmp_path}/landed --into {tmp_path}/feeds")
     run(f"load --data {tmp_path}/feeds --warehouse {tmp_path}/batch/warehouse")
-    live, batch = (run(f"report versions --rows 999 --warehouse {tmp_path}/{x}/warehouse")[1] for x in ("live", "batch"))
+    _, live = run(f"report versions --rows 999 --warehouse {tmp_path}/live/warehouse")
+    _, batch = run(f"report versions --rows 999 --warehouse {tmp_path}/batch/warehouse")
     assert "RESTATEMENT" in live and live == batch
 
 

@@ -15,7 +15,9 @@ from asknown.sources.schemas import BIGINT, schema_of
 from asknown.sources.tables import from_records
 from tests.support import assert_same_records, duckdb_result, records
 
-with_large_sample = pytest.mark.parametrize("any_data_dir", ["large_sample_dir", "unruly_dir", "empty_dir"], indirect=True)
+with_large_sample = pytest.mark.parametrize(
+    "any_data_dir", ["large_sample_dir", "unruly_dir", "empty_dir"], indirect=True
+)
 
 
 def headers(data_dir: str) -> list[dict]:
@@ -44,8 +46,10 @@ def searched_groups(rows: list[dict], member: str, link: str, names: tuple[str,
 
 
 def test_buyer_clusters(spark, any_data_dir):
-    groups = searched_groups(headers(any_data_dir), "buyer_id", "purchase_id", ("cluster_id", "cluster_buyers", "links"))
-    assert_same_records(jobs.buyer_identity_clusters(spark, any_data_dir), [g for g in groups if g["cluster_buyers"] > 1])
+    names = ("cluster_id", "cluster_buyers", "links")
+    groups = searched_groups(headers(any_data_dir), "buyer_id", "purchase_id", names)
+    linked = [group for group in groups if group["cluster_buyers"] > 1]
+    assert_same_records(jobs.buyer_identity_clusters(spark, any_data_dir), linked)
 
 
 def test_replay_groups(spark, any_data_dir):
@@ -87,7 +91,8 @@ def test_ticket_quantiles_are_within_half_a_percent_of_rank(spark, any_data_dir)
     exact = f"""SELECT date_trunc('month', gmv_date)::DATE AS month, subsidiary, list(gmv_amount::DOUBLE) AS amounts
                 FROM ({statement("current_rows")})
                 WHERE is_gmv_eligible AND gmv_date IS NOT NULL AND gmv_amount IS NOT NULL GROUP BY ALL"""
-    groups = {(g["month"], g["subsidiary"]): sorted(g["amounts"]) for g in duckdb_result(exact, any_data_dir).to_pylist()}
+    listed = duckdb_result(exact, any_data_dir).to_pylist()
+    groups = {(group["month"], group["subsidiary"]): sorted(group["amounts"]) for group in listed}
     estimates = records(jobs.approx_ticket_quantiles(spark, any_data_dir))
     assert len(estimates) == len(groups)
     for row in estimates:

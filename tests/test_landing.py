@@ -35,6 +35,9 @@ CASES = [
     ("purchase_extra_info", f'{{{GOOD}, "subsidiary": ""}}', None),
     ("purchase_extra_info", rf'{{{GOOD}, "subsidiary": "\" \u0022 \\\"\\"}}', None),
     ("purchase_extra_info", f'{{{GOOD}, "subsidiary": {json.dumps('a"' * 50_000)}}}', None),
+    ("purchase", '{"purchase_id": -0, "transaction_datetime": "0001-01-01 00:00:00"}', None),
+    ("purchase", '{"purchase_id": 1, "transaction_datetime": "1582-10-10 12:00:00", "order_date": "1582-10-10"}', None),
+    ("purchase", '{"purchase\\u005fid": 1, "transaction_datetime": "9999-12-31 23:59:59"}', None),
     ("Purchase", f"{{{GOOD}}}", "UNKNOWN_FEED"),
     (None, None, "UNKNOWN_FEED"),
     *(
@@ -54,6 +57,8 @@ CASES = [
             f"{{{GOOD}}}}}",
             f"{{{GOOD}}}] x",
             f"{{{GOOD}}},0] x",
+            f'{{{GOOD}}},{{"is_end":true}}]}}',
+            f'{{{GOOD}}}],"objects":[{{{GOOD}}}',
             f"{{{GOOD}}}{{{GOOD}}}",
             f"{{{GOOD}}},{{{GOOD}}}",
             f"{{{GOOD}, 'buyer_id': 1}}",

@@ -101,7 +101,8 @@ def test_a_fingerprint_changes_only_in_the_scopes_of_a_changed_row(spark):
     first, before = VERSIONS[0], prints(spark, VERSIONS)
     for versions in (VERSIONS[1:], [*VERSIONS, first, first], [{**first, "subsidiary": "elsewhere"}, *VERSIONS[1:]]):
         after = prints(spark, versions)
-        assert {scope for scope in before if before[scope] != after.get(scope)} == {"ALL", str(first["transaction_date"])}
+        changed = {scope for scope in before if before[scope] != after.get(scope)}
+        assert changed == {"ALL", str(first["transaction_date"])}
 
 
 def test_a_fingerprint_notices_a_value_that_moves_into_a_null(spark):

@@ -90,8 +90,9 @@ def test_too_many_keys_are_not_broadcast(spark, skewed, monkeypatch, plan_of):
 
 
 def test_a_very_large_day_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(200_000, numPartitions=8).selectExpr("id AS purchase_id", "DATE '2023-11-24' AS transaction_date")
+    ids = spark.range(200_000, numPartitions=8)
+    rows = ids.selectExpr("id AS purchase_id", "DATE '2023-11-24' AS transaction_date")
     table = DayTable(spark, str(tmp_path / "table"), rows.schema)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
-        table.replace(rows, lambda arranged: arranged.withColumn("purchase_id", F.expr("purchase_id + 1")))
+        table.replace(rows)
     assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000

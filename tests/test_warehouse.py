@@ -247,7 +247,8 @@ def test_changed_rules_apply_from_a_purchases_next_event(spark, tmp_path, rules)
     purchase = dict.fromkeys([*PURCHASES.schema.names, *ITEMS.schema.names])
     purchase |= {"purchase_id": 900, "prod_item_id": 901, "release_date": EARLY, "purchase_status": "cancelada"}
     sent, resent = ({**purchase, "transaction_datetime": at(day), "transaction_date": day} for day in (EARLY, LATE))
-    tables = {**TABLES, PURCHASES.name: [*TABLES[PURCHASES.name], sent], ITEMS.name: [*TABLES[ITEMS.name], sent, resent]}
+    added = {PURCHASES.name: [sent], ITEMS.name: [sent, resent]}
+    tables = {name: rows + added.get(name, []) for name, rows in TABLES.items()}
     feeds = feeds_of(spark, tables)
     stricter = Rules(rules.item_link, (*CANCELLED_STATUSES, "cancelada", "INICIADA"))
     warehouse = Warehouse(spark, str(tmp_path), rules)
