@@ -10,6 +10,7 @@ the data, and gives the same model however the input is partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -29,32 +30,36 @@ PRIOR_PURCHASES = 20
 REGULARISATION = 1e-4
 
 
-def with_probability(examples: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Learn from the examples whose `label` is 0 or 1, and add each example's probability of a 1.
+def score_unlabelled(examples: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Learn from the examples whose `label` is 0 or 1, and return the others with their probability of a 1.
 
     Examples have a `producer_id` and a `product_id`. The `features` must be non-null numbers with few
     distinct values. Examples with a null label have no influence on the model.
     """
     examples = materialize(examples)
+    labelled, unlabelled = examples.where("label IS NOT NULL"), examples.where("label IS NULL")
     (seen, positives), *hot_keys = run_together(
         examples.sparkSession,
-        examples.selectExpr("count(label)", "count_if(label = 1)").first,
-        *(lambda level=level: HotKeys.of(examples, level) for level in _LEVELS),
+        labelled.selectExpr("count(*)", "count_if(label = 1)").first,
+        *(partial(HotKeys.of, examples, level) for level in _LEVELS),
     )
     base_rate = (positives + 1) / (seen + 2)
     if positives in (0, seen):
-        return examples.withColumn(name, F.lit(base_rate))
+        return unlabelled.withColumn(name, F.lit(base_rate))
 
-    encoded = examples.withColumn("rate", F.lit(base_rate))
-    for level, hot in zip(_LEVELS, hot_keys):
-        encoded = _with_track_record(encoded, examples, level, hot)
-    inputs = [*features, *(f"{level}_odds" for level in _LEVELS)]
-    return encoded.select(*examples.columns, _fitted(encoded.where("label IS NOT NULL"), inputs).alias(name))
+    def encoded(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("rate", F.lit(base_rate))
+        for level, hot in zip(_LEVELS, hot_keys):
+            rows = _with_track_record(rows, labelled, level, hot)
+        return rows
 
+    probability = _fitted(encoded(labelled), [*features, *(f"{level}_odds" for level in _LEVELS)])
+    return encoded(unlabelled).select(*examples.columns, probability.alias(name))
 
-def _with_track_record(rows: DataFrame, examples: DataFrame, level: str, hot: HotKeys) -> DataFrame:
+
+def _with_track_record(rows: DataFrame, labelled: DataFrame, level: str, hot: HotKeys) -> DataFrame:
     """Refine `rate` by a level's record, and add it as log odds. A row's own label is left out of its record."""
-    records = examples.groupBy(level).agg(F.expr("count(label) AS seen"), F.expr("count_if(label = 1) AS positives"))
+    records = labelled.groupBy(level).agg(F.expr("count(*) AS seen"), F.expr("count_if(label = 1) AS positives"))
     others = "nvl(seen - IF(label IS NULL, 0, 1), 0)"
     positive_others = "nvl(positives - nvl(label, 0), 0)"
     shrunk = f"({positive_others} + {PRIOR_PURCHASES} * rate) / ({others} + {PRIOR_PURCHASES})"
@@ -68,8 +73,10 @@ def _with_track_record(rows: DataFrame, examples: DataFrame, level: str, hot: Ho
 
 def _fitted(training: DataFrame, inputs: Sequence[str]) -> Column:
     """Fit the model, and return it as a plain expression over the inputs."""
-    cells = training.groupBy("label", *inputs).count().repartition(1).sortWithinPartitions("label", *inputs)
-    weighted = cells.withColumn("features", array_to_vector(F.array(*inputs).cast("array<double>")))
+    cells = materialize(training.groupBy("label", *inputs).count())
+    # Sums of floats depend on their order, so the cells are put into a fixed one.
+    in_order = cells.coalesce(1).sortWithinPartitions("label", *inputs)
+    weighted = in_order.withColumn("features", array_to_vector(F.array(*inputs).cast("array<double>")))
     model = LogisticRegression(weightCol="count", regParam=REGULARISATION).fit(weighted)
     terms = " + ".join(f"double({float(weight)!r}) * {column}" for weight, column in zip(model.coefficients, inputs))
     return F.expr(f"1 / (1 + exp(-(double({model.intercept!r}) + {terms})))")

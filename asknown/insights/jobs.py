@@ -10,15 +10,14 @@ from asknown.days import AUGUST_CLOSE, SEPTEMBER_CLOSE
 from asknown.insights import forecasts, groups, scores, sketches
 from asknown.session import scratch_folder
 from asknown.sources.schemas import PURCHASES
-from asknown.sources.tables import Feeds, read_files, read_history, read_table
+from asknown.sources.tables import Feeds, read_history, read_table, store
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
     """Store a buyer sketch per producer and month in a new table, and estimate distinct buyers from it."""
     path = sketch_table or scratch_folder(spark, "buyer-sketches")
     monthly = sketches.buyer_sketches(read_table(spark, data_dir, PURCHASES))
-    monthly.write.parquet(path)
-    return sketches.distinct_buyers(read_files(spark, [path], monthly.schema))
+    return sketches.distinct_buyers(store(monthly, path))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import date_literal, is_one_of
-from asknown.insights.classifier import with_probability
+from asknown.insights.classifier import score_unlabelled
 from asknown.operators.compaction import ranked
 from asknown.rules import CANCELLED_STATUSES, SUBSIDIARIES
 from asknown.sources.tables import Feeds, union_all
@@ -50,7 +50,7 @@ def refund_risks(feeds: Feeds, trained_through: date) -> DataFrame:
         f"IF({is_training}, int({is_one_of('at_cutoff.purchase_status', CANCELLED_STATUSES)}), NULL) AS label",
         f"{is_one_of('at_last.purchase_status', CANCELLED_STATUSES)} AS reversed",
     )
-    scored = with_probability(examples, list(features), "risk").where(f"NOT {is_training}")
+    scored = score_unlabelled(examples, list(features), "risk")
     return scored.selectExpr("purchase_id", "decided_on AS released_on", "risk", "reversed")
 
 
@@ -68,7 +68,7 @@ def subsidiary_guesses(feeds: Feeds, trained_through: date) -> DataFrame:
         f"IF({is_labelled}, int(at_cutoff.subsidiary = 'internacional'), NULL) AS label",
         f"IF({is_one_of('at_last.subsidiary', SUBSIDIARIES)}, at_last.subsidiary, NULL) AS actual",
     )
-    scored = with_probability(examples, list(_SIZE_FEATURES), "p_internacional").where(f"decided_on > {cutoff}")
+    scored = score_unlabelled(examples, list(_SIZE_FEATURES), "p_internacional").where(f"decided_on > {cutoff}")
     return scored.selectExpr("purchase_id", "decided_on AS first_seen", "p_internacional", "actual")
 
 

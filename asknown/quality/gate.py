@@ -16,7 +16,7 @@ from asknown.rules import COMPONENT_LIMIT_DAYS, UNKNOWN_SUBSIDIARY
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
 from asknown.sources.files import claim_folder
-from asknown.sources.tables import ingested, read_files
+from asknown.sources.tables import ingested, store
 
 # A batch is suspect if it has more than VOLUME_FACTOR times the mean versions of the BASELINE_DAYS
 # up to it, or if at least half of its versions, of MIN_VERSIONS_FOR_RATE or more, are restatements.
@@ -85,9 +85,7 @@ def publish_without_offenders(history: DataFrame, batch_day: date, target_dir: s
     """Split a history, by whole purchases, into `published` and `quarantine`, and return the stored `findings`."""
     spark = history.sparkSession
     claim_folder(spark, target_dir, "a gated history")
-    found = offenders(history, batch_day)
-    found.write.parquet(f"{target_dir}/findings", mode="overwrite")
-    findings = read_files(spark, [f"{target_dir}/findings"], found.schema)
+    findings = store(offenders(history, batch_day), f"{target_dir}/findings", "overwrite")
 
     offending = KeySet.of("purchase_id", findings)
     published = DayTable(spark, f"{target_dir}/published", history.schema)

@@ -9,16 +9,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from asknown.session import session_defaults
+from asknown.session import is_local, session_defaults
 from asknown.sources.tables import no_rows, read_if_written
 
-# Opening a file costs the same however little goes into it, so a write that covers many small
-# days should use all cores instead of being coalesced into one task.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 Completion = Callable[[DataFrame], DataFrame]
 
 
+def day_write_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep all cores busy during a write by day.
+
+    Opening a file costs the same however little goes into it, so many small days are not merged into
+    one task. And on one machine, a day has to be split well before it reaches Spark's usual 64 MB.
+    """
+    defaults = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    if is_local(spark):
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "4m"
+    return defaults
+
+
 def grouped_by_day(rows: DataFrame) -> DataFrame:
     """Bring each day's rows together for writing. Adaptive execution splits a large day over many tasks."""
     return rows.hint("rebalance", "transaction_date")
@@ -61,5 +69,5 @@ class DayTable:
             arranged = complete(arranged)
         writer = arranged.selectExpr(*self.schema.names).write.partitionBy("transaction_date")
         writer = writer.options(partitionOverwriteMode=overwrite_mode, **self.write_options)
-        with session_defaults(rows.sparkSession, SPREAD_SMALL_WRITES):
+        with session_defaults(rows.sparkSession, day_write_defaults(self.spark)):
             writer.save(self.path, self.file_format, "overwrite")

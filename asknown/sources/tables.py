@@ -59,15 +59,18 @@ def from_records(spark: SparkSession, records: Iterable[dict], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
+def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write rows as a Parquet table, and return them as read from there."""
+    rows.write.parquet(path, mode)
+    return read_files(rows.sparkSession, [path], rows.schema)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a new table in the shared scratch space.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    return read_files(spark, [folder], rows.schema)
+    return store(rows, scratch_folder(rows.sparkSession, "intermediate"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -37,14 +37,11 @@ class MissingComponentAlerts(StreamJob):
 
     def _tick(self, updates: DataFrame, batch: int) -> None:
         waiting = KeyedTable(self.spark, f"{self.folder}/waiting", _WAITING, ["purchase_id"])
-        updates.persist()
-        try:
-            # Even a repeated batch has to be read in full, for Spark to commit its state.
-            latest_day = updates.agg(F.max("last_day")).first()[0]
-            if latest_day and waiting.progress.get("batch") != batch:
-                self._advance(waiting, updates.drop("last_day"), latest_day, batch)
-        finally:
-            updates.unpersist()
+        # Even a repeated batch has to be read in full, for Spark to commit its state.
+        updates = self.computed_once(updates)
+        latest_day = updates.agg(F.max("last_day")).first()[0]
+        if latest_day and waiting.progress.get("batch") != batch:
+            self._advance(waiting, updates.drop("last_day"), latest_day, batch)
 
     def _advance(self, waiting: KeyedTable, updates: DataFrame, latest_day: date, batch: int) -> None:
         clock_before = date.fromisoformat(waiting.progress.get("clock", date.min.isoformat()))

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from asknown.session import is_local, session_defaults
-from asknown.sources.day_table import SPREAD_SMALL_WRITES
+from asknown.sources.day_table import day_write_defaults
 from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import FEED_TABLES, Table
-from asknown.sources.tables import Feeds, read_if_written, table_path
+from asknown.sources.tables import Feeds, read_if_written, store, table_path
 
 # With no watermark, state grows with the keys. It is kept on disk and checkpointed by its changes.
 _STATE_ON_DISK = {
@@ -52,7 +52,7 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start the queries, with a trigger such as `processingTime="1 minute"` if one is given."""
         claim_folder(self.spark, self.folder, f"the stream {type(self).__name__}")
-        defaults = {**_STATE_ON_DISK, **SPREAD_SMALL_WRITES}
+        defaults = {**_STATE_ON_DISK, **day_write_defaults(self.spark)}
         if is_local(self.spark):
             # Spark never coalesces state partitions, and 200 state stores would swamp one machine.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
@@ -83,6 +83,10 @@ class StreamJob(ABC):
     def feed_streams(self) -> Feeds:
         return Feeds(*map(self.stream, FEED_TABLES.values()))
 
+    def computed_once(self, rows: DataFrame) -> DataFrame:
+        """Write down rows that a batch needs more than once. They last until the next batch does the same."""
+        return store(rows, f"{self.folder}/batch_in_progress", "overwrite")
+
 
 class UpsertJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a keyed table after each batch."""
@@ -107,14 +111,12 @@ class UpsertJob(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key)
 
 
-def append_batch(rows: DataFrame, path: str, batch: int) -> str:
+def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
     """Append rows as the batch's own partition of a table, so that a repeated batch only replaces itself.
 
-    Returns the folder of that partition.
+    Returns the rows as read from that partition.
     """
-    partition = f"{path}/batch={batch}"
-    rows.write.parquet(partition, mode="overwrite")
-    return partition
+    return store(rows, f"{path}/batch={batch}", "overwrite")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from asknown.plans.warehouse import Warehouse
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import FEED_TABLES, HISTORY
-from asknown.sources.tables import Feeds, read_files, union_all
+from asknown.sources.tables import Feeds, union_all
 from asknown.streaming.base import StreamJob, append_batch, read_batches
 
 
@@ -44,8 +44,7 @@ class HistoryLoad(StreamJob):
 
     def _load(self, events: DataFrame, batch: int) -> None:
         journal = f"{self.folder}/journal"
-        added = read_files(self.spark, [append_batch(events, journal, batch)], events.schema)
-        first_day = added.agg(F.min("transaction_date")).first()[0]
+        first_day = append_batch(events, journal, batch).agg(F.min("transaction_date")).first()[0]
         if first_day:
             self.warehouse.replay_from(Feeds.unstacked(read_batches(self.spark, journal, events.schema)), first_day)
 
@@ -76,15 +75,8 @@ class LiveDailyGmv(StreamJob):
         row = ranked_version(*GMV_FIELDS)
         held = current.read(KeySet.of("purchase_id", versions).select if current.progress else None)
         rivals = union_all([held.selectExpr("*", f"{row} AS held"), versions])
-        replacements = (
-            rivals.groupBy("purchase_id")
-            .agg(F.expr("max(held) AS before"), F.expr(f"max({row}) AS after"))
-            .where("NOT before <=> after")
-            .persist()
-        )
-        try:
-            if daily.progress.get("batch") != batch:
-                daily.apply(replacements, {"batch": batch})
-            current.upsert(replacements.selectExpr("purchase_id", "after.*"), {"batch": batch})
-        finally:
-            replacements.unpersist()
+        winners = rivals.groupBy("purchase_id").agg(F.expr("max(held) AS before"), F.expr(f"max({row}) AS after"))
+        replacements = self.computed_once(winners.where("NOT before <=> after"))
+        if daily.progress.get("batch") != batch:
+            daily.apply(replacements, {"batch": batch})
+        current.upsert(replacements.selectExpr("purchase_id", "after.*"), {"batch": batch})
