@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -18,11 +19,12 @@ from asknown.quality.gated_load import load_if_sound
 from asknown.quality.invariants import verify_invariants
 from asknown.quality.verdict import Verdict
 from asknown.reports import listings, revisions
-from asknown.reports.views import publish_views, run_saved_report, run_sql
-from asknown.rules import CANCELLED_STATUSES, ITEM_LINKS, Rules
+from asknown.reports.views import publish_in_catalog, publish_views, run_saved_report, run_sql
+from asknown.rules import DEFAULT_RULES, ITEM_LINKS, Rules
 from asknown.session import build_session
 from asknown.sources.schemas import LANDING_LINES
-from asknown.sources.tables import Feeds, ingested, read_table
+from asknown.sources.tables import Feeds, read_table
+from asknown.streaming.history import HistoryLoad
 from asknown.streaming.jobs import STREAMS
 
 Command = Callable[[SparkSession, Namespace], int]
@@ -34,6 +36,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     if options.command is None:
         return _list_jobs()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("asknown").setLevel(logging.INFO)
     return options.command(spark or build_session(), options)
 
 
@@ -47,7 +51,8 @@ def ingest(spark: SparkSession, options: Namespace) -> int:
 def load(spark: SparkSession, options: Namespace) -> int:
     """Load the feeds into a warehouse. With no day given, load all days that are not loaded yet."""
     feeds = Feeds.read(spark, options.data)
-    warehouse = Warehouse(spark, options.warehouse, _rules(options), options.append_only, options.format)
+    rules = _rules(options, Warehouse(spark, options.warehouse).rules)
+    warehouse = Warehouse(spark, options.warehouse, rules, options.append_only, options.format)
     if options.gated_day:
         verdict, published = load_if_sound(warehouse, feeds, options.gated_day)
         print(published or "nothing was published")
@@ -72,9 +77,15 @@ def status(spark: SparkSession, options: Namespace) -> int:
     return _deliver(warehouse.batch_log().orderBy("batch_date", ascending=False), options)
 
 
+def publish(spark: SparkSession, options: Namespace) -> int:
+    """Publish the committed days of a warehouse as two views of a catalog database."""
+    publish_in_catalog(_loaded_warehouse(spark, options), options.database)
+    return 0
+
+
 def report(spark: SparkSession, options: Namespace) -> int:
     """Run one of the everyday reports on a warehouse."""
-    history = ingested(_loaded_warehouse(spark, options).history(), last_day=options.as_of)
+    history = _loaded_warehouse(spark, options).history(last_day=options.as_of)
     if options.name == "daily-gmv":
         publish_views(history)
         return _deliver(run_saved_report(spark, "daily_gmv"), options)
@@ -99,7 +110,7 @@ def gate(spark: SparkSession, options: Namespace) -> int:
 
 def audit(spark: SparkSession, options: Namespace) -> int:
     """Check, without writing to it, that a warehouse holds exactly what a replay of the feeds would give."""
-    differences = drift(_loaded_warehouse(spark, options, _rules(options)), Feeds.read(spark, options.data))
+    differences = drift(_loaded_warehouse(spark, options), Feeds.read(spark, options.data))
     versions, first_day = differences.selectExpr("count(*)", "min(transaction_date)").first()
     print(f"{versions} versions differ; replay from {first_day}" if versions else "passed")
     return 1 if versions else 0
@@ -114,6 +125,10 @@ def verify(spark: SparkSession, options: Namespace) -> int:
 def stream(spark: SparkSession, options: Namespace) -> int:
     """Start or resume a stream over the files that arrive in a data folder."""
     job = STREAMS[options.name](spark, options.data, options.into, options.files_per_batch)
+    if isinstance(job, HistoryLoad):
+        job.rules = _rules(options, job.warehouse.rules)
+    elif options.item_link or options.cancelled_statuses:
+        raise SystemExit("only the history stream takes rules")
     if options.every:
         job.start(processingTime=options.every)
         spark.streams.awaitAnyTermination()
@@ -149,13 +164,15 @@ def _announce(verdict: Verdict) -> int:
     return 0 if verdict.passed else 1
 
 
-def _rules(options: Namespace) -> Rules:
-    return Rules(options.item_link, tuple(options.cancelled_statuses))
+def _rules(options: Namespace, standing: Rules = DEFAULT_RULES) -> Rules:
+    """The standing rules, changed by those that were given."""
+    statuses = options.cancelled_statuses or standing.cancelled_statuses
+    return Rules(options.item_link or standing.item_link, tuple(statuses))
 
 
-def _loaded_warehouse(spark: SparkSession, options: Namespace, rules: Rules | None = None) -> Warehouse:
+def _loaded_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     """A mistyped path would otherwise read as an empty history, which passes every check."""
-    warehouse = Warehouse(spark, options.warehouse, rules or Rules(), file_format=options.format)
+    warehouse = Warehouse(spark, options.warehouse)
     if warehouse.progress().loaded_through is None:
         raise SystemExit(f"nothing has been loaded into {options.warehouse}")
     return warehouse
@@ -170,9 +187,8 @@ def _parser() -> ArgumentParser:
     data, warehouse, rules, values, output = (ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with the input tables")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    warehouse.add_argument("--format", choices=["parquet", "orc"], default="parquet", help="its file format")
-    rules.add_argument("--item-link", choices=ITEM_LINKS, default=ITEM_LINKS[0], help="what ties items to purchases")
-    rules.add_argument("--cancelled-statuses", nargs="+", default=CANCELLED_STATUSES, metavar="STATUS")
+    rules.add_argument("--item-link", choices=ITEM_LINKS, help="what ties items to purchases")
+    rules.add_argument("--cancelled-statuses", nargs="+", metavar="STATUS", help="the statuses that void a purchase")
     values.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     output.add_argument("--rows", type=int, default=50, help="rows to show")
     output.add_argument("--output", help="new folder for the whole result as Parquet")
@@ -188,6 +204,7 @@ def _parser() -> ArgumentParser:
     add(ingest, data).add_argument("--into", required=True, help="data folder whose feeds are replaced")
 
     loading = add(load, data, warehouse, rules)
+    loading.add_argument("--format", choices=["parquet", "orc"], help="file format of a new warehouse")
     loading.add_argument("--append-only", action="store_true", help="forbid rewriting closed days from now on")
     days = loading.add_mutually_exclusive_group()
     days.add_argument("--day", type=as_day, help="run, or run again, the batch of this ingestion day")
@@ -196,6 +213,7 @@ def _parser() -> ArgumentParser:
     days.add_argument("--reset", action="store_true", help="start afresh and replay all days")
 
     add(status, warehouse, output)
+    add(publish, warehouse).add_argument("--database", required=True, help="a database for this warehouse alone")
 
     reporting = add(report, warehouse, output)
     reporting.add_argument("name", choices=["daily-gmv", "restatements", *_LISTINGS])
@@ -211,7 +229,7 @@ def _parser() -> ArgumentParser:
     verifying.add_argument("--later", type=as_day, required=True, metavar="DAY", help="day it is compared with")
     verifying.add_argument("--replay-from", type=as_day, required=True, metavar="DAY", help="day to reprocess from")
 
-    streaming = add(stream, data)
+    streaming = add(stream, data, rules)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--into", required=True, help="folder for the stream's tables and checkpoints")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 minutes', say")

@@ -27,9 +27,10 @@ class OrderedBlocks:
     def of_even_size(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedBlocks:
         """Take Spark's range partitions as blocks, which are even whatever the distribution.
 
-        Their bounds differ from run to run, so the assignment is written down before it is read twice.
+        The rows are written down first, because finding the bounds reads them an extra time. The bounds
+        differ from run to run, so the assignment is written down too.
         """
-        ranged = rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
+        ranged = materialize(rows).repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
         return cls(materialize(ranged), group, order)
 
     @classmethod

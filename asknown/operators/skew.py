@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,9 @@ HOT_KEY_ROWS = 20_000
 # Hot keys are looked for in a sample that holds about this many rows of a key that is just hot.
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Shares reach their tasks by hashing. Several small ones per task come out more even than one large one.
+SHARES_PER_TASK = 4
+
 # Only this many of the largest keys are spread. Every other key then holds less than a
 # thousandth of the rows and is joined in the ordinary way, so no result depends on the number.
 MAX_HOT_KEYS = 1_000
@@ -25,10 +30,13 @@ MAX_BROADCAST_KEYS = 4_000_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too frequent for one task, known by their hashes. False if there are none."""
+    """The keys that are too frequent for one task. False if there are none.
+
+    `shares` maps the hash of each, largest first, to the number of shares into which its rows are dealt.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    shares: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
@@ -37,31 +45,37 @@ class HotKeys:
         The sample only decides how work is spread. No result depends on it.
         """
         fraction = min(SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
-        counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
-        largest = counts.where(f"count > {HOT_KEY_ROWS * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        return cls(columns, tuple(row["hash"] for row in largest.collect()))
+        just_hot = HOT_KEY_ROWS * fraction
+        counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns)).count()
+        largest = counts.where(F.col("count") > just_hot).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = {key_hash: min(math.ceil(count / just_hot), partitions) for key_hash, count in largest.collect()}
+        return cls(columns, {key_hash: SHARES_PER_TASK * count for key_hash, count in tasks.items()})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def matches(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        """Whether a row has a hot key."""
+        return F.xxhash64(*self.columns).isin(list(self.shares))
+
+    def share_count(self) -> Column:
+        """The number of shares of a row's key, which is 1 unless it is hot."""
+        entries = ", ".join(f"{key_hash}L, {shares}" for key_hash, shares in self.shares.items())
+        return F.when(self.matches(), F.expr(f"map({entries})")[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str, condition: str = "true") -> DataFrame:
     """An inner, left, semi or anti join on the columns of `hot`, where `few` has boundedly many rows per key.
 
-    The rows of a hot key in `many` are dealt out over all shuffle partitions, and its rows in
-    `few` are repeated for each share. `condition` narrows the matches further.
+    The rows of a hot key in `many` are dealt into shares, the more the larger the key, and its rows
+    in `few` are repeated for each share. `condition` narrows the matches further.
     """
     keys = list(hot.columns)
     if hot:
-        shares = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Content and input partition, unlike a random number, deal a row the same way when a task is retried.
-        dealt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), F.lit(shares))
-        many = many.withColumn("_share", F.when(hot.matches(), dealt).otherwise(0))
-        last_share = F.when(hot.matches(), shares - 1).otherwise(0)
-        few = few.withColumn("_share", F.explode(F.sequence(F.lit(0), last_share)))
+        many = many.withColumn("_share", F.pmod(F.hash(*many.columns, F.spark_partition_id()), hot.share_count()))
+        few = few.withColumn("_share", F.explode(F.sequence(F.lit(0), hot.share_count() - 1)))
         keys.append("_share")
     renamed = {key: f"_matched_{key}" for key in keys}
     matches = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({condition})"])

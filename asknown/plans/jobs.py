@@ -147,4 +147,4 @@ def _new_warehouse(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> Warehou
 
 
 def _stored_versions(warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    return ingested(warehouse.history(), first_day, last_day).drop(*WALL_CLOCK_COLUMNS)
+    return warehouse.history(first_day, last_day).drop(*WALL_CLOCK_COLUMNS)

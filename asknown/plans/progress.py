@@ -1,4 +1,4 @@
-"""The record of how far a warehouse is loaded."""
+"""The record of how far, and with which settings, a warehouse is loaded."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 from typing import NamedTuple
 
 from asknown.days import ONE_DAY
+from asknown.rules import DEFAULT_RULES, Rules
 from asknown.sources.files import CommitRecords
 
 
@@ -25,21 +26,30 @@ class Progress:
     loaded_through: date | None = None
     state_layers: tuple[StateLayer, ...] = ()
     batch_log: str | None = None
-    item_link: str | None = None
+    rules: Rules = DEFAULT_RULES
+    file_format: str = "parquet"
     append_only: bool = False
 
     @classmethod
     def read(cls, commits: CommitRecords) -> Progress:
-        _, record = commits.last()
+        number, record = commits.last()
         if not record:
             return cls()
-        layers = tuple(StateLayer(folder, date.fromisoformat(day)) for folder, day in record["state_layers"])
-        loaded_through = record["loaded_through"] and date.fromisoformat(record["loaded_through"])
-        return cls(**{**record, "loaded_through": loaded_through, "state_layers": layers})
-
-    def commit(self, commits: CommitRecords) -> None:
+        return cls(
+            commit_number=number,
+            loaded_through=record["loaded_through"] and date.fromisoformat(record["loaded_through"]),
+            state_layers=tuple(StateLayer(folder, date.fromisoformat(day)) for folder, day in record["state_layers"]),
+            batch_log=record["batch_log"],
+            rules=Rules(record["rules"]["item_link"], tuple(record["rules"]["cancelled_statuses"])),
+            file_format=record["file_format"],
+            append_only=record["append_only"],
+        )
+
+    def commit(self, commits: CommitRecords) -> Progress:
         """Record this progress, unless someone else has committed since the one it was derived from."""
-        commits.append(self.commit_number, asdict(replace(self, commit_number=self.commit_number + 1)))
+        recorded = replace(self, commit_number=self.commit_number + 1)
+        commits.append(self.commit_number, asdict(recorded))
+        return recorded
 
     @property
     def first_open_day(self) -> date | None:

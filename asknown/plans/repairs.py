@@ -10,7 +10,7 @@ from asknown.functions.scalars import date_literal
 from asknown.operators.comparison import history_differences
 from asknown.operators.versions import version_history
 from asknown.plans.warehouse import Warehouse
-from asknown.sources.tables import Feeds, ingested, materialize
+from asknown.sources.tables import Feeds, materialize
 
 
 def drift(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
@@ -28,9 +28,9 @@ def repair_from(warehouse: Warehouse, feeds: Feeds, day: date) -> DataFrame:
 
     The affected partitions are copied first, because the replay overwrites them.
     """
-    snapshot = materialize(ingested(warehouse.history(), day))
+    snapshot = materialize(warehouse.history(first_day=day))
     warehouse.replay_from(feeds, day)
-    return history_differences(snapshot, ingested(warehouse.history(), day))
+    return history_differences(snapshot, warehouse.history(first_day=day))
 
 
 def withdraw_day(warehouse: Warehouse, feeds: Feeds, day: date) -> DataFrame:

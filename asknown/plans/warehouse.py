@@ -30,12 +30,12 @@ from asknown.operators.versions import as_versions, find_changes
 from asknown.plans.batch_log import LOG_FOLDER, BatchLog, VersionCounts, count_versions
 from asknown.plans.feed_state import STATE_FOLDER, FeedState
 from asknown.plans.progress import Progress, StateLayer
-from asknown.rules import DEFAULT_RULES, Rules
+from asknown.rules import Rules
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
 from asknown.sources.files import CommitRecords, SharedPath, claim_folder
 from asknown.sources.schemas import HISTORY
-from asknown.sources.tables import Feeds, ingested, materialize, no_rows
+from asknown.sources.tables import Feeds, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -67,32 +67,43 @@ class Load:
 class Warehouse:
     """The version history under a root folder, with the state and bookkeeping needed to extend it.
 
-    Once a load has been committed with `append_only`, no writer can go back over a closed day.
+    The rules and the file format are remembered from the last load, so they need only be given for a
+    new warehouse or to change the rules. Once a load has been committed with `append_only`, no writer
+    can go back over a closed day.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        rules: Rules = DEFAULT_RULES,
+        rules: Rules | None = None,
         append_only: bool = False,
-        file_format: str = "parquet",
+        file_format: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
-        self.rules = rules
-        self.append_only = append_only
-        self._history = DayTable(spark, f"{root}/history", HISTORY.schema, file_format, _HISTORY_WRITE_OPTIONS)
-        self._state = FeedState(spark, root, rules.item_link, file_format)
-        self._log = BatchLog(spark, root, file_format)
         self._commits = CommitRecords(spark, f"{root}/_commits")
+        recorded = self.progress()
+        self.rules = rules or recorded.rules
+        self.append_only = append_only
+        self.file_format = file_format or recorded.file_format
+        if recorded.loaded_through and self.file_format != recorded.file_format:
+            raise ValueError(f"the warehouse is stored as {recorded.file_format}, not as {file_format}")
+        self.history_path = f"{root}/history"
+        self._history = DayTable(spark, self.history_path, HISTORY.schema, self.file_format, _HISTORY_WRITE_OPTIONS)
+        self._state = FeedState(spark, root, self.rules.item_link, self.file_format)
+        self._log = BatchLog(spark, root, self.file_format)
 
     def progress(self) -> Progress:
         return Progress.read(self._commits)
 
-    def history(self, staged: Load | None = None) -> DataFrame:
-        """The committed versions or, given a staged load, the versions as they would be after committing it."""
-        return self._history_at(staged.progress if staged else self.progress())
+    def history(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The committed versions of a range of ingestion days; by default all."""
+        return self._history_at(self.progress(), first_day, last_day)
+
+    def staged_history(self, staged: Load) -> DataFrame:
+        """The history as it would be after committing a staged load."""
+        return self._history_at(staged.progress)
 
     def state(self) -> Feeds:
         """Each feed's newest event per key, as stored by the committed loads."""
@@ -139,13 +150,17 @@ class Warehouse:
         return self._reload(feeds, progress) if progress.loaded_through else self.catch_up(feeds)
 
     def stage(self, feeds: Feeds, last_day: date | None = None) -> Load:
-        """Write the versions, state and log of the open days up to `last_day`, without making them count yet."""
+        """Write the versions, state and log of the open days up to `last_day`, without making them count yet.
+
+        Any load that was staged before and not committed can no longer be, since its days get replaced.
+        """
         claim_folder(self.spark, self.root, "a warehouse")
         progress = self.progress()
         self._require_same_item_link(progress)
         if last_day and progress.is_closed(last_day):
             return Load("INCREMENTAL", 0, 0, progress)
 
+        progress = progress.commit(self._commits)
         fresh = feeds.ingested(progress.first_open_day, last_day)
         earlier = self._state.read(progress.state_layers)
         counts, (kept_layers, new_layer), touched = run_together(
@@ -161,16 +176,17 @@ class Warehouse:
             loaded_through=through,
             state_layers=(*kept_layers, StateLayer(new_layer, through)) if through else (),
             batch_log=self._log.extend(progress, touched, counts),
-            item_link=self.rules.item_link,
+            rules=self.rules,
+            file_format=self.file_format,
             append_only=progress.append_only or self.append_only,
         )
         return Load("INCREMENTAL", len(touched), _total(counts), staged)
 
     def commit(self, staged: Load) -> Load:
         """Make the versions, the state and the log of a staged load count, all at once."""
-        staged.progress.commit(self._commits)
-        logger.info("Committed to %s. %s", self.root, staged)
-        return staged
+        load = replace(staged, progress=staged.progress.commit(self._commits))
+        logger.info("Committed to %s. %s", self.root, load)
+        return load
 
     def _reload(
         self, feeds: Feeds, progress: Progress, first_day: date | None = None, last_day: date | None = None
@@ -182,7 +198,7 @@ class Warehouse:
             layers = self._state.rewind(progress.state_layers, feeds, first_day - ONE_DAY)
             rewound = replace(progress, loaded_through=first_day - ONE_DAY, state_layers=layers)
         else:
-            rewound = Progress(progress.commit_number)
+            rewound = replace(progress, loaded_through=None, state_layers=())
         rewound.commit(self._commits)
         logger.info("Reopened %s from %s", self.root, first_day or "its first day")
         return self.commit(replace(self.stage(feeds, last_day), mode="REBUILD"))
@@ -194,7 +210,7 @@ class Warehouse:
         rewound = replace(progress, loaded_through=day - ONE_DAY)
         earlier = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
         changes = materialize(self._changes_after(rewound, earlier, feeds.ingested(day, day)))
-        stored = ingested(self._history.read(), day, day)
+        stored = self._history.read(day, day)
         if not history_differences(stored, as_versions(changes, self.rules)).isEmpty():
             raise ClosedDayError(f"the feeds or rules no longer give the versions stored for {day}; replay from it")
         return Load("REBUILD", 1, _total(self._write_versions(changes, rewound, day)), progress)
@@ -204,8 +220,8 @@ class Warehouse:
             raise ClosedDayError("the warehouse is append-only; deliver corrections as events of a new day")
 
     def _require_same_item_link(self, progress: Progress) -> None:
-        if progress.loaded_through and progress.item_link != self.rules.item_link:
-            raise ValueError(f"the warehouse links items by {progress.item_link}; replay all days to change that")
+        if progress.loaded_through and progress.rules.item_link != self.rules.item_link:
+            raise ValueError(f"the warehouse links items by {progress.rules.item_link}; replay all days to change that")
 
     def _changes_after(self, progress: Progress, earlier: Feeds, fresh: Feeds) -> DataFrame:
         """The changes of the open days, from their events, the state before them and the stored versions."""
@@ -229,17 +245,16 @@ class Warehouse:
         else:
             self._history.replace_days(changes, complete)
 
-        open_days = ingested(self._history.read(), progress.first_open_day, last_day)
-        counts = count_versions(open_days, f"inserted_at = {stamp}")
+        counts = count_versions(self._history.read(progress.first_open_day, last_day), f"inserted_at = {stamp}")
         # A day that has rows, but none of this load, is left over from an earlier one.
         leftovers = [day for day in counts if counts[day]["versions"] == 0]
         run_together(self.spark, *(partial(self._history.empty_day, day) for day in leftovers))
         return counts
 
-    def _history_at(self, progress: Progress) -> DataFrame:
+    def _history_at(self, progress: Progress, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         if progress.loaded_through is None:
             return no_rows(self.spark, HISTORY.schema)
-        return ingested(self._history.read(), last_day=progress.loaded_through)
+        return self._history.read(first_day, min(last_day or date.max, progress.loaded_through))
 
 
 def _total(counts: VersionCounts) -> int:

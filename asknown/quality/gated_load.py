@@ -19,5 +19,5 @@ def load_if_sound(warehouse: Warehouse, feeds: Feeds, day: date) -> tuple[Verdic
         raise ValueError(f"{day} has been published already")
     staged = warehouse.stage(feeds, day)
     # The report is stored, because the next attempt replaces the files that it was read from.
-    verdict = Verdict(materialize(run_gate(warehouse.history(staged), day).report))
+    verdict = Verdict(materialize(run_gate(warehouse.staged_history(staged), day).report))
     return verdict, warehouse.commit(staged) if verdict.passed else None

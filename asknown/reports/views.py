@@ -1,4 +1,4 @@
-"""The history for SQL users: two named views, saved reports, and a table definition for a catalog."""
+"""The history for SQL users: two named views, in the session or in a catalog, and saved reports on them."""
 
 from __future__ import annotations
 
@@ -8,14 +8,18 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from asknown.days import as_day
-from asknown.functions.scalars import text_literal
+from asknown.functions.scalars import date_literal, text_literal
 from asknown.operators.snapshots import latest_versions
+from asknown.plans.warehouse import Warehouse
 from asknown.sources.schemas import HISTORY, REQUIRED_HISTORY_COLUMNS
 
 # The names by which SQL finds all versions, and the current row of each purchase.
 HISTORY_VIEW = "fct_purchase_gmv_history"
 CURRENT_VIEW = "vw_purchase_gmv_current"
 
+# The external table under the views of a catalog. It also holds staged days and is not meant for readers.
+_FILES_TABLE = "purchase_gmv_history_files"
+
 _SAVED_REPORTS = files(__package__) / "saved"
 
 
@@ -25,6 +29,27 @@ def publish_views(history: DataFrame) -> None:
     latest_versions(history).createOrReplaceTempView(CURRENT_VIEW)
 
 
+def publish_in_catalog(warehouse: Warehouse, database: str) -> None:
+    """Make the two views lasting ones of a catalog database, for other tools. Call it again after every load.
+
+    They end at the last committed day, so their readers never see a load in progress.
+    """
+    spark = warehouse.spark
+    table, history, current = (f"{database}.{name}" for name in (_FILES_TABLE, HISTORY_VIEW, CURRENT_VIEW))
+    committed = f"transaction_date <= {date_literal(warehouse.progress().loaded_through or date.min)}"
+    spark.sql(history_table_ddl(table, warehouse.history_path, warehouse.file_format))
+    spark.catalog.recoverPartitions(table)
+    spark.sql(f"CREATE OR REPLACE VIEW {history} AS SELECT * FROM {table} WHERE {committed}")
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {current} AS
+            WITH aged AS (
+                SELECT *, row_number() OVER latest_first AS age FROM {history}
+                WINDOW latest_first AS (PARTITION BY purchase_id ORDER BY version_number DESC, transaction_date DESC)
+            )
+            SELECT * EXCEPT (age) FROM aged WHERE age = 1"""
+    )
+
+
 def saved_reports() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _SAVED_REPORTS.iterdir() if file.name.endswith(".sql"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from asknown.session import is_local, session_defaults
-from asknown.sources.tables import no_rows, read_if_written
+from asknown.sources.tables import ingested, no_rows, read_if_written
 
 Completion = Callable[[DataFrame], DataFrame]
 
@@ -46,9 +46,12 @@ class DayTable:
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has never been written."""
-        return read_if_written(self.spark, self.path, self.schema, self.file_format)
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The rows of a range of days, by default all; none if the table has never been written."""
+        # Going straight to a single day spares listing the files of all the others.
+        folder = self._folder(first_day) if first_day and first_day == last_day else self.path
+        rows = read_if_written(self.spark, folder, self.schema, self.file_format, basePath=self.path)
+        return ingested(rows, first_day, last_day)
 
     def replace(self, rows: DataFrame, complete: Completion | None = None) -> None:
         """Make the rows the whole content of the table."""
@@ -61,7 +64,10 @@ class DayTable:
     def empty_day(self, day: date) -> None:
         """Replace a day by no rows, which `replace_days` has no way of saying."""
         nothing = no_rows(self.spark, self.schema).drop("transaction_date")
-        nothing.write.save(f"{self.path}/transaction_date={day.isoformat()}", self.file_format, "overwrite")
+        nothing.write.save(self._folder(day), self.file_format, "overwrite")
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/transaction_date={day.isoformat()}"
 
     def _write(self, rows: DataFrame, complete: Completion | None, overwrite_mode: str) -> None:
         arranged = grouped_by_day(rows).sortWithinPartitions("transaction_date", "purchase_id")

@@ -30,7 +30,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read files or folders with a declared schema. No paths give no rows."""
     if not paths:
@@ -38,12 +38,14 @@ def read_files(
     # Spark would start a task for every partition folder that it lists; one per core is enough.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with session_defaults(spark, listing):
-        return spark.read.schema(schema).format(file_format).load(list(paths))
+        return spark.read.load(list(paths), file_format, schema, **options)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_if_written(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
     """Read a table that has no folder until its first write."""
-    return read_files(spark, [path] if SharedPath(spark, path).exists() else [], schema, file_format)
+    return read_files(spark, [path] if SharedPath(spark, path).exists() else [], schema, file_format, **options)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table, file_format: str = "parquet") -> DataFrame:

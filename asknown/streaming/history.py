@@ -13,7 +13,7 @@ from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import GMV_FIELDS, ranked_version
 from asknown.plans.daily_table import DailyGmvTable
 from asknown.plans.warehouse import Warehouse
-from asknown.rules import DEFAULT_RULES, Rules
+from asknown.rules import Rules
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import FEED_TABLES, HISTORY
 from asknown.sources.tables import Feeds, union_all
@@ -30,7 +30,7 @@ class HistoryLoad(StreamJob):
     """
 
     inputs = tuple(FEED_TABLES.values())
-    rules: Rules = DEFAULT_RULES
+    rules: Rules | None = None
 
     @property
     def warehouse(self) -> Warehouse:

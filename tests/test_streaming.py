@@ -69,7 +69,7 @@ def failing_after(write, calls: int):
 
 @pytest.mark.parametrize(
     "kind, writes",
-    [*((kind, 1) for kind in STATEMENTS), (HistoryLoad, 2), (LiveDailyGmv, 2)],
+    [*((kind, 1) for kind in STATEMENTS), (HistoryLoad, 2), (HistoryLoad, 3), (LiveDailyGmv, 2)],
     ids=lambda value: getattr(value, "__name__", value),
 )
 def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, kind, writes):

@@ -9,7 +9,7 @@ from asknown import Warehouse
 from asknown.quality.gate import run_gate
 from asknown.quality.schema_check import check_schema
 from asknown.reports import gmv, listings, revisions
-from asknown.reports.views import CURRENT_VIEW, history_table_ddl, publish_views, run_saved_report
+from asknown.reports.views import CURRENT_VIEW, history_table_ddl, publish_in_catalog, publish_views, run_saved_report
 from asknown.sources.schemas import EXTRA_INFO, HISTORY, ITEMS, PURCHASES
 from tests.made_up import feeds_of
 from tests.support import records
@@ -163,3 +163,16 @@ def test_the_history_can_be_registered_in_a_catalog(spark, warehouse):
     spark.sql(history_table_ddl("example_history", f"{warehouse.root}/history"))
     spark.catalog.recoverPartitions("example_history")
     assert spark.table("example_history").count() == 11
+
+
+def test_catalog_readers_see_only_committed_days(spark, tmp_path):
+    def published_total() -> Decimal:
+        publish_in_catalog(growing, "default")
+        return spark.newSession().sql(f"SELECT sum(gmv_amount) FROM {CURRENT_VIEW}").first()[0]
+
+    growing = Warehouse(spark, str(tmp_path))
+    growing.catch_up(feeds_of(spark, TABLES), day("03-31"))
+    staged = growing.stage(feeds_of(spark, TABLES))
+    assert published_total() == 4450
+    growing.commit(staged)
+    assert published_total() == 2455

@@ -188,7 +188,7 @@ def test_a_staged_load_is_invisible_and_is_redone_after_a_restart(spark, warehou
     warehouse.catch_up(feeds, EARLY)
     staged = warehouse.stage(feeds, LATE)
     assert_holds(warehouse, only(lambda day: day <= EARLY))
-    assert warehouse.history(staged).count() == warehouse.history().count() + staged.versions
+    assert warehouse.staged_history(staged).count() == warehouse.history().count() + staged.versions
 
     restarted = Warehouse(spark, warehouse.root)
     restarted.catch_up(feeds)
@@ -217,6 +217,25 @@ def test_a_load_overtaken_by_another_cannot_commit(warehouse, feeds):
     assert_holds(warehouse)
 
 
+def test_a_staged_load_whose_days_were_staged_again_cannot_commit(warehouse, feeds):
+    first, second = warehouse.stage(feeds, LATE), warehouse.stage(feeds, EARLY)
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.commit(first)
+    warehouse.commit(second)
+    assert_holds(warehouse, only(lambda day: day <= EARLY))
+
+
+def test_the_settings_of_the_last_load_are_remembered(spark, tmp_path, feeds):
+    rules = Rules("prod_item_id", ("INICIADA",))
+    Warehouse(spark, str(tmp_path), rules, file_format="orc").catch_up(feeds, MIDDLE)
+    reopened = Warehouse(spark, str(tmp_path))
+    assert (reopened.rules, reopened.file_format) == (rules, "orc")
+    reopened.catch_up(feeds)
+    assert_holds(reopened)
+    with pytest.raises(ValueError, match="stored as orc"):
+        Warehouse(spark, str(tmp_path), file_format="parquet")
+
+
 def test_an_append_only_warehouse_stays_so_for_every_writer(spark, tmp_path, feeds):
     Warehouse(spark, str(tmp_path), append_only=True).catch_up(feeds, MIDDLE)
     other_writer = Warehouse(spark, str(tmp_path))
