@@ -1,8 +1,12 @@
-"""The command line: the steps that a scheduler runs. A failed check ends with exit status 1."""
+"""The command line: the steps that a scheduler runs.
+
+The exit status is 1 if a check fails, and 2 if a request is refused.
+"""
 
 from __future__ import annotations
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -13,7 +17,7 @@ from asknown import catalog
 from asknown.days import as_day
 from asknown.plans.ingest import ingest_lines
 from asknown.plans.repairs import drift
-from asknown.plans.warehouse import Warehouse
+from asknown.plans.warehouse import ClosedDayError, Warehouse
 from asknown.quality.gate import run_gate
 from asknown.quality.gated_load import load_if_sound
 from asknown.quality.invariants import verify_invariants
@@ -22,6 +26,7 @@ from asknown.reports import listings, revisions
 from asknown.reports.views import publish_in_catalog, publish_views, run_saved_report, run_sql
 from asknown.rules import DEFAULT_RULES, ITEM_LINKS, Rules
 from asknown.session import build_session
+from asknown.sources.files import ConcurrentWriteError, ForeignFolderError
 from asknown.sources.schemas import LANDING_LINES
 from asknown.sources.tables import Feeds, read_table
 from asknown.streaming.history import HistoryLoad
@@ -38,7 +43,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return _list_jobs()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("asknown").setLevel(logging.INFO)
-    return options.command(spark or build_session(), options)
+    try:
+        return options.command(spark or build_session(), options)
+    except (ClosedDayError, ConcurrentWriteError, ForeignFolderError, ValueError) as refusal:
+        print(f"asknown: {refusal}", file=sys.stderr)
+        return 2
 
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
@@ -91,7 +100,7 @@ def report(spark: SparkSession, options: Namespace) -> int:
         return _deliver(run_saved_report(spark, "daily_gmv"), options)
     if options.name == "restatements":
         if not options.close:
-            raise SystemExit("the restatements report needs --close")
+            raise ValueError("the restatements report needs --close")
         return _deliver(revisions.restatements(history, options.close), options)
     return _deliver(_LISTINGS[options.name](history), options)
 
@@ -128,7 +137,7 @@ def stream(spark: SparkSession, options: Namespace) -> int:
     if isinstance(job, HistoryLoad):
         job.rules = _rules(options, job.warehouse.rules)
     elif options.item_link or options.cancelled_statuses:
-        raise SystemExit("only the history stream takes rules")
+        raise ValueError("only the history stream takes rules")
     if options.every:
         job.start(processingTime=options.every)
         spark.streams.awaitAnyTermination()
@@ -174,7 +183,7 @@ def _loaded_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     """A mistyped path would otherwise read as an empty history, which passes every check."""
     warehouse = Warehouse(spark, options.warehouse)
     if warehouse.progress().loaded_through is None:
-        raise SystemExit(f"nothing has been loaded into {options.warehouse}")
+        raise ValueError(f"nothing has been loaded into {options.warehouse}")
     return warehouse
 
 

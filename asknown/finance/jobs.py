@@ -10,12 +10,20 @@ from asknown.sources.tables import Feeds, read_history, read_table
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases on which the stored history and the ledger disagree."""
+    """The purchases on which the stored history and the ledger disagree.
+
+    The differences add up to the gap between total GMV and total bookings, and each is classified by which
+    side lacks it.
+    """
     return ledger.breaks(read_history(spark, data_dir), read_table(spark, data_dir, LEDGER))
 
 
 def ledger_entries_asof_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the stored history said about each ledger entry's purchase when the entry was posted."""
+    """What the stored history said about each ledger entry's purchase when the entry was posted.
+
+    This tells a booking that was wrong from one that was right at the time and has been overtaken by a
+    restatement.
+    """
     return ledger.entries_with_known_versions(read_history(spark, data_dir), read_table(spark, data_dir, LEDGER))
 
 
@@ -25,20 +33,32 @@ def ledger_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_gmv_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly GMV from the feeds, net of tax and instalment fees."""
+    """Monthly GMV from the feeds, net of tax and instalment fees.
+
+    Purchases whose costs have not come yet are counted, since they make the net figure too high.
+    """
     return costs.net_gmv(Feeds.read(spark, data_dir), read_table(spark, data_dir, COSTS))
 
 
 def cost_events_asof_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state that its purchase was in when each cost arose."""
+    """The state that its purchase was in when each cost arose.
+
+    It shows costs that were charged before a purchase was paid or after it was cancelled.
+    """
     return costs.costs_with_headers(read_table(spark, data_dir, COSTS), read_table(spark, data_dir, PURCHASES))
 
 
 def header_item_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases whose header total and item value differ."""
+    """The purchases whose header total and item value differ.
+
+    GMV is taken from the item, so the header's total is an independent check on it.
+    """
     return items.header_mismatches(read_table(spark, data_dir, PURCHASES), read_table(spark, data_dir, ITEMS))
 
 
 def item_link_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases whose GMV depends on how items are linked."""
+    """The purchases whose GMV depends on how items are linked.
+
+    Look at these before changing the item link of a warehouse.
+    """
     return items.link_disagreements(read_table(spark, data_dir, PURCHASES), read_table(spark, data_dir, ITEMS))

@@ -14,47 +14,72 @@ from asknown.sources.tables import Feeds, read_history, read_table, store
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
-    """Store a buyer sketch per producer and month in a new table, and estimate distinct buyers from it."""
+    """Store a buyer sketch per producer and month in a new table, and estimate distinct buyers from it.
+
+    Sketches can be merged, so figures for any span of months need no second look at the events.
+    """
     path = sketch_table or scratch_folder(spark, "buyer-sketches")
     monthly = sketches.buyer_sketches(read_table(spark, data_dir, PURCHASES))
     return sketches.distinct_buyers(store(monthly, path))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and large purchase sizes per month and subsidiary."""
+    """Typical and large purchase sizes per month and subsidiary.
+
+    A few huge purchases distort the average. The median and upper percentiles come from bounded summaries.
+    """
     return sketches.ticket_quantiles(read_history(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.003) -> DataFrame:
-    """The purchases, items, buyers and producers that flood the purchase feed."""
+    """The purchases, items, buyers and producers that flood the purchase feed.
+
+    One scan with bounded memory finds retry loops and the keys that would skew a join.
+    """
     columns = ["purchase_id", "prod_item_id", "buyer_id", "producer_id"]
     return sketches.heavy_keys(read_table(spark, data_dir, PURCHASES), columns, min_share)
 
 
 def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyer ids that are probably the same customer."""
+    """Buyer ids that are probably the same customer.
+
+    When a correction replaces a purchase's buyer, the two ids are tied. Chains of such ties form a cluster.
+    """
     return groups.buyer_clusters(read_table(spark, data_dir, PURCHASES))
 
 
 def shared_item_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases that have to be replayed together because they share items."""
+    """Purchases that have to be replayed together because they share items.
+
+    No item spans two groups, so a history with shared items can be checked or repaired group by group.
+    """
     return groups.replay_groups(read_table(spark, data_dir, PURCHASES))
 
 
 def refund_risk_model(spark: SparkSession, data_dir: str, trained_through: date = AUGUST_CLOSE) -> DataFrame:
-    """The risk that each newly released purchase is refunded or cancelled."""
+    """The risk that each newly released purchase is refunded or cancelled.
+
+    Weighted by amount, it says how much of today's GMV to expect to lose. The outcome is returned beside
+    it.
+    """
     return scores.refund_risks(Feeds.read(spark, data_dir), trained_through)
 
 
 def unknown_subsidiary_model(spark: SparkSession, data_dir: str, trained_through: date = AUGUST_CLOSE) -> DataFrame:
-    """The likely subsidiary of each new purchase, ahead of its extra info."""
+    """The likely subsidiary of each new purchase, ahead of its extra info.
+
+    With it, GMV that is still UNKNOWN can be assigned provisionally. The outcome is returned beside it.
+    """
     return scores.subsidiary_guesses(Feeds.read(spark, data_dir), trained_through)
 
 
 def gmv_daily_forecast(
     spark: SparkSession, data_dir: str, forecast_day: date = SEPTEMBER_CLOSE, horizon_days: int = 28
 ) -> DataFrame:
-    """Daily GMV for the coming weeks, against what came."""
+    """Daily GMV for the coming weeks, against what came.
+
+    It learns only from what was known on the forecast day, so a past forecast day gives an honest backtest.
+    """
     return forecasts.daily_forecast(read_history(spark, data_dir), forecast_day, horizon_days)
 
 
@@ -65,5 +90,8 @@ def gmv_maturity_nowcast(
     recent_days: int = 14,
     settling_days: int = 60,
 ) -> DataFrame:
-    """Where the GMV of the latest order days will settle, against where it did."""
+    """Where the GMV of the latest order days will settle, against where it did.
+
+    Young days lack late payments and refunds. How older days developed says what to expect of them.
+    """
     return forecasts.maturity_nowcast(read_history(spark, data_dir), nowcast_day, recent_days, settling_days)

@@ -16,22 +16,34 @@ from asknown.sources.tables import Feeds, read_table
 
 
 def event_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion days that a replay has to cover."""
+    """The ingestion days that a replay has to cover.
+
+    Each day comes with its events per feed and the idle days before it, which shows outages at a glance.
+    """
     return event_days(Feeds.read(spark, data_dir))
 
 
 def affected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases that each day's batch has to look at."""
+    """The purchases that each day's batch has to look at.
+
+    Any event counts, even a copy, because only the batch itself can tell whether something changed.
+    """
     return touched_purchases(Feeds.read(spark, data_dir))
 
 
 def affected_purchases_item_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases that each day's batch has to look at when items are shared."""
+    """The purchases that each day's batch has to look at when items are shared.
+
+    An item event reaches the purchases that hold the item on that day, not its former or later holders.
+    """
     return touched_purchases_via_items(Feeds.read(spark, data_dir))
 
 
 def purchase_state_asof(spark: SparkSession, data_dir: str, as_of: date = MARCH_CLOSE) -> DataFrame:
-    """Every purchase header as it stood at the end of a past ingestion day."""
+    """Every purchase header as it stood at the end of a past ingestion day.
+
+    Events ingested later play no part, even if they happened earlier.
+    """
     return newest_events(read_table(spark, data_dir, PURCHASES), as_of=as_of)
 
 
@@ -52,12 +64,19 @@ def item_state_by_item_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact row of every purchase on every day that touched it."""
+    """The fact row of every purchase on every day that touched it.
+
+    These rows show how the rules judged a purchase at the end of each day, before those that bring nothing
+    new are dropped.
+    """
     return daily_facts(Feeds.read(spark, data_dir))
 
 
 def candidate_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which daily fact rows bring something new, and which are mere resends."""
+    """Which daily fact rows bring something new, and which are mere resends.
+
+    The payload hash beside each verdict explains why an event did or did not lead to a version.
+    """
     return change_verdicts(daily_facts(Feeds.read(spark, data_dir)))
 
 

@@ -27,33 +27,51 @@ from asknown.sources.tables import Feeds, ingested, read_history, read_table
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the landed lines into the three feeds, and return the stored events of all three."""
+    """Type the landed lines into the three feeds, and return the stored events of all three.
+
+    This is the first step from raw text to tables that can be loaded. The feeds are partitioned by
+    ingestion day, and a bad line goes to quarantine instead of stopping the job.
+    """
     feeds = ingest_lines(read_table(spark, data_dir, LANDING_LINES), scratch_folder(spark, "feeds"))
     times = ("transaction_datetime", "transaction_date")
     return feeds.stacked().selectExpr("feed", f"* EXCEPT (feed, {', '.join(times)})", *times)
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the landed lines that can't be loaded, and return them with their reasons."""
+    """Set aside the landed lines that can't be loaded, and return them with their reasons.
+
+    The reason names the first thing wrong with a line, so that its sender knows what to fix.
+    """
     return quarantine_lines(read_table(spark, data_dir, LANDING_LINES), scratch_folder(spark, "quarantine"))
 
 
 def history_full_replay(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replay every ingestion day, and return the stored history."""
+    """Replay every ingestion day, and return the stored history.
+
+    This sets up a warehouse from nothing: the versions, each feed's state, and the progress record that
+    daily batches continue from.
+    """
     warehouse = _new_warehouse(spark, rules)
     warehouse.replay_all(Feeds.read(spark, data_dir))
     return _stored_versions(warehouse)
 
 
 def history_full_replay_item_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every ingestion day with items linked by item id, and return the stored history."""
+    """Replay every ingestion day with items linked by item id, and return the stored history.
+
+    This is for sources whose items don't name a purchase. A change of an item then gives a version to every
+    purchase that holds it on that day.
+    """
     return history_full_replay(spark, data_dir, SHARED_ITEM_RULES)
 
 
 def daily_batch_load(
     spark: SparkSession, data_dir: str, day: date = BATCH_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Run a day's batch on a warehouse that is loaded up to the day before, and return the day's versions."""
+    """Run a day's batch on a warehouse that is loaded up to the day before, and return the day's versions.
+
+    This is the nightly step. It needs only that day's events and writes only that day's partition.
+    """
     feeds = Feeds.read(spark, data_dir)
     warehouse = _new_warehouse(spark, rules)
     warehouse.catch_up(feeds, day - ONE_DAY)
@@ -62,12 +80,19 @@ def daily_batch_load(
 
 
 def daily_batch_load_item_key(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
-    """Run a day's batch with items linked by item id, and return the day's versions."""
+    """Run a day's batch with items linked by item id, and return the day's versions.
+
+    A purchase can get a version without an event of its own, because the item that it holds has changed.
+    """
     return daily_batch_load(spark, data_dir, day, SHARED_ITEM_RULES)
 
 
 def closed_day_rerun(spark: SparkSession, data_dir: str, day: date = REPLAY_DAY) -> DataFrame:
-    """Run a past day's batch again on a fully loaded warehouse, and return the day's rewritten versions."""
+    """Run a past day's batch again on a fully loaded warehouse, and return the day's rewritten versions.
+
+    Schedulers retry and people backfill, so a rerun has to be harmless: it sees only what was known on its
+    day, and its versions keep their numbers.
+    """
     feeds = Feeds.read(spark, data_dir)
     warehouse = _new_warehouse(spark)
     warehouse.replay_all(feeds)
@@ -76,7 +101,11 @@ def closed_day_rerun(spark: SparkSession, data_dir: str, day: date = REPLAY_DAY)
 
 
 def replay_after_withdrawn_day(spark: SparkSession, data_dir: str, day: date = WITHDRAWN_DAY) -> DataFrame:
-    """Take a faulty day's events out of a fully loaded warehouse, and return what that did to the history."""
+    """Take a faulty day's events out of a fully loaded warehouse, and return what that did to the history.
+
+    The history is replayed from that day. Each returned row is a version that the repair removed, added or
+    changed, which is what anyone who used the old figures needs to know.
+    """
     feeds = Feeds.read(spark, data_dir)
     warehouse = _new_warehouse(spark)
     warehouse.replay_all(feeds)
@@ -84,7 +113,11 @@ def replay_after_withdrawn_day(spark: SparkSession, data_dir: str, day: date = W
 
 
 def load_resume_after_stop(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
-    """Leave a day written but not committed, restart from what is stored, and return the batch log."""
+    """Leave a day written but not committed, restart from what is stored, and return the batch log.
+
+    This rehearses a crash at the worst moment. The restart is given no date, and its log is that of a load
+    that never stopped.
+    """
     feeds = Feeds.read(spark, data_dir)
     stopped = _new_warehouse(spark)
     stopped.catch_up(feeds, day - ONE_DAY)
@@ -101,7 +134,10 @@ def history_load_after_rule_change(
     closed_through: date = MARCH_CLOSE,
     cancelled_statuses: Sequence[str] = WIDER_CANCELLED_STATUSES,
 ) -> DataFrame:
-    """Load the days after a close with another list of cancelled statuses, and return the whole history."""
+    """Load the days after a close with another list of cancelled statuses, and return the whole history.
+
+    Closed days keep what they said. An older purchase meets the new rule when its next event arrives.
+    """
     feeds = Feeds.read(spark, data_dir)
     warehouse = _new_warehouse(spark)
     warehouse.catch_up(feeds, closed_through)
@@ -110,7 +146,11 @@ def history_load_after_rule_change(
 
 
 def history_transactional_load(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
-    """Load an append-only warehouse in two atomic commits, up to a day and after it, and return its history."""
+    """Load an append-only warehouse in two atomic commits, up to a day and after it, and return its history.
+
+    Each commit makes a load's versions, state and log visible at once, and no later writer can rewrite
+    them.
+    """
     feeds = Feeds.read(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), append_only=True)
     for last_day in (day, None):
@@ -119,7 +159,10 @@ def history_transactional_load(spark: SparkSession, data_dir: str, day: date = B
 
 
 def state_incremental_merge(spark: SparkSession, data_dir: str, stored_through: date = AUGUST_CLOSE) -> DataFrame:
-    """Merge later extra-info events into a state stored at a cutoff, and return it with each row's fate."""
+    """Merge later extra-info events into a state stored at a cutoff, and return it with each row's fate.
+
+    The merge doesn't read the old events again, yet ends with the same state as a rebuild.
+    """
     events = read_table(spark, data_dir, EXTRA_INFO)
     state = StateTable(spark, scratch_folder(spark, "state"), EXTRA_INFO)
     state.merge(ingested(events, last_day=stored_through))
@@ -128,14 +171,21 @@ def state_incremental_merge(spark: SparkSession, data_dir: str, stored_through:
 
 
 def purchase_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the purchase feed without the events that never decided a state, and return what is left."""
+    """Store the purchase feed without the events that never decided a state, and return what is left.
+
+    Copies, stale redeliveries and events superseded within their day only take up space. Every past end-of-
+    day state can be rebuilt without them.
+    """
     compacted = DayTable(spark, scratch_folder(spark, "compacted"), PURCHASES.schema)
     compacted.replace(deciding_events(read_table(spark, data_dir, PURCHASES)))
     return compacted.read()
 
 
 def gmv_daily_incremental_merge(spark: SparkSession, data_dir: str, stored_through: date = NOVEMBER_CLOSE) -> DataFrame:
-    """Refresh a daily GMV table stored at a cutoff from the later versions, and return the change set."""
+    """Refresh a daily GMV table stored at a cutoff from the later versions, and return the change set.
+
+    Only the groups that change are written, and the change set tells downstream copies which those are.
+    """
     history = read_history(spark, data_dir)
     daily = DailyGmvTable(spark, scratch_folder(spark, "daily-gmv"))
     daily.merge(history, stored_through)

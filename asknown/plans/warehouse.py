@@ -40,9 +40,13 @@ from asknown.sources.tables import Feeds, materialize, no_rows
 logger = logging.getLogger(__name__)
 
 # These columns hardly ever repeat within a day, so Parquet would build their dictionaries in vain.
+_NEARLY_UNIQUE = ("purchase_id", "version_id", "payload_hash", "buyer_id", "version_valid_from_ts", *EVENT_TIMES)
+
+# Most of a history's bytes are hex digests, which zstd halves and Snappy can't shrink.
 _HISTORY_WRITE_OPTIONS = {
-    f"parquet.enable.dictionary#{column}": "false"
-    for column in ("purchase_id", "version_id", "payload_hash", "buyer_id", "version_valid_from_ts", *EVENT_TIMES)
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _NEARLY_UNIQUE},
 }
 
 

@@ -20,7 +20,11 @@ from asknown.sources.tables import Feeds, read_history, read_table, table_path
 
 
 def quality_gate(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOSE) -> DataFrame:
-    """The twelve checks of the gate on the stored history."""
+    """The twelve checks of the gate on the stored history.
+
+    Eight of them block publication and four only warn. `gate.run_gate` gives the same report with a
+    verdict.
+    """
     return gate.run_gate(read_history(spark, data_dir), batch_day).report
 
 
@@ -32,17 +36,26 @@ def gated_batch_load(spark: SparkSession, data_dir: str, batch_day: date = YEAR_
 
 
 def gate_offenders_quarantine(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOSE) -> DataFrame:
-    """Publish the stored history without the purchases that block the gate, and return why each does."""
+    """Publish the stored history without the purchases that block the gate, and return why each does.
+
+    A few faulty purchases then don't hold up everyone's reports. Their rows are kept whole in quarantine.
+    """
     return gate.publish_without_offenders(read_history(spark, data_dir), batch_day, scratch_folder(spark, "gated"))
 
 
 def gate_warnings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's two batch warnings for every day of the stored history."""
+    """The gate's two batch warnings for every day of the stored history.
+
+    Looking back over all days finds the floods and bulk restatements that nobody noticed at the time.
+    """
     return gate.batch_warnings(read_history(spark, data_dir))
 
 
 def unknown_subsidiary_breaches(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOSE) -> DataFrame:
-    """The purchases that have waited too long for their subsidiary."""
+    """The purchases that have waited too long for their subsidiary.
+
+    This is the list to chase: their GMV belongs to no subsidiary until the extra info names one.
+    """
     return gate.unknown_subsidiaries(read_history(spark, data_dir), batch_day)
 
 
@@ -53,69 +66,113 @@ def invariant_suite(
     later_day: date = YEAR_CLOSE,
     replay_day: date = REPLAY_DAY,
 ) -> DataFrame:
-    """The six invariants of the load, tried on the feeds."""
+    """The six invariants of the load, tried on the feeds.
+
+    The history is really loaded in steps, replayed and rebuilt, in scratch warehouses, to prove that none
+    of that changes it.
+    """
     return verify_invariants(Feeds.read(spark, data_dir), snapshot_day, later_day, replay_day).report
 
 
 def history_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history's columns, as its files have them, against the declared schema."""
+    """The stored history's columns, as its files have them, against the declared schema.
+
+    Parquet enforces neither the declared types nor the required columns, so this check does.
+    """
     return check_schema(spark.read.parquet(table_path(data_dir, HISTORY))).report
 
 
 def history_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of the stored history, for comparing it with a copy elsewhere."""
+    """Fingerprints of the stored history, for comparing it with a copy elsewhere.
+
+    If the overall fingerprints differ, those of the single days say which partitions to look at.
+    """
     return fingerprints(read_history(spark, data_dir))
 
 
 def unchanged_consecutive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored versions that repeat the one before."""
+    """Stored versions that repeat the one before.
+
+    A correct load never writes one, so each points to a fault in change detection.
+    """
     return history_audits.needless_versions(read_history(spark, data_dir))
 
 
 def history_tamper_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored versions that contradict themselves."""
+    """Stored versions that contradict themselves.
+
+    Ids, hashes, GMV dates, amounts and types are derived again from each row, which exposes edits made
+    after the load.
+    """
     return history_audits.tampered_versions(read_history(spark, data_dir))
 
 
 def batch_mode_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which logged runs went back in time or skipped days."""
+    """For each logged run, whether it went forward or back in time, and how many days it skipped.
+
+    Going back calls for rebuilding the state as of that day. Skipping loses events unless the load catches
+    up.
+    """
     return run_audits.run_modes(read_table(spark, data_dir, BATCH_RUNS))
 
 
 def batch_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history's partitions against the scheduler's log."""
+    """The stored history's partitions against the scheduler's log.
+
+    It finds days that have versions but no successful run, runs that left nothing, and days that were
+    written late.
+    """
     return run_audits.reconcile_runs(read_history(spark, data_dir), read_table(spark, data_dir, BATCH_RUNS))
 
 
 def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health of each feed's daily delivery."""
+    """The health of each feed's daily delivery.
+
+    The load tolerates copies and keyless, late, early and stale events, but a jump in any of them means
+    trouble at the source.
+    """
     return delivery.delivery_profile(Feeds.read(spark, data_dir))
 
 
 def feed_conflicting_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that can't be told apart by time but disagree."""
+    """Events that can't be told apart by time but disagree.
+
+    The load picks one of them by a fixed rule. Only the source can say which is right.
+    """
     return delivery.conflicting_ties(Feeds.read(spark, data_dir))
 
 
 def component_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long items and extra info trail their headers."""
+    """How long items and extra info trail their headers.
+
+    The percentiles are the evidence for choosing how long a purchase may stay incomplete.
+    """
     return delivery.arrival_lags(Feeds.read(spark, data_dir))
 
 
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a feed was silent, thin or flooding."""
+    """The days on which a feed was silent, thin or flooding.
+
+    Every calendar day is listed and judged against the median of the feed's days before it.
+    """
     return delivery.volume_anomalies(Feeds.read(spark, data_dir))
 
 
 def feed_domain_violations(spark: SparkSession, data_dir: str, side_table: str | None = None) -> DataFrame:
-    """Keep the events with values outside their domains in a new side table, and count them per rule."""
+    """Keep the events with values outside their domains in a new side table, and count them per rule.
+
+    The load takes such values as they come, so this is where they get noticed.
+    """
     feeds = Feeds.read(spark, data_dir)
     content.violating_rows(feeds).write.parquet(side_table or scratch_folder(spark, "violations"))
     return content.violation_counts(feeds)
 
 
 def feed_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys in the item, extra-info and cost feeds that no header has."""
+    """Keys in the item, extra-info and cost feeds that no header has.
+
+    Their events never reach the history, so they may stand for GMV that is missing from it.
+    """
     return content.orphan_keys(Feeds.read(spark, data_dir), read_table(spark, data_dir, COSTS))
 
 

@@ -28,19 +28,29 @@ def feeds_to_daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_versions_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored history for SQL, and return the view of each purchase's current row."""
+    """Publish the stored history for SQL, and return the view of each purchase's current row.
+
+    Analysts can sum and filter this view freely: it needs no joins, and no filter brings an old version
+    back.
+    """
     publish_views(read_history(spark, data_dir))
     return spark.table(CURRENT_VIEW)
 
 
 def gmv_daily_by_subsidiary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily GMV by subsidiary as it is known now."""
+    """Daily GMV by subsidiary as it is known now.
+
+    Each purchase counts once, on its latest release date and under its latest subsidiary.
+    """
     publish_views(read_history(spark, data_dir))
     return run_saved_report(spark, "daily_gmv")
 
 
 def gmv_daily_asof(spark: SparkSession, data_dir: str, as_of: date | str = MARCH_CLOSE) -> DataFrame:
-    """Daily GMV by subsidiary as it was known on a past day."""
+    """Daily GMV by subsidiary as it was known on a past day.
+
+    This reproduces a report that was sent out on that day, whatever has been corrected since.
+    """
     publish_views(read_history(spark, data_dir))
     return run_saved_report(spark, "daily_gmv_as_of", as_of=as_of)
 
@@ -51,42 +61,69 @@ def gmv_month_at_cutoffs(
     month: date = JANUARY,
     cutoffs: Sequence[date] = (JANUARY_CLOSE, MARCH_CLOSE, YEAR_CLOSE),
 ) -> DataFrame:
-    """One month's daily GMV seen from several points in time."""
+    """One month's daily GMV seen from several points in time.
+
+    Side by side, the cutoffs show how a month that seemed closed went on changing.
+    """
     return gmv.month_at_cutoffs(read_history(spark, data_dir), month, cutoffs)
 
 
 def gmv_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total current GMV, unfiltered and over the counted purchases."""
+    """Total current GMV, unfiltered and over the counted purchases.
+
+    The two sums agree in a sound history, which is why reports may sum amounts without a filter.
+    """
     return gmv.overall_totals(read_history(spark, data_dir))
 
 
 def gmv_rolling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily GMV by subsidiary with weekly and monthly context."""
+    """Daily GMV by subsidiary with weekly and monthly context.
+
+    The seven-day sum, the month to date and the same weekday before help to tell a trend from the weekly
+    rhythm.
+    """
     return gmv.rolling_totals(read_history(spark, data_dir))
 
 
 def gmv_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GMV metrics precomputed for every cut by month, subsidiary and producer."""
+    """GMV metrics precomputed for every cut by month, subsidiary and producer.
+
+    Dashboards can read any cut directly. They could not add up distinct buyers from a finer one.
+    """
     return gmv.metric_cube(read_history(spark, data_dir))
 
 
 def restatement_audit(spark: SparkSession, data_dir: str, close: date = MARCH_CLOSE) -> DataFrame:
-    """The purchases behind the change in GMV since a close."""
+    """The purchases behind the change in GMV since a close.
+
+    Each comes with its figures then and now and the reason of its latest version. The deltas add up to the
+    change in total GMV.
+    """
     return revisions.restatements(read_history(spark, data_dir), close)
 
 
 def gmv_restatement_bridge(spark: SparkSession, data_dir: str, close: date = MARCH_CLOSE) -> DataFrame:
-    """The change in each month's and subsidiary's GMV since a close, by kind."""
+    """The change in each month's and subsidiary's GMV since a close, by kind.
+
+    Finance can follow each figure from the close to today through purchases that entered, moved or were
+    revalued.
+    """
     return revisions.bridge(read_history(spark, data_dir), close)
 
 
 def gmv_delta_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journal of what each ingestion day did to each business day's GMV."""
+    """The journal of what each ingestion day did to each business day's GMV.
+
+    A system that can only append, such as a general ledger, can follow the history by booking these deltas.
+    """
     return revisions.delta_postings(read_history(spark, data_dir))
 
 
 def gmv_revision_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every business month's GMV at every month end."""
+    """Every business month's GMV at every month end.
+
+    It shows how long a month keeps moving, and so how soon after its end it can be relied on.
+    """
     return revisions.revision_triangle(read_history(spark, data_dir))
 
 
@@ -99,60 +136,97 @@ def rule_change_impact(
 
 
 def history_version_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions that the feeds give, by purchase."""
+    """All versions that the feeds give, by purchase.
+
+    Support can read a purchase's whole story from top to bottom.
+    """
     return listings.all_versions(version_history(Feeds.read(spark, data_dir)))
 
 
 def current_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current GMV of every purchase in the feeds."""
+    """The current GMV of every purchase in the feeds.
+
+    A purchase that doesn't count says why not.
+    """
     return listings.current_purchases(version_history(Feeds.read(spark, data_dir)))
 
 
 def daily_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions that the feeds give, by ingestion day."""
+    """All versions that the feeds give, by ingestion day.
+
+    With the batch and the reasons of each, a move in GMV can be traced to the load that caused it.
+    """
     return listings.lineage(version_history(Feeds.read(spark, data_dir)))
 
 
 def history_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history as validity intervals."""
+    """The stored history as validity intervals.
+
+    Tools that expect a slowly changing dimension can then ask for any day with a range filter.
+    """
     return listings.intervals(read_history(spark, data_dir))
 
 
 def history_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history as a log of changed fields."""
+    """The stored history as a log of changed fields.
+
+    Auditors get the old and the new value of each, worked out from the rows and not from their stored
+    reasons.
+    """
     return listings.field_changes(read_history(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
-    """A repeatable, weighted sample of versions for auditors."""
+    """A repeatable, weighted sample of versions for auditors.
+
+    Every month and version type is represented, and the weights scale findings up to the whole history.
+    """
     return listings.stratified_sample(read_history(spark, data_dir), size)
 
 
 def change_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why versions were written, month by month."""
+    """Why versions were written, month by month.
+
+    Many late arrivals point to slow feeds, many restatements to a source that keeps correcting itself.
+    """
     return activity.reason_counts(read_history(spark, data_dir))
 
 
 def incomplete_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much was still incomplete at the end of each ingestion day."""
+    """How much was still incomplete at the end of each ingestion day.
+
+    A rising backlog means that a component feed is falling behind, and that GMV piles up under UNKNOWN.
+    """
     return activity.backlog_by_day(read_history(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How purchases move between statuses."""
+    """How purchases move between statuses.
+
+    The counts and waiting times show the usual life of a purchase, and moves that should not occur.
+    """
     return activity.transitions(read_history(spark, data_dir))
 
 
 def top_producers_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Each month's leading producers, now and at the month's end."""
+    """Each month's leading producers, now and at the month's end.
+
+    Where the two differ, later corrections have changed a ranking that may already have been announced.
+    """
     return producers.leaders_by_month(read_history(spark, data_dir), places)
 
 
 def producer_running_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's statement, from the feeds."""
+    """Each producer's statement, from the feeds.
+
+    It lists the producer's counted purchases by GMV date, numbered, with the total so far.
+    """
     return producers.statements(current_facts(Feeds.read(spark, data_dir)))
 
 
 def producer_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each producer's orders, from the purchase feed."""
+    """What became of each producer's orders, from the purchase feed.
+
+    Slow releases and frequent reversals mark producers whose GMV is less certain.
+    """
     return producers.order_outcomes(read_table(spark, data_dir, PURCHASES))

@@ -100,6 +100,15 @@ class Feeds(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str, file_format: str = "parquet") -> Feeds:
         return cls(**{feed: read_table(spark, data_dir, table, file_format) for feed, table in FEED_TABLES.items()})
 
+    @classmethod
+    def from_frames(cls, purchase: DataFrame, product_item: DataFrame, purchase_extra_info: DataFrame) -> Feeds:
+        """Feeds from any source, such as catalog tables, cut to the declared columns and types.
+
+        The columns are also put into their declared order, which breaks ties between events.
+        """
+        frames = (purchase, product_item, purchase_extra_info)
+        return cls(*(frame.select(*t.schema.names).to(t.schema) for frame, t in zip(frames, FEED_TABLES.values())))
+
     def by_name(self) -> dict[str, DataFrame]:
         return self._asdict()
 

@@ -27,42 +27,67 @@ STREAMS: dict[str, type[StreamJob]] = {
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each landed line."""
+    """Stream the landed lines into the three feeds and the quarantine, and return what became of each.
+
+    Every line is stored exactly once, however often the stream is restarted.
+    """
     return _backfilled(LandingIngest, spark, data_dir)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase event once."""
+    """Stream the purchase feed into a table that has each event once, and return that table.
+
+    Consumers that can't cope with repeats never see one, even if it comes months later.
+    """
     return _backfilled(EventDeduplication, spark, data_dir)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase events per hour and status."""
+    """Keep live counts of purchase events per hour and status, and return them.
+
+    A late event counts in the hour in which it happened, so the figures show the source and not its
+    delivery.
+    """
     return _backfilled(HourlyActivity, spark, data_dir)
 
 
 def stream_purchase_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest header of each purchase."""
+    """Keep each purchase's newest header up to date from a stream, and return that state.
+
+    The order in which events arrive makes no difference.
+    """
     return _backfilled(PurchaseState, spark, data_dir)
 
 
 def stream_current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live fact row of each purchase."""
+    """Keep a live fact row per purchase from the three streams, and return those rows.
+
+    Operational screens get the business rules applied at once, without waiting for the daily batch.
+    """
     return _backfilled(CurrentFacts, spark, data_dir)
 
 
 def stream_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version history, loaded from streams."""
+    """Load a warehouse from the three streams, and return its history.
+
+    It is the history that daily batches would give, even if one feed lags behind the others.
+    """
     return _backfilled(HistoryLoad, spark, data_dir).drop(*WALL_CLOCK_COLUMNS)
 
 
 def stream_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily GMV by subsidiary, kept from a stream of versions."""
+    """Keep daily GMV by subsidiary live from a stream of versions, and return it.
+
+    A new version first takes back what its purchase had contributed, however old that day is.
+    """
     return _backfilled(LiveDailyGmv, spark, data_dir)
 
 
 def stream_missing_component_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts about items and extra info that did not come in time."""
+    """Watch the three streams for items and extra info that don't come in time, and return the alerts.
+
+    Each alert is raised once, when the feeds have moved past its deadline.
+    """
     return _backfilled(MissingComponentAlerts, spark, data_dir)
 
 

@@ -65,9 +65,9 @@ def test_a_sql_file_gets_its_parameters(run, tmp_path):
     assert "|55.00 " in run(f"sql {file} --warehouse {tmp_path}/warehouse --set since=2023-03-01")[1]
 
 
-def test_a_mistyped_warehouse_does_not_pass_the_gate(run, tmp_path):
-    with pytest.raises(SystemExit, match="nothing has been loaded"):
-        run(f"gate --warehouse {tmp_path}/nowhere")
+def test_a_mistyped_warehouse_does_not_pass_the_gate(spark, capsys, tmp_path):
+    assert main(["gate", "--warehouse", f"{tmp_path}/nowhere"], spark) == 2
+    assert "nothing has been loaded" in capsys.readouterr().err
 
 
 def test_a_job_runs_with_its_parameters(run, tmp_path):

@@ -2,11 +2,11 @@
 
 import pytest
 
-from asknown import Warehouse
+from asknown import Feeds, Warehouse
 from asknown.operators.versions import version_history
 from asknown.sources.schemas import EXTRA_INFO, ITEMS, PURCHASES, WALL_CLOCK_COLUMNS, Table
 from tests.day_by_day import expected_history
-from tests.made_up import DAYS, at, feeds_of
+from tests.made_up import DAYS, at, feeds_of, unruly_tables
 from tests.support import assert_same_records
 
 
@@ -60,6 +60,12 @@ def test_only_a_changed_hash_makes_a_version(spark):
     assert_same_records(history, expected_history(TABLES))
 
 
+def test_feeds_from_other_frames_break_ties_in_the_declared_order(spark):
+    tables = unruly_tables(seed=9)
+    rearranged = (events.selectExpr("'x' AS note", *reversed(events.columns)) for events in feeds_of(spark, tables))
+    assert_same_records(version_history(Feeds.from_frames(*rearranged)), expected_history(tables))
+
+
 @pytest.mark.parametrize("first_load_through", DAYS[:2], ids=str)
 def test_the_same_holds_against_stored_versions(spark, tmp_path, first_load_through):
     warehouse = Warehouse(spark, str(tmp_path))
