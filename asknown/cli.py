@@ -27,6 +27,7 @@ from asknown.reports.views import publish_in_catalog, publish_views, run_saved_r
 from asknown.rules import DEFAULT_RULES, ITEM_LINKS, Rules
 from asknown.session import build_session
 from asknown.sources.files import ConcurrentWriteError, ForeignFolderError
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import LANDING_LINES
 from asknown.sources.tables import Feeds, read_table
 from asknown.streaming.history import HistoryLoad
@@ -61,7 +62,7 @@ def load(spark: SparkSession, options: Namespace) -> int:
     """Load the feeds into a warehouse. With no day given, load all days that are not loaded yet."""
     feeds = Feeds.read(spark, options.data)
     rules = _rules(options, Warehouse(spark, options.warehouse).rules)
-    warehouse = Warehouse(spark, options.warehouse, rules, options.append_only, options.format)
+    warehouse = Warehouse(spark, options.warehouse, rules, options.append_only, _layout(options))
     if options.gated_day:
         verdict, published = load_if_sound(warehouse, feeds, options.gated_day)
         print(published or "nothing was published")
@@ -133,7 +134,7 @@ def verify(spark: SparkSession, options: Namespace) -> int:
 
 def stream(spark: SparkSession, options: Namespace) -> int:
     """Start or resume a stream over the files that arrive in a data folder."""
-    job = STREAMS[options.name](spark, options.data, options.into, options.files_per_batch)
+    job = STREAMS[options.name](spark, options.data, options.into, options.files_per_batch, _layout(options))
     if isinstance(job, HistoryLoad):
         job.rules = _rules(options, job.warehouse.rules)
     elif options.item_link or options.cancelled_statuses:
@@ -179,6 +180,10 @@ def _rules(options: Namespace, standing: Rules = DEFAULT_RULES) -> Rules:
     return Rules(options.item_link or standing.item_link, tuple(statuses))
 
 
+def _layout(options: Namespace) -> Layout | None:
+    return Layout(options.format or "parquet", options.buckets) if options.format or options.buckets else None
+
+
 def _loaded_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     """A mistyped path would otherwise read as an empty history, which passes every check."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -193,11 +198,13 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    data, warehouse, rules, values, output = (ArgumentParser(add_help=False) for _ in range(5))
+    data, warehouse, rules, layout, values, output = (ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder with the input tables")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     rules.add_argument("--item-link", choices=ITEM_LINKS, help="what ties items to purchases")
     rules.add_argument("--cancelled-statuses", nargs="+", metavar="STATUS", help="the statuses that void a purchase")
+    layout.add_argument("--format", choices=["parquet", "orc"], help="file format of new tables")
+    layout.add_argument("--buckets", type=int, help="buckets of new tables that are looked up by key")
     values.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     output.add_argument("--rows", type=int, default=50, help="rows to show")
     output.add_argument("--output", help="new folder for the whole result as Parquet")
@@ -212,8 +219,7 @@ def _parser() -> ArgumentParser:
 
     add(ingest, data).add_argument("--into", required=True, help="data folder whose feeds are replaced")
 
-    loading = add(load, data, warehouse, rules)
-    loading.add_argument("--format", choices=["parquet", "orc"], help="file format of a new warehouse")
+    loading = add(load, data, warehouse, rules, layout)
     loading.add_argument("--append-only", action="store_true", help="forbid rewriting closed days from now on")
     days = loading.add_mutually_exclusive_group()
     days.add_argument("--day", type=as_day, help="run, or run again, the batch of this ingestion day")
@@ -238,7 +244,7 @@ def _parser() -> ArgumentParser:
     verifying.add_argument("--later", type=as_day, required=True, metavar="DAY", help="day it is compared with")
     verifying.add_argument("--replay-from", type=as_day, required=True, metavar="DAY", help="day to reprocess from")
 
-    streaming = add(stream, data, rules)
+    streaming = add(stream, data, rules, layout)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--into", required=True, help="folder for the stream's tables and checkpoints")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 minutes', say")

@@ -9,79 +9,108 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from asknown.days import ONE_DAY
 from asknown.operators.compaction import newest_events
+from asknown.operators.snapshots import latest_versions
 from asknown.plans.progress import StateLayer
+from asknown.rules import SOURCE_FIELDS
 from asknown.session import run_together
-from asknown.sources.schemas import FEED_TABLES
-from asknown.sources.tables import Feeds, read_files, table_path
+from asknown.sources.day_table import DayTable
+from asknown.sources.layout import Layout
+from asknown.sources.schemas import FEED_TABLES, HISTORY, ITEMS, Table
+from asknown.sources.tables import Feeds, table_path
 
 STATE_FOLDER = "state"
 
 # A load adds a state layer with just the keys it touched. After this many, it folds the earlier ones into one.
 MAX_STATE_LAYERS = 32
 
+# What a load needs to know about a purchase's latest version in order to continue from it.
+_CONTINUED = ("purchase_id", "version_number", "transaction_date", "payload_hash", "missing_components", *SOURCE_FIELDS)
+_LATEST_VERSIONS = Table("latest_versions", StructType([HISTORY.schema[column] for column in _CONTINUED]))
+
 
 @dataclass(frozen=True)
 class FeedState:
-    """Writes and reads the layers of the state. Which of them count is up to the progress record."""
+    """Writes and reads the layers of the state. Which of them count is up to the progress record.
+
+    The history is partitioned by day and can't be bucketed as well without a flood of files. So with a
+    bucketed layout, each layer also holds a bucketed copy of the latest versions of its days.
+    """
 
     spark: SparkSession
     root: str
     item_link: str
-    file_format: str
+    layout: Layout
+    history: DayTable
 
     def newest(self, events: Feeds) -> Feeds:
-        return Feeds(
-            newest_events(events.purchase),
-            newest_events(events.product_item, self.item_link),
-            newest_events(events.purchase_extra_info),
-        )
+        return Feeds(*(newest_events(rows, self._key(table)) for rows, table in zip(events, FEED_TABLES.values())))
 
     def read(self, layers: Sequence[StateLayer]) -> Feeds:
         """The events in some layers. A key may occur once per layer; its newest event is its state."""
+        return Feeds(*(self._read(layers, table) for table in FEED_TABLES.values()))
 
-        def read_feed(feed: str) -> DataFrame:
-            paths = [self._path(layer.folder, feed) for layer in layers]
-            return read_files(self.spark, paths, FEED_TABLES[feed].schema, self.file_format)
-
-        return Feeds(*map(read_feed, FEED_TABLES))
+    def stored_versions(self, layers: Sequence[StateLayer]) -> DataFrame:
+        """Versions of the days that some layers cover, among them the latest of every purchase."""
+        if self.layout.buckets:
+            return self._read(layers, _LATEST_VERSIONS)
+        return self.history.read(last_day=layers[-1].through)
 
     def merge(self, layers: Sequence[StateLayer], events: Feeds) -> tuple[Sequence[StateLayer], str]:
-        """Write events as a new layer. Returns the layers to keep under it, and its folder.
+        """Start a new layer with some events. Returns the layers to keep under it, and its folder.
 
         The new events are never folded in, so that the latest load can be redone without old events.
         """
         if len(layers) >= MAX_STATE_LAYERS:
-            layers = [StateLayer(self._write(self.read(layers)), layers[-1].through)]
-        return layers, self._write(events)
+            folded = self._write_events(self.read(layers))
+            if self.layout.buckets:
+                self._write(latest_versions(self.stored_versions(layers)), folded, _LATEST_VERSIONS)
+            layers = [StateLayer(folded, layers[-1].through)]
+        return layers, self._write_events(events)
+
+    def seal(self, folder: str, first_day: date | None, last_day: date) -> StateLayer:
+        """Finish a layer, once the history has the versions of its days."""
+        if self.layout.buckets:
+            self._write(latest_versions(self.history.read(first_day, last_day)), folder, _LATEST_VERSIONS)
+        return StateLayer(folder, last_day)
 
     def as_of(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> Feeds:
         """Events whose newest per key is the state at the end of a past day. Nothing is written."""
-        kept, lacking = _split_at(layers, feeds, day)
-        return self.read(kept).union(lacking)
+        kept, first_lacking_day = _split_at(layers, day)
+        return self.read(kept).union(feeds.ingested(first_lacking_day, day))
 
     def rewind(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> tuple[StateLayer, ...]:
         """Layers that hold the state at the end of a past day."""
-        kept, lacking = _split_at(layers, feeds, day)
-        is_whole = kept and kept[-1].through == day
-        return kept if is_whole else (*kept, StateLayer(self._write(lacking), day))
+        kept, first_lacking_day = _split_at(layers, day)
+        if first_lacking_day and first_lacking_day > day:
+            return kept
+        folder = self._write_events(feeds.ingested(first_lacking_day, day))
+        return (*kept, self.seal(folder, first_lacking_day, day))
 
-    def _write(self, events: Feeds) -> str:
+    def _write_events(self, events: Feeds) -> str:
         folder = f"{STATE_FOLDER}/{uuid.uuid4().hex}"
-        writes = [
-            partial(state.write.save, self._path(folder, feed), self.file_format)
-            for feed, state in self.newest(events).by_name().items()
-        ]
-        run_together(self.spark, *writes)
+        states = zip(self.newest(events), FEED_TABLES.values())
+        run_together(self.spark, *(partial(self._write, rows, folder, table) for rows, table in states))
         return folder
 
-    def _path(self, folder: str, feed: str) -> str:
-        return table_path(f"{self.root}/{folder}", FEED_TABLES[feed], self.file_format)
+    def _write(self, rows: DataFrame, folder: str, table: Table) -> None:
+        self.layout.write(rows.selectExpr(*table.schema.names), self._path(folder, table), [self._key(table)])
+
+    def _read(self, layers: Sequence[StateLayer], table: Table) -> DataFrame:
+        paths = [self._path(layer.folder, table) for layer in layers]
+        return self.layout.read(self.spark, paths, table.schema, [self._key(table)])
+
+    def _key(self, table: Table) -> str:
+        return self.item_link if table is ITEMS else "purchase_id"
+
+    def _path(self, folder: str, table: Table) -> str:
+        return table_path(f"{self.root}/{folder}", table, self.layout.file_format)
 
 
-def _split_at(layers: Sequence[StateLayer], feeds: Feeds, day: date) -> tuple[tuple[StateLayer, ...], Feeds]:
-    """The layers that know nothing of later days, and the events up to the day that these lack."""
+def _split_at(layers: Sequence[StateLayer], day: date) -> tuple[tuple[StateLayer, ...], date | None]:
+    """The layers that know nothing of later days, and the first day that these lack; None if they lack all."""
     kept = tuple(layer for layer in layers if layer.through <= day)
-    return kept, feeds.ingested(kept[-1].through + ONE_DAY if kept else None, day)
+    return kept, kept[-1].through + ONE_DAY if kept else None

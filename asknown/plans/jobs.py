@@ -22,6 +22,7 @@ from asknown.plans.warehouse import Warehouse
 from asknown.rules import DEFAULT_RULES, SHARED_ITEM_RULES, WIDER_CANCELLED_STATUSES, Rules
 from asknown.session import scratch_folder
 from asknown.sources.day_table import DayTable
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import EXTRA_INFO, LANDING_LINES, PURCHASES, WALL_CLOCK_COLUMNS
 from asknown.sources.tables import Feeds, ingested, read_history, read_table
 
@@ -65,18 +66,12 @@ def history_full_replay_item_key(spark: SparkSession, data_dir: str) -> DataFram
     return history_full_replay(spark, data_dir, SHARED_ITEM_RULES)
 
 
-def daily_batch_load(
-    spark: SparkSession, data_dir: str, day: date = BATCH_DAY, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def daily_batch_load(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
     """Run a day's batch on a warehouse that is loaded up to the day before, and return the day's versions.
 
     This is the nightly step. It needs only that day's events and writes only that day's partition.
     """
-    feeds = Feeds.read(spark, data_dir)
-    warehouse = _new_warehouse(spark, rules)
-    warehouse.catch_up(feeds, day - ONE_DAY)
-    warehouse.run_batch(feeds, day)
-    return _stored_versions(warehouse, day, day)
+    return _first_batch(_new_warehouse(spark), Feeds.read(spark, data_dir), day)
 
 
 def daily_batch_load_item_key(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
@@ -84,7 +79,18 @@ def daily_batch_load_item_key(spark: SparkSession, data_dir: str, day: date = BA
 
     A purchase can get a version without an event of its own, because the item that it holds has changed.
     """
-    return daily_batch_load(spark, data_dir, day, SHARED_ITEM_RULES)
+    return _first_batch(_new_warehouse(spark, SHARED_ITEM_RULES), Feeds.read(spark, data_dir), day)
+
+
+def daily_batch_load_bucketed(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
+    """Run a day's batch on a warehouse with a bucket per core, and return the day's versions.
+
+    This is the layout for very large warehouses. However many purchases a day touches, their state and
+    latest versions are found without shuffling the others and without reading the history.
+    """
+    layout = Layout(buckets=spark.sparkContext.defaultParallelism)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), layout=layout)
+    return _first_batch(warehouse, Feeds.read(spark, data_dir), day)
 
 
 def closed_day_rerun(spark: SparkSession, data_dir: str, day: date = REPLAY_DAY) -> DataFrame:
@@ -196,5 +202,12 @@ def _new_warehouse(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> Warehou
     return Warehouse(spark, scratch_folder(spark, "warehouse"), rules)
 
 
+def _first_batch(warehouse: Warehouse, feeds: Feeds, day: date) -> DataFrame:
+    """Load everything before a day in one go, and then the day as a batch of its own."""
+    warehouse.catch_up(feeds, day - ONE_DAY)
+    warehouse.run_batch(feeds, day)
+    return _stored_versions(warehouse, day, day)
+
+
 def _stored_versions(warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     return warehouse.history(first_day, last_day).drop(*WALL_CLOCK_COLUMNS)

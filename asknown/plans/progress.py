@@ -9,6 +9,7 @@ from typing import NamedTuple
 from asknown.days import ONE_DAY
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.sources.files import CommitRecords
+from asknown.sources.layout import PLAIN_PARQUET, Layout
 
 
 class StateLayer(NamedTuple):
@@ -27,7 +28,7 @@ class Progress:
     state_layers: tuple[StateLayer, ...] = ()
     batch_log: str | None = None
     rules: Rules = DEFAULT_RULES
-    file_format: str = "parquet"
+    layout: Layout = PLAIN_PARQUET
     append_only: bool = False
 
     @classmethod
@@ -41,7 +42,7 @@ class Progress:
             state_layers=tuple(StateLayer(folder, date.fromisoformat(day)) for folder, day in record["state_layers"]),
             batch_log=record["batch_log"],
             rules=Rules(record["rules"]["item_link"], tuple(record["rules"]["cancelled_statuses"])),
-            file_format=record["file_format"],
+            layout=Layout(**record["layout"]),
             append_only=record["append_only"],
         )
 

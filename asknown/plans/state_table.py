@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from asknown.operators.compaction import ranked, unranked
 from asknown.operators.skew import KeySet
 from asknown.sources.keyed_table import KeyedTable
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import INT, TEXT, Table, schema_of
 from asknown.sources.tables import union_all
 
@@ -20,11 +21,13 @@ class StateTable:
     change. It is atomic, and events may be merged in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: Table, key: str = "purchase_id") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, feed: Table, key: str = "purchase_id", layout: Layout | None = None
+    ) -> None:
         self._key = key
         self._columns = feed.schema.names
         schema = StructType([*feed.schema, *schema_of(merge_number=INT, merge_action=TEXT)])
-        self._table = KeyedTable(spark, path, schema, [key])
+        self._table = KeyedTable(spark, path, schema, [key], layout)
 
     def read(self) -> DataFrame:
         """The state, with what the last merge did to each row: INSERTED, UPDATED or KEPT."""

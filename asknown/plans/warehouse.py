@@ -29,11 +29,12 @@ from asknown.operators.touched import narrow_to_touched, touched_per_day
 from asknown.operators.versions import as_versions, find_changes
 from asknown.plans.batch_log import LOG_FOLDER, BatchLog, VersionCounts, count_versions
 from asknown.plans.feed_state import STATE_FOLDER, FeedState
-from asknown.plans.progress import Progress, StateLayer
+from asknown.plans.progress import Progress
 from asknown.rules import Rules
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
 from asknown.sources.files import CommitRecords, SharedPath, claim_folder
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import HISTORY
 from asknown.sources.tables import Feeds, materialize, no_rows
 
@@ -71,7 +72,7 @@ class Load:
 class Warehouse:
     """The version history under a root folder, with the state and bookkeeping needed to extend it.
 
-    The rules and the file format are remembered from the last load, so they need only be given for a
+    The rules and the layout are remembered from the last load, so they need only be given for a
     new warehouse or to change the rules. Once a load has been committed with `append_only`, no writer
     can go back over a closed day.
     """
@@ -82,7 +83,7 @@ class Warehouse:
         root: str,
         rules: Rules | None = None,
         append_only: bool = False,
-        file_format: str | None = None,
+        layout: Layout | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -90,13 +91,14 @@ class Warehouse:
         recorded = self.progress()
         self.rules = rules or recorded.rules
         self.append_only = append_only
-        self.file_format = file_format or recorded.file_format
-        if recorded.loaded_through and self.file_format != recorded.file_format:
-            raise ValueError(f"the warehouse is stored as {recorded.file_format}, not as {file_format}")
+        self.layout = layout or recorded.layout
+        if recorded.loaded_through and self.layout != recorded.layout:
+            raise ValueError(f"the warehouse is stored with {recorded.layout}, which can't be changed")
         self.history_path = f"{root}/history"
-        self._history = DayTable(spark, self.history_path, HISTORY.schema, self.file_format, _HISTORY_WRITE_OPTIONS)
-        self._state = FeedState(spark, root, self.rules.item_link, self.file_format)
-        self._log = BatchLog(spark, root, self.file_format)
+        file_format = self.layout.file_format
+        self._history = DayTable(spark, self.history_path, HISTORY.schema, file_format, _HISTORY_WRITE_OPTIONS)
+        self._state = FeedState(spark, root, self.rules.item_link, self.layout, self._history)
+        self._log = BatchLog(spark, root, file_format)
 
     def progress(self) -> Progress:
         return Progress.read(self._commits)
@@ -166,22 +168,22 @@ class Warehouse:
 
         progress = progress.commit(self._commits)
         fresh = feeds.ingested(progress.first_open_day, last_day)
-        earlier = self._state.read(progress.state_layers)
         counts, (kept_layers, new_layer), touched = run_together(
             self.spark,
-            lambda: self._write_versions(self._changes_after(progress, earlier, fresh), progress, last_day),
+            lambda: self._write_versions(self._changes_after(progress, fresh), progress, last_day),
             lambda: self._state.merge(progress.state_layers, fresh),
             lambda: dict(touched_per_day(fresh).collect()),
         )
 
         through = last_day or max(touched, default=progress.loaded_through)
+        layers = (*kept_layers, self._state.seal(new_layer, progress.first_open_day, through)) if through else ()
         staged = replace(
             progress,
             loaded_through=through,
-            state_layers=(*kept_layers, StateLayer(new_layer, through)) if through else (),
+            state_layers=layers,
             batch_log=self._log.extend(progress, touched, counts),
             rules=self.rules,
-            file_format=self.file_format,
+            layout=self.layout,
             append_only=progress.append_only or self.append_only,
         )
         return Load("INCREMENTAL", len(touched), _total(counts), staged)
@@ -213,7 +215,7 @@ class Warehouse:
         self._require_same_item_link(progress)
         rewound = replace(progress, loaded_through=day - ONE_DAY)
         earlier = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
-        changes = materialize(self._changes_after(rewound, earlier, feeds.ingested(day, day)))
+        changes = materialize(self._changes_from(day, feeds.ingested(day, day), earlier, self._history_at(rewound)))
         stored = self._history.read(day, day)
         if not history_differences(stored, as_versions(changes, self.rules)).isEmpty():
             raise ClosedDayError(f"the feeds or rules no longer give the versions stored for {day}; replay from it")
@@ -227,13 +229,17 @@ class Warehouse:
         if progress.loaded_through and progress.rules.item_link != self.rules.item_link:
             raise ValueError(f"the warehouse links items by {progress.rules.item_link}; replay all days to change that")
 
-    def _changes_after(self, progress: Progress, earlier: Feeds, fresh: Feeds) -> DataFrame:
-        """The changes of the open days, from their events, the state before them and the stored versions."""
-        if progress.loaded_through is None:
+    def _changes_after(self, progress: Progress, fresh: Feeds) -> DataFrame:
+        """The changes that the events of the open days bring."""
+        if progress.first_open_day is None:
             return find_changes(daily_facts(fresh, self.rules))
-        earlier, stored = narrow_to_touched(earlier, self._history_at(progress), fresh, self.rules)
-        facts = daily_facts(earlier.union(fresh), self.rules, progress.first_open_day)
-        return find_changes(facts, latest_versions(stored))
+        earlier, stored = self._state.read(progress.state_layers), self._state.stored_versions(progress.state_layers)
+        return self._changes_from(progress.first_open_day, fresh, earlier, stored)
+
+    def _changes_from(self, first_day: date, fresh: Feeds, earlier: Feeds, stored: DataFrame) -> DataFrame:
+        """The changes from a day on, given the state before it and the versions stored before it."""
+        earlier, stored = narrow_to_touched(earlier, stored, fresh, self.rules)
+        return find_changes(daily_facts(earlier.union(fresh), self.rules, first_day), latest_versions(stored))
 
     def _write_versions(self, changes: DataFrame, progress: Progress, last_day: date | None) -> VersionCounts:
         """Make the changes the only versions of the open days up to `last_day`, and count them per day."""

@@ -11,6 +11,7 @@ from asknown.days import as_day
 from asknown.functions.scalars import date_literal, text_literal
 from asknown.operators.snapshots import latest_versions
 from asknown.plans.warehouse import Warehouse
+from asknown.sources.files import SharedPath
 from asknown.sources.schemas import HISTORY, REQUIRED_HISTORY_COLUMNS
 
 # The names by which SQL finds all versions, and the current row of each purchase.
@@ -37,7 +38,8 @@ def publish_in_catalog(warehouse: Warehouse, database: str) -> None:
     spark = warehouse.spark
     table, history, current = (f"{database}.{name}" for name in (_FILES_TABLE, HISTORY_VIEW, CURRENT_VIEW))
     committed = f"transaction_date <= {date_literal(warehouse.progress().loaded_through or date.min)}"
-    spark.sql(history_table_ddl(table, warehouse.history_path, warehouse.file_format))
+    location = SharedPath(spark, warehouse.history_path).absolute()
+    spark.sql(history_table_ddl(table, location, warehouse.layout.file_format))
     spark.catalog.recoverPartitions(table)
     spark.sql(f"CREATE OR REPLACE VIEW {history} AS SELECT * FROM {table} WHERE {committed}")
     spark.sql(

@@ -28,6 +28,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system and all its folders, as a catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self, suffix: str = "") -> bool:
         return self._files.exists(self._path.suffix(suffix))
 

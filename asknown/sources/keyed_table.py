@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from asknown.sources.files import CommitRecords, SharedPath
+from asknown.sources.layout import PLAIN_PARQUET, Layout
 from asknown.sources.schemas import BOOLEAN, INT, schema_of
-from asknown.sources.tables import read_files
 
 # Reading resolves keys across layers, so after this many the next write folds them into one.
 MAX_LAYERS = 32
@@ -27,16 +28,20 @@ class KeyedTable:
     atomically with its commit record. That record also keeps the writer's `progress`, such as
     the last merged day, so that a repeated write can be recognised. Null is a key like any other.
 
-    An instance sees the table as it was when it was opened, plus its own writes.
+    An instance sees the table as it was when it was opened, plus its own writes. `layout` is for
+    a new table; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], layout: Layout | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self._commits = CommitRecords(spark, f"{path}/_commits")
         self._commit_number, record = self._commits.last()
+        self._layout = Layout(**record["layout"]) if record else layout or PLAIN_PARQUET
         self._layers: list[str] = record.get("layers", [])
         self.progress: dict[str, Any] = record.get("progress", {})
 
@@ -69,7 +74,7 @@ class KeyedTable:
 
     def _read_layers(self, layers: list[str]) -> DataFrame:
         stored = StructType([*self.schema, *schema_of(_commit=INT, _deleted=BOOLEAN)])
-        return read_files(self.spark, [f"{self.path}/{layer}" for layer in layers], stored)
+        return self._layout.read(self.spark, [f"{self.path}/{layer}" for layer in layers], stored, self.key)
 
     def _resolve(self, rows: DataFrame, is_layered: bool) -> DataFrame:
         if is_layered:
@@ -79,8 +84,8 @@ class KeyedTable:
 
     def _commit(self, layer: DataFrame, kept_layers: list[str], progress: dict[str, Any] | None) -> None:
         name = f"{_LAYER_PREFIX}{uuid.uuid4().hex}"
-        layer.write.parquet(f"{self.path}/{name}")
-        record = {"layers": [*kept_layers, name], "progress": progress or {}}
+        self._layout.write(layer, f"{self.path}/{name}", self.key)
+        record = {"layers": [*kept_layers, name], "layout": asdict(self._layout), "progress": progress or {}}
         self._commits.append(self._commit_number, record)
         self._commit_number += 1
         self._layers, self.progress = record["layers"], record["progress"]

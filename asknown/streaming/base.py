@@ -14,6 +14,7 @@ from asknown.session import is_local, session_defaults
 from asknown.sources.day_table import day_write_defaults
 from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import FEED_TABLES, Table
 from asknown.sources.tables import Feeds, read_if_written, store, table_path
 
@@ -32,6 +33,7 @@ class StreamJob(ABC):
     """A job that follows the files arriving in the data folder `inbox`.
 
     Its tables and checkpoints lie under `folder`. Starting it again with the same folder resumes it.
+    `layout` applies to its tables that are kept by key.
     """
 
     inputs: ClassVar[tuple[Table, ...]]
@@ -40,6 +42,7 @@ class StreamJob(ABC):
     inbox: str
     folder: str
     files_per_batch: int | None = None
+    layout: Layout | None = None
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -108,7 +111,7 @@ class UpsertJob(StreamJob):
         return self._table(self.rows().schema).read()
 
     def _table(self, schema: StructType) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key)
+        return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key, self.layout)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:

@@ -34,7 +34,7 @@ class HistoryLoad(StreamJob):
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/warehouse", self.rules)
+        return Warehouse(self.spark, f"{self.folder}/warehouse", self.rules, layout=self.layout)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"history": self.feed_streams().stacked().writeStream.foreachBatch(self._load)}
@@ -70,7 +70,7 @@ class LiveDailyGmv(StreamJob):
 
     def _refresh(self, versions: DataFrame, batch: int) -> None:
         daily = DailyGmvTable(self.spark, f"{self.folder}/daily")
-        current = KeyedTable(self.spark, f"{self.folder}/current", self._CURRENT, ["purchase_id"])
+        current = KeyedTable(self.spark, f"{self.folder}/current", self._CURRENT, ["purchase_id"], self.layout)
 
         row = ranked_version(*GMV_FIELDS)
         held = current.read(KeySet.of("purchase_id", versions).select if current.progress else None)

@@ -16,6 +16,7 @@ STATEMENTS = {
     plans.history_full_replay_item_key: "version_history_with_shared_items",
     plans.daily_batch_load: "versions_of_batch_day",
     plans.daily_batch_load_item_key: "versions_of_batch_day_with_shared_items",
+    plans.daily_batch_load_bucketed: "versions_of_batch_day",
     plans.closed_day_rerun: "versions_of_closed_day",
     plans.replay_after_withdrawn_day: "versions_changed_by_withdrawal",
     plans.load_resume_after_stop: "batch_log",

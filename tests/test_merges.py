@@ -12,6 +12,7 @@ from asknown.plans.state_table import StateTable
 from asknown.sources import keyed_table
 from asknown.sources.files import CommitRecords, ConcurrentWriteError
 from asknown.sources.keyed_table import KeyedTable
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import BIGINT, ITEMS, TEXT, schema_of
 from asknown.sources.tables import from_records, read_history, read_table
 from tests.made_up import DAYS
@@ -36,8 +37,10 @@ def test_the_last_commit_is_found_however_many_there_are(spark, tmp_path):
         assert commits.last() == (number, {"note": f"ç{number}"})
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    KeyedTable(spark, str(tmp_path), PAIRS, ["name"], Layout(buckets=buckets)).replace(pairs(spark, {}))
     draw, expected = random.Random(0), {}
     for step in range(8):
         changes = {name: draw.choice([-1, None, step]) for name in draw.sample([*"abcde", None], 3)}

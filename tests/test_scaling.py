@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from asknown import Feeds, Warehouse
+from asknown import Feeds, Layout, Warehouse
 from asknown.operators import skew
 from asknown.operators.skew import HotKeys, KeySet, salted_join
 from asknown.operators.touched import narrow_to_touched
@@ -70,6 +70,26 @@ def test_a_daily_batch_keeps_only_the_purchases_it_touches(spark, unruly_dir):
         assert set() < set(kept.select("purchase_id").collect()) <= touched
 
 
+def test_a_bucketed_batch_shuffles_only_the_keys_to_look_them_up(spark, tmp_path, unruly_dir, monkeypatch, plan_of):
+    plans = []
+
+    def narrow_and_explain(*arguments):
+        state, stored = narrow_to_touched(*arguments)
+        plans.extend(plan_of(rows) for rows in (*state, stored))
+        return state, stored
+
+    feeds = Feeds.read(spark, unruly_dir)
+    warehouse = Warehouse(spark, str(tmp_path), layout=Layout(buckets=8))
+    for day in DAYS[-3:-1]:
+        warehouse.run_batch(feeds, day)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("asknown.plans.warehouse.narrow_to_touched", narrow_and_explain)
+    with session_settings(spark, ALWAYS_SHUFFLE):
+        warehouse.run_batch(feeds, DAYS[-1])
+    assert [plan.count("- Exchange") for plan in plans] == [1] * 4
+    assert all("Bucketed: true" in plan and "(2 paths)" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_with_even_tasks(spark, skewed, how):
     few = spark.range(0, 30_000, 2).selectExpr("id AS key", "explode(array(1, 2)) AS value")

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from asknown.crosscheck import statement
 from asknown.sources.files import CommitRecords
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import LANDING_LINES, WALL_CLOCK_COLUMNS
 from asknown.streaming import feeds as feed_streams
 from asknown.streaming.alerts import MissingComponentAlerts
@@ -96,6 +97,15 @@ def test_one_run_may_take_many_batches(spark, tmp_path, kind):
     assert_complete(job, tmp_path)
 
 
+@pytest.mark.parametrize("kind", [PurchaseState, LiveDailyGmv], ids=lambda kind: kind.__name__)
+def test_a_stream_may_keep_its_tables_in_buckets(spark, tmp_path, kind):
+    job = open_job(kind, spark, tmp_path, layout=Layout(buckets=3))
+    for number, rows in enumerate(deliveries(kind, 2)):
+        deliver(job, number, rows)
+        job.run_available()
+    assert_complete(job, tmp_path)
+
+
 def test_alerts_do_not_depend_on_where_the_batches_are_cut(spark, tmp_path):
     job = open_job(MissingComponentAlerts, spark, tmp_path)
     for number, rows in enumerate(deliveries(MissingComponentAlerts, 9)):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from asknown import Rules, Warehouse
+from asknown import Layout, Rules, Warehouse
 from asknown.operators.compaction import newest_events
 from asknown.plans import feed_state
 from asknown.plans.repairs import drift, repair_from
@@ -15,7 +15,7 @@ from asknown.sources.files import ConcurrentWriteError, ForeignFolderError
 from asknown.sources.schemas import EXTRA_INFO, ITEMS, PURCHASES, WALL_CLOCK_COLUMNS
 from tests.day_by_day import expected_history
 from tests.made_up import DAYS, at, feeds_of, unruly_tables
-from tests.support import assert_same_records, assert_same_table
+from tests.support import assert_same_records, assert_same_table, session_settings
 
 TABLES = unruly_tables(seed=2)
 EARLY, MIDDLE, LATE = DAYS[3], DAYS[9], DAYS[16]
@@ -227,13 +227,13 @@ def test_a_staged_load_whose_days_were_staged_again_cannot_commit(warehouse, fee
 
 def test_the_settings_of_the_last_load_are_remembered(spark, tmp_path, feeds):
     rules = Rules("prod_item_id", ("INICIADA",))
-    Warehouse(spark, str(tmp_path), rules, file_format="orc").catch_up(feeds, MIDDLE)
+    Warehouse(spark, str(tmp_path), rules, layout=Layout("orc")).catch_up(feeds, MIDDLE)
     reopened = Warehouse(spark, str(tmp_path))
-    assert (reopened.rules, reopened.file_format) == (rules, "orc")
+    assert (reopened.rules, reopened.layout) == (rules, Layout("orc"))
     reopened.catch_up(feeds)
     assert_holds(reopened)
-    with pytest.raises(ValueError, match="stored as orc"):
-        Warehouse(spark, str(tmp_path), file_format="parquet")
+    with pytest.raises(ValueError, match="orc"):
+        Warehouse(spark, str(tmp_path), layout=Layout("parquet"))
 
 
 def test_an_append_only_warehouse_stays_so_for_every_writer(spark, tmp_path, feeds):
@@ -287,8 +287,21 @@ def test_any_feed_may_be_empty(spark, warehouse, silent):
 
 
 def test_the_file_format_is_a_setting(spark, tmp_path, feeds):
-    warehouse = Warehouse(spark, str(tmp_path), file_format="orc")
+    warehouse = Warehouse(spark, str(tmp_path), layout=Layout("orc"))
     warehouse.catch_up(feeds, MIDDLE)
     warehouse.catch_up(feeds)
     assert_holds(warehouse)
     assert not list(tmp_path.rglob("*.parquet"))
+
+
+@both_item_links
+def test_a_bucketed_warehouse_holds_the_same_history(spark, tmp_path, feeds, rules, as_if_huge, monkeypatch):
+    monkeypatch.setattr(feed_state, "MAX_STATE_LAYERS", 2)
+    warehouse = Warehouse(spark, str(tmp_path), rules, layout=Layout(buckets=3))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for day in (MIDDLE, DAYS[12], LATE):
+            warehouse.run_batch(feeds, day)
+        warehouse.replay_from(feeds, DAYS[15])
+    assert_holds(warehouse)
+    assert_same_table(warehouse.state().purchase.toArrow(), newest_events(feeds.purchase).toArrow())
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("asknown_")]
