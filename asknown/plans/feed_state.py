@@ -79,12 +79,12 @@ class FeedState:
 
     def as_of(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> Feeds:
         """Events whose newest per key is the state at the end of a past day. Nothing is written."""
-        kept, first_lacking_day = _split_at(layers, day)
+        kept, first_lacking_day = split_at(layers, day)
         return self.read(kept).union(feeds.ingested(first_lacking_day, day))
 
     def rewind(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> tuple[StateLayer, ...]:
         """Layers that hold the state at the end of a past day."""
-        kept, first_lacking_day = _split_at(layers, day)
+        kept, first_lacking_day = split_at(layers, day)
         if first_lacking_day and first_lacking_day > day:
             return kept
         folder = self._write_events(feeds.ingested(first_lacking_day, day))
@@ -110,7 +110,7 @@ class FeedState:
         return table_path(f"{self.root}/{folder}", table, self.layout.file_format)
 
 
-def _split_at(layers: Sequence[StateLayer], day: date) -> tuple[tuple[StateLayer, ...], date | None]:
+def split_at(layers: Sequence[StateLayer], day: date) -> tuple[tuple[StateLayer, ...], date | None]:
     """The layers that know nothing of later days, and the first day that these lack; None if they lack all."""
     kept = tuple(layer for layer in layers if layer.through <= day)
     return kept, kept[-1].through + ONE_DAY if kept else None

@@ -25,10 +25,10 @@ from asknown.functions.scalars import date_literal
 from asknown.operators.comparison import history_differences
 from asknown.operators.facts import EVENT_TIMES, daily_facts
 from asknown.operators.snapshots import latest_versions
-from asknown.operators.touched import narrow_to_touched, touched_per_day
+from asknown.operators.touched import daily_volumes, narrow_to_touched, touched_per_day
 from asknown.operators.versions import as_versions, find_changes
 from asknown.plans.batch_log import LOG_FOLDER, BatchLog, VersionCounts, count_versions
-from asknown.plans.feed_state import STATE_FOLDER, FeedState
+from asknown.plans.feed_state import STATE_FOLDER, FeedState, split_at
 from asknown.plans.progress import Progress
 from asknown.rules import Rules
 from asknown.session import run_together
@@ -36,7 +36,7 @@ from asknown.sources.day_table import DayTable
 from asknown.sources.files import CommitRecords, SharedPath, claim_folder
 from asknown.sources.layout import Layout
 from asknown.sources.schemas import HISTORY
-from asknown.sources.tables import Feeds, materialize, no_rows
+from asknown.sources.tables import Feeds, ingested, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -146,7 +146,10 @@ class Warehouse:
         return self.commit(self.stage(feeds, last_day))
 
     def replay_from(self, feeds: Feeds, day: date) -> Load:
-        """Reprocess a day and all later ones, after events of that day were added, corrected or withdrawn."""
+        """Reprocess a day and all later ones, after events of that day were added, corrected or withdrawn.
+
+        The present rules apply to all those days, whichever they were first loaded with.
+        """
         progress = self.progress()
         return self._reload(feeds, progress, day) if progress.is_closed(day) else self.catch_up(feeds)
 
@@ -176,7 +179,9 @@ class Warehouse:
         )
 
         through = last_day or max(touched, default=progress.loaded_through)
-        layers = (*kept_layers, self._state.seal(new_layer, progress.first_open_day, through)) if through else ()
+        layers = progress.state_layers
+        if through != progress.loaded_through:
+            layers = (*kept_layers, self._state.seal(new_layer, progress.first_open_day, through))
         staged = replace(
             progress,
             loaded_through=through,
@@ -201,6 +206,7 @@ class Warehouse:
         self._require_rewritable(progress)
         if first_day:
             self._require_same_item_link(progress)
+            self._require_events_through(first_day - ONE_DAY, feeds, progress)
             layers = self._state.rewind(progress.state_layers, feeds, first_day - ONE_DAY)
             rewound = replace(progress, loaded_through=first_day - ONE_DAY, state_layers=layers)
         else:
@@ -229,6 +235,17 @@ class Warehouse:
         if progress.loaded_through and progress.rules.item_link != self.rules.item_link:
             raise ValueError(f"the warehouse links items by {progress.rules.item_link}; replay all days to change that")
 
+    def _require_events_through(self, day: date, feeds: Feeds, progress: Progress) -> None:
+        """A past state can't be rebuilt from feeds that have since lost some of the days it needs."""
+        _, first_needed = split_at(progress.state_layers, day)
+        if first_needed and first_needed > day:
+            return
+        loaded = ingested(self._log.read(progress).selectExpr("batch_date AS transaction_date"), first_needed, day)
+        kept = daily_volumes(feeds.ingested(first_needed, day))
+        lost = loaded.join(kept, "transaction_date", "left_anti").selectExpr("min(transaction_date)").first()[0]
+        if lost:
+            raise ClosedDayError(f"the feeds no longer hold {lost}; restore it, or replay from it if it was withdrawn")
+
     def _changes_after(self, progress: Progress, fresh: Feeds) -> DataFrame:
         """The changes that the events of the open days bring."""
         if progress.first_open_day is None:

@@ -1,6 +1,7 @@
 """Landed lines are typed strictly, and every line ends up in a feed or in quarantine."""
 
 import json
+import random
 import re
 from datetime import date, datetime, timezone
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from asknown.plans import jobs
 from asknown.plans.ingest import ingest_lines
 from asknown.sources import schemas
-from asknown.sources.landing import parse_lines
+from asknown.sources.landing import parse_lines, rejected_lines
 from asknown.sources.schemas import FEED_TABLES, LANDING_LINES, QUARANTINED_LINES
 from asknown.sources.tables import from_records, read_table
 from asknown.streaming.jobs import stream_landing_ingest
@@ -171,6 +172,22 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert not [(*CASES[row["line_id"]], row["reason"]) for row in parsed if row["reason"] != CASES[row["line_id"]][2]]
 
 
+def test_randomly_damaged_lines_are_judged_as_python_judges_them(spark):
+    # Made-up corruption: a few characters of each loadable line are replaced by bits of JSON.
+    draw = random.Random(0)
+    bits = [*'"\\{}[],: \t\n0-.e', "", "null", '"is_end":true', '"buyer_id":']
+    loadable = [case for case in CASES if case[2] is None and len(case[1]) < 1_000]
+    cases = []
+    for feed, body, _ in draw.choices(loadable, k=20_000):
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randint(0, len(body))
+            body = body[:start] + draw.choice(bits) + body[start + draw.randint(0, 2) :]
+        cases.append((feed, body, None))
+    lines = numbered(cases)
+    parsed = parse_lines(from_records(spark, lines, LANDING_LINES.schema))
+    assert_same_records(rejected_lines(parsed), [line for line in map(judged, lines) if line["reason"]])
+
+
 def test_accepted_values_are_kept_exactly(spark, tmp_path):
     lines = numbered(CASES)
     feeds = ingest_lines(from_records(spark, lines, LANDING_LINES.schema), str(tmp_path))

@@ -96,6 +96,18 @@ def test_the_latest_day_can_be_redone_without_old_events(warehouse, feeds, monke
     assert_holds(warehouse, only(lambda day: day <= MIDDLE))
 
 
+def test_a_replay_is_refused_once_the_events_before_it_are_gone(warehouse, feeds):
+    warehouse.replay_all(feeds)
+    with pytest.raises(ClosedDayError, match=f"no longer hold {DAYS[0]}"):
+        warehouse.replay_from(feeds.ingested(first_day=EARLY), MIDDLE)
+    assert_holds(warehouse)
+
+
+def test_catching_up_with_nothing_new_adds_no_state(warehouse, feeds):
+    first, second = warehouse.catch_up(feeds), warehouse.catch_up(feeds)
+    assert (second.versions, second.progress.state_layers) == (0, first.progress.state_layers)
+
+
 def test_obsolete_folders_are_exactly_those_that_are_not_read(warehouse, feeds):
     warehouse.catch_up(feeds, MIDDLE)
     assert not warehouse.obsolete_folders()
