@@ -74,7 +74,7 @@ def _with_track_record(rows: DataFrame, labelled: DataFrame, level: str, hot: Ho
 def _fitted(training: DataFrame, inputs: Sequence[str]) -> Column:
     """Fit the model, and return it as a plain expression over the inputs."""
     cells = materialize(training.groupBy("label", *inputs).count())
-    # Sums of floats depend on their order, so the cells are put into a fixed one.
+    # The grid bounds the cells, so one task can hold them. A fixed order makes the sums of floats repeatable.
     in_order = cells.coalesce(1).sortWithinPartitions("label", *inputs)
     weighted = in_order.withColumn("features", array_to_vector(F.array(*inputs).cast("array<double>")))
     model = LogisticRegression(weightCol="count", regParam=REGULARISATION).fit(weighted)

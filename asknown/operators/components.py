@@ -4,6 +4,9 @@ The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-d
 component analysis", 2020): every node merges into the neighbour with the lowest hash. Each pass
 removes a fixed share of the nodes whatever the shape of the graph, so even a long chain takes
 only logarithmically many passes over ever fewer edges.
+
+The first pass goes by id instead of by hash. That collapses the star around a widely shared link,
+however large, in one go.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from pyspark.sql import functions as F
 from asknown.operators.skew import HotKeys, salted_join
 from asknown.sources.tables import materialize, union_all
 
-# Contraction stops once the edges left fit one task with ease (16 MB); they are then labelled in memory.
-MAX_REMAINING_EDGES = 1_000_000
+# Contraction stops once the edges left fit one task with ease (3 MB); they are then labelled in memory.
+MAX_REMAINING_EDGES = 200_000
 
 
 def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
@@ -67,10 +70,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the lowest hash."""
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label"))
+    """Label each node with whichever of itself and its neighbours has the lowest hash or, for seed 0, id."""
+
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} < {rank('b')}, a, b) AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS label"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame, counted_in: DataFrame) -> DataFrame:

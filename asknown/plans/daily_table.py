@@ -37,7 +37,10 @@ class DailyGmvTable:
         return self._table.read().selectExpr(*_GROUP, "IF(valued > 0, amount, NULL) AS gmv", "purchases")
 
     def merge(self, history: DataFrame, last_day: date | None = None) -> DataFrame:
-        """Take in the versions ingested since the last merge, up to `last_day`, and return the change set."""
+        """Take in the versions ingested since the last merge, up to `last_day`, and return the change set.
+
+        Merged days are not looked at again. After a replay of any of them, start a new table.
+        """
         before = self.read()
         merged = date.fromisoformat(self.progress.get("merged_through", date.min.isoformat()))
         history = ingested(history, last_day=last_day)

@@ -47,6 +47,7 @@ def batch_warnings(history: DataFrame) -> DataFrame:
     days = history.groupBy(F.expr("transaction_date AS batch_date")).agg(
         F.expr("count(*) AS versions"), F.expr("count_if(version_type = 'RESTATEMENT') AS restatements")
     )
+    # One row per ingestion day is left, so the window needs no partition.
     recent = Window.orderBy(F.unix_date("batch_date")).rangeBetween(-BASELINE_DAYS, 0)
     return days.withColumn("baseline", F.avg("versions").over(recent)).selectExpr(
         "*",

@@ -44,6 +44,7 @@ def backlog_by_day(history: DataFrame) -> DataFrame:
             F.expr(f"{total('moved_gmv', is_unknown)} AS unknown_gmv"),
         )
     )
+    # One row per ingestion day is left, so the window needs no partition.
     so_far = Window.orderBy("as_of")
     return changes.select(
         "as_of",

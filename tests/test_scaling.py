@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from asknown import Feeds, Layout, Warehouse
 from asknown.operators import skew
+from asknown.operators.running import OrderedBlocks
 from asknown.operators.skew import HotKeys, KeySet, salted_join
 from asknown.operators.touched import narrow_to_touched
 from asknown.operators.versions import version_history
@@ -41,6 +42,17 @@ def largest_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def collect_while_losing_shuffles(frame) -> list:
+    """Fetch partition by partition, and every so often forget all shuffle output, as a lost executor would."""
+    environment = frame.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    rows = []
+    for row in frame.toLocalIterator():
+        rows.append(row)
+        if len(rows) % 4_000 == 0:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return rows
+
+
 def test_the_history_takes_two_shuffles_and_neither_joins_nor_python(spark, unruly_dir, plan_of):
     plan = plan_of(version_history(Feeds.read(spark, unruly_dir)))
     assert plan.count("Exchange") == 2 and "partial_max" in plan
@@ -99,6 +111,20 @@ def test_a_salted_join_equals_a_plain_one_with_even_tasks(spark, skewed, how):
         assert largest_share(salted) < 0.3 < largest_share(plain)
 
 
+def test_a_recomputed_salted_join_loses_and_repeats_no_row(spark, skewed):
+    with session_settings(spark, ALWAYS_SHUFFLE):
+        joined = salted_join(skewed, spark.range(5).toDF("key"), HotKeys.of(skewed, "key"), "left")
+        assert sorted(row.id for row in collect_while_losing_shuffles(joined)) == list(range(30_000))
+
+
+def test_a_running_sum_over_one_huge_group_is_spread_and_survives_recomputation(spark):
+    rows = spark.range(30_000).selectExpr("'all' AS key", "id")
+    with session_settings(spark, ALWAYS_SHUFFLE):
+        sums = OrderedBlocks.of_even_size(rows, ["key"], ["id"]).running_sum({"total": "id"}).select("id", "total")
+        assert sorted(collect_while_losing_shuffles(sums)) == [(n, n * (n + 1) // 2) for n in range(30_000)]
+        assert largest_share(sums) < 0.5
+
+
 def test_too_many_keys_are_not_broadcast(spark, skewed, monkeypatch, plan_of):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 100)
     with session_settings(spark, ALWAYS_SHUFFLE):
