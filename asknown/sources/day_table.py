@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from asknown.session import is_local, session_defaults
 from asknown.sources.tables import ingested, no_rows, read_if_written
 
+# Splitting a shuffle partition splits the files of every day in it, so days should rarely share one.
+DAY_PARTITIONS = 512
+
 Completion = Callable[[DataFrame], DataFrame]
 
 
@@ -29,7 +32,7 @@ def day_write_defaults(spark: SparkSession) -> dict[str, str]:
 
 def grouped_by_day(rows: DataFrame) -> DataFrame:
     """Bring each day's rows together for writing. Adaptive execution splits a large day over many tasks."""
-    return rows.hint("rebalance", "transaction_date")
+    return rows.hint("rebalance", DAY_PARTITIONS, "transaction_date")
 
 
 @dataclass(frozen=True)
