@@ -11,19 +11,12 @@ however large, in one go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.operators.skew import HotKeys, salted_join
 from asknown.sources.tables import materialize, union_all
 
-# Contraction stops once the edges left fit one task with ease (3 MB); they are then labelled in memory.
-MAX_REMAINING_EDGES = 200_000
-
 
 def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     """Group the non-null ids in the column `member` that share a value of the column `link`.
@@ -56,17 +49,18 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """For edges between the ids `a` and `b`: every `node` with a `label` that only its component has."""
     edges = materialize(edges)
-    merges: list[DataFrame] = []
-    while edges.count() > MAX_REMAINING_EDGES:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merged = _relabelled(_relabelled(edges, "a", merge, edges), "b", merge, edges).where("a <> b")
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while remaining := edges.count():
+        hubs = HotKeys.of(edges.selectExpr("explode(array(a, b)) AS node"), "node", at_most=remaining)
+        merge = materialize(_lowest_neighbours(edges, seed=len(passes)))
+        merged = _relabelled(_relabelled(edges, "a", merge, hubs), "b", merge, hubs).where("a <> b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        merges.append(merge)
+        passes.append((merge, hubs))
 
-    labels = _label_remainder(edges)
-    for merge in reversed(merges):
-        labels = materialize(_relabelled(merge, "label", labels, merge))
-    return labels
+    labels = passes.pop()[0] if passes else edges.selectExpr("a AS node", "b AS label")
+    for merge, hubs in reversed(passes):
+        labels = _relabelled(merge, "label", labels, hubs)
+    return materialize(labels)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -79,28 +73,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS label"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, counted_in: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one. `counted_in` shows the hot nodes."""
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in a column by their labels, where they have one. `hubs` are the nodes with many edges."""
     lookup = labels.selectExpr(f"node AS {column}", "label AS new_label")
-    joined = salted_join(rows, lookup, HotKeys.of(counted_in, column), "left")
+    joined = salted_join(rows, lookup, HotKeys((column,), hubs.shares), "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label at most `MAX_REMAINING_EDGES` edges by hooking trees together and flattening them."""
-
-    # Nested, so that it is shipped with the task and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")

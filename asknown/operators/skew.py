@@ -39,17 +39,25 @@ class HotKeys:
     shares: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
+    def of(cls, rows: DataFrame, *columns: str, at_most: int | None = None) -> HotKeys:
         """Find the hot keys, null included, from a sample of the key columns.
 
-        The sample only decides how work is spread. No result depends on it.
+        The sample only decides how work is spread. No result depends on it. It is not taken if a key is
+        known to have `at_most` so few rows that none can be hot.
         """
+        if at_most is not None and at_most <= HOT_KEY_ROWS:
+            return cls(columns, {})
         fraction = min(SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
-        just_hot = HOT_KEY_ROWS * fraction
-        counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns)).count()
-        largest = counts.where(F.col("count") > just_hot).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = {key_hash: min(math.ceil(count / just_hot), partitions) for key_hash, count in largest.collect()}
+        counts = rows.select(*columns).sample(fraction, seed=0).groupBy(*columns).count()
+        return cls.of_counts(counts, F.col("count") / fraction, *columns)
+
+    @classmethod
+    def of_counts(cls, keys: DataFrame, row_count: Column, *columns: str) -> HotKeys:
+        """Find the hot keys in a table that has one row per key and tells its number of rows."""
+        counts = keys.select(F.xxhash64(*columns), row_count.alias("rows"))
+        largest = counts.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS)
+        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = {key_hash: min(math.ceil(rows / HOT_KEY_ROWS), partitions) for key_hash, rows in largest.collect()}
         return cls(columns, {key_hash: SHARES_PER_TASK * count for key_hash, count in tasks.items()})
 
     def __bool__(self) -> bool:

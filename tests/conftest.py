@@ -5,7 +5,7 @@ import os
 import pytest
 
 from asknown import build_session
-from asknown.operators import components, skew
+from asknown.operators import skew
 from tests.made_up import unruly_tables, write_data_dir
 
 
@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +60,6 @@ def as_if_huge(monkeypatch):
     """Lower the size limits, so that a few rows take the paths meant for hot keys and large tables."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(components, "MAX_REMAINING_EDGES", 10)
 
 
 @pytest.fixture(params=["sample_dir", "unruly_dir", "empty_dir"])
