@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Lock
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from asknown.sources.files import SharedPath
@@ -20,6 +24,7 @@ MAX_CONCURRENT_JOBS = 8
 
 _defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(
@@ -42,7 +47,7 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,6 +65,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{own}/{purpose}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, whether or not it is installed there."""
+    context = spark.sparkContext
+    if context in _shipped_to:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    # If the library runs from an archive, that was submitted with the application and has reached them already.
+    if package.is_dir():
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        shared = SharedPath(spark, scratch_folder(spark, f"{package.name}-modules.zip"))
+        shared.create(archive.getvalue())
+        context.addPyFile(shared.absolute())
+    _shipped_to.add(context)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply tuning settings for the duration of a block, except those the session sets itself.

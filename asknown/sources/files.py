@@ -46,12 +46,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str) -> bool:
+    def create(self, content: str | bytes) -> bool:
         """Make the file appear whole, by renaming a finished draft. Returns False if it already exists."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return not self.exists() and self._files.rename(draft, self._path)

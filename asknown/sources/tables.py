@@ -61,18 +61,18 @@ def from_records(spark: SparkSession, records: Iterable[dict], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def store(rows: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> DataFrame:
     """Write rows as a Parquet table, and return them as read from there."""
-    rows.write.parquet(path, mode)
+    rows.write.options(**options).parquet(path, mode)
     return read_files(rows.sparkSession, [path], rows.schema)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a new table in the shared scratch space.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once, into a new table in the shared scratch space. `options` go to the Parquet writer.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "intermediate"))
+    return store(rows, scratch_folder(rows.sparkSession, "intermediate"), **options)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
