@@ -28,6 +28,7 @@ _LEVELS = ("producer_id", "product_id")
 PRIOR_PURCHASES = 20
 
 REGULARISATION = 1e-4
+WEIGHT_DIGITS = 5
 
 
 def score_unlabelled(examples: DataFrame, features: Sequence[str], name: str) -> DataFrame:
@@ -74,9 +75,11 @@ def _with_track_record(rows: DataFrame, labelled: DataFrame, level: str, hot: Ho
 def _fitted(training: DataFrame, inputs: Sequence[str]) -> Column:
     """Fit the model, and return it as a plain expression over the inputs."""
     cells = materialize(training.groupBy("label", *inputs).count())
-    # The grid bounds the cells, so one task can hold them. A fixed order makes the sums of floats repeatable.
-    in_order = cells.coalesce(1).sortWithinPartitions("label", *inputs)
-    weighted = in_order.withColumn("features", array_to_vector(F.array(*inputs).cast("array<double>")))
+    dealt = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *inputs)
+    features = array_to_vector(F.array(*inputs).cast("array<double>"))
+    weighted = dealt.sortWithinPartitions("label", *inputs).withColumn("features", features)
     model = LogisticRegression(weightCol="count", regParam=REGULARISATION).fit(weighted)
-    terms = " + ".join(f"double({float(weight)!r}) * {column}" for weight, column in zip(model.coefficients, inputs))
-    return F.expr(f"1 / (1 + exp(-(double({model.intercept!r}) + {terms})))")
+    # Tasks report their sums in any order. Rounding hides the last bits, which depend on it.
+    intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    terms = " + ".join(f"double({weight!r}) * {column}" for weight, column in zip(weights, inputs))
+    return F.expr(f"1 / (1 + exp(-(double({intercept!r}) + {terms})))")
