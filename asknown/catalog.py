@@ -31,7 +31,8 @@ JOBS: dict[str, Job] = {
 def parameters(job: Job) -> dict[str, Any]:
     """The parameters of a job that can be given as text, with their defaults."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    return {name: value for name, value in defaults.items() if isinstance(value, date | int | float | tuple | None)}
+    plain = date | int | float | str | tuple | None
+    return {name: value for name, value in defaults.items() if isinstance(value, plain)}
 
 
 def parse_arguments(job: Job, texts: Mapping[str, str]) -> dict[str, Any]:

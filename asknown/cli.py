@@ -6,30 +6,34 @@ The exit status is 1 if a check fails, and 2 if a request is refused.
 from __future__ import annotations
 
 import logging
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asknown import catalog
 from asknown.days import as_day
 from asknown.plans.ingest import ingest_lines
-from asknown.plans.repairs import drift
-from asknown.plans.warehouse import ClosedDayError, Warehouse
-from asknown.quality.gate import run_gate
+from asknown.plans.repairs import adopt_history, correct_forward, drift, recover
+from asknown.plans.warehouse import ClosedDayError, ReopenedDaysError, Warehouse
+from asknown.quality.gate import batch_figures, run_gate
 from asknown.quality.gated_load import load_if_sound
 from asknown.quality.invariants import verify_invariants
 from asknown.quality.verdict import Verdict
 from asknown.reports import listings, revisions
-from asknown.reports.views import publish_in_catalog, publish_views, run_saved_report, run_sql
+from asknown.reports.views import Parameter, publish_in_catalog, publish_views, run_saved_report, run_sql, saved_reports
 from asknown.rules import DEFAULT_RULES, ITEM_LINKS, Rules
 from asknown.session import build_session
 from asknown.sources.files import ConcurrentWriteError, ForeignFolderError
 from asknown.sources.layout import Layout
-from asknown.sources.schemas import LANDING_LINES
-from asknown.sources.tables import Feeds, read_table
+from asknown.sources.schemas import HISTORY, LANDING_LINES
+from asknown.sources.tables import Feeds, read_files, read_table
 from asknown.streaming.history import HistoryLoad
 from asknown.streaming.jobs import STREAMS
 
@@ -46,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("asknown").setLevel(logging.INFO)
     try:
         return options.command(spark or build_session(), options)
-    except (ClosedDayError, ConcurrentWriteError, ForeignFolderError, ValueError) as refusal:
+    except (ClosedDayError, ConcurrentWriteError, ForeignFolderError, ReopenedDaysError, ValueError) as refusal:
         print(f"asknown: {refusal}", file=sys.stderr)
         return 2
 
@@ -62,15 +66,20 @@ def load(spark: SparkSession, options: Namespace) -> int:
     """Load the feeds into a warehouse. With no day given, load all days that are not loaded yet."""
     feeds = Feeds.read(spark, options.data)
     rules = _rules(options, Warehouse(spark, options.warehouse).rules)
-    warehouse = Warehouse(spark, options.warehouse, rules, options.append_only, _layout(options))
+    warehouse = Warehouse(spark, options.warehouse, rules, _layout(options))
+    if options.keep_feeds:
+        warehouse.receive(feeds)
+        feeds = warehouse.feeds()
     if options.gated_day:
-        verdict, published = load_if_sound(warehouse, feeds, options.gated_day)
+        verdict, published = load_if_sound(warehouse, feeds, options.gated_day, options.quarantine)
         print(published or "nothing was published")
         return _announce(verdict)
     if options.reset:
         print(warehouse.replay_all(feeds))
     elif options.replay_from:
         print(warehouse.replay_from(feeds, options.replay_from))
+    elif options.recover:
+        recover(warehouse, feeds).groupBy("action").agg(F.count("*").alias("days"), F.min("batch_date")).show()
     elif options.day:
         print(warehouse.run_batch(feeds, options.day))
     else:
@@ -78,12 +87,30 @@ def load(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def expire(spark: SparkSession, options: Namespace) -> int:
+    """Fold a warehouse's state up to a day, so that earlier feed days and state layers are no longer needed."""
+    warehouse = _loaded_warehouse(spark, options)
+    warehouse.expire(Feeds.read(spark, options.data) if options.data else warehouse.feeds(), options.keep_from)
+    return _list_obsolete(warehouse.obsolete_folders())
+
+
+def correct(spark: SparkSession, options: Namespace) -> int:
+    """Append the versions that bring a history from elsewhere in line with the feeds, leaving closed days alone."""
+    if options.adopt:
+        adopt_history(read_files(spark, [options.adopt], HISTORY.schema), options.into)
+    return _deliver(correct_forward(options.into, Feeds.read(spark, options.data), _rules(options)), options)
+
+
 def status(spark: SparkSession, options: Namespace) -> int:
     """Show how far a warehouse is loaded, its latest batches, and the folders that it no longer needs."""
     warehouse = _loaded_warehouse(spark, options)
-    print(f"loaded through {warehouse.progress().loaded_through}")
-    for folder in warehouse.obsolete_folders():
-        print(f"obsolete: {folder}")
+    progress = warehouse.progress()
+    print(f"loaded through {progress.loaded_through}")
+    if progress.reopened_through:
+        print(f"reopened through {progress.reopened_through}; load again to finish")
+    if progress.replayable_from:
+        print(f"replayable from {progress.replayable_from}")
+    _list_obsolete(warehouse.obsolete_folders())
     return _deliver(warehouse.batch_log().orderBy("batch_date", ascending=False), options)
 
 
@@ -107,15 +134,22 @@ def report(spark: SparkSession, options: Namespace) -> int:
 
 
 def sql(spark: SparkSession, options: Namespace) -> int:
-    """Run a SQL file on the two views of a warehouse, with days for its named parameters."""
+    """Run a saved report, or a SQL file, on the two views of a warehouse, with values for its named parameters."""
     publish_views(_loaded_warehouse(spark, options).history())
-    return _deliver(run_sql(spark, options.file.read_text(), **dict(options.set)), options)
+    values = {name: _typed(text) for name, text in options.set}
+    if options.statement in saved_reports():
+        return _deliver(run_saved_report(spark, options.statement, **values), options)
+    return _deliver(run_sql(spark, Path(options.statement).read_text(), **values), options)
 
 
 def gate(spark: SparkSession, options: Namespace) -> int:
     """Run the quality gate on a warehouse."""
     warehouse = _loaded_warehouse(spark, options)
-    return _announce(run_gate(warehouse.history(), options.day or warehouse.progress().loaded_through))
+    history, day = warehouse.history(), options.day or warehouse.progress().loaded_through
+    for batch in batch_figures(history, day).collect():
+        share = batch.restatements / batch.versions
+        print(f"{day}: {batch.versions} versions against a daily mean of {batch.baseline:.1f}; {share:.0%} restated")
+    return _announce(run_gate(history, day))
 
 
 def audit(spark: SparkSession, options: Namespace) -> int:
@@ -139,6 +173,8 @@ def stream(spark: SparkSession, options: Namespace) -> int:
         job.rules = _rules(options, job.warehouse.rules)
     elif options.item_link or options.cancelled_statuses:
         raise ValueError("only the history stream takes rules")
+    if options.compact:
+        return _list_obsolete(job.compact())
     if options.every:
         job.start(processingTime=options.every)
         spark.streams.awaitAnyTermination()
@@ -159,6 +195,12 @@ def _list_jobs() -> int:
     return 0
 
 
+def _list_obsolete(folders: Sequence[str]) -> int:
+    for folder in folders:
+        print(f"obsolete: {folder}")
+    return 0
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> int:
     if options.output:
         rows.write.parquet(options.output)
@@ -176,8 +218,10 @@ def _announce(verdict: Verdict) -> int:
 
 def _rules(options: Namespace, standing: Rules = DEFAULT_RULES) -> Rules:
     """The standing rules, changed by those that were given."""
-    statuses = options.cancelled_statuses or standing.cancelled_statuses
-    return Rules(options.item_link or standing.item_link, tuple(statuses))
+    item_link = options.item_link or standing.item_link
+    if options.cancelled_statuses:
+        return Rules(item_link, tuple(options.cancelled_statuses))
+    return replace(standing, item_link=item_link)
 
 
 def _layout(options: Namespace) -> Layout | None:
@@ -187,7 +231,7 @@ def _layout(options: Namespace) -> Layout | None:
 def _loaded_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     """A mistyped path would otherwise read as an empty history, which passes every check."""
     warehouse = Warehouse(spark, options.warehouse)
-    if warehouse.progress().loaded_through is None:
+    if warehouse.progress().published_through is None:
         raise ValueError(f"nothing has been loaded into {options.warehouse}")
     return warehouse
 
@@ -197,6 +241,14 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _typed(text: str) -> Parameter:
+    """A value as the date or number that it spells, or else as text. Single quotes around it make it text."""
+    for pattern, parse in ((r"\d{4}-\d\d-\d\d", as_day), (r"-?\d+", int), (r"-?\d+\.\d+", Decimal)):
+        if re.fullmatch(pattern, text):
+            return parse(text)
+    return text[1:-1] if re.fullmatch("'.*'", text) else text
+
+
 def _parser() -> ArgumentParser:
     data, warehouse, rules, layout, values, output = (ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder with the input tables")
@@ -220,13 +272,23 @@ def _parser() -> ArgumentParser:
     add(ingest, data).add_argument("--into", required=True, help="data folder whose feeds are replaced")
 
     loading = add(load, data, warehouse, rules, layout)
-    loading.add_argument("--append-only", action="store_true", help="forbid rewriting closed days from now on")
+    loading.add_argument("--keep-feeds", action="store_true", help="load from a copy of the feeds in the warehouse")
+    loading.add_argument("--quarantine", metavar="FOLDER", help="pass the gate by publishing there without offenders")
     days = loading.add_mutually_exclusive_group()
     days.add_argument("--day", type=as_day, help="run, or run again, the batch of this ingestion day")
     days.add_argument("--gated-day", type=as_day, metavar="DAY", help="publish this day only if it passes the gate")
     days.add_argument("--replay-from", type=as_day, metavar="DAY", help="reprocess this day and all later ones")
+    days.add_argument("--recover", action="store_true", help="replay from the first closed day that has changed")
     days.add_argument("--reset", action="store_true", help="start afresh and replay all days")
 
+    expiring = add(expire, warehouse)
+    expiring.add_argument("--keep-from", type=as_day, required=True, metavar="DAY", help="first day to keep replayable")
+    expiring.add_argument("--data", help="folder with the feeds, unless the warehouse keeps its own copy")
+
+    correcting = add(correct, data, rules, output)
+    correcting.add_argument("--into", required=True, help="folder of the adopted history")
+    correcting.add_argument("--adopt", metavar="TABLE", help="the history to take over first")
+
     add(status, warehouse, output)
     add(publish, warehouse).add_argument("--database", required=True, help="a database for this warehouse alone")
 
@@ -235,7 +297,7 @@ def _parser() -> ArgumentParser:
     reporting.add_argument("--as-of", type=as_day, metavar="DAY", help="use only what was known on this day")
     reporting.add_argument("--close", type=as_day, metavar="DAY", help="the close that restatements are measured from")
 
-    add(sql, warehouse, values, output).add_argument("file", type=Path)
+    add(sql, warehouse, values, output).add_argument("statement", help=f"a file, or {', '.join(saved_reports())}")
     add(gate, warehouse).add_argument("--day", type=as_day, help="day of the batch; by default the last loaded one")
     add(audit, data, warehouse, rules)
 
@@ -248,6 +310,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--into", required=True, help="folder for the stream's tables and checkpoints")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 minutes', say")
+    streaming.add_argument("--compact", action="store_true", help="fold the tables of the stopped stream instead")
     streaming.add_argument("--files-per-batch", type=int, help="most files that a batch takes from each table")
 
     add(run, data, values, output).add_argument("job", choices=catalog.JOBS, metavar="JOB")

@@ -14,6 +14,7 @@ BATCH_DAY = date(2023, 8, 10)
 AUGUST_CLOSE = date(2023, 8, 31)
 WITHDRAWN_DAY = date(2023, 9, 18)
 SEPTEMBER_CLOSE = date(2023, 9, 30)
+FIRST_RETAINED_DAY = date(2023, 10, 1)
 NOVEMBER_CLOSE = date(2023, 11, 30)
 YEAR_CLOSE = date(2023, 12, 31)
 

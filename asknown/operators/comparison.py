@@ -7,9 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from asknown.functions.scalars import labels_where
 from asknown.sources.schemas import HISTORY, TEXTS, VERSION_COLUMNS
 from asknown.sources.tables import union_all
 
+VERSION_KEY = ["purchase_id", "transaction_date"]
+
 # The columns that a fingerprint covers: a version's identity and its business content.
 FINGERPRINTED_COLUMNS = (
     "purchase_id",
@@ -48,14 +51,10 @@ def row_digest(columns: Iterable[str]) -> str:
 
 def history_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per purchase and ingestion day at which a version was REMOVED, ADDED or CHANGED."""
-    key = ["purchase_id", "transaction_date"]
     version = f"struct(version_number, payload_hash, {row_digest(VERSION_COLUMNS)} AS digest)"
-    pairs = before.selectExpr(*key, f"{version} AS before").join(
-        after.selectExpr(*key, f"{version} AS after"), key, "full"
-    )
-    return pairs.where("NOT before <=> after").selectExpr(
-        *key,
-        "CASE WHEN after IS NULL THEN 'REMOVED' WHEN before IS NULL THEN 'ADDED' ELSE 'CHANGED' END AS outcome",
+    return _differing_pairs(before, after, version).selectExpr(
+        *VERSION_KEY,
+        "outcome",
         "before.version_number AS version_before",
         "after.version_number AS version_after",
         "before.payload_hash AS hash_before",
@@ -63,6 +62,26 @@ def history_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def drifted_versions(stored: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Like `history_differences`, but only in the fingerprinted columns, and naming those that differ."""
+    changed = labels_where({name: f"NOT before.{name} <=> after.{name}" for name in FINGERPRINTED_COLUMNS})
+    return _differing_pairs(stored, replayed, f"struct({', '.join(FINGERPRINTED_COLUMNS)})").selectExpr(
+        *VERSION_KEY,
+        "outcome",
+        f"IF(outcome = 'CHANGED', {changed}, array()) AS changed_columns",
+        "before.version_number AS stored_version",
+        "after.version_number AS replayed_version",
+        "before.gmv_amount AS stored_gmv",
+        "after.gmv_amount AS replayed_gmv",
+    )
+
+
+def revised_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions that are new or different `after`. Of one that is gone, only the purchase and day are not null."""
+    content = [name for name in VERSION_COLUMNS if name not in VERSION_KEY]
+    return _differing_pairs(before, after, f"struct({', '.join(content)})").select(*VERSION_KEY, "after.*")
+
+
 def fingerprints(history: DataFrame) -> DataFrame:
     """A fingerprint for each ingestion day and, under the scope ALL, for the whole history.
 
@@ -90,3 +109,11 @@ def fingerprints(history: DataFrame) -> DataFrame:
         F.expr("sum(purchases) AS purchases"),
         F.expr("sha2(concat_ws(':', sum(row_count), sum(hash_a), sum(hash_b)), 256) AS fingerprint"),
     )
+
+
+def _differing_pairs(before: DataFrame, after: DataFrame, compared: str) -> DataFrame:
+    pairs = before.selectExpr(*VERSION_KEY, f"{compared} AS before").join(
+        after.selectExpr(*VERSION_KEY, f"{compared} AS after"), VERSION_KEY, "full"
+    )
+    outcome = "CASE WHEN after IS NULL THEN 'REMOVED' WHEN before IS NULL THEN 'ADDED' ELSE 'CHANGED' END AS outcome"
+    return pairs.where("NOT before <=> after").selectExpr("*", outcome)

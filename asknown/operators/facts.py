@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.functions.scalars import is_one_of, labels_where, or_zero, text_literal
+from asknown.functions.scalars import date_literal, is_one_of, labels_where, or_zero, text_literal
 from asknown.operators.compaction import newest_side_by_side
 from asknown.operators.timeline import parts_of, purchase_days, trimmed
 from asknown.rules import DEFAULT_RULES, UNKNOWN_SUBSIDIARY, Rules
@@ -52,7 +53,8 @@ def current_facts(feeds: Feeds, rules: Rules = DEFAULT_RULES, **more_feeds: Data
         raise ValueError("current facts link items by purchase; for shared items, take the latest daily facts")
     parts = parts_of(feeds)
     newest = newest_side_by_side({**parts, **more_feeds}).where("header IS NOT NULL")
-    return _fact_rows(newest.withColumns({part: trimmed(part) for part in parts}), rules, *more_feeds)
+    present_rules = replace(rules, former_statuses=())
+    return _fact_rows(newest.withColumns({part: trimmed(part) for part in parts}), present_rules, *more_feeds)
 
 
 def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -60,13 +62,18 @@ def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
 
     A purchase counts, on its release date, if it is released and has a status that doesn't void it.
     Any other purchase has the amount 0, so that GMV is a plain sum that needs no filter.
+    Rules that have changed over time go by the row's `transaction_date`.
     """
-    voided = is_one_of("purchase_status", rules.cancelled_statuses)
+    voided, voiding_statuses = is_one_of("purchase_status", rules.cancelled_statuses), set(rules.cancelled_statuses)
+    for last_day, statuses in reversed(rules.former_statuses):
+        voided_then = is_one_of("purchase_status", statuses)
+        voided = f"IF(transaction_date <= {date_literal(last_day)}, {voided_then}, {voided})"
+        voiding_statuses.update(statuses)
     counts = f"release_date IS NOT NULL AND purchase_status IS NOT NULL AND NOT {voided}"
     # The few statuses are put in upper case here: Spark's `upper` takes seconds to start on each executor.
     voiding_reasons = " ".join(
-        f"WHEN purchase_status = {text_literal(status)} THEN {text_literal(status.upper())}"
-        for status in rules.cancelled_statuses
+        f"WHEN purchase_status = {text_literal(status)} AND {voided} THEN {text_literal(status.upper())}"
+        for status in sorted(voiding_statuses)
     )
     lacks_item, lacks_extra_info = "src_product_item_event_ts IS NULL", "src_extra_info_event_ts IS NULL"
     derived = {

@@ -46,7 +46,7 @@ def purchase_days(feeds: Feeds, rules: Rules, first_day: date | None = None) ->
     The structs `header`, `item` and `extra` hold the newest events ingested by the end of that day.
     """
     if rules.shares_items:
-        days = _days_with_shared_items(feeds, first_day)
+        days = _days_with_shared_items(feeds, rules, first_day)
     else:
         days = day_end_states(parts_of(feeds), "purchase_id", first_day).where("header IS NOT NULL")
     return ingested(days, first_day)
@@ -69,7 +69,7 @@ def _next_day(key: str) -> Column:
     return F.coalesce(F.lead("transaction_date").over(by_day(key)), F.expr(f"{date_literal(date.max)} + 1"))
 
 
-def _days_with_shared_items(feeds: Feeds, first_day: date | None) -> DataFrame:
+def _days_with_shared_items(feeds: Feeds, rules: Rules, first_day: date | None) -> DataFrame:
     """Overlay each purchase's spans with the spans of the item that it holds.
 
     A span meets the item state in force on its first day, and every change of the item inside it.
@@ -79,7 +79,7 @@ def _days_with_shared_items(feeds: Feeds, first_day: date | None) -> DataFrame:
     holdings = item_holdings({"header": feeds.purchase, "extra": feeds.purchase_extra_info}, first_day)
     overlaid = salted_join(
         holdings,
-        _item_spans(feeds.product_item, first_day),
+        _item_spans(feeds.product_item, rules, first_day),
         HotKeys.of(feeds.purchase, "prod_item_id"),
         "left",
         "item_from < held_until AND item_until > transaction_date AND (item_from <= transaction_date OR is_news)",
@@ -95,10 +95,10 @@ def _days_with_shared_items(feeds: Feeds, first_day: date | None) -> DataFrame:
     )
 
 
-def _item_spans(items: DataFrame, first_day: date | None) -> DataFrame:
-    """Item states as spans. `is_news` marks a change of content, and an item's first day in the range.
+def _item_spans(items: DataFrame, rules: Rules, first_day: date | None) -> DataFrame:
+    """Item states as spans. `is_news` marks a change of content, and an item's first day in the range or under a rule.
 
-    That first day counts even as a resend, because the holders' stored versions may follow older rules.
+    Such a first day counts even as a resend, because the holders' earlier versions may follow older rules.
     """
     in_order = by_day("prod_item_id")
     states = day_end_states({"item": items}, "prod_item_id", first_day).withColumns(
@@ -109,6 +109,8 @@ def _item_spans(items: DataFrame, first_day: date | None) -> DataFrame:
         }
     )
     opens_range = f"day_before IS NULL OR day_before < {date_literal(first_day or date.min)}"
+    for last_day, _ in rules.former_statuses:
+        opens_range += f" OR {date_literal(last_day)} BETWEEN day_before AND transaction_date - 1"
     return states.selectExpr(
         "prod_item_id",
         "transaction_date AS item_from",

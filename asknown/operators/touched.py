@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asknown.operators.compaction import by_day
 from asknown.operators.skew import HotKeys, KeySet, salted_join
 from asknown.operators.timeline import item_holdings
 from asknown.rules import Rules
-from asknown.session import run_together
 from asknown.sources.schemas import FEED_TABLES
 from asknown.sources.tables import Feeds, materialize, union_all
 
@@ -19,8 +18,7 @@ _TOUCH = ("transaction_date", "purchase_id")
 def daily_volumes(feeds: Feeds) -> DataFrame:
     """One row per ingestion day with events, and a column per feed that counts its rows."""
     days = feeds.each(lambda events: events.select("transaction_date")).stacked()
-    counts = (F.expr(f"count_if(feed = '{feed}') AS {feed}") for feed in FEED_TABLES)
-    return days.groupBy("transaction_date").agg(*counts)
+    return days.groupBy("transaction_date").agg(*_rows_per_feed())
 
 
 def event_days(feeds: Feeds) -> DataFrame:
@@ -81,29 +79,34 @@ def touched_purchases_via_items(feeds: Feeds) -> DataFrame:
     )
 
 
-def touched_per_day(feeds: Feeds) -> DataFrame:
-    """One row per ingestion day with events, counting the distinct purchases that they name."""
-    touches = union_all(events.select(*_TOUCH) for events in feeds)
-    return touches.groupBy("transaction_date").agg(F.expr("count(DISTINCT purchase_id) AS touched_purchases"))
+def daily_intake(feeds: Feeds) -> DataFrame:
+    """`daily_volumes`, with the distinct purchases that each day's events name."""
+    touches = feeds.each(lambda events: events.select(*_TOUCH)).stacked()
+    purchases = F.expr("count(DISTINCT purchase_id) AS touched_purchases")
+    return touches.groupBy("transaction_date").agg(purchases, *_rows_per_feed())
+
+
+def item_holders(headers: DataFrame) -> DataFrame:
+    """Every pair of an item and a purchase that some header ties together."""
+    return headers.select("prod_item_id", "purchase_id").dropna().distinct()
 
 
-def narrow_to_touched(earlier: Feeds, history: DataFrame, fresh: Feeds, rules: Rules) -> tuple[Feeds, DataFrame]:
-    """Cut the earlier events and the history down to what is needed to load some fresh events.
+def touched_events(earlier: Feeds, holders: DataFrame, fresh: Feeds, rules: Rules) -> tuple[KeySet, Feeds]:
+    """The purchases that some fresh events may touch, and those of the earlier events that bear on them.
 
-    A daily batch then shuffles only the purchases it touches. If the fresh events outnumber the
-    earlier ones, there is little to gain, and both are returned whole.
+    `holders` are the `item_holders` of the earlier events. They are read only if items are shared.
     """
-    earlier_events, fresh_events = run_together(history.sparkSession, earlier.event_count, fresh.event_count)
-    if earlier_events < fresh_events:
-        return earlier, history
     if not rules.shares_items:
-        purchases = KeySet.of("purchase_id", *fresh, at_most=fresh_events)
-        return earlier.each(purchases.select), purchases.select(history)
+        purchases = KeySet.of("purchase_id", *fresh, at_most=fresh.event_count())
+        return purchases, earlier.each(purchases.select)
 
-    holders = KeySet.of("prod_item_id", fresh.product_item, at_most=fresh_events).select(earlier.purchase)
-    touched = union_all(rows.select("purchase_id") for rows in (fresh.purchase, fresh.purchase_extra_info, holders))
+    reached = KeySet.of("prod_item_id", fresh.product_item).select(holders)
+    touched = union_all(rows.select("purchase_id") for rows in (fresh.purchase, fresh.purchase_extra_info, reached))
     purchases = KeySet.of("purchase_id", materialize(touched.distinct()))
     headers = materialize(purchases.select(earlier.purchase))
     items = KeySet.of("prod_item_id", fresh.purchase, headers)
-    needed = Feeds(headers, items.select(earlier.product_item), purchases.select(earlier.purchase_extra_info))
-    return needed, purchases.select(history)
+    return purchases, Feeds(headers, items.select(earlier.product_item), purchases.select(earlier.purchase_extra_info))
+
+
+def _rows_per_feed() -> list[Column]:
+    return [F.expr(f"count_if(feed = '{feed}') AS {feed}") for feed in FEED_TABLES]

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.identity import has_ambiguous_payload, identifiers, payload_hash
-from asknown.functions.scalars import labels_where
+from asknown.functions.scalars import date_literal, labels_where
 from asknown.operators.compaction import by_day
 from asknown.operators.facts import EVENT_TIMES, apply_rules, daily_facts
-from asknown.rules import DEFAULT_RULES, FIELD_LABELS, SOURCE_FIELDS, UNKNOWN_SUBSIDIARY, Rules
+from asknown.rules import DEFAULT_RULES, FIELD_LABELS, HASHED_FIELDS, SOURCE_FIELDS, UNKNOWN_SUBSIDIARY, Rules
 from asknown.sources.schemas import VERSION_COLUMNS
 from asknown.sources.tables import Feeds
 
-_CONTENT = f"struct({', '.join(SOURCE_FIELDS)})"
+# The payload hash follows from these fields, under whichever rules.
+CONTENT_FIELDS = (*SOURCE_FIELDS, "is_gmv_eligible")
+
+_CONTENT = f"struct({', '.join(CONTENT_FIELDS)})"
+_LATEST_STORED = (
+    "purchase_id",
+    "version_number AS stored_number",
+    "payload_hash AS stored_hash",
+    f"{_CONTENT} AS stored_content",
+    "array_size(missing_components) AS stored_missing",
+)
 
 
 def version_history(feeds: Feeds, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -68,13 +80,7 @@ def find_changes(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame
         "missed": F.lag("missing").over(in_order),
     }
     if stored is not None:
-        latest = stored.selectExpr(
-            "purchase_id",
-            "version_number AS stored_number",
-            "payload_hash AS stored_hash",
-            f"{_CONTENT} AS stored_content",
-            "array_size(missing_components) AS stored_missing",
-        )
+        latest = stored.selectExpr(*_LATEST_STORED)
         is_stored_already = f"is_first AND stored_hash IS NOT NULL AND stored_hash = {payload_hash()}"
         changes = changes.join(latest, "purchase_id", "left").where(f"NOT ({is_stored_already})")
         numbering = {
@@ -82,7 +88,48 @@ def find_changes(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame
             "previous": F.coalesce(numbering["previous"], "stored_content"),
             "missed": F.coalesce(numbering["missed"], "stored_missing"),
         }
-    return changes.withColumns(numbering).selectExpr(
+    return _explained(changes.withColumns(numbering))
+
+
+def find_corrections(facts: DataFrame, stored: DataFrame, day: date) -> DataFrame:
+    """Changes, dated `day`, that take each purchase from its latest stored version to its one fact row.
+
+    A stored row may have been edited after it was hashed, so its values are compared as well as its hash.
+    """
+    values = f"struct({', '.join(HASHED_FIELDS)})"
+    pairs = facts.join(stored.selectExpr(*_LATEST_STORED, f"{values} AS stored_values"), "purchase_id", "left")
+    return _explained(
+        pairs.where(f"NOT (stored_values <=> {values} AND stored_hash <=> {payload_hash()})").selectExpr(
+            "*",
+            f"{date_literal(day)} AS transaction_date",
+            "nvl(stored_number, 0) + 1 AS version_number",
+            f"{_CONTENT} AS content",
+            "stored_content AS previous",
+            "array_size(missing_components) AS missing",
+            "stored_missing AS missed",
+        )
+    )
+
+
+def as_versions(changes: DataFrame, rules: Rules) -> DataFrame:
+    """Complete the result of `find_changes` to history rows, apart from the wall-clock columns."""
+    derived = identifiers()
+    return apply_rules(changes, rules).selectExpr(
+        *(f"{derived[column]} AS {column}" if column in derived else column for column in VERSION_COLUMNS)
+    )
+
+
+def stamped(versions: DataFrame) -> DataFrame:
+    """Add the wall-clock columns, for versions that are about to be written."""
+    now = datetime.now(timezone.utc)
+    return versions.selectExpr(
+        "*", f"{date_literal(now.date())} AS processing_date", f"TIMESTAMP '{now.isoformat()}' AS inserted_at"
+    )
+
+
+def _explained(changes: DataFrame) -> DataFrame:
+    """Type and label each change by how its `content` and `missing` differ from `previous` and `missed`."""
+    return changes.selectExpr(
         "purchase_id",
         "transaction_date",
         "version_number",
@@ -96,18 +143,10 @@ def find_changes(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame
     )
 
 
-def as_versions(changes: DataFrame, rules: Rules) -> DataFrame:
-    """Complete the result of `find_changes` to history rows, apart from the wall-clock columns."""
-    derived = identifiers()
-    return apply_rules(changes, rules).selectExpr(
-        *(f"{derived[column]} AS {column}" if column in derived else column for column in VERSION_COLUMNS)
-    )
-
-
 def _without_repeats(facts: DataFrame) -> DataFrame:
     """Drop the fact rows that have the payload hash of the row before.
 
-    Under one set of rules the hash follows from the source fields, so these are compared instead.
+    The hash follows from the content fields, so these are compared instead.
     Only the rare rows whose hash could also come from other values are hashed here.
     """
     compared = facts.selectExpr(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,9 +11,11 @@ from pyspark.sql import functions as F
 
 from asknown.functions.identity import batch_id
 from asknown.functions.scalars import date_literal
+from asknown.operators.touched import daily_volumes
 from asknown.plans.progress import Progress
-from asknown.sources.schemas import BIGINT, DATE, TEXT, schema_of
-from asknown.sources.tables import from_records, no_rows, read_files
+from asknown.session import run_together
+from asknown.sources.schemas import BIGINT, DATE, FEED_TABLES, TEXT, schema_of
+from asknown.sources.tables import Feeds, from_records, ingested, no_rows, read_files
 
 LOG_FOLDER = "batch_log"
 
@@ -25,17 +26,22 @@ _VERSION_COUNTS = {
     "late_arrivals": "version_type = 'LATE_ARRIVAL'",
     "restatements": "version_type = 'RESTATEMENT'",
 }
-_SCHEMA = schema_of(batch_date=DATE, batch_id=TEXT, touched_purchases=BIGINT, **dict.fromkeys(_VERSION_COUNTS, BIGINT))
 
-VersionCounts = dict[date, dict[str, int]]
+# The last columns count the rows that were loaded from each feed.
+_COUNTS = ("touched_purchases", *_VERSION_COUNTS, *FEED_TABLES)
+_SCHEMA = schema_of(batch_date=DATE, batch_id=TEXT, **dict.fromkeys(_COUNTS, BIGINT))
 
+DailyCounts = dict[date, dict[str, int]]
 
-def count_versions(history: DataFrame, counted: str) -> VersionCounts:
-    """For every day of a history, the counts of those of its versions that meet a condition."""
-    tally = history.groupBy("transaction_date").agg(
-        *(F.expr(f"count_if({counted} AND {kind})") for kind in _VERSION_COUNTS.values())
-    )
-    return {day: dict(zip(_VERSION_COUNTS, figures)) for day, *figures in tally.collect()}
+
+def by_first_column(days: DataFrame) -> DailyCounts:
+    """Fetch a table of one row per day."""
+    return {day: dict(zip(days.columns[1:], figures)) for day, *figures in days.collect()}
+
+
+def count_versions(versions: DataFrame) -> DailyCounts:
+    counts = (F.expr(f"count_if({kind}) AS {name}") for name, kind in _VERSION_COUNTS.items())
+    return by_first_column(versions.groupBy("transaction_date").agg(*counts))
 
 
 @dataclass(frozen=True)
@@ -47,19 +53,37 @@ class BatchLog:
     file_format: str
 
     def read(self, progress: Progress) -> DataFrame:
-        if progress.loaded_through is None:
+        if not (progress.loaded_through and progress.batch_log):
             return no_rows(self.spark, _SCHEMA)
         log = read_files(self.spark, [f"{self.root}/{progress.batch_log}"], _SCHEMA, self.file_format)
         return log.where(f"batch_date <= {date_literal(progress.loaded_through)}")
 
-    def extend(self, progress: Progress, touched: Mapping[date, int], counts: VersionCounts) -> str:
-        """Write an edition with a further row for each day in `touched`, and return its folder."""
+    def extend(self, progress: Progress, intake: DailyCounts, versions: DailyCounts) -> str:
+        """Write an edition with a further row for each day in `intake`, and return its folder."""
         nothing = dict.fromkeys(_VERSION_COUNTS, 0)
-        entries = [
-            {"batch_date": day, "touched_purchases": purchases, **counts.get(day, nothing)}
-            for day, purchases in sorted(touched.items())
-        ]
+        entries = [{"batch_date": day, **intake[day], **versions.get(day, nothing)} for day in sorted(intake)]
         added = from_records(self.spark, entries, _SCHEMA).withColumn("batch_id", F.expr(batch_id("batch_date")))
         folder = f"{LOG_FOLDER}/{uuid.uuid4().hex}"
         self.read(progress).union(added).coalesce(1).write.save(f"{self.root}/{folder}", self.file_format)
         return folder
+
+    def first_changed_day(self, progress: Progress, feeds: Feeds, needed_from: date = date.max) -> date | None:
+        """The earliest closed day on which a feed now has more or fewer rows than were loaded. Rows are only counted.
+
+        A feed may have shed its oldest days, so those before its first one count only from `needed_from` on.
+        """
+        if progress.loaded_through is None:
+            return None
+        closed = feeds.ingested(progress.replayable_from, progress.loaded_through)
+        logged = self.read(progress).selectExpr("batch_date AS transaction_date", *FEED_TABLES)
+        loaded, present = run_together(
+            self.spark,
+            lambda: by_first_column(ingested(logged, progress.replayable_from)),
+            lambda: by_first_column(daily_volumes(closed)),
+        )
+        changed = []
+        for feed in FEED_TABLES:
+            then, now = ({(day, rows[feed]) for day, rows in side.items() if rows[feed]} for side in (loaded, present))
+            kept_from = min([needed_from, *(day for day, _ in now)])
+            changed += [day for day, _ in then ^ now if day >= kept_from]
+        return min(changed, default=None)

@@ -13,6 +13,7 @@ from asknown.functions.scalars import date_literal, differ, total
 from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import GMV_FIELDS, then_and_now
 from asknown.sources.keyed_table import KeyedTable
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from asknown.sources.tables import ingested, union_all
 
@@ -27,14 +28,15 @@ class DailyGmvTable:
     """GMV and purchases per business day and subsidiary. A refresh writes only the groups that it alters."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _STORED, _GROUP)
+        # The table has a few rows per calendar day, whatever the volume.
+        self.table = KeyedTable(spark, path, _STORED, _GROUP, Layout(buckets=1))
 
     @property
     def progress(self) -> dict[str, Any]:
-        return self._table.progress
+        return self.table.progress
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr(*_GROUP, "IF(valued > 0, amount, NULL) AS gmv", "purchases")
+        return self.table.read().selectExpr(*_GROUP, "IF(valued > 0, amount, NULL) AS gmv", "purchases")
 
     def merge(self, history: DataFrame, last_day: date | None = None) -> DataFrame:
         """Take in the versions ingested since the last merge, up to `last_day`, and return the change set.
@@ -66,7 +68,7 @@ class DailyGmvTable:
             "true AS is_posting",
         )
         sums = (
-            union_all([self._table.read(), signed])
+            union_all([self.table.read(), signed])
             .groupBy(*_GROUP)
             .agg(
                 F.expr(f"{total('amount')} AS amount"),
@@ -75,7 +77,7 @@ class DailyGmvTable:
                 F.expr("bool_or(is_posting) AS is_affected"),
             )
         )
-        self._table.upsert(sums.where("is_affected"), progress, delete_where="purchases = 0")
+        self.table.upsert(sums.where("is_affected"), progress, delete_where="purchases = 0")
 
 
 def _change_set(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The part of a warehouse that spares a load from reading old events: each feed's newest event per key."""
+"""The part of a warehouse that spares a load from reading old events and old versions."""
 
 from __future__ import annotations
 
@@ -14,97 +14,98 @@ from pyspark.sql.types import StructType
 from asknown.days import ONE_DAY
 from asknown.operators.compaction import newest_events
 from asknown.operators.snapshots import latest_versions
+from asknown.operators.touched import item_holders
+from asknown.operators.versions import CONTENT_FIELDS
 from asknown.plans.progress import StateLayer
-from asknown.rules import SOURCE_FIELDS
+from asknown.rules import Rules
 from asknown.session import run_together
 from asknown.sources.day_table import DayTable
 from asknown.sources.layout import Layout
-from asknown.sources.schemas import FEED_TABLES, HISTORY, ITEMS, Table
+from asknown.sources.schemas import FEED_TABLES, HISTORY, ITEM_HOLDERS, ITEMS, Table
 from asknown.sources.tables import Feeds, table_path
 
 STATE_FOLDER = "state"
 
-# A load adds a state layer with just the keys it touched. After this many, it folds the earlier ones into one.
-MAX_STATE_LAYERS = 32
-
 # What a load needs to know about a purchase's latest version in order to continue from it.
-_CONTINUED = ("purchase_id", "version_number", "transaction_date", "payload_hash", "missing_components", *SOURCE_FIELDS)
-_LATEST_VERSIONS = Table("latest_versions", StructType([HISTORY.schema[column] for column in _CONTINUED]))
+_CONTINUED = ("purchase_id", "version_number", "transaction_date", "payload_hash", "missing_components")
+_LATEST_VERSIONS = Table("latest_versions", StructType([HISTORY.schema[name] for name in _CONTINUED + CONTENT_FIELDS]))
+
+
+@dataclass(frozen=True)
+class Knowledge:
+    """What is known at the end of a day. A key may have superseded rows beside its newest event or latest version."""
+
+    events: Feeds
+    holders: DataFrame
+    versions: DataFrame
 
 
 @dataclass(frozen=True)
 class FeedState:
     """Writes and reads the layers of the state. Which of them count is up to the progress record.
 
-    The history is partitioned by day and can't be bucketed as well without a flood of files. So with a
-    bucketed layout, each layer also holds a bucketed copy of the latest versions of its days.
+    A load adds one layer, for just the keys that it touched: each feed's newest event, each purchase's latest
+    version and, if items are shared, the purchases that hold each item. Every table is bucketed by the key that it is
+    looked up by. Each layer is also a point that a replay can start from.
     """
 
     spark: SparkSession
     root: str
-    item_link: str
+    rules: Rules
     layout: Layout
     history: DayTable
 
     def newest(self, events: Feeds) -> Feeds:
         return Feeds(*(newest_events(rows, self._key(table)) for rows, table in zip(events, FEED_TABLES.values())))
 
-    def read(self, layers: Sequence[StateLayer]) -> Feeds:
-        """The events in some layers. A key may occur once per layer; its newest event is its state."""
-        return Feeds(*(self._read(layers, table) for table in FEED_TABLES.values()))
-
-    def stored_versions(self, layers: Sequence[StateLayer]) -> DataFrame:
-        """Versions of the days that some layers cover, among them the latest of every purchase."""
-        if self.layout.buckets:
-            return self._read(layers, _LATEST_VERSIONS)
-        return self.history.read(last_day=layers[-1].through)
-
-    def merge(self, layers: Sequence[StateLayer], events: Feeds) -> tuple[Sequence[StateLayer], str]:
-        """Start a new layer with some events. Returns the layers to keep under it, and its folder.
-
-        The new events are never folded in, so that the latest load can be redone without old events.
-        """
-        if len(layers) >= MAX_STATE_LAYERS:
-            folded = self._write_events(self.read(layers))
-            if self.layout.buckets:
-                self._write(latest_versions(self.stored_versions(layers)), folded, _LATEST_VERSIONS)
-            layers = [StateLayer(folded, layers[-1].through)]
-        return layers, self._write_events(events)
-
-    def seal(self, folder: str, first_day: date | None, last_day: date) -> StateLayer:
-        """Finish a layer, once the history has the versions of its days."""
-        if self.layout.buckets:
-            self._write(latest_versions(self.history.read(first_day, last_day)), folder, _LATEST_VERSIONS)
-        return StateLayer(folder, last_day)
-
-    def as_of(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> Feeds:
-        """Events whose newest per key is the state at the end of a past day. Nothing is written."""
+    def read(self, layers: Sequence[StateLayer]) -> Knowledge:
+        return Knowledge(
+            Feeds(*(self._read(layers, table) for table in FEED_TABLES.values())),
+            self._read(layers if self.rules.shares_items else (), ITEM_HOLDERS),
+            self._read(layers, _LATEST_VERSIONS),
+        )
+
+    def as_of(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> Knowledge:
+        """What was known at the end of a past day. Only the days after the last layer before it are read."""
         kept, first_lacking_day = split_at(layers, day)
-        return self.read(kept).union(feeds.ingested(first_lacking_day, day))
+        stored, lacking = self.read(kept), feeds.ingested(first_lacking_day, day)
+        versions = self.history.read(first_lacking_day, day).select(*_LATEST_VERSIONS.schema.names)
+        holders = stored.holders.union(item_holders(lacking.purchase))
+        return Knowledge(stored.events.union(lacking), holders, stored.versions.union(versions))
 
     def rewind(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> tuple[StateLayer, ...]:
         """Layers that hold the state at the end of a past day."""
         kept, first_lacking_day = split_at(layers, day)
         if first_lacking_day and first_lacking_day > day:
             return kept
-        folder = self._write_events(feeds.ingested(first_lacking_day, day))
-        return (*kept, self.seal(folder, first_lacking_day, day))
+        lacking = feeds.ingested(first_lacking_day, day), self.history.read(first_lacking_day, day)
+        return (*kept, StateLayer(self.write_layer(*lacking), day))
+
+    def fold(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> tuple[StateLayer, ...]:
+        """The same state, with all that was known at the end of a past day in a single layer."""
+        known = self.as_of(layers, feeds, day)
+        folded = StateLayer(self.write_layer(known.events, known.versions), day)
+        return (folded, *(layer for layer in layers if layer.through > day))
 
-    def _write_events(self, events: Feeds) -> str:
+    def write_layer(self, events: Feeds, versions: DataFrame) -> str:
+        """Write what some events and versions come to, and return the new folder."""
         folder = f"{STATE_FOLDER}/{uuid.uuid4().hex}"
-        states = zip(self.newest(events), FEED_TABLES.values())
-        run_together(self.spark, *(partial(self._write, rows, folder, table) for rows, table in states))
+        newest = self.newest(events)
+        tables = [*zip(FEED_TABLES.values(), newest), (_LATEST_VERSIONS, latest_versions(versions))]
+        if self.rules.shares_items:
+            tables.append((ITEM_HOLDERS, item_holders(newest.purchase)))
+        run_together(self.spark, *(partial(self._write, rows, folder, table) for table, rows in tables))
         return folder
 
     def _write(self, rows: DataFrame, folder: str, table: Table) -> None:
-        self.layout.write(rows.selectExpr(*table.schema.names), self._path(folder, table), [self._key(table)])
+        self.layout.write(rows.selectExpr(*table.schema.names), self._path(folder, table), self._key(table))
 
     def _read(self, layers: Sequence[StateLayer], table: Table) -> DataFrame:
         paths = [self._path(layer.folder, table) for layer in layers]
-        return self.layout.read(self.spark, paths, table.schema, [self._key(table)])
+        return self.layout.read(self.spark, paths, table.schema, self._key(table))
 
     def _key(self, table: Table) -> str:
-        return self.item_link if table is ITEMS else "purchase_id"
+        return self.rules.item_link if table in (ITEMS, ITEM_HOLDERS) else "purchase_id"
 
     def _path(self, folder: str, table: Table) -> str:
         return table_path(f"{self.root}/{folder}", table, self.layout.file_format)

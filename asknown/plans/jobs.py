@@ -12,19 +12,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asknown.days import AUGUST_CLOSE, BATCH_DAY, MARCH_CLOSE, NOVEMBER_CLOSE, ONE_DAY, REPLAY_DAY, WITHDRAWN_DAY
+from asknown.days import (
+    AUGUST_CLOSE,
+    BATCH_DAY,
+    FIRST_RETAINED_DAY,
+    MARCH_CLOSE,
+    NOVEMBER_CLOSE,
+    ONE_DAY,
+    REPLAY_DAY,
+    WITHDRAWN_DAY,
+)
 from asknown.operators.compaction import deciding_events
 from asknown.plans.daily_table import DailyGmvTable
 from asknown.plans.ingest import ingest_lines, quarantine_lines
-from asknown.plans.repairs import withdraw_day
+from asknown.plans.repairs import adopt_history, correct_forward, withdraw_day
 from asknown.plans.state_table import StateTable
 from asknown.plans.warehouse import Warehouse
 from asknown.rules import DEFAULT_RULES, SHARED_ITEM_RULES, WIDER_CANCELLED_STATUSES, Rules
-from asknown.session import scratch_folder
+from asknown.session import discard_scratch, scratch_folder
 from asknown.sources.day_table import DayTable
 from asknown.sources.layout import Layout
-from asknown.sources.schemas import EXTRA_INFO, LANDING_LINES, PURCHASES, WALL_CLOCK_COLUMNS
-from asknown.sources.tables import Feeds, ingested, read_history, read_table
+from asknown.sources.schemas import EXTRA_INFO, FEED_TABLES, LANDING_LINES, PURCHASES, WALL_CLOCK_COLUMNS
+from asknown.sources.tables import Feeds, ingested, read_history, read_outlet, read_table
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +91,14 @@ def daily_batch_load_item_key(spark: SparkSession, data_dir: str, day: date = BA
     return _first_batch(_new_warehouse(spark, SHARED_ITEM_RULES), Feeds.read(spark, data_dir), day)
 
 
-def daily_batch_load_bucketed(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
-    """Run a day's batch on a warehouse with a bucket per core, and return the day's versions.
+def daily_batch_load_bucketed(
+    spark: SparkSession, data_dir: str, day: date = BATCH_DAY, buckets: int = 16
+) -> DataFrame:
+    """Run a day's batch on a warehouse with a chosen number of buckets, and return the day's versions.
 
-    This is the layout for very large warehouses. However many purchases a day touches, their state and
-    latest versions are found without shuffling the others and without reading the history.
+    The number can't be changed later, so this is how to try one before setting up a warehouse.
     """
-    layout = Layout(buckets=spark.sparkContext.defaultParallelism)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), layout=layout)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), layout=Layout(buckets=buckets))
     return _first_batch(warehouse, Feeds.read(spark, data_dir), day)
 
 
@@ -131,7 +140,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str, day: date = BATCH
 
     restarted = Warehouse(spark, stopped.root)
     restarted.catch_up(feeds)
-    return restarted.batch_log()
+    return restarted.batch_log().drop(*FEED_TABLES)
 
 
 def history_load_after_rule_change(
@@ -151,17 +160,33 @@ def history_load_after_rule_change(
     return _stored_versions(warehouse)
 
 
-def history_transactional_load(spark: SparkSession, data_dir: str, day: date = BATCH_DAY) -> DataFrame:
-    """Load an append-only warehouse in two atomic commits, up to a day and after it, and return its history.
+def history_forward_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the outlet's history, correct it by today's feeds, and return the versions that this appended.
 
-    Each commit makes a load's versions, state and log visible at once, and no later writer can rewrite
-    them.
+    Where a replay would change figures that have been reported, this leaves every closed day as it is and puts
+    the differences into one new day.
     """
-    feeds = Feeds.read(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), append_only=True)
-    for last_day in (day, None):
-        warehouse.commit(warehouse.stage(feeds, last_day))
-    return _stored_versions(warehouse)
+    stored, feeds = read_outlet(spark, data_dir)
+    folder = scratch_folder(spark, "outlet")
+    adopt_history(stored, folder)
+    return correct_forward(folder, feeds).drop(*WALL_CLOCK_COLUMNS)
+
+
+def feed_retention(spark: SparkSession, data_dir: str, keep_from: date = FIRST_RETAINED_DAY) -> DataFrame:
+    """Expire a loaded warehouse's feed days before `keep_from`, replay from there, and return the rewritten versions.
+
+    Each purchase's newest expired events stay in the state, so the replay gives the same versions as before.
+    """
+    warehouse = _new_warehouse(spark)
+    warehouse.receive(Feeds.read(spark, data_dir))
+    feeds = warehouse.feeds()
+    warehouse.replay_all(feeds)
+    # The feeds may end earlier. The quiet days up to the cutoff then have to be closed too.
+    warehouse.catch_up(feeds, keep_from - ONE_DAY)
+    warehouse.expire(feeds, keep_from)
+    discard_scratch(spark, warehouse.obsolete_folders())
+    warehouse.replay_from(warehouse.feeds(), keep_from)
+    return _stored_versions(warehouse, keep_from)
 
 
 def state_incremental_merge(spark: SparkSession, data_dir: str, stored_through: date = AUGUST_CLOSE) -> DataFrame:

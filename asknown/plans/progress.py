@@ -9,7 +9,7 @@ from typing import NamedTuple
 from asknown.days import ONE_DAY
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.sources.files import CommitRecords
-from asknown.sources.layout import PLAIN_PARQUET, Layout
+from asknown.sources.layout import Layout
 
 
 class StateLayer(NamedTuple):
@@ -21,29 +21,36 @@ class StateLayer(NamedTuple):
 
 @dataclass(frozen=True)
 class Progress:
-    """What the last commit says. History partitions after `loaded_through` don't count, whatever they hold."""
+    """What the last commit says. History partitions after `loaded_through` don't count, whatever they hold.
+
+    While closed days are being loaded again, `reopened_through` is the last of them. Days before
+    `replayable_from` have expired and can't be loaded again.
+    """
 
     commit_number: int = 0
     loaded_through: date | None = None
+    reopened_through: date | None = None
+    replayable_from: date | None = None
     state_layers: tuple[StateLayer, ...] = ()
     batch_log: str | None = None
     rules: Rules = DEFAULT_RULES
-    layout: Layout = PLAIN_PARQUET
-    append_only: bool = False
+    layout: Layout | None = None
 
     @classmethod
     def read(cls, commits: CommitRecords) -> Progress:
         number, record = commits.last()
         if not record:
             return cls()
+        rules = record["rules"]
+        former = tuple((date.fromisoformat(day), tuple(statuses)) for day, statuses in rules["former_statuses"])
+        days = ("loaded_through", "reopened_through", "replayable_from")
         return cls(
             commit_number=number,
-            loaded_through=record["loaded_through"] and date.fromisoformat(record["loaded_through"]),
+            **{name: record[name] and date.fromisoformat(record[name]) for name in days},
             state_layers=tuple(StateLayer(folder, date.fromisoformat(day)) for folder, day in record["state_layers"]),
             batch_log=record["batch_log"],
-            rules=Rules(record["rules"]["item_link"], tuple(record["rules"]["cancelled_statuses"])),
-            layout=Layout(**record["layout"]),
-            append_only=record["append_only"],
+            rules=Rules(rules["item_link"], tuple(rules["cancelled_statuses"]), former),
+            layout=record["layout"] and Layout(**record["layout"]),
         )
 
     def commit(self, commits: CommitRecords) -> Progress:
@@ -57,5 +64,26 @@ class Progress:
         """The first day that is not loaded; None if no day is."""
         return self.loaded_through and self.loaded_through + ONE_DAY
 
+    @property
+    def published_through(self) -> date | None:
+        """The last day that readers have been shown, even if it is reopened now."""
+        return self.reopened_through or self.loaded_through
+
+    def reopened_from(self, day: date | None) -> Progress:
+        """The progress while the days from `day` on, or all days, are being loaded again."""
+        return replace(self, loaded_through=day and day - ONE_DAY, reopened_through=self.published_through)
+
+    def rules_with(self, later: Rules | None) -> Rules:
+        """The recorded rules for the published days, and any `later` ones for the days to come."""
+        if later and self.published_through:
+            return self.rules.followed_by(later, self.published_through)
+        return later or self.rules
+
+    def continued_with(self, later: Rules | None) -> Progress:
+        """This progress with any new rules for the days to come. What is stored depends on the item link."""
+        if later and self.loaded_through and later.item_link != self.rules.item_link:
+            raise ValueError(f"the warehouse links items by {self.rules.item_link}; replay all days to change that")
+        return replace(self, rules=self.rules_with(later))
+
     def is_closed(self, day: date) -> bool:
         return self.loaded_through is not None and day <= self.loaded_through

@@ -15,47 +15,57 @@ from asknown.sources.tables import union_all
 
 
 class StateTable:
-    """The newest event per key of a feed. Null is a key of its own.
+    """The newest event per key of a feed or, with `per_day`, per key and ingestion day. Null is a key of its own.
 
     A merge reads only the stored state and the events it is given, and writes only the rows that
     change. It is atomic, and events may be merged in any order and any number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, feed: Table, key: str = "purchase_id", layout: Layout | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        feed: Table,
+        key: str = "purchase_id",
+        layout: Layout | None = None,
+        per_day: bool = False,
     ) -> None:
         self._key = key
         self._columns = feed.schema.names
         schema = StructType([*feed.schema, *schema_of(merge_number=INT, merge_action=TEXT)])
-        self._table = KeyedTable(spark, path, schema, [key], layout)
+        self.table = KeyedTable(spark, path, schema, [key, "transaction_date"] if per_day else [key], layout)
 
     def read(self) -> DataFrame:
         """The state, with what the last merge did to each row: INSERTED, UPDATED or KEPT."""
         action = f"IF(merge_number = {self._merges}, merge_action, 'KEPT') AS merge_action"
-        return self._table.read().selectExpr(*self._columns, action)
+        return self.table.read().selectExpr(*self._columns, action)
+
+    def events(self) -> DataFrame:
+        """The state with just the columns of the feed."""
+        return self.table.read().selectExpr(*self._columns)
 
     def merge(self, events: DataFrame) -> None:
         key = self._key
         events = events.selectExpr(*self._columns)
         stored = self._stored_rivals(events)
 
-        event = ranked(events, key)
-        rivals = union_all([stored.selectExpr(key, f"{event} AS held"), events.selectExpr(key, f"{event} AS offered")])
-        best = rivals.groupBy(key).agg(F.expr("max(held) AS held"), F.expr("max(offered) AS offered"))
+        event, keys = ranked(events, key), self.table.key
+        rivals = [stored.selectExpr(*keys, f"{event} AS held"), events.selectExpr(*keys, f"{event} AS offered")]
+        best = union_all(rivals).groupBy(*keys).agg(F.expr("max(held) AS held"), F.expr("max(offered) AS offered"))
         winners = best.where("held IS NULL OR offered > held").selectExpr(
             *unranked(events, key, "offered"),
             f"{self._merges + 1} AS merge_number",
             "IF(held IS NULL, 'INSERTED', 'UPDATED') AS merge_action",
         )
-        self._table.upsert(winners, {"merges": self._merges + 1})
+        self.table.upsert(winners, {"merges": self._merges + 1})
 
     def _stored_rivals(self, events: DataFrame) -> DataFrame:
         """The stored rows that the events could replace. A join can't find the null key, so that is always read."""
         if not self._merges:
-            return self._table.read()
+            return self.table.read()
         keys = KeySet.of(self._key, events)
-        return self._table.read(lambda rows: keys.select(rows).union(rows.where(f"{self._key} IS NULL")))
+        return self.table.read(lambda rows: keys.select(rows).union(rows.where(f"{self._key} IS NULL")))
 
     @property
     def _merges(self) -> int:
-        return self._table.progress.get("merges", 0)
+        return self.table.progress.get("merges", 0)

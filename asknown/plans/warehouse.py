@@ -1,42 +1,42 @@
-"""Loading the version history: daily batches, catching up, reruns and replays.
+"""Loading the version history: daily batches, catching up, reruns, replays and retention.
 
 Every load is the same set-based job over a range of ingestion days; a daily batch is a range of one.
 
-    <root>/history/transaction_date=...   the versions
-    <root>/state/<layer>/                 each feed's newest event per key, in layers
-    <root>/batch_log/<edition>/           one row per loaded day
-    <root>/_commits/<n>.json              the progress record, written last
+    <root>/history/transaction_date=...         the versions
+    <root>/feeds/<feed>/transaction_date=...    the warehouse's own copy of the feeds, if it keeps one
+    <root>/state/<layer>/                       newest events and latest versions per key, in layers
+    <root>/batch_log/<edition>/                 one row per loaded day
+    <root>/_commits/<n>.json                    the progress record, written last
 
 Only the progress record makes a load count. Until it is written, readers see the warehouse as it was,
-and a restart simply does the same days again. One writer at a time is assumed.
+and a restart simply does the same days again. The scheduler has to see to it that one writer runs at a time.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from asknown.days import ONE_DAY
-from asknown.functions.scalars import date_literal
 from asknown.operators.comparison import history_differences
 from asknown.operators.facts import EVENT_TIMES, daily_facts
 from asknown.operators.snapshots import latest_versions
-from asknown.operators.touched import daily_volumes, narrow_to_touched, touched_per_day
-from asknown.operators.versions import as_versions, find_changes
-from asknown.plans.batch_log import LOG_FOLDER, BatchLog, VersionCounts, count_versions
-from asknown.plans.feed_state import STATE_FOLDER, FeedState, split_at
-from asknown.plans.progress import Progress
+from asknown.operators.touched import daily_intake, touched_events
+from asknown.operators.versions import as_versions, find_changes, stamped
+from asknown.plans.batch_log import LOG_FOLDER, BatchLog, DailyCounts, by_first_column, count_versions
+from asknown.plans.feed_state import STATE_FOLDER, FeedState, Knowledge, split_at
+from asknown.plans.progress import Progress, StateLayer
 from asknown.rules import Rules
-from asknown.session import run_together
+from asknown.session import passing_scratch, run_together
 from asknown.sources.day_table import DayTable
 from asknown.sources.files import CommitRecords, SharedPath, claim_folder
 from asknown.sources.layout import Layout
-from asknown.sources.schemas import HISTORY
-from asknown.sources.tables import Feeds, ingested, materialize, no_rows
+from asknown.sources.schemas import FEED_TABLES, HISTORY
+from asknown.sources.tables import Feeds, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,11 @@ _HISTORY_WRITE_OPTIONS = {
 
 
 class ClosedDayError(RuntimeError):
-    """A load would change a closed day in a way that the warehouse doesn't allow."""
+    """A load would change a closed day, or build on one that has changed."""
+
+
+class ReopenedDaysError(RuntimeError):
+    """A reader asked for days that are being loaded again."""
 
 
 @dataclass(frozen=True)
@@ -69,43 +73,50 @@ class Load:
         return f"{self.mode}: {self.versions} versions from {self.days} days; loaded through {through}"
 
 
+def history_table(spark: SparkSession, root: str, file_format: str = "parquet") -> DayTable:
+    """The files of the version history under a root folder, whether or not they have been committed."""
+    return DayTable(spark, f"{root}/history", HISTORY.schema, file_format, _HISTORY_WRITE_OPTIONS)
+
+
 class Warehouse:
     """The version history under a root folder, with the state and bookkeeping needed to extend it.
 
-    The rules and the layout are remembered from the last load, so they need only be given for a
-    new warehouse or to change the rules. Once a load has been committed with `append_only`, no writer
-    can go back over a closed day.
+    The rules and the layout are remembered, so they need only be given for a new warehouse or to change the rules.
+    New rules hold for the days to come. Closed days keep theirs, even when they are loaded again.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        rules: Rules | None = None,
-        append_only: bool = False,
-        layout: Layout | None = None,
+        self, spark: SparkSession, root: str, rules: Rules | None = None, layout: Layout | None = None
     ) -> None:
         self.spark = spark
         self.root = root
-        self._commits = CommitRecords(spark, f"{root}/_commits")
+        self.commits = CommitRecords(spark, f"{root}/_commits")
+        self._new_rules = rules
         recorded = self.progress()
-        self.rules = rules or recorded.rules
-        self.append_only = append_only
-        self.layout = layout or recorded.layout
-        if recorded.loaded_through and self.layout != recorded.layout:
-            raise ValueError(f"the warehouse is stored with {recorded.layout}, which can't be changed")
-        self.history_path = f"{root}/history"
+        self.layout = recorded.layout or (layout or Layout()).sized_for(spark)
+        if layout and self.layout != replace(layout, buckets=layout.buckets or self.layout.buckets):
+            raise ValueError(f"the warehouse is stored with {self.layout}, which can't be changed")
         file_format = self.layout.file_format
-        self._history = DayTable(spark, self.history_path, HISTORY.schema, file_format, _HISTORY_WRITE_OPTIONS)
-        self._state = FeedState(spark, root, self.rules.item_link, self.layout, self._history)
+        self.files = history_table(spark, root, file_format)
+        self._feeds = [DayTable(spark, f"{root}/feeds/{t.name}", t.schema, file_format) for t in FEED_TABLES.values()]
+        self._state = FeedState(spark, root, recorded.rules_with(rules), self.layout, self.files)
         self._log = BatchLog(spark, root, file_format)
 
     def progress(self) -> Progress:
-        return Progress.read(self._commits)
+        return Progress.read(self.commits)
+
+    @property
+    def rules(self) -> Rules:
+        """The rules of all days, past and to come."""
+        return self.progress().rules_with(self._new_rules)
 
     def history(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The committed versions of a range of ingestion days; by default all."""
-        return self._history_at(self.progress(), first_day, last_day)
+        """The committed versions of a range of ingestion days; by default all. Reopened days can't be read."""
+        progress = self.progress()
+        if progress.reopened_through and not (last_day and progress.is_closed(last_day)):
+            first_open_day = progress.first_open_day or "the first"
+            raise ReopenedDaysError(f"the days from {first_open_day} on are being loaded again; finish that load first")
+        return self._history_at(progress, first_day, last_day)
 
     def staged_history(self, staged: Load) -> DataFrame:
         """The history as it would be after committing a staged load."""
@@ -113,16 +124,29 @@ class Warehouse:
 
     def state(self) -> Feeds:
         """Each feed's newest event per key, as stored by the committed loads."""
-        progress = self.progress()
-        self._require_same_item_link(progress)
-        return self._state.newest(self._state.read(progress.state_layers))
+        progress = self.progress().continued_with(self._new_rules)
+        return self._state.newest(self._state.read(progress.state_layers).events)
 
     def batch_log(self) -> DataFrame:
-        """One row per loaded day with events: the purchases it touched and the versions it made."""
+        """One row per loaded day with events: its purchases, its versions, and the rows it took from each feed."""
         return self._log.read(self.progress())
 
+    def first_changed_day(self, feeds: Feeds) -> date | None:
+        """The earliest closed day on which a feed has gained or lost rows since it was loaded, if there is one."""
+        return self._log.first_changed_day(self.progress(), feeds)
+
+    def receive(self, feeds: Feeds) -> None:
+        """Put whole ingestion days into the warehouse's own copy of the feeds, in place of what it has for them."""
+        self._claim()
+        run_together(self.spark, *(partial(table.replace_days, rows) for table, rows in zip(self._feeds, feeds)))
+
+    def feeds(self) -> Feeds:
+        """The days of the warehouse's own copy of the feeds that have not expired."""
+        first_day = self.progress().replayable_from
+        return Feeds(*run_together(self.spark, *(partial(table.read, first_day) for table in self._feeds)))
+
     def obsolete_folders(self) -> list[str]:
-        """The state layers and log editions that no longer count. They may be removed while no job is running."""
+        """Old state layers and log editions, and expired feed days. They may be removed while no job is running."""
         progress = self.progress()
         in_use = {progress.batch_log, *(layer.folder for layer in progress.state_layers)}
         written = {
@@ -130,7 +154,9 @@ class Warehouse:
             for parent in (STATE_FOLDER, LOG_FOLDER)
             for name in SharedPath(self.spark, f"{self.root}/{parent}").children()
         }
-        return [f"{self.root}/{folder}" for folder in sorted(written - in_use)]
+        kept_from = progress.replayable_from or date.min
+        expired = [table.folder(day) for table in self._feeds for day in table.days() if day < kept_from]
+        return [*(f"{self.root}/{folder}" for folder in sorted(written - in_use)), *expired]
 
     def run_batch(self, feeds: Feeds, day: date) -> Load:
         """Load an ingestion day, together with any skipped days before it. A closed day is run again."""
@@ -138,151 +164,156 @@ class Warehouse:
         if not progress.is_closed(day):
             return self.catch_up(feeds, day)
         if day == progress.loaded_through:
-            return self._reload(feeds, progress, day, day)
-        return self._rerun(feeds, progress, day)
+            return self._reload(feeds, day, day)
+        return self._rerun(feeds, day)
 
     def catch_up(self, feeds: Feeds, last_day: date | None = None) -> Load:
         """Load all days after the last committed one. This is also how an interrupted load is resumed."""
         return self.commit(self.stage(feeds, last_day))
 
     def replay_from(self, feeds: Feeds, day: date) -> Load:
-        """Reprocess a day and all later ones, after events of that day were added, corrected or withdrawn.
-
-        The present rules apply to all those days, whichever they were first loaded with.
-        """
-        progress = self.progress()
-        return self._reload(feeds, progress, day) if progress.is_closed(day) else self.catch_up(feeds)
+        """Reprocess a day and all later ones, after events of that day were added, corrected or withdrawn."""
+        return self._reload(feeds, day) if self.progress().is_closed(day) else self.catch_up(feeds)
 
     def replay_all(self, feeds: Feeds) -> Load:
-        """Reset the warehouse and load every day."""
-        progress = self.progress()
-        return self._reload(feeds, progress) if progress.loaded_through else self.catch_up(feeds)
+        """Reset the warehouse and load every day. Only here do newly given rules apply to past days too."""
+        progress = self._claim()
+        if not progress.published_through:
+            return self.catch_up(feeds)
+        self._require_unexpired(date.min, progress)
+        reset = replace(progress.reopened_from(None), state_layers=(), rules=self._new_rules or progress.rules)
+        return self.commit(replace(self._stage(feeds, reset, None), mode="REBUILD"))
 
     def stage(self, feeds: Feeds, last_day: date | None = None) -> Load:
         """Write the versions, state and log of the open days up to `last_day`, without making them count yet.
 
-        Any load that was staged before and not committed can no longer be, since its days get replaced.
+        This is refused if a closed day has changed, as when a lagging feed has delivered it since. Any load that was
+        staged before and not committed can no longer be, since its days get replaced.
         """
-        claim_folder(self.spark, self.root, "a warehouse")
-        progress = self.progress()
-        self._require_same_item_link(progress)
+        progress = self._begin()
         if last_day and progress.is_closed(last_day):
             return Load("INCREMENTAL", 0, 0, progress)
+        if changed := self._log.first_changed_day(progress, feeds):
+            raise ClosedDayError(f"the feeds have gained or lost rows of a closed day; replay from {changed}")
+        return self._stage(feeds, progress, last_day)
 
-        progress = progress.commit(self._commits)
-        fresh = feeds.ingested(progress.first_open_day, last_day)
-        counts, (kept_layers, new_layer), touched = run_together(
-            self.spark,
-            lambda: self._write_versions(self._changes_after(progress, fresh), progress, last_day),
-            lambda: self._state.merge(progress.state_layers, fresh),
-            lambda: dict(touched_per_day(fresh).collect()),
-        )
+    def commit(self, staged: Load) -> Load:
+        """Make the versions, the state and the log of a staged load count, all at once."""
+        load = replace(staged, progress=staged.progress.commit(self.commits))
+        logger.info("Committed to %s. %s", self.root, load)
+        return load
+
+    def expire(self, feeds: Feeds, keep_from: date) -> None:
+        """Fold all that was ingested before a day into one state layer, and never read those days again.
 
-        through = last_day or max(touched, default=progress.loaded_through)
-        layers = progress.state_layers
-        if through != progress.loaded_through:
-            layers = (*kept_layers, self._state.seal(new_layer, progress.first_open_day, through))
+        The history stays whole, and replayable from that day. No load ever does this on its own.
+        """
+        progress = self._begin()
+        if keep_from <= (progress.replayable_from or date.min):
+            return
+        if not progress.is_closed(keep_from - ONE_DAY):
+            raise ValueError(f"the days before {keep_from} can't expire until they are loaded")
+        self._require_state_before(keep_from, feeds, progress)
+        layers = self._state.fold(progress.state_layers, feeds, keep_from - ONE_DAY)
+        replace(progress, state_layers=layers, replayable_from=keep_from).commit(self.commits)
+
+    def _claim(self) -> Progress:
+        claim_folder(self.spark, self.root, "a warehouse")
+        return self.progress()
+
+    def _begin(self) -> Progress:
+        """The progress from which a write continues, with any new rules for the days to come."""
+        return self._claim().continued_with(self._new_rules)
+
+    def _stage(self, feeds: Feeds, progress: Progress, last_day: date | None) -> Load:
+        """Record the starting point first, so that nobody reads, or builds on, days that are half replaced."""
+        progress = replace(progress, layout=self.layout).commit(self.commits)
+        first_day, rules = progress.first_open_day, progress.rules
+        fresh = feeds.ingested(first_day, last_day)
+        with passing_scratch(self.spark):
+            known = self._state.read(progress.state_layers) if first_day else None
+            changes = materialize(_changes(known, fresh, first_day, rules))
+            counts, intake = run_together(
+                self.spark, lambda: count_versions(changes), lambda: by_first_column(daily_intake(fresh))
+            )
+            through = last_day or max(intake, default=progress.loaded_through)
+            advances = through != progress.loaded_through
+            _, log, layer = run_together(
+                self.spark,
+                lambda: self._write_versions(changes, counts, rules, first_day, last_day),
+                lambda: self._log.extend(progress, intake, counts),
+                lambda: advances and self._state.write_layer(fresh, as_versions(changes, rules)),
+            )
+        reopened = progress.reopened_through
         staged = replace(
             progress,
             loaded_through=through,
-            state_layers=layers,
-            batch_log=self._log.extend(progress, touched, counts),
-            rules=self.rules,
-            layout=self.layout,
-            append_only=progress.append_only or self.append_only,
+            reopened_through=reopened if reopened and last_day and last_day < reopened else None,
+            state_layers=(*progress.state_layers, StateLayer(layer, through)) if advances else progress.state_layers,
+            batch_log=log,
         )
-        return Load("INCREMENTAL", len(touched), _total(counts), staged)
+        return Load("INCREMENTAL", len(intake), _total(counts), staged)
 
-    def commit(self, staged: Load) -> Load:
-        """Make the versions, the state and the log of a staged load count, all at once."""
-        load = replace(staged, progress=staged.progress.commit(self._commits))
-        logger.info("Committed to %s. %s", self.root, load)
-        return load
+    def _reload(self, feeds: Feeds, first_day: date, last_day: date | None = None) -> Load:
+        progress = self._begin()
+        self._require_state_before(first_day, feeds, progress)
+        layers = self._state.rewind(progress.state_layers, feeds, first_day - ONE_DAY)
+        logger.info("Reopening %s from %s", self.root, first_day)
+        rewound = replace(progress.reopened_from(first_day), state_layers=layers)
+        return self.commit(replace(self._stage(feeds, rewound, last_day), mode="REBUILD"))
 
-    def _reload(
-        self, feeds: Feeds, progress: Progress, first_day: date | None = None, last_day: date | None = None
-    ) -> Load:
-        """Take the progress back first, so that nobody reads, or builds on, days that are half replaced."""
-        self._require_rewritable(progress)
-        if first_day:
-            self._require_same_item_link(progress)
-            self._require_events_through(first_day - ONE_DAY, feeds, progress)
-            layers = self._state.rewind(progress.state_layers, feeds, first_day - ONE_DAY)
-            rewound = replace(progress, loaded_through=first_day - ONE_DAY, state_layers=layers)
-        else:
-            rewound = replace(progress, loaded_through=None, state_layers=())
-        rewound.commit(self._commits)
-        logger.info("Reopened %s from %s", self.root, first_day or "its first day")
-        return self.commit(replace(self.stage(feeds, last_day), mode="REBUILD"))
-
-    def _rerun(self, feeds: Feeds, progress: Progress, day: date) -> Load:
+    def _rerun(self, feeds: Feeds, day: date) -> Load:
         """Write one closed day again. Later versions build on it, so it has to come out as it was."""
-        self._require_rewritable(progress)
-        self._require_same_item_link(progress)
-        rewound = replace(progress, loaded_through=day - ONE_DAY)
-        earlier = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
-        changes = materialize(self._changes_from(day, feeds.ingested(day, day), earlier, self._history_at(rewound)))
-        stored = self._history.read(day, day)
-        if not history_differences(stored, as_versions(changes, self.rules)).isEmpty():
-            raise ClosedDayError(f"the feeds or rules no longer give the versions stored for {day}; replay from it")
-        return Load("REBUILD", 1, _total(self._write_versions(changes, rewound, day)), progress)
-
-    def _require_rewritable(self, progress: Progress) -> None:
-        if progress.append_only or self.append_only:
-            raise ClosedDayError("the warehouse is append-only; deliver corrections as events of a new day")
-
-    def _require_same_item_link(self, progress: Progress) -> None:
-        if progress.loaded_through and progress.rules.item_link != self.rules.item_link:
-            raise ValueError(f"the warehouse links items by {progress.rules.item_link}; replay all days to change that")
-
-    def _require_events_through(self, day: date, feeds: Feeds, progress: Progress) -> None:
-        """A past state can't be rebuilt from feeds that have since lost some of the days it needs."""
-        _, first_needed = split_at(progress.state_layers, day)
-        if first_needed and first_needed > day:
-            return
-        loaded = ingested(self._log.read(progress).selectExpr("batch_date AS transaction_date"), first_needed, day)
-        kept = daily_volumes(feeds.ingested(first_needed, day))
-        lost = loaded.join(kept, "transaction_date", "left_anti").selectExpr("min(transaction_date)").first()[0]
-        if lost:
-            raise ClosedDayError(f"the feeds no longer hold {lost}; restore it, or replay from it if it was withdrawn")
-
-    def _changes_after(self, progress: Progress, fresh: Feeds) -> DataFrame:
-        """The changes that the events of the open days bring."""
-        if progress.first_open_day is None:
-            return find_changes(daily_facts(fresh, self.rules))
-        earlier, stored = self._state.read(progress.state_layers), self._state.stored_versions(progress.state_layers)
-        return self._changes_from(progress.first_open_day, fresh, earlier, stored)
-
-    def _changes_from(self, first_day: date, fresh: Feeds, earlier: Feeds, stored: DataFrame) -> DataFrame:
-        """The changes from a day on, given the state before it and the versions stored before it."""
-        earlier, stored = narrow_to_touched(earlier, stored, fresh, self.rules)
-        return find_changes(daily_facts(earlier.union(fresh), self.rules, first_day), latest_versions(stored))
-
-    def _write_versions(self, changes: DataFrame, progress: Progress, last_day: date | None) -> VersionCounts:
-        """Make the changes the only versions of the open days up to `last_day`, and count them per day."""
-        now = datetime.now(timezone.utc)
-        stamp = f"TIMESTAMP '{now.isoformat()}'"
+        progress = self._begin()
+        self._require_state_before(day, feeds, progress)
+        known = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
+        with passing_scratch(self.spark):
+            changes = materialize(_changes(known, feeds.ingested(day, day), day, progress.rules))
+            if not history_differences(self.files.read(day, day), as_versions(changes, progress.rules)).isEmpty():
+                raise ClosedDayError(f"the feeds no longer give the versions stored for {day}; replay from it")
+            counts = count_versions(changes)
+            self._write_versions(changes, counts, progress.rules, day, day)
+        return Load("REBUILD", 1, _total(counts), progress)
+
+    def _require_unexpired(self, day: date, progress: Progress) -> None:
+        if day < (progress.replayable_from or date.min):
+            raise ClosedDayError(f"the days before {progress.replayable_from} have expired")
+
+    def _require_state_before(self, day: date, feeds: Feeds, progress: Progress) -> None:
+        """The state before a day can be rebuilt only if the feeds still hold the days that no layer covers."""
+        self._require_unexpired(day, progress)
+        _, first_needed = split_at(progress.state_layers, day - ONE_DAY)
+        if lost := self._log.first_changed_day(progress.reopened_from(day), feeds, first_needed or date.min):
+            raise ClosedDayError(f"the feeds no longer hold {lost} as it was loaded; restore it, or replay from {lost}")
+
+    def _write_versions(
+        self, changes: DataFrame, counts: DailyCounts, rules: Rules, first_day: date | None, last_day: date | None
+    ) -> None:
+        """Make the changes the only versions of a range of days."""
 
         def complete(rows: DataFrame) -> DataFrame:
-            wall_clock = [f"{date_literal(now.date())} AS processing_date", f"{stamp} AS inserted_at"]
-            return as_versions(rows, self.rules).selectExpr("*", *wall_clock)
+            return stamped(as_versions(rows, rules))
 
-        if progress.loaded_through is None:
-            self._history.replace(changes, complete)
-        else:
-            self._history.replace_days(changes, complete)
-
-        counts = count_versions(self._history.read(progress.first_open_day, last_day), f"inserted_at = {stamp}")
-        # A day that has rows, but none of this load, is left over from an earlier one.
-        leftovers = [day for day in counts if counts[day]["versions"] == 0]
-        run_together(self.spark, *(partial(self._history.empty_day, day) for day in leftovers))
-        return counts
+        if first_day is None:
+            self.files.replace(changes, complete)
+            return
+        leftovers = [day for day in self.files.days(first_day, last_day) if day not in counts]
+        self.files.replace_days(changes, complete, emptied=leftovers)
 
     def _history_at(self, progress: Progress, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         if progress.loaded_through is None:
             return no_rows(self.spark, HISTORY.schema)
-        return self._history.read(first_day, min(last_day or date.max, progress.loaded_through))
+        return self.files.read(first_day, min(last_day or date.max, progress.loaded_through))
+
+
+def _changes(known: Knowledge | None, fresh: Feeds, first_day: date | None, rules: Rules) -> DataFrame:
+    """The changes that the events from a day on bring, given what was known before it."""
+    if known is None:
+        return find_changes(daily_facts(fresh, rules))
+    purchases, earlier = touched_events(known.events, known.holders, fresh, rules)
+    stored = latest_versions(purchases.select(known.versions))
+    return find_changes(daily_facts(earlier.union(fresh), rules, first_day), stored)
 
 
-def _total(counts: VersionCounts) -> int:
+def _total(counts: DailyCounts) -> int:
     return sum(day["versions"] for day in counts.values())

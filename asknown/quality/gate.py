@@ -56,6 +56,12 @@ def batch_warnings(history: DataFrame) -> DataFrame:
     )
 
 
+def batch_figures(history: DataFrame, batch_day: date) -> DataFrame:
+    """The row of `batch_warnings` for one day, from just the partitions that it needs; none if it has no versions."""
+    recent = batch_warnings(ingested(history, batch_day - timedelta(days=BASELINE_DAYS), batch_day))
+    return recent.where(f"batch_date = {date_literal(batch_day)}")
+
+
 def unknown_subsidiaries(history: DataFrame, batch_day: date) -> DataFrame:
     """The purchases behind the gate's warning about subsidiaries that are still unknown after the limit."""
     current = ranked_version("missing_components", "producer_id", "gmv_amount")
@@ -118,8 +124,7 @@ def _history_checks(history: DataFrame, batch_day: date) -> DataFrame:
 
 def _batch_checks(history: DataFrame, batch_day: date) -> DataFrame:
     """The two warnings of the batch day. A day without versions passes both."""
-    recent = batch_warnings(ingested(history, batch_day - timedelta(days=BASELINE_DAYS), batch_day))
-    figures = recent.selectExpr(f"max(IF(batch_date = {date_literal(batch_day)}, struct(*), NULL)) AS batch")
+    figures = batch_figures(history, batch_day).selectExpr("max(struct(*)) AS batch")
     checks = [
         _check("batch_volume", "WARNING", "nvl(batch.versions, 0)", ok="nvl(batch.volume_ok, true)"),
         _check("restatement_rate", "WARNING", "nvl(batch.restatements, 0)", ok="nvl(batch.restatement_ok, true)"),

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
+from asknown.operators.skew import KeySet
 from asknown.plans.warehouse import Load, Warehouse
-from asknown.quality.gate import run_gate
+from asknown.quality.gate import publish_without_offenders, run_gate
 from asknown.quality.verdict import Verdict
 from asknown.sources.tables import Feeds, materialize
 
 
-def load_if_sound(warehouse: Warehouse, feeds: Feeds, day: date) -> tuple[Verdict, Load | None]:
+def load_if_sound(
+    warehouse: Warehouse, feeds: Feeds, day: date, quarantine_dir: str | None = None
+) -> tuple[Verdict, Load | None]:
     """Stage the open days up to `day`, judge the history as it would then be, and commit unless a check blocks.
 
-    Returns the verdict, and the load if it was committed. Blocked days stay open for the next attempt.
+    Returns the verdict, and the load if it was committed. Blocked days stay open for the next attempt, so one
+    bad event holds up all later days. A `quarantine_dir` is the way through: the history is published there
+    without the offending purchases, that copy is what is judged, and the warehouse itself moves on with all rows.
     """
     if warehouse.progress().is_closed(day):
         raise ValueError(f"{day} has been published already")
     staged = warehouse.stage(feeds, day)
+    history = warehouse.staged_history(staged)
+    if quarantine_dir:
+        history = KeySet.of("purchase_id", publish_without_offenders(history, day, quarantine_dir)).exclude(history)
     # The report is stored, because the next attempt replaces the files that it was read from.
-    verdict = Verdict(materialize(run_gate(warehouse.staged_history(staged), day).report))
+    verdict = Verdict(materialize(run_gate(history, day).report))
     return verdict, warehouse.commit(staged) if verdict.passed else None

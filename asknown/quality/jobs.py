@@ -11,12 +11,13 @@ from asknown.days import MARCH_CLOSE, REPLAY_DAY, YEAR_CLOSE
 from asknown.operators.comparison import fingerprints
 from asknown.plans.warehouse import Warehouse
 from asknown.quality import content, delivery, gate, history_audits, run_audits
+from asknown.quality.drift import audit_drift
 from asknown.quality.gated_load import load_if_sound
 from asknown.quality.invariants import verify_invariants
-from asknown.quality.schema_check import check_schema
+from asknown.quality.schema_check import check_files
 from asknown.session import scratch_folder
 from asknown.sources.schemas import BATCH_RUNS, COSTS, HISTORY
-from asknown.sources.tables import Feeds, read_history, read_table, table_path
+from asknown.sources.tables import Feeds, read_history, read_outlet, read_table, table_path
 
 
 def quality_gate(spark: SparkSession, data_dir: str, batch_day: date = YEAR_CLOSE) -> DataFrame:
@@ -79,7 +80,15 @@ def history_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Parquet enforces neither the declared types nor the required columns, so this check does.
     """
-    return check_schema(spark.read.parquet(table_path(data_dir, HISTORY))).report
+    return check_files(spark, table_path(data_dir, HISTORY)).report
+
+
+def history_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the outlet's stored history differs from a replay of its feeds, and the day to replay from.
+
+    Feeds get corrected in place and stored rows get edited, and neither leaves a mark. Only a replay shows it.
+    """
+    return audit_drift(*read_outlet(spark, data_dir)).report
 
 
 def history_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

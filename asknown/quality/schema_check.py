@@ -2,34 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asknown.functions.scalars import text_literal
 from asknown.quality.verdict import Verdict, tabulate
+from asknown.sources.files import SharedPath
 from asknown.sources.schemas import HISTORY, REQUIRED_HISTORY_COLUMNS
+from asknown.sources.tables import union_all
 
+# A Parquet file ends with its footer, the footer's size as four little-endian bytes, and a four-byte mark.
+_FOOTER_SIZE = f"int(conv(hex(concat({', '.join(f'substr(content, {at}, 1)' for at in (-5, -6, -7, -8))})), 16, 10))"
 
-def check_schema(table: DataFrame) -> Verdict:
-    """One row per column with the type found and its nulls. Read the table without imposing a schema.
 
-    A missing column is listed without a type, and an undeclared one after the others. Both fail.
+def check_files(spark: SparkSession, path: str) -> Verdict:
+    """Check a Parquet table whose files need not agree with one another. Each schema among them is judged."""
+    options = {"basePath": path} if SharedPath(spark, path).is_folder() else {}
+    return check_schema(*(spark.read.options(**options).parquet(*files) for files in _files_by_schema(spark, path)))
+
+
+def check_schema(*parts: DataFrame) -> Verdict:
+    """One row per column of a table, given in one or more parts, with the types found and its nulls.
+
+    Read the parts without imposing a schema. A column fails if any part lacks it or has it with another type,
+    and so does an undeclared one. Different types are listed with `|` between them.
     """
     declared = {field.name: field.dataType.simpleString() for field in HISTORY.schema}
-    found = dict(table.dtypes)
+    found = [dict(part.dtypes) for part in parts]
     # Undeclared columns may have any name, so the counts go by position.
-    counter = {name: f"column_{position}" for position, name in enumerate(found)}
-    nulls = table.toDF(*counter.values()).selectExpr(*(f"count_if({c} IS NULL) AS {c}" for c in counter.values()))
+    names = dict.fromkeys(name for columns in found for name in columns)
+    counter = {name: f"column_{position}" for position, name in enumerate(names)}
+
+    def nulls_in(part: DataFrame) -> DataFrame:
+        counters = [counter[name] for name in part.columns]
+        return part.toDF(*counters).selectExpr(*(f"count_if({c} IS NULL) AS {c}" for c in counters))
 
     def check(name: str) -> dict[str, str]:
         is_required = name in REQUIRED_HISTORY_COLUMNS
-        has_declared_type = found.get(name) == declared.get(name)
+        types = {columns.get(name) for columns in found}
         null_rows = counter.get(name, "bigint(NULL)")
         return {
             "column_name": text_literal(name),
-            "data_type": text_literal(found[name]) if name in found else "string(NULL)",
+            "data_type": text_literal("|".join(sorted(types - {None}))) if name in names else "string(NULL)",
             "required": str(is_required),
             "null_rows": null_rows,
-            "ok": f"{has_declared_type} AND ({null_rows} = 0 OR NOT {is_required})",
+            "ok": f"{types == {declared.get(name)}} AND ({null_rows} = 0 OR NOT {is_required})",
         }
 
-    return Verdict(tabulate(nulls, [check(name) for name in declared | found]))
+    nulls = union_all(map(nulls_in, parts)).selectExpr(*(f"sum({c}) AS {c}" for c in counter.values()))
+    return Verdict(tabulate(nulls, [check(name) for name in declared | names]))
+
+
+def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
+    """The executors read every file's footer. Only the names of the files come back, as for any listing."""
+
+    @F.arrow_udf("string")
+    def columns_of(footers: pa.Array) -> pa.Array:
+        schemas = (pq.read_metadata(pa.BufferReader(footer.as_py())).schema for footer in footers)
+        return pa.array(repr([(c.path, c.physical_type, str(c.logical_type)) for c in schema]) for schema in schemas)
+
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    described = files.select("path", columns_of(F.expr(f"substr(content, -8 - {_FOOTER_SIZE})")).alias("columns"))
+    groups: dict[int, list[str]] = {}
+    for file, schema in described.select("path", F.xxhash64("columns")).collect():
+        groups.setdefault(schema, []).append(file)
+    return list(groups.values()) if len(groups) > 1 else [[path]]

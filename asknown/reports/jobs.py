@@ -55,6 +55,17 @@ def gmv_daily_asof(spark: SparkSession, data_dir: str, as_of: date | str = MARCH
     return run_saved_report(spark, "daily_gmv_as_of", as_of=as_of)
 
 
+def gmv_drill_through(
+    spark: SparkSession, data_dir: str, as_of: date = MARCH_CLOSE, month: int = 202301, subsidiary: str = "nacional"
+) -> DataFrame:
+    """The purchase versions behind one subsidiary's GMV for a month, as it was known on a past day.
+
+    Whoever questions a reported figure can see the rows that add up to it, and the batch that wrote each.
+    """
+    publish_views(read_history(spark, data_dir))
+    return run_saved_report(spark, "drill_through", as_of=as_of, month=month, subsidiary=subsidiary)
+
+
 def gmv_month_at_cutoffs(
     spark: SparkSession,
     data_dir: str,

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 from importlib.resources import files
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from asknown.days import as_day
 from asknown.functions.scalars import date_literal, text_literal
 from asknown.operators.snapshots import latest_versions
-from asknown.plans.warehouse import Warehouse
+from asknown.plans.warehouse import ReopenedDaysError, Warehouse
 from asknown.sources.files import SharedPath
 from asknown.sources.schemas import HISTORY, REQUIRED_HISTORY_COLUMNS
 
@@ -23,6 +25,8 @@ _FILES_TABLE = "purchase_gmv_history_files"
 
 _SAVED_REPORTS = files(__package__) / "saved"
 
+Parameter = date | int | float | Decimal | str
+
 
 def publish_views(history: DataFrame) -> None:
     """Make a history and its current rows available to the session's SQL."""
@@ -33,12 +37,15 @@ def publish_views(history: DataFrame) -> None:
 def publish_in_catalog(warehouse: Warehouse, database: str) -> None:
     """Make the two views lasting ones of a catalog database, for other tools. Call it again after every load.
 
-    They end at the last committed day, so their readers never see a load in progress.
+    They end at the last committed day, so their readers never see new days half loaded. They can't
+    be kept from days that a replay is rewriting.
     """
+    if warehouse.progress().reopened_through:
+        raise ReopenedDaysError("closed days are being loaded again; finish that load first")
     spark = warehouse.spark
     table, history, current = (f"{database}.{name}" for name in (_FILES_TABLE, HISTORY_VIEW, CURRENT_VIEW))
     committed = f"transaction_date <= {date_literal(warehouse.progress().loaded_through or date.min)}"
-    location = SharedPath(spark, warehouse.history_path).absolute()
+    location = SharedPath(spark, warehouse.files.path).absolute()
     spark.sql(history_table_ddl(table, location, warehouse.layout.file_format))
     spark.catalog.recoverPartitions(table)
     spark.sql(f"CREATE OR REPLACE VIEW {history} AS SELECT * FROM {table} WHERE {committed}")
@@ -56,16 +63,30 @@ def saved_reports() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _SAVED_REPORTS.iterdir() if file.name.endswith(".sql"))
 
 
-def run_saved_report(spark: SparkSession, name: str, **days: date | str) -> DataFrame:
+def run_saved_report(spark: SparkSession, name: str, /, **values: Parameter) -> DataFrame:
     """Run one of the library's own SQL reports on the published views."""
     if name not in saved_reports():
         raise ValueError(f"no saved report {name!r}; there are {', '.join(saved_reports())}")
-    return run_sql(spark, (_SAVED_REPORTS / f"{name}.sql").read_text(), **days)
+    return run_sql(spark, (_SAVED_REPORTS / f"{name}.sql").read_text(), **values)
+
 
+def run_sql(spark: SparkSession, text: str, /, **values: Parameter) -> DataFrame:
+    """Run a statement with dates, numbers and texts for its named parameters, which are bound as values.
 
-def run_sql(spark: SparkSession, text: str, /, **days: date | str) -> DataFrame:
-    """Run a statement whose named parameters are days. They are checked, and bound as values, never as text."""
-    return spark.sql(text, args={parameter: as_day(value) for parameter, value in days.items()})
+    `as_of` has to be a day, as a date or in ISO text. That, any other kind of value, and a parameter without one
+    raise ValueError.
+    """
+    for name, value in values.items():
+        if not isinstance(value, Parameter):
+            raise ValueError(f"{name} must be a date, a number or a text, not {value!r}")
+    if "as_of" in values:
+        values["as_of"] = as_day(values["as_of"])
+    try:
+        return spark.sql(text, args=values)
+    except AnalysisException as error:
+        if error.getCondition() != "UNBOUND_SQL_PARAMETER":
+            raise
+        raise ValueError(f"the parameter {error.getMessageParameters()['name']} needs a value") from error
 
 
 def history_table_ddl(name: str, location: str, file_format: str = "parquet") -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 # Purchase statuses of the source system: started, approved, cancelled, refunded.
 STATUSES = ("INICIADA", "APROVADA", "CANCELADA", "REEMBOLSADA")
@@ -56,10 +57,12 @@ class Rules:
 
     `item_link` is the column that ties an item to its purchase. With `prod_item_id`, one item
     can serve many purchases. `cancelled_statuses` are the exact spellings that void a purchase.
+    `former_statuses` are the lists that did so before, oldest first, each with its last ingestion day.
     """
 
     item_link: str = "purchase_id"
     cancelled_statuses: tuple[str, ...] = CANCELLED_STATUSES
+    former_statuses: tuple[tuple[date, tuple[str, ...]], ...] = ()
 
     def __post_init__(self) -> None:
         if self.item_link not in ITEM_LINKS:
@@ -69,6 +72,13 @@ class Rules:
     def shares_items(self) -> bool:
         return self.item_link == "prod_item_id"
 
+    def followed_by(self, later: Rules, last_day: date) -> Rules:
+        """The `later` rules, except that these still decide what is cancelled up to an ingestion day."""
+        former = self.former_statuses
+        if later.cancelled_statuses != self.cancelled_statuses and not (former and former[-1][0] >= last_day):
+            former = (*former, (last_day, self.cancelled_statuses))
+        return replace(later, former_statuses=former)
+
 
 DEFAULT_RULES = Rules()
 SHARED_ITEM_RULES = Rules(item_link="prod_item_id")

@@ -7,11 +7,11 @@ import tempfile
 import uuid
 import zipfile
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
-from threading import Lock
+from threading import Lock, get_ident
 from typing import Any
 from weakref import WeakSet
 
@@ -26,6 +26,9 @@ _defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
 _defaults_lock = Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
+# The scratch folders that this run has made, with the thread that made each.
+_scratch_makers: dict[str, int] = {}
+
 
 def build_session(
     app_name: str = "asknown", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,9 +65,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     root = (shared or f"file:{tempfile.gettempdir()}").rstrip("/")
     own = f"{root}/asknown-{uuid.uuid4().hex}"
     SharedPath(spark, own).make_temporary_folder()
+    _scratch_makers[own] = get_ident()
     return f"{own}/{purpose}"
 
 
+def discard_scratch(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those of some folders that lie in scratch space made by this very run. Returns the others, untouched."""
+    foreign = []
+    for folder in folders:
+        if ".." not in folder and any(f"{folder}/".startswith(f"{own}/") for own in list(_scratch_makers)):
+            SharedPath(spark, folder).remove()
+        else:
+            foreign.append(folder)
+    return foreign
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, after a block, the scratch folders that this thread made in it. A stream would pile them up for ever."""
+    earlier = set(_scratch_makers)
+    try:
+        yield
+    finally:
+        made = [own for own, maker in list(_scratch_makers.items()) if maker == get_ident() and own not in earlier]
+        discard_scratch(spark, made)
+        for own in made:
+            del _scratch_makers[own]
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this library, whether or not it is installed there."""
     context = spark.sparkContext

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from asknown.session import is_local, session_defaults
-from asknown.sources.tables import ingested, no_rows, read_if_written
+from asknown.session import is_local, run_together, session_defaults
+from asknown.sources.files import SharedPath
+from asknown.sources.tables import ingested, no_rows, read_files, read_if_written
 
 # Splitting a shuffle partition splits the files of every day in it, so days should rarely share one.
 DAY_PARTITIONS = 512
 
+_PARTITION = "transaction_date="
+
 Completion = Callable[[DataFrame], DataFrame]
 
 
@@ -52,25 +56,38 @@ class DayTable:
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a range of days, by default all; none if the table has never been written."""
         # Going straight to a single day spares listing the files of all the others.
-        folder = self._folder(first_day) if first_day and first_day == last_day else self.path
+        folder = self.folder(first_day) if first_day and first_day == last_day else self.path
         rows = read_if_written(self.spark, folder, self.schema, self.file_format, basePath=self.path)
         return ingested(rows, first_day, last_day)
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. The files of the others are not even listed."""
+        folders = [folder for folder in map(self.folder, days) if SharedPath(self.spark, folder).exists()]
+        return read_files(self.spark, folders, self.schema, self.file_format, basePath=self.path)
+
     def replace(self, rows: DataFrame, complete: Completion | None = None) -> None:
         """Make the rows the whole content of the table."""
         self._write(rows, complete, "static")
 
-    def replace_days(self, rows: DataFrame, complete: Completion | None = None) -> None:
-        """Replace the days that occur in the rows. The files of all other days stay untouched."""
+    def replace_days(self, rows: DataFrame, complete: Completion | None = None, emptied: Iterable[date] = ()) -> None:
+        """Replace the days that occur in the rows, and the `emptied` ones by no rows. Other files stay untouched."""
         self._write(rows, complete, "dynamic")
+        run_together(self.spark, *(partial(self._empty, day) for day in emptied))
 
-    def empty_day(self, day: date) -> None:
-        """Replace a day by no rows, which `replace_days` has no way of saying."""
-        nothing = no_rows(self.spark, self.schema).drop("transaction_date")
-        nothing.write.save(self._folder(day), self.file_format, "overwrite")
+    def days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:
+        """The days in a range that have a partition."""
+        if first_day and first_day == last_day:
+            return [first_day] if SharedPath(self.spark, self.folder(first_day)).exists() else []
+        names = SharedPath(self.spark, self.path).children()
+        days = (date.fromisoformat(name.removeprefix(_PARTITION)) for name in names if name.startswith(_PARTITION))
+        return sorted(day for day in days if (first_day or day) <= day <= (last_day or day))
 
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/transaction_date={day.isoformat()}"
+    def folder(self, day: date) -> str:
+        return f"{self.path}/{_PARTITION}{day.isoformat()}"
+
+    def _empty(self, day: date) -> None:
+        nothing = no_rows(self.spark, self.schema).drop("transaction_date")
+        nothing.write.save(self.folder(day), self.file_format, "overwrite")
 
     def _write(self, rows: DataFrame, complete: Completion | None, overwrite_mode: str) -> None:
         arranged = grouped_by_day(rows).sortWithinPartitions("transaction_date", "purchase_id")

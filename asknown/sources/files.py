@@ -35,6 +35,9 @@ class SharedPath:
     def exists(self, suffix: str = "") -> bool:
         return self._files.exists(self._path.suffix(suffix))
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def children(self) -> list[str]:
         """The names in a folder; none if there is no such folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
@@ -62,6 +65,11 @@ class SharedPath:
             raise OSError(f"could not make the new folder {self._path}")
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove a temporary folder, or a part of one, before the application ends."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
 
 def claim_folder(spark: SparkSession, folder: str, purpose: str) -> None:
     """Make sure that a folder is new, empty, or was set up by this library for the same purpose.

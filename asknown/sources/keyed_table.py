@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from asknown.sources.files import CommitRecords, SharedPath
-from asknown.sources.layout import PLAIN_PARQUET, Layout
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import BOOLEAN, INT, schema_of
 
-# Reading resolves keys across layers, so after this many the next write folds them into one.
-MAX_LAYERS = 32
-
 _LAYER_PREFIX = "layer-"
 
 
@@ -28,6 +25,9 @@ class KeyedTable:
     atomically with its commit record. That record also keeps the writer's `progress`, such as
     the last merged day, so that a repeated write can be recognised. Null is a key like any other.
 
+    The layers are bucketed by the first key column, so reading them shuffles nothing. They only
+    ever grow in number until `compact` is called.
+
     An instance sees the table as it was when it was opened, plus its own writes. `layout` is for
     a new table; an existing one keeps its own.
     """
@@ -41,12 +41,12 @@ class KeyedTable:
         self.key = list(key)
         self._commits = CommitRecords(spark, f"{path}/_commits")
         self._commit_number, record = self._commits.last()
-        self._layout = Layout(**record["layout"]) if record else layout or PLAIN_PARQUET
+        self._layout = Layout(**record["layout"]) if record else (layout or Layout()).sized_for(spark)
         self._layers: list[str] = record.get("layers", [])
         self.progress: dict[str, Any] = record.get("progress", {})
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows, or those that `narrow` picks by their keys. It is applied before anything is shuffled."""
+        """The rows, or those that `narrow` picks by their keys. It is applied before the layers are compared."""
         rows = self._read_layers(self._layers)
         return self._resolve(narrow(rows) if narrow else rows, is_layered=len(self._layers) > 1)
 
@@ -57,11 +57,12 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, progress: dict[str, Any] | None = None, delete_where: str = "false") -> None:
         """Insert or replace rows, at most one per key. Rows that meet `delete_where` delete their key."""
-        layer = self._as_layer(changes, delete_where)
-        if len(self._layers) < MAX_LAYERS:
-            self._commit(layer, self._layers, progress)
-        else:
-            self.replace(self._resolve(layer.unionByName(self._read_layers(self._layers)), is_layered=True), progress)
+        self._commit(self._as_layer(changes, delete_where), self._layers, progress)
+
+    def compact(self) -> None:
+        """Fold all layers into one. This rewrites the whole table, so it is a job of its own."""
+        if len(self._layers) > 1:
+            self.replace(self.read(), self.progress)
 
     def replace(self, rows: DataFrame, progress: dict[str, Any] | None = None) -> None:
         """Make the rows the whole content of the table. They may be derived from the table itself."""
@@ -74,7 +75,7 @@ class KeyedTable:
 
     def _read_layers(self, layers: list[str]) -> DataFrame:
         stored = StructType([*self.schema, *schema_of(_commit=INT, _deleted=BOOLEAN)])
-        return self._layout.read(self.spark, [f"{self.path}/{layer}" for layer in layers], stored, self.key)
+        return self._layout.read(self.spark, [f"{self.path}/{layer}" for layer in layers], stored, self.key[0])
 
     def _resolve(self, rows: DataFrame, is_layered: bool) -> DataFrame:
         if is_layered:
@@ -84,7 +85,7 @@ class KeyedTable:
 
     def _commit(self, layer: DataFrame, kept_layers: list[str], progress: dict[str, Any] | None) -> None:
         name = f"{_LAYER_PREFIX}{uuid.uuid4().hex}"
-        self._layout.write(layer, f"{self.path}/{name}", self.key)
+        self._layout.write(layer, f"{self.path}/{name}", self.key[0])
         record = {"layers": [*kept_layers, name], "layout": asdict(self._layout), "progress": progress or {}}
         self._commits.append(self._commit_number, record)
         self._commit_number += 1

@@ -12,50 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from asknown.functions.scalars import text_literal
+from asknown.session import is_local
 from asknown.sources.files import SharedPath
-from asknown.sources.tables import read_files
+from asknown.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A file format and, for very large tables, a number of buckets.
+    """A file format and a number of buckets. Without a number, a new table takes one that suits its session.
 
-    When a batch has too many keys to broadcast, a plain table has to be shuffled to meet them. A bucketed
-    one is joined where it lies. That costs a file per bucket in every write, so small tables do without.
+    Buckets let a batch find its keys where they lie, so a table is never shuffled, however large the batch.
     """
 
     file_format: str = "parquet"
     buckets: int | None = None
 
-    def write(self, rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    def sized_for(self, spark: SparkSession) -> Layout:
+        """The layout with a definite number of buckets: one per core, or on a cluster per shuffle partition."""
+        tasks = 1 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return Layout(self.file_format, self.buckets or max(tasks, spark.sparkContext.defaultParallelism))
+
+    def write(self, rows: DataFrame, path: str, key: str) -> None:
         """Write rows to a new folder."""
-        if not self.buckets:
-            rows.write.save(path, self.file_format)
-            return
         spark = rows.sparkSession
-        writer = rows.repartition(self.buckets, *key).write.bucketBy(self.buckets, *key).sortBy(*key)
+        writer = rows.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(key)
         with _passing_table(spark) as table:
             writer.saveAsTable(table, self.file_format, path=SharedPath(spark, path).absolute())
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, key: Sequence[str]) -> DataFrame:
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, key: str) -> DataFrame:
         """The rows of some folders that were written with this layout and key."""
-        if not (self.buckets and paths):
-            return read_files(spark, paths, schema, self.file_format)
+        if not paths:
+            return no_rows(spark, schema)
 
         # The folders must be one scan. Spark 4.1 takes a union of bucketed scans for bucketed without
         # merging their buckets, and then groups it wrongly.
         with _passing_table(spark) as table:
             spark.sql(
                 f"""CREATE TABLE {table} ({schema.toDDL()}) USING {self.file_format}
-                    CLUSTERED BY ({", ".join(key)}) INTO {self.buckets} BUCKETS
+                    CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS
                     LOCATION {text_literal(_as_one_glob(spark, paths))}"""
             )
             return spark.table(table)
 
 
-PLAIN_PARQUET = Layout()
-
-
 def _as_one_glob(spark: SparkSession, paths: Sequence[str]) -> str:
     folders = [SharedPath(spark, path).absolute() for path in paths]
     if len(folders) == 1:

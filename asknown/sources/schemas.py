@@ -72,6 +72,8 @@ FEED_TABLES = {"purchase": PURCHASES, "product_item": ITEMS, "purchase_extra_inf
 # The feeds that a purchase header may have to wait for.
 COMPONENTS = ("product_item", "purchase_extra_info")
 
+ITEM_HOLDERS = Table("item_holders", schema_of(prod_item_id=BIGINT, purchase_id=BIGINT))
+
 LANDING_LINES = Table("landing_lines", schema_of(line_id=BIGINT, received_at=TIMESTAMP, feed=TEXT, body=TEXT))
 
 QUARANTINED_LINES = Table("quarantined_lines", schema_of(line_id=BIGINT, feed=TEXT, body=TEXT, reason=TEXT))
@@ -119,6 +121,14 @@ HISTORY = Table(
     ),
 )
 
+# The outlet is a second shop, of which both the feeds and the history once loaded from them are kept.
+OUTLET_FEEDS = (
+    Table("outlet_purchase_feed", PURCHASES.schema),
+    Table("outlet_item_feed", ITEMS.schema),
+    Table("outlet_extra_info_feed", EXTRA_INFO.schema),
+)
+OUTLET_HISTORY = Table("outlet_history", HISTORY.schema)
+
 # History columns that must never be null. The file formats don't enforce this; the schema check does.
 REQUIRED_HISTORY_COLUMNS = (
     "purchase_id",

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from asknown.functions.scalars import date_literal
 from asknown.session import scratch_folder, session_defaults
 from asknown.sources.files import SharedPath
-from asknown.sources.schemas import FEED_TABLES, HISTORY, Table
+from asknown.sources.schemas import FEED_TABLES, HISTORY, OUTLET_FEEDS, OUTLET_HISTORY, Table
 
 
 def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str:
@@ -135,3 +135,8 @@ class Feeds(NamedTuple):
         return cls(
             **{feed: rows.where(f"feed = '{feed}'").selectExpr(*t.schema.names) for feed, t in FEED_TABLES.items()}
         )
+
+
+def read_outlet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feeds]:
+    """The outlet's stored history, and its feeds as they stand today."""
+    return read_table(spark, data_dir, OUTLET_HISTORY), Feeds(*(read_table(spark, data_dir, t) for t in OUTLET_FEEDS))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from asknown.session import is_local, session_defaults
+from asknown.session import is_local, run_together, session_defaults
 from asknown.sources.day_table import day_write_defaults
 from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
@@ -52,6 +52,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        """The tables that gain a layer with every batch."""
+        return []
+
+    def compact(self) -> list[str]:
+        """Fold the layers of the job's tables, and return the folders that are then obsolete.
+
+        No batch ever does this. Run it now and then, while the stream is stopped.
+        """
+        tables = self.keyed_tables()
+        run_together(self.spark, *(table.compact for table in tables))
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start the queries, with a trigger such as `processingTime="1 minute"` if one is given."""
         claim_folder(self.spark, self.folder, f"the stream {type(self).__name__}")
@@ -90,6 +103,10 @@ class StreamJob(ABC):
         """Write down rows that a batch needs more than once. They last until the next batch does the same."""
         return store(rows, f"{self.folder}/batch_in_progress", "overwrite")
 
+    def computed_last(self, schema: StructType) -> DataFrame:
+        """What `computed_once` wrote last, even if that was before a restart."""
+        return read_if_written(self.spark, f"{self.folder}/batch_in_progress", schema)
+
 
 class UpsertJob(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a keyed table after each batch."""
@@ -110,6 +127,9 @@ class UpsertJob(StreamJob):
     def result(self) -> DataFrame:
         return self._table(self.rows().schema).read()
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return [self._table(self.rows().schema)]
+
     def _table(self, schema: StructType) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", schema, self.key, self.layout)
 

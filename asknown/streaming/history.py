@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from asknown.operators.comparison import VERSION_KEY, revised_versions
 from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import GMV_FIELDS, ranked_version
+from asknown.operators.versions import stamped, version_history
 from asknown.plans.daily_table import DailyGmvTable
+from asknown.plans.progress import Progress
 from asknown.plans.warehouse import Warehouse
 from asknown.rules import Rules
+from asknown.session import passing_scratch
+from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.schemas import FEED_TABLES, HISTORY
-from asknown.sources.tables import Feeds, union_all
-from asknown.streaming.base import StreamJob, append_batch, read_batches
+from asknown.sources.tables import Feeds, materialize, union_all
+from asknown.streaming.base import StreamJob
+from asknown.streaming.journal import Journal
 
 
 @dataclass
 class HistoryLoad(StreamJob):
-    """Keeps a warehouse loaded from the three feeds.
+    """Keeps a version history loaded from the three feeds. It is read like a warehouse, but only the stream writes it.
 
-    Versions belong to ingestion days, not to stream batches. Each batch is therefore added to a
-    journal, and the warehouse is replayed from the batch's earliest day. For new days that is an
-    ordinary incremental load; an event of a day already written reopens that day and the later ones.
+    Versions belong to ingestion days, not to stream batches, and an event may come for any past day. A batch
+    therefore works out the versions of just its own purchases, without and with its events, and rewrites the days on
+    which the two differ. A late copy rewrites nothing. The events are recorded last, so a batch that is repeated
+    finds the same differences, or ones that are already written.
     """
 
     inputs = tuple(FEED_TABLES.values())
@@ -34,7 +42,7 @@ class HistoryLoad(StreamJob):
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/warehouse", self.rules, layout=self.layout)
+        return Warehouse(self.spark, f"{self.folder}/warehouse", self.rules, self.layout)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"history": self.feed_streams().stacked().writeStream.foreachBatch(self._load)}
@@ -42,11 +50,48 @@ class HistoryLoad(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.history()
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return self._journal(self.warehouse.rules).tables()
+
+    def _journal(self, rules: Rules) -> Journal:
+        return Journal(self.spark, f"{self.folder}/journal", rules, self.layout)
+
     def _load(self, events: DataFrame, batch: int) -> None:
-        journal = f"{self.folder}/journal"
-        first_day = append_batch(events, journal, batch).agg(F.min("transaction_date")).first()[0]
-        if first_day:
-            self.warehouse.replay_from(Feeds.unstacked(read_batches(self.spark, journal, events.schema)), first_day)
+        warehouse = self.warehouse
+        claim_folder(self.spark, warehouse.root, "a streamed history")
+        progress = warehouse.progress().continued_with(self.rules)
+        journal = self._journal(progress.rules)
+        with passing_scratch(self.spark):
+            events = materialize(events)
+            last_day = events.agg(F.max("transaction_date")).first()[0]
+            if last_day is None:
+                return
+            fresh = Feeds.unstacked(events)
+            earlier = journal.bearing_on(fresh)
+            before, after = (version_history(feeds, progress.rules) for feeds in (earlier, earlier.union(fresh)))
+            progress = replace(progress, layout=warehouse.layout)
+            self._publish(materialize(revised_versions(before, after)), warehouse, progress, last_day)
+            journal.record(fresh)
+
+    def _publish(self, revisions: DataFrame, warehouse: Warehouse, progress: Progress, last_day: date) -> None:
+        """Write the days that have revisions. Their new content is saved first, as it is derived from their old."""
+        through = max(last_day, progress.published_through or last_day)
+        days = _days_of(revisions)
+        if progress.reopened_through:
+            content = self.computed_last(HISTORY.schema)
+        else:
+            content = stamped(revisions.where("version_number IS NOT NULL"))
+            if closed_days := [day for day in days if progress.is_closed(day)]:
+                untouched = warehouse.files.read_days(closed_days).join(revisions, VERSION_KEY, "left_anti")
+                content = self.computed_once(untouched.unionByName(content))
+                progress = progress.reopened_from(min(closed_days)).commit(warehouse.commits)
+        if days:
+            warehouse.files.replace_days(content, emptied=days - _days_of(content))
+        replace(progress, loaded_through=through, reopened_through=None).commit(warehouse.commits)
+
+
+def _days_of(versions: DataFrame) -> set[date]:
+    return {row[0] for row in versions.select("transaction_date").distinct().collect()}
 
 
 class LiveDailyGmv(StreamJob):
@@ -66,12 +111,18 @@ class LiveDailyGmv(StreamJob):
         return {"daily": self.stream(HISTORY).select(*self._CURRENT.names).writeStream.foreachBatch(self._refresh)}
 
     def result(self) -> DataFrame:
-        return DailyGmvTable(self.spark, f"{self.folder}/daily").read()
+        return self._tables()[0].read()
 
-    def _refresh(self, versions: DataFrame, batch: int) -> None:
-        daily = DailyGmvTable(self.spark, f"{self.folder}/daily")
+    def keyed_tables(self) -> list[KeyedTable]:
+        daily, current = self._tables()
+        return [daily.table, current]
+
+    def _tables(self) -> tuple[DailyGmvTable, KeyedTable]:
         current = KeyedTable(self.spark, f"{self.folder}/current", self._CURRENT, ["purchase_id"], self.layout)
+        return DailyGmvTable(self.spark, f"{self.folder}/daily"), current
 
+    def _refresh(self, versions: DataFrame, batch: int) -> None:
+        daily, current = self._tables()
         row = ranked_version(*GMV_FIELDS)
         held = current.read(KeySet.of("purchase_id", versions).select if current.progress else None)
         rivals = union_all([held.selectExpr("*", f"{row} AS held"), versions])

@@ -21,6 +21,8 @@ ALL_TABLES = (
     schemas.HISTORY,
     schemas.LEDGER,
     schemas.BATCH_RUNS,
+    *schemas.OUTLET_FEEDS,
+    schemas.OUTLET_HISTORY,
 )
 
 # Days on and around the cutoffs that the jobs use by default.
@@ -98,6 +100,8 @@ def unruly_tables(seed: int, purchases: int = 40) -> dict[str, list[dict]]:
             {"run_id": 30_000 * n, "batch_date": pick(DAYS), "started_at": at(DAYS[0]), "outcome": outcome}
             for n, outcome in enumerate(draw.choices(["OK", "OK", "ok", "FAILED", None], k=30), start=-3)
         ],
+        **{outlet.name: feeds[feed.name] for outlet, feed in zip(schemas.OUTLET_FEEDS, FEED_TABLES.values())},
+        schemas.OUTLET_HISTORY.name: _history(draw, domains, purchases - 5),
     }
 
 

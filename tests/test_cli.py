@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from asknown import catalog
@@ -37,6 +38,7 @@ def test_loads_reports_and_checks(run, tmp_path):
     assert run(f"gate {warehouse} --day 2023-08-10")[0] == 0
     status, output = run(f"gate {warehouse} --day 2023-07-15")
     assert status == 1 and output.endswith("failed: no_future\n")
+    assert output.startswith("2023-07-15: 1 versions against a daily mean of 1.0; 100% restated\n")
     assert run(f"verify --data {data} --snapshot 2023-03-31 --later 2023-12-31 --replay-from 2023-02-05")[0] == 0
 
 
@@ -57,6 +59,10 @@ def test_a_gated_day_is_published_only_once_it_is_sound(run, tmp_path):
     assert run(f"audit --data {sound} {warehouse}") == (0, "passed\n")
     assert run(f"audit --data {faulty} {warehouse}") == (1, "1 versions differ; replay from 2023-07-12\n")
 
+    elsewhere = f"--warehouse {tmp_path}/other --gated-day 2023-08-10 --quarantine {tmp_path}/gated"
+    assert run(f"load --data {faulty} {elsewhere}")[0] == 0
+    assert set(pq.read_table(tmp_path / "gated" / "published")["purchase_id"].to_pylist()) == {56, 69}
+
 
 def test_a_sql_file_gets_its_parameters(run, tmp_path):
     run(f"load --data {write_data_dir(TABLES, tmp_path / 'data')} --warehouse {tmp_path}/warehouse")
@@ -64,6 +70,21 @@ def test_a_sql_file_gets_its_parameters(run, tmp_path):
     file.write_text("SELECT sum(gmv_amount) FROM vw_purchase_gmv_current WHERE gmv_date >= :since")
     assert "|55.00 " in run(f"sql {file} --warehouse {tmp_path}/warehouse --set since=2023-03-01")[1]
 
+    drill = f"sql drill_through --warehouse {tmp_path}/warehouse --set month=202301 --set subsidiary=nacional"
+    assert "|2023-01-20|55         |nacional  |50.00 " in run(f"{drill} --set as_of=2023-03-31")[1]
+    assert run(drill)[0] == run(f"{drill} --set as_of=20230331")[0] == run(f"{drill} --set as_of=soon")[0] == 2
+
+
+def test_a_warehouse_with_its_own_feeds_recovers_and_expires(run, tmp_path):
+    lagging = write_data_dir({**TABLES, ITEMS.name: TABLES[ITEMS.name][:-1]}, tmp_path / "lagging")
+    warehouse = f"--warehouse {tmp_path}/warehouse"
+    load = f"load --keep-feeds --data {write_data_dir(TABLES, tmp_path / 'data')} {warehouse}"
+    assert run(f"load --keep-feeds --data {lagging} {warehouse}")[0] == 0
+    assert run(load)[0] == 2 and "REPLAYED" in run(f"{load} --recover")[1]
+    assert "transaction_date=2023-01-20" in run(f"expire {warehouse} --keep-from 2023-07-01")[1]
+    assert run(f"{load} --replay-from 2023-06-30")[0] == 2
+    assert run(f"{load} --replay-from 2023-07-01")[1].startswith("REBUILD: 3 versions")
+
 
 def test_a_mistyped_warehouse_does_not_pass_the_gate(spark, capsys, tmp_path):
     assert main(["gate", "--warehouse", f"{tmp_path}/nowhere"], spark) == 2

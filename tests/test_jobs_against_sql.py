@@ -21,7 +21,8 @@ STATEMENTS = {
     plans.replay_after_withdrawn_day: "versions_changed_by_withdrawal",
     plans.load_resume_after_stop: "batch_log",
     plans.history_load_after_rule_change: "version_history_after_rule_change",
-    plans.history_transactional_load: "version_history",
+    plans.history_forward_correction: "correcting_versions",
+    plans.feed_retention: "versions_of_retained_days",
     plans.state_incremental_merge: "merged_extra_info_state",
     plans.purchase_log_compaction: "deciding_headers",
     plans.gmv_daily_incremental_merge: "daily_gmv_change_set",
@@ -39,6 +40,7 @@ STATEMENTS = {
     reports.current_versions_view: "current_rows",
     reports.gmv_daily_by_subsidiary: "daily_gmv",
     reports.gmv_daily_asof: "daily_gmv_at_march_close",
+    reports.gmv_drill_through: "rows_behind_january",
     reports.gmv_month_at_cutoffs: "january_at_cutoffs",
     reports.restatement_audit: "restatements",
     reports.history_version_listing: "version_listing",
@@ -64,6 +66,7 @@ STATEMENTS = {
     quality.gated_batch_load: "gate_report_of_a_load",
     quality.invariant_suite: "invariants_of_a_correct_load",
     quality.history_schema_contract: "column_report",
+    quality.history_drift_audit: "drifted_versions",
     quality.gate_offenders_quarantine: "gate_offenders",
     quality.gate_warnings_by_day: "batch_warnings",
     quality.unknown_subsidiary_breaches: "unknown_subsidiaries",
@@ -99,6 +102,7 @@ ORDERED = {
     reports.feeds_to_daily_gmv,
     reports.gmv_daily_by_subsidiary,
     reports.gmv_daily_asof,
+    reports.gmv_drill_through,
     reports.restatement_audit,
     reports.history_version_listing,
     reports.current_listing,

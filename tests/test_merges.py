@@ -9,7 +9,6 @@ from asknown.crosscheck import statement
 from asknown.operators.compaction import newest_events
 from asknown.plans.daily_table import DailyGmvTable
 from asknown.plans.state_table import StateTable
-from asknown.sources import keyed_table
 from asknown.sources.files import CommitRecords, ConcurrentWriteError
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.layout import Layout
@@ -38,15 +37,17 @@ def test_the_last_commit_is_found_however_many_there_are(spark, tmp_path):
 
 
 @pytest.mark.parametrize("buckets", [None, 3])
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypatch, buckets):
-    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, buckets):
     KeyedTable(spark, str(tmp_path), PAIRS, ["name"], Layout(buckets=buckets)).replace(pairs(spark, {}))
     draw, expected = random.Random(0), {}
     for step in range(8):
         changes = {name: draw.choice([-1, None, step]) for name in draw.sample([*"abcde", None], 3)}
         open_table(spark, tmp_path).upsert(pairs(spark, changes), {"step": step}, delete_where="value < 0")
         expected = {name: value for name, value in {**expected, **changes}.items() if value != -1}
+        if step == 4:
+            open_table(spark, tmp_path).compact()
         table = open_table(spark, tmp_path)
+        assert len(table.obsolete_folders()) == (6 if step >= 4 else 0)
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(expected.items(), key=repr)
         assert table.progress == {"step": step}
 

@@ -5,16 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from asknown import Feeds, Layout, Warehouse
+from asknown import Feeds, Warehouse
 from asknown.operators import skew
 from asknown.operators.running import OrderedBlocks
 from asknown.operators.skew import HotKeys, KeySet, salted_join
-from asknown.operators.touched import narrow_to_touched
+from asknown.operators.touched import item_holders, touched_events
 from asknown.operators.versions import version_history
 from asknown.reports import jobs as reports
 from asknown.reports.views import publish_views, run_saved_report
-from asknown.rules import DEFAULT_RULES
+from asknown.rules import DEFAULT_RULES, ITEM_LINKS, SHARED_ITEM_RULES
+from asknown.sources import tables as sources
 from asknown.sources.day_table import DayTable
+from asknown.sources.keyed_table import KeyedTable
 from tests.made_up import DAYS
 from tests.support import assert_same_table, session_settings
 
@@ -76,30 +78,52 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, unruly_dir, plan_of, j
 def test_a_daily_batch_keeps_only_the_purchases_it_touches(spark, unruly_dir):
     feeds = Feeds.read(spark, unruly_dir)
     earlier, fresh = feeds.ingested(last_day=DAYS[-2]), feeds.ingested(DAYS[-1])
-    state, history = narrow_to_touched(earlier, version_history(earlier), fresh, DEFAULT_RULES)
+    _, state = touched_events(earlier, item_holders(earlier.purchase), fresh, DEFAULT_RULES)
     touched = set(fresh.stacked().select("purchase_id").collect())
-    for kept in (*state, history):
+    for kept in state:
         assert set() < set(kept.select("purchase_id").collect()) <= touched
 
 
-def test_a_bucketed_batch_shuffles_only_the_keys_to_look_them_up(spark, tmp_path, unruly_dir, monkeypatch, plan_of):
-    plans = []
+def scans_shuffled_whole(plan, is_shuffled: bool = False) -> list[str]:
+    """The scans of a physical plan whose rows reach a shuffle without passing a join first."""
+    name = plan.nodeName()
+    if name.startswith("Scan"):
+        return [plan.toString()] if is_shuffled else []
+    is_shuffled = name == "Exchange" or (is_shuffled and "Join" not in name)
+    children = [plan.children().apply(position) for position in range(plan.children().size())]
+    return [scan for child in children for scan in scans_shuffled_whole(child, is_shuffled)]
 
-    def narrow_and_explain(*arguments):
-        state, stored = narrow_to_touched(*arguments)
-        plans.extend(plan_of(rows) for rows in (*state, stored))
-        return state, stored
+
+@pytest.mark.parametrize("rules, tables", [(DEFAULT_RULES, 4), (SHARED_ITEM_RULES, 5)], ids=ITEM_LINKS)
+def test_a_batch_of_any_size_reads_no_history_and_shuffles_no_state(
+    spark, tmp_path, unruly_dir, monkeypatch, rules, tables
+):
+    plans, files, store = [], set(), sources.store
+
+    def explain_and_store(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        files.update(rows.inputFiles())
+        return store(rows, *arguments)
 
     feeds = Feeds.read(spark, unruly_dir)
-    warehouse = Warehouse(spark, str(tmp_path), layout=Layout(buckets=8))
+    warehouse = Warehouse(spark, str(tmp_path), rules)
     for day in DAYS[-3:-1]:
         warehouse.run_batch(feeds, day)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr("asknown.plans.warehouse.narrow_to_touched", narrow_and_explain)
+    monkeypatch.setattr(sources, "store", explain_and_store)
     with session_settings(spark, ALWAYS_SHUFFLE):
         warehouse.run_batch(feeds, DAYS[-1])
-    assert [plan.count("- Exchange") for plan in plans] == [1] * 4
-    assert all("Bucketed: true" in plan and "(2 paths)" in plan for plan in plans)
+    assert not [file for file in files if "/history/" in file]
+    assert len({file.rpartition("/")[0] for file in files if "/state/" in file}) == 2 * tables
+    assert not [scan for plan in plans for scan in scans_shuffled_whole(plan) if "Bucketed" in scan]
+
+
+def test_reading_a_keyed_table_shuffles_nothing(spark, tmp_path, plan_of):
+    rows = spark.range(100)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    for _ in range(2):
+        table.upsert(rows)
+    assert "Exchange" not in plan_of(table.read()) and table.read().count() == 100
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

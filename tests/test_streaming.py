@@ -7,17 +7,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from asknown.crosscheck import statement
+from asknown.plans.warehouse import ReopenedDaysError
+from asknown.rules import DEFAULT_RULES, SHARED_ITEM_RULES
+from asknown.sources.day_table import DayTable
 from asknown.sources.files import CommitRecords
 from asknown.sources.layout import Layout
-from asknown.sources.schemas import LANDING_LINES, WALL_CLOCK_COLUMNS
+from asknown.sources.schemas import ITEMS, LANDING_LINES, WALL_CLOCK_COLUMNS
 from asknown.streaming import feeds as feed_streams
 from asknown.streaming.alerts import MissingComponentAlerts
 from asknown.streaming.base import StreamJob
 from asknown.streaming.feeds import EventDeduplication, HourlyActivity, LandingIngest
 from asknown.streaming.history import HistoryLoad, LiveDailyGmv
 from asknown.streaming.purchases import CurrentFacts, PurchaseState
-from tests.made_up import unruly_tables, write_data_dir, write_file
+from tests.made_up import at, unruly_tables, write_data_dir, write_file
 from tests.support import assert_same_table, duckdb_result
+from tests.test_three_purchases import TABLES as EXAMPLE
+from tests.test_three_purchases import day
+from tests.test_warehouse import assert_holds, history_files
 
 TABLES = unruly_tables(seed=7)
 
@@ -97,12 +103,55 @@ def test_one_run_may_take_many_batches(spark, tmp_path, kind):
     assert_complete(job, tmp_path)
 
 
-@pytest.mark.parametrize("kind", [PurchaseState, LiveDailyGmv], ids=lambda kind: kind.__name__)
-def test_a_stream_may_keep_its_tables_in_buckets(spark, tmp_path, kind):
+@pytest.mark.parametrize("kind", [PurchaseState, LiveDailyGmv, HistoryLoad], ids=lambda kind: kind.__name__)
+def test_a_stream_may_be_compacted_between_its_runs(spark, tmp_path, kind):
     job = open_job(kind, spark, tmp_path, layout=Layout(buckets=3))
     for number, rows in enumerate(deliveries(kind, 2)):
         deliver(job, number, rows)
         job.run_available()
+        assert bool(job.compact()) == (number > 0)
+    assert_complete(job, tmp_path)
+
+
+@pytest.mark.parametrize("rules", [DEFAULT_RULES, SHARED_ITEM_RULES], ids=lambda rules: rules.item_link)
+def test_a_late_event_rewrites_only_the_days_that_it_changes(spark, tmp_path, rules):
+    job = open_job(HistoryLoad, spark, tmp_path, rules=rules)
+    sent = [(table, row) for table in job.inputs for row in EXAMPLE[table.name]]
+    deliver(job, 0, sent)
+    job.run_available()
+
+    def days_rewritten_by(table, event) -> list[str]:
+        before = history_files(job.warehouse, bool)
+        sent.append((table, event))
+        deliver(job, len(sent), sent[-1:])
+        job.run_available()
+        after = history_files(job.warehouse, bool)
+        return sorted({file.parent.name[-5:] for file, _ in before.items() ^ after.items()})
+
+    assert days_rewritten_by(*sent[0]) == []
+    # The correction of 07-12 is taken back within its day, so its version goes and the next one is renumbered.
+    retraction = {**EXAMPLE[ITEMS.name][-1], "purchase_value": 50.0, "transaction_datetime": at(day("07-12"), 23)}
+    assert days_rewritten_by(ITEMS, retraction) == ["07-12", "07-15"]
+    assert_holds(job.warehouse, {table.name: [row for source, row in sent if source is table] for table in job.inputs})
+
+
+def test_days_that_a_crash_left_half_replaced_are_restored(spark, tmp_path, monkeypatch):
+    def empty_and_fail(table, *_, **__):
+        for stored_day in table.days()[-2:]:
+            table._empty(stored_day)
+        raise OSError("made-up failure")
+
+    job = open_job(HistoryLoad, spark, tmp_path)
+    first, second = deliveries(HistoryLoad, 2)
+    deliver(job, 0, first)
+    job.run_available()
+    deliver(job, 1, second)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(DayTable, "replace_days", empty_and_fail)
+        job.run_available()
+    with pytest.raises(ReopenedDaysError):
+        job.result()
+    job.run_available()
     assert_complete(job, tmp_path)
 
 

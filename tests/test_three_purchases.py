@@ -7,9 +7,16 @@ import pytest
 
 from asknown import Warehouse
 from asknown.quality.gate import run_gate
-from asknown.quality.schema_check import check_schema
+from asknown.quality.schema_check import check_files, check_schema
 from asknown.reports import gmv, listings, revisions
-from asknown.reports.views import CURRENT_VIEW, history_table_ddl, publish_in_catalog, publish_views, run_saved_report
+from asknown.reports.views import (
+    CURRENT_VIEW,
+    history_table_ddl,
+    publish_in_catalog,
+    publish_views,
+    run_saved_report,
+    run_sql,
+)
 from asknown.sources.schemas import EXTRA_INFO, HISTORY, ITEMS, PURCHASES
 from tests.made_up import feeds_of
 from tests.support import records
@@ -22,6 +29,7 @@ def day(month_and_day: str) -> date:
 def events(columns: str, *rows: tuple) -> list[dict]:
     return [
         {
+            **dict.fromkeys([*PURCHASES.schema.names, *ITEMS.schema.names]),
             **dict(zip(columns.split(), values)),
             "transaction_datetime": datetime.fromisoformat(f"2023-{moment}Z"),
             "transaction_date": day(moment[:5]),
@@ -176,3 +184,25 @@ def test_catalog_readers_see_only_committed_days(spark, tmp_path):
     assert published_total() == 4450
     growing.commit(staged)
     assert published_total() == 2455
+
+
+@pytest.mark.parametrize("text", ["nacional' OR '1'='1", "\\' OR true --", ":month", "${spark.app.name}", "a\\nb"])
+def test_a_parameter_is_only_ever_a_value(spark, history, text):
+    assert run_sql(spark, "SELECT :text, :month", text=text, month=1).first() == (text, 1)
+    assert run_saved_report(spark, "drill_through", as_of="2023-03-31", month=202301, subsidiary=text).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "changed_columns, failures",
+    [
+        (["*"], {}),
+        (["* EXCEPT (buyer_id)", "1 AS note"], {"buyer_id": "bigint", "note": "int"}),
+        (["* EXCEPT (gmv_amount)", "double(gmv_amount) AS gmv_amount"], {"gmv_amount": "decimal(18,2)|double"}),
+    ],
+)
+def test_the_schema_of_every_day_is_checked(spark, history, tmp_path, changed_columns, failures):
+    for written, columns in (("2023-01-20", ["*"]), ("2023-01-23", changed_columns)):
+        rows = history.where(f"transaction_date = '{written}'").selectExpr(*columns)
+        rows.write.parquet(f"{tmp_path}/a table", "append", partitionBy="transaction_date")
+    verdict = check_files(spark, f"{tmp_path}/a table")
+    assert {row.column_name: row.data_type for row in verdict.rows if not row.ok} == failures

@@ -7,9 +7,8 @@ import pytest
 
 from asknown import Layout, Rules, Warehouse
 from asknown.operators.compaction import newest_events
-from asknown.plans import feed_state
 from asknown.plans.repairs import drift, repair_from
-from asknown.plans.warehouse import ClosedDayError
+from asknown.plans.warehouse import ClosedDayError, ReopenedDaysError
 from asknown.rules import CANCELLED_STATUSES, DEFAULT_RULES, SHARED_ITEM_RULES
 from asknown.sources.files import ConcurrentWriteError, ForeignFolderError
 from asknown.sources.schemas import EXTRA_INFO, ITEMS, PURCHASES, WALL_CLOCK_COLUMNS
@@ -39,7 +38,8 @@ def only(keep, tables=TABLES) -> dict[str, list[dict]]:
 
 
 def assert_holds(warehouse: Warehouse, tables=TABLES) -> None:
-    expected = expected_history(tables, lambda day: warehouse.rules)
+    rules = warehouse.rules
+    expected = expected_history(tables, lambda day: rules)
     assert_same_records(warehouse.history().drop(*WALL_CLOCK_COLUMNS), expected)
 
 
@@ -59,12 +59,11 @@ def test_a_full_replay_equals_loading_day_by_day(spark, tmp_path, rules, seed):
 
 
 @both_item_links
-def test_batches_add_up_to_the_full_history_and_state(spark, tmp_path, feeds, rules, monkeypatch):
-    monkeypatch.setattr(feed_state, "MAX_STATE_LAYERS", 2)
+def test_batches_add_up_to_the_full_history_and_state(spark, tmp_path, feeds, rules):
     warehouse = Warehouse(spark, str(tmp_path), rules)
     loads = [warehouse.run_batch(feeds, day) for day in (DAYS[2], DAYS[3], DAYS[4], MIDDLE, DAYS[-1])]
     assert {load.mode for load in loads} == {"INCREMENTAL"}
-    assert len(warehouse.progress().state_layers) <= 2
+    assert len(warehouse.progress().state_layers) == len(loads)
     assert_holds(warehouse)
     for stored, events, key in zip(warehouse.state(), feeds, ("purchase_id", rules.item_link, "purchase_id")):
         assert_same_table(stored.toArrow(), newest_events(events, key).toArrow())
@@ -87,8 +86,7 @@ def test_running_the_latest_batch_twice_equals_running_it_once(warehouse, feeds)
     assert_holds(warehouse, only(lambda day: day <= MIDDLE))
 
 
-def test_the_latest_day_can_be_redone_without_old_events(warehouse, feeds, monkeypatch):
-    monkeypatch.setattr(feed_state, "MAX_STATE_LAYERS", 2)
+def test_the_latest_day_can_be_redone_without_old_events(warehouse, feeds):
     warehouse.catch_up(feeds, DAYS[8])
     warehouse.run_batch(feeds, DAYS[8])
     for day in (DAYS[8], MIDDLE, MIDDLE):
@@ -208,7 +206,7 @@ def test_a_staged_load_is_invisible_and_is_redone_after_a_restart(spark, warehou
     assert sorted(row.batch_date for row in restarted.batch_log().collect()) == DAYS
 
 
-def test_a_replay_that_fails_is_finished_by_the_next_load(spark, warehouse, feeds, monkeypatch):
+def test_after_a_failed_replay_readers_are_refused_until_it_is_finished(spark, warehouse, feeds, monkeypatch):
     def fail(*_):
         raise OSError("made-up failure")
 
@@ -216,8 +214,12 @@ def test_a_replay_that_fails_is_finished_by_the_next_load(spark, warehouse, feed
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Warehouse, "commit", fail)
         warehouse.replay_from(feeds, MIDDLE)
-    assert_holds(warehouse, only(lambda day: day < MIDDLE))
-    warehouse.catch_up(feeds)
+    earlier = expected_history(only(lambda day: day < MIDDLE), lambda day: DEFAULT_RULES)
+    assert_same_records(warehouse.history(last_day=DAYS[8]).drop(*WALL_CLOCK_COLUMNS), earlier)
+    for last_day in (LATE, None):
+        with pytest.raises(ReopenedDaysError):
+            warehouse.history()
+        warehouse.catch_up(feeds, last_day)
     assert_holds(warehouse)
 
 
@@ -241,28 +243,13 @@ def test_the_settings_of_the_last_load_are_remembered(spark, tmp_path, feeds):
     rules = Rules("prod_item_id", ("INICIADA",))
     Warehouse(spark, str(tmp_path), rules, layout=Layout("orc")).catch_up(feeds, MIDDLE)
     reopened = Warehouse(spark, str(tmp_path))
-    assert (reopened.rules, reopened.layout) == (rules, Layout("orc"))
+    assert (reopened.rules, reopened.layout) == (rules, Layout("orc").sized_for(spark))
     reopened.catch_up(feeds)
     assert_holds(reopened)
     with pytest.raises(ValueError, match="orc"):
         Warehouse(spark, str(tmp_path), layout=Layout("parquet"))
 
 
-def test_an_append_only_warehouse_stays_so_for_every_writer(spark, tmp_path, feeds):
-    Warehouse(spark, str(tmp_path), append_only=True).catch_up(feeds, MIDDLE)
-    other_writer = Warehouse(spark, str(tmp_path))
-    for rewrite in (
-        lambda: other_writer.run_batch(feeds, EARLY),
-        lambda: other_writer.run_batch(feeds, MIDDLE),
-        lambda: other_writer.replay_from(feeds, EARLY),
-        lambda: other_writer.replay_all(feeds),
-    ):
-        with pytest.raises(ClosedDayError):
-            rewrite()
-    other_writer.catch_up(feeds)
-    assert_holds(other_writer)
-
-
 def test_the_item_link_cannot_change_half_way(spark, warehouse, feeds):
     warehouse.catch_up(feeds, MIDDLE)
     relinked = Warehouse(spark, warehouse.root, SHARED_ITEM_RULES)
@@ -289,6 +276,10 @@ def test_changed_rules_apply_from_a_purchases_next_event(spark, tmp_path, rules)
     assert [] in [version["change_reason"] for version in expected]
     assert_same_records(warehouse.history().drop(*WALL_CLOCK_COLUMNS), expected)
 
+    assert drift(warehouse, feeds).isEmpty()
+    warehouse.replay_from(feeds, DAYS[5])
+    assert_same_records(warehouse.history().drop(*WALL_CLOCK_COLUMNS), expected)
+
 
 @pytest.mark.parametrize("silent", [PURCHASES, ITEMS, EXTRA_INFO], ids=lambda table: table.name)
 def test_any_feed_may_be_empty(spark, warehouse, silent):
@@ -307,8 +298,7 @@ def test_the_file_format_is_a_setting(spark, tmp_path, feeds):
 
 
 @both_item_links
-def test_a_bucketed_warehouse_holds_the_same_history(spark, tmp_path, feeds, rules, as_if_huge, monkeypatch):
-    monkeypatch.setattr(feed_state, "MAX_STATE_LAYERS", 2)
+def test_a_bucketed_warehouse_holds_the_same_history(spark, tmp_path, feeds, rules, as_if_huge):
     warehouse = Warehouse(spark, str(tmp_path), rules, layout=Layout(buckets=3))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for day in (MIDDLE, DAYS[12], LATE):
