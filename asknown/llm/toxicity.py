@@ -27,7 +27,7 @@ STEM_LETTERS = range(3, 13)
 # It has to be so much likelier under toxic texts that chance is ruled out among millions of terms (as the logarithm
 # of a likelihood ratio), and its odds of being in a toxic text must be this many times those of any word.
 MIN_LOG_LIKELIHOOD = 14.0
-MIN_ODDS_RATIO = 8.0
+MIN_ODDS_RATIO = 5.0
 
 # So many of the best terms are fetched, and so many are kept after dropping those that overlap a better one.
 CANDIDATE_TERMS, LEARNED_TERMS = 5_000, 127
@@ -63,7 +63,8 @@ class ToxicityModel:
         if labels is None:
             texts = texts.withColumn("toxic", F.lit(None).cast("double"))
         else:
-            texts = texts.join(F.broadcast(_sample_of(labels, docs, max_labelled)), "doc_id", "left")
+            known = _sample(_usable_labels(labels, docs), max_labelled).drop("lot")
+            texts = texts.join(F.broadcast(known), "doc_id", "left")
             voters = replace(voters, learned=_learn_terms(texts.where("toxic IS NOT NULL")))
 
         evidence = per_batch(spark, lambda batch: _to_lists(voters.evidence(batch)), F.col("text"), "array<int>")
@@ -96,18 +97,25 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
-def _sample_of(labels: DataFrame, docs: DataFrame, max_labelled: int) -> DataFrame:
+def _usable_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
     usable = labels.select("doc_id", "toxic").where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "semi")
     distinct = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("toxic"))
-    return materialize(distinct.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    return materialize(distinct.withColumn("lot", F.xxhash64("doc_id")))
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the lowest hash in `lot`. A filter on it leaves only about twice as many to be ranked."""
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    return materialize(rows.where(F.col("lot") / 2.0**64 + 0.5 <= share).orderBy("lot").limit(size))
 
 
 def _learn_terms(labelled: DataFrame) -> tuple[str, ...]:
     """The words and stems that occur far more in toxic texts than their share, the most telling first."""
-    # Copies count once, or every word of a much-copied toxic text would look toxic.
-    distinct = labelled.select("toxic", "text").distinct()
     words = per_batch(labelled.sparkSession, lower_case_words, F.col("text"), "array<string>")
-    uses = distinct.select("toxic", words.alias("words")).selectExpr("toxic", "explode(array_distinct(words)) AS word")
+    # Texts with the same MinHash count once, or every word of a much-copied toxic text would look toxic.
+    min_hash = F.expr("array_min(transform(words, (word, at) -> xxhash64(slice(words, at + 1, 5))))")
+    families = labelled.select("toxic", words.alias("words")).groupBy("toxic", min_hash)
+    uses = families.agg(F.max(F.array_distinct("words")).alias("words")).selectExpr("toxic", "explode(words) AS word")
     counts = materialize(uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses")))
     share = counts.selectExpr("sum(toxic) / sum(uses)").first()[0]
     if share in (None, 0, 1):
@@ -152,7 +160,7 @@ def _fit_label_model(examples: DataFrame, voters: Voters) -> LabelModel:
 
 
 def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel, max_examples: int) -> np.ndarray:
-    sample = materialize(examples.orderBy("lot").limit(max_examples)).toArrow().sort_by("lot")
+    sample = _sample(examples, max_examples).toArrow().sort_by("lot")
     evidence, known = _to_matrix(sample["evidence"], voters.width), sample["toxic"].to_numpy()
     targets = np.where(np.isnan(known), label_model.posterior(voters.vote_matrix(evidence)), known)
     count_of_votes = np.concatenate([[-0.5], 2 * label_model.polarity - 1, np.zeros(voters.width)])

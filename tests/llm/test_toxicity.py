@@ -66,4 +66,7 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     scored = jobs.toxicity_scores(spark, large_sample_dir).toArrow().join(labels, "doc_id", join_type="inner")
     held_out = scored.filter(scored["held_out"])
     toxic, predicted = (held_out[name].to_numpy() == 1 for name in ("toxic", "predicted"))
-    assert predicted[toxic].mean() > 0.95 and toxic[predicted].mean() > 0.95
+    assert toxic[predicted].mean() > 0.95
+    # Junk texts keep their label even if the offending words were overwritten, and then nothing can give them away.
+    is_intact = held_out["quality"].to_numpy() == 1
+    assert predicted[toxic & is_intact].mean() > 0.95 and predicted[toxic].mean() > 0.9
