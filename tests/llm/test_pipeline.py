@@ -19,9 +19,9 @@ def _data_dir(spark, folder, rows):
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     clean = {doc_id: prose(rng, 2_000 if doc_id < 3 else 60) for doc_id in range(30)}
-    passage = " ".join(clean[0].split()[100:160])
+    passage, own = " ".join(clean[0].split()[100:160]), prose(rng, 80)
     rows = [*clean.items(), (5, clean[5]), (40, "you stupid idiot, you worthless scum"), (41, clean[1])]
-    rows += [(42, clean[2] + " end"), (43, f"Own start. {passage} Own end."), (44, passage), (45, None), (46, "")]
+    rows += [(42, clean[2] + " end"), (43, f"{own} {passage} The end."), (44, passage), (45, None), (46, "")]
     data_dir = _data_dir(spark, tmp_path, rows)
 
     docs = source = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -32,7 +32,7 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
             remaining.remove(doc_id)
         assert docs.dtypes == source.dtypes and sorted(row.doc_id for row in docs.collect()) == remaining
 
-    texts = {**dict(rows), 43: "Own start. Own end."}
+    texts = {**dict(rows), 43: f"{own} The end."}
     assert {(row.doc_id, row.text, row.n_chars, row.removed) for row in docs.collect()} == {
         (doc_id, texts[doc_id], len(texts[doc_id]), "mine") for doc_id in remaining
     }
