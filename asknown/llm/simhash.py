@@ -1,15 +1,19 @@
 """Near-duplicate detection by SimHash, with Golay codes to find the fingerprints that nearly agree.
 
-If two fingerprints differ in at most three bits, one of their 32-bit halves differs in at most one. A half consists
-of a 23-bit segment and nine more bits. So either the segments are equal, or the nine bits are equal and the codeword
-of one segment is among those near the other. Each case gives a key, and joining on the keys misses no link.
+Let two fingerprints differ in at most three bits. Then one of their 32-bit halves is equal, or else one half differs
+in a single bit and the other, with at most two differences, has a third that is equal. A half consists of a 23-bit
+segment and nine more bits. With a single difference, either the segments are equal, or the nine bits are equal and the
+codeword of one segment is among those near the other.
+
+Each case gives a key, so joining on the keys misses no link. As every key fixes over 30 bits, few unrelated
+fingerprints meet even among billions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import count, pairwise, permutations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,12 @@ MAX_DISTANCE = 3
 # A key with more fingerprints is split into blocks of about this size, and every block meets every other.
 BLOCK_SIZE = 1024
 
+# The sizes of keys are estimated from a sample with about so many of a block's fingerprints. No result depends on it.
+SAMPLED_PER_BLOCK = 32
+
+# The bits at which a half is cut into thirds.
+THIRDS = (0, 11, 22, 32)
+
 COMPARISONS_AT_ONCE = 1 << 20
 
 
@@ -108,8 +118,13 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges `a`, `b` between distinct fingerprints, which connect exactly those that chains of links connect."""
-    keyed = fingerprints.mapInArrow(_keys, "fingerprint bigint, key int, is_own boolean")
-    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > BLOCK_SIZE))
+    fraction = min(SAMPLED_PER_BLOCK / BLOCK_SIZE, 1.0)
+    keyed, sampled = (
+        rows.mapInArrow(_keys, "fingerprint bigint, key bigint, is_own boolean")
+        for rows in (fingerprints, fingerprints.sample(fraction, seed=0))
+    )
+    sizes = sampled.groupBy("key").agg((F.count("*") / fraction).alias("count"))
+    crowded = materialize(sizes.where(F.col("count") > BLOCK_SIZE))
     keyed = salted_join(keyed, crowded, HotKeys.of_counts(crowded, F.col("count"), "key"), "left")
 
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_SIZE), F.lit(1))
@@ -128,22 +143,28 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint's own four keys, and the up to ten more that fingerprints near it can have as theirs."""
+    """Each fingerprint's own 14 keys, and the up to 30 more that fingerprints near it can have as theirs."""
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()
-        everyone = np.arange(len(fingerprints))
-        for half in (0, 1):
-            rest, segment = np.divmod(fingerprints >> 32 * half & 0xFFFFFFFF, 1 << golay.WORD_BITS)
-            near, indices = golay.other_nearby_indices(segment)
-            for rows, is_fuzzy, bits, is_own in (
-                (everyone, 0, segment, True),
-                (everyone, 1, rest << golay.INDEX_BITS | golay.codeword_index(segment), True),
-                (near, 1, rest[near] << golay.INDEX_BITS | indices, False),
-            ):
-                keys = (bits << 2 | is_fuzzy << 1 | half).astype(np.int32)
-                yield pa.record_batch(
-                    {"fingerprint": fingerprints[rows], "key": keys, "is_own": np.full(len(rows), is_own)}
-                )
+        for case, rows, bits, is_own in _cases(fingerprints):
+            yield pa.record_batch(
+                {"fingerprint": fingerprints[rows], "key": bits << 4 | case, "is_own": np.full(len(rows), is_own)}
+            )
+
+
+def _cases(fingerprints: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
+    """Yield the number of a case, some rows, the bits that it fixes for them, and whether these are their own."""
+    everyone, numbers = np.arange(len(fingerprints)), count()
+    for half, other_half in permutations([fingerprints & 0xFFFFFFFF, fingerprints >> 32 & 0xFFFFFFFF]):
+        yield next(numbers), everyone, half, True
+        rest, segment = np.divmod(half, 1 << golay.WORD_BITS)
+        index, (near, nearby_index) = golay.codeword_index(segment), golay.other_nearby_indices(segment)
+        for low, high in pairwise(THIRDS):
+            third = other_half % (1 << high) >> low << golay.WORD_BITS
+            yield next(numbers), everyone, third | segment, True
+            fuzzy, equal_bits = next(numbers), third | rest << golay.INDEX_BITS
+            yield fuzzy, everyone, equal_bits | index, True
+            yield fuzzy, near, equal_bits[near] | nearby_index, False
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """SimHash fingerprints and their groups, against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,15 @@ def test_a_word_has_one_key_or_six_and_they_cover_its_neighbours():
     assert keys == {key for bit in range(23) for key in enumerate(golay.codeword_index(words ^ 1 << bit))}
 
 
+@pytest.mark.parametrize("fingerprint", [0, *map(random.Random(0).getrandbits, [64] * 4)])
+def test_every_difference_of_up_to_three_bits_leaves_a_key_in_common(fingerprint):
+    flips = [sum(1 << bit for bit in bits) for size in (1, 2, 3) for bits in combinations(range(64), size)]
+    one, others = (np.array(values, np.uint64).view(np.int64) for values in ([fingerprint], flips))
+    visited = [key for case, _, bits, _ in simhash._cases(one) for key in bits << 4 | case]
+    met = [np.isin(bits << 4 | case, visited) for case, _, bits, is_own in simhash._cases(one ^ others) if is_own]
+    assert np.any(met, axis=0).all()
+
+
 def test_fingerprints_of_odd_texts(spark):
     texts = [None, "", " \t", "One", "one  TWO", "a b c", "Ä b\x0bc d", "a\xa0b c", "x y " * 40_000, "w" * 100_000]
     result = with_fingerprints(documents(spark, list(enumerate(texts)), fingerprint="old")).collect()
