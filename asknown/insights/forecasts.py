@@ -67,8 +67,9 @@ def daily_forecast(history: DataFrame, forecast_day: date, horizon_days: int) ->
 def maturity_nowcast(history: DataFrame, nowcast_day: date, recent_days: int, settling_days: int) -> DataFrame:
     """For the latest order days: their GMV known so far, expected `settling_days` later, and as it then was.
 
-    This is the chain-ladder method. An order day's known GMV is scaled by the median factor by which
-    earlier order days developed from the same age over the same span.
+    Two estimates are averaged, both from how earlier order days developed from the same age over the same span.
+    The chain-ladder method scales the known GMV by their median factor, which follows growth and campaigns. The
+    additive method adds their median increase, which a single huge purchase can't inflate.
     """
     today = date_literal(nowcast_day)
     changes = (
@@ -93,6 +94,7 @@ def maturity_nowcast(history: DataFrame, nowcast_day: date, recent_days: int, se
         .groupBy("age")
         .agg(
             F.expr(f"percentile(IF({is_observed}, double(late) / double(early), NULL), 0.5) AS factor"),
+            F.expr(f"percentile(IF({is_observed}, double(late) - double(early), NULL), 0.5) AS increase"),
             F.expr(f"{total('early', is_asked)} AS known_gmv"),
             F.expr(f"{total('late', is_asked)} AS settled_gmv"),
         )
@@ -100,6 +102,6 @@ def maturity_nowcast(history: DataFrame, nowcast_day: date, recent_days: int, se
     return by_age.selectExpr(
         f"{today} - age AS order_date",
         "known_gmv",
-        "round(double(known_gmv) * nvl(factor, 1), 2) AS expected_gmv",
+        "round((double(known_gmv) * (nvl(factor, 1) + 1) + nvl(increase, 0)) / 2, 2) AS expected_gmv",
         "settled_gmv",
     )

@@ -8,7 +8,8 @@ import pytest
 from asknown.crosscheck import statement
 from asknown.days import AUGUST_CLOSE, SEPTEMBER_CLOSE
 from asknown.insights import forecasts, jobs, scores
-from asknown.sources.tables import Feeds, ingested, read_history
+from asknown.operators.versions import version_history
+from asknown.sources.tables import Feeds, ingested, materialize, read_history, read_outlet, union_all
 from tests.support import assert_same_table, duckdb_result
 
 
@@ -106,6 +107,47 @@ def test_the_nowcast_covers_two_weeks_whatever_the_data(spark, any_data_dir):
     assert all(abs(row.expected_gmv) < float("inf") for row in rows)
 
 
+def all_sample_shops(spark, data_dir):
+    """The sample's three separate sets of purchases as one history."""
+    replayed = version_history(Feeds.read(spark, data_dir))
+    return materialize(union_all([replayed, read_history(spark, data_dir), read_outlet(spark, data_dir)[0]]))
+
+
+def a_million_purchases(spark, data_dir):
+    """A made-up growing shop with heavy-tailed amounts. Most orders are paid within days, and a tenth refunded."""
+
+    def draw(seed: int) -> str:
+        return f"((pmod(xxhash64({seed}, id), 100000) + 0.5D) / 100000)"
+
+    orders = spark.range(1_000_000).selectExpr(
+        "id AS purchase_id",
+        f"DATE '2023-01-01' + int(365 * pow({draw(0)}, 0.8)) AS order_date",
+        f"order_date + 1 + int(-2 * ln({draw(1)})) AS paid_on",
+        f"paid_on + 1 + int(-20 * ln({draw(2)})) AS refunded_on",
+        f"CAST(30 / pow({draw(3)}, 0.55) AS decimal(18,2)) AS price",
+        f"1 + int({draw(4)} < 0.85) + int({draw(4)} < 0.1) AS versions",
+    )
+    return orders.selectExpr("*", "explode(sequence(1, versions)) AS version_number").selectExpr(
+        "*",
+        "element_at(array(order_date, paid_on, refunded_on), version_number) AS transaction_date",
+        "IF(version_number > 1, paid_on, NULL) AS gmv_date",
+        "IF(version_number = 2, price, 0) AS gmv_amount",
+    )
+
+
+@pytest.mark.parametrize("shop, purchases", [(all_sample_shops, 100_000), (a_million_purchases, 1_000_000)])
+def test_both_estimates_are_sharp_for_a_large_shop(spark, large_sample_dir, shop, purchases):
+    history = shop(spark, large_sample_dir)
+    assert history.select("purchase_id").distinct().count() >= purchases
+
+    weeks = forecasts.daily_forecast(history, SEPTEMBER_CLOSE, 28).drop("date").toArrow().to_pandas().astype(float)
+    assert (weeks["forecast"] - weeks["actual"]).abs().sum() <= 0.2 * weeks["actual"].sum()
+    nowcast = forecasts.maturity_nowcast(history, SEPTEMBER_CLOSE, 14, 60).drop("order_date")
+    days = nowcast.toArrow().to_pandas().astype(float)
+    errors = days.sub(days["settled_gmv"], axis="index").abs().median()
+    assert errors["expected_gmv"] < errors["known_gmv"]
+
+
 def test_later_versions_change_neither_estimate(spark, large_sample_dir):
     def estimates(history):
         forecast = forecasts.daily_forecast(history, SEPTEMBER_CLOSE, 28).drop("actual")
