@@ -41,6 +41,8 @@ class Progress:
         number, record = commits.last()
         if not record:
             return cls()
+        if "replayable_from" not in record:
+            raise ValueError("the warehouse was written by version 0.1; load the feeds into a new folder")
         rules = record["rules"]
         former = tuple((date.fromisoformat(day), tuple(statuses)) for day, statuses in rules["former_statuses"])
         days = ("loaded_through", "reopened_through", "replayable_from")
