@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asknown.llm.arrays import offsets_of
-from asknown.llm.vocabulary import Vocabulary, decoder_of, transducer_of
+from asknown.llm.arrays import Ragged, offsets_of
+from asknown.llm.vocabulary import ID_TYPE, Vocabulary, decoder_of, transducer_of
 from asknown.llm.workers import per_batch
 
 
@@ -33,9 +33,29 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str
     A null or empty array gives an empty text. Ill-formed UTF-8, and null or unknown ids, become U+FFFD.
     """
 
-    def spell(sequences: pa.Array) -> pa.Array:
-        decoder, tokens = decoder_of(vocabulary), memoryview(sequences.flatten().fill_null(-1).to_numpy())
-        bounds = pairwise(offsets_of(sequences.value_lengths().fill_null(0).to_numpy()))
-        return pa.array(["".join(decoder.decode(tokens[start:end])) for start, end in bounds], pa.string())
+    def texts(sequences: pa.Array) -> pa.Array:
+        offsets = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
+        return _spelled(Ragged(sequences.flatten().fill_null(-1).to_numpy(), offsets), vocabulary)
 
-    return rows.withColumn(text, per_batch(rows.sparkSession, spell, F.col(ids), "string"))
+    return rows.withColumn(text, per_batch(rows.sparkSession, texts, F.col(ids), "string"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` each `text` and `decode` it again, to show that a corpus survives a vocabulary.
+
+    Adds, or replaces, `ids` as little-endian unsigned 32-bit numbers, and the `decoded` text. Both directions run in
+    the same Python worker, where one operator after the other would need two per task.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = transducer_of(vocabulary).encode(texts)
+        packed = Ragged(ids.values.astype(ID_TYPE), ids.offsets).to_binary()
+        return pa.StructArray.from_arrays([packed, _spelled(ids, vocabulary)], ["ids", "text"])
+
+    both = per_batch(docs.sparkSession, there_and_back, F.make_valid_utf8("text"), "struct<ids: binary, text: string>")
+    return docs.withColumn("ids", both).withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.text")})
+
+
+def _spelled(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    decoder, tokens = decoder_of(vocabulary), memoryview(ids.values)
+    return pa.array(["".join(decoder.decode(tokens[start:end])) for start, end in pairwise(ids.offsets)], pa.string())

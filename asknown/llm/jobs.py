@@ -6,26 +6,20 @@ row by row without keeping a second copy of the corpus.
 
 from __future__ import annotations
 
-from hashlib import sha256
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asknown.llm import bpe, chat
-from asknown.llm.arrays import Ragged
 from asknown.llm.exact_dedup import copy_groups
 from asknown.llm.licenses import scan_licenses
-from asknown.llm.packing import ID_TYPE, pack
+from asknown.llm.packing import pack
 from asknown.llm.simhash import near_duplicate_groups
 from asknown.llm.substring_dedup import remove_repeated_words
 from asknown.llm.suffix_dedup import remove_repeated_bytes
 from asknown.llm.tables import is_held_out, read, training_labels
 from asknown.llm.top_k import quantized, top_k
 from asknown.llm.toxicity import ToxicityModel
-from asknown.llm.vocabulary import Vocabulary, tokenizer_file
-from asknown.llm.workers import per_batch
+from asknown.llm.vocabulary import ID_TYPE, Vocabulary, tokenizer_file
 
 
 def conversation_digests(events: DataFrame) -> DataFrame:
@@ -70,12 +64,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, and digest both the ids and the text that comes back."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary).select("doc_id", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        per_batch(spark, _id_digests, F.col("ids"), "string").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -131,9 +124,3 @@ def nearest_vectors(spark: SparkSession, data_dir: str, query_every: int = 100)
 
 def _removed_total() -> Column:
     return F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
-
-
-def _id_digests(sequences: pa.Array) -> pa.Array:
-    ids, offsets = Ragged.of_lists(sequences)
-    digests = (sha256(ids[start:end].astype(ID_TYPE)).hexdigest() for start, end in pairwise(offsets))
-    return pa.array(digests, pa.string())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from asknown.llm.arrays import GOLDEN_GAMMA, Ragged, counting, mix, offsets_of, owners, row_sums
 from asknown.llm.hilbert import hilbert_keys
-from asknown.llm.vocabulary import Vocabulary, transducer_of
+from asknown.llm.vocabulary import ID_TYPE, Vocabulary, transducer_of
 from asknown.llm.workers import prepare_workers
 from asknown.operators.running import OrderedBlocks
 from asknown.sources.tables import materialize
@@ -28,8 +28,6 @@ DIMENSIONS, GRID_BITS = 4, 15
 # The mean direction of a text's tokens is about this far from 0. Coordinates are stretched by it to fill the grid.
 TYPICAL_SPREAD = 0.1
 
-ID_TYPE = np.dtype("<u4")
-
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )

@@ -25,8 +25,8 @@ from asknown.llm.pieces import piece_offsets
 END, SYMBOLS = 256, 257
 START = 0
 
-# A machine with more transitions, of about 150 bytes each, is built anew for the next batch.
-MAX_TRANSITIONS = 1_000_000
+# A machine with more transitions, of about 330 bytes each, is built anew for the next batch.
+MAX_TRANSITIONS = 750_000
 
 # Pieces are read side by side, a byte of each per step, until only so few are unfinished.
 MIN_SIDE_BY_SIDE = 32

@@ -9,9 +9,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+
 from asknown.llm.transducer import Transducer
 from asknown.llm.utf8 import StreamDecoder
 
+# How ids are packed into a binary column.
+ID_TYPE = np.dtype("<u4")
+
 # In a tokenizer file these bytes stand for themselves, and the others for the characters from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from asknown.session import ship_library
 
-# The working memory of a step is a small multiple of its batch.
+# The working memory of a step is up to thirty times its batch.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -84,6 +84,11 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary):
     encoded = bpe.encode(documents(spark, rows, ids="old", decoded=1), vocabulary)
     decoded = bpe.decode(encoded, vocabulary, text="decoded").collect()
     assert_same_rows([(row.doc_id, row.decoded) for row in decoded], [(doc_id, text or "") for doc_id, text in rows])
+    in_one_pass = bpe.round_trip(documents(spark, rows, ids="old", decoded=1), vocabulary).collect()
+    assert_same_rows(
+        [(tuple(np.frombuffer(row.ids, "<u4")), row.decoded) for row in in_one_pass],
+        [(tuple(row.ids), row.decoded) for row in decoded],
+    )
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
