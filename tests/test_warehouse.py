@@ -111,7 +111,9 @@ def test_obsolete_folders_are_exactly_those_that_are_not_read(warehouse, feeds):
     assert not warehouse.obsolete_folders()
     warehouse.replay_from(feeds, EARLY)
     obsolete = tuple(warehouse.obsolete_folders())
-    read = {Path(file).name for table in (*warehouse.state(), warehouse.batch_log()) for file in table.inputFiles()}
+    known = warehouse._state.read(warehouse.progress().state_layers)
+    tables = (*known.events, known.versions, warehouse.batch_log())
+    read = {Path(file).name for table in tables for file in table.inputFiles()}
     stored = [file for name in ("state", "batch_log") for file in Path(warehouse.root, name).rglob("part-*")]
     assert obsolete and {file.name for file in stored if not str(file).startswith(obsolete)} == read
 
