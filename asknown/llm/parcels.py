@@ -19,6 +19,7 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from asknown.llm.anchors import window_starts
@@ -149,10 +150,12 @@ class Parcels:
 
     def rewritten(self, edit: Callable[[Parcel, pa.Table], dict], schema: str, inbox: DataFrame) -> DataFrame:
         """The documents with the columns that `edit` returns, among them `text`, in place of any of the same name."""
-        edited = StructType.fromDDL(schema)
+        edited, rest = StructType.fromDDL(schema), self.rows.schema["rest"]
+        # Timestamps arrive labelled with the session's time zone, and have to go back labelled as UTC.
+        rest_type = to_arrow_type(rest.dataType)
         rows = self.visit(
-            lambda parcel, mail: pa.table({**edit(parcel, mail), "rest": parcel.rows["rest"]}),
-            StructType([*edited, self.rows.schema["rest"]]),
+            lambda parcel, mail: pa.table({**edit(parcel, mail), "rest": parcel.rows["rest"].cast(rest_type)}),
+            StructType([*edited, rest]),
             inbox,
         )
         own = [
