@@ -139,7 +139,8 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     visitors = tiled(keyed, "column", "row", "visitors")
     tiles = residents.join(visitors, tile).where("residents <> visitors OR size(residents) > 1")
     verified = partial(_verified_links, max_distance=max_distance)
-    return tiles.select("residents", "visitors").mapInArrow(verified, "a bigint, b bigint").distinct()
+    # A repeated task may choose other stars. Writing them before any shuffle keeps two attempts from being mixed.
+    return materialize(tiles.select("residents", "visitors").mapInArrow(verified, "a bigint, b bigint")).distinct()
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
