@@ -58,9 +58,9 @@ def test_replay_groups(spark, any_data_dir):
     assert_same_records(jobs.shared_item_replay_groups(spark, any_data_dir), groups)
 
 
-@pytest.mark.parametrize("contracted", [False, True])
-def test_a_long_chain_and_a_hub_are_each_one_group(spark, request, contracted):
-    if contracted:
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_long_chain_and_a_hub_are_each_one_group(spark, request, salted):
+    if salted:
         request.getfixturevalue("as_if_huge")
     chain = [-(2**63), *random.Random(0).sample(range(-500, 500), 300), 2**63 - 1]
     ties = [(member, link) for link, pair in enumerate(pairwise(chain)) for member in pair]
