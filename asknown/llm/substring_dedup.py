@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asknown.llm.anchors import AnchorRuns
-from asknown.llm.arrays import Ragged, Words, mask_of, mix, offsets_of, runs_of, window_hashes
+from asknown.llm.arrays import Words, mask_of, mix, runs_of, window_hashes
 from asknown.llm.parcels import PARCEL_BYTES, SPANS_TYPE, Parcel, Parcels, SharedKeys, spans_per_row
 
-# A path with all its occurrences in one parcel. `doc_id` is that of the first, and `starts` count the parcel's words.
-PATH_SCHEMA = "digest binary, doc_id bigint, parcel int, words bigint, starts array<bigint>"
+# An occurrence of a path. `start` counts the words of the parcel. A span without a digest is a known repeat.
+PATH_SCHEMA = "digest binary, doc_id bigint, parcel int, start bigint, words bigint"
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20, parcel_bytes: int = PARCEL_BYTES) -> DataFrame:
@@ -77,7 +77,7 @@ class _Walks:
         return self._nodes()[visited], way[visited]
 
     def paths(self, graph: pa.Table) -> pa.Table:
-        """The nonbranching paths that the walks follow. However often one occurs in the parcel, it gets one row."""
+        """The parcel's first occurrence of each nonbranching path, and the spans that its later ones cover."""
         is_junction = graph["is_junction"].to_numpy()
         is_edge = self._is_edge(graph.filter(~is_junction))
         edges = np.flatnonzero(is_edge)
@@ -87,17 +87,19 @@ class _Walks:
 
         text, offsets = self._words.spaced(self._parcel.texts)
         spans = zip(offsets[starts].tolist(), offsets[ends].tolist())
-        digests = pa.array([sha256(text[start:end]).digest() for start, end in spans], pa.binary()).dictionary_encode()
-        path = digests.indices.to_numpy()
-        occurrences = Ragged(np.argsort(path, kind="stable"), offsets_of(np.bincount(path)))
-        first = occurrences.values[occurrences.offsets[:-1]]
+        earliest: dict[bytes, int] = {}
+        for nth, (start, end) in enumerate(spans):
+            earliest.setdefault(sha256(text[start:end]).digest(), nth)
+        firsts = np.fromiter(earliest.values(), np.int64)
+        repeated = runs_of(mask_of(np.delete(starts, firsts), np.delete(ends, firsts), len(self._tokens)))
+        starts, ends = np.concatenate([(starts[firsts], ends[firsts]), repeated], axis=1)
         return pa.table(
             {
-                "digest": digests.dictionary,
-                "doc_id": self._parcel.doc_ids(self._words.offsets, starts[first]),
-                "parcel": np.full(len(first), self._parcel.number, np.int32),
-                "words": (ends - starts)[first],
-                "starts": Ragged(starts[occurrences.values], occurrences.offsets).to_lists(),
+                "digest": pa.array([*earliest, *[None] * (len(starts) - len(firsts))], pa.binary()),
+                "doc_id": self._parcel.doc_ids(self._words.offsets, starts),
+                "parcel": np.full(len(starts), self._parcel.number, np.int32),
+                "start": starts,
+                "words": ends - starts,
             }
         )
 
@@ -110,10 +112,10 @@ class _Walks:
 
 
 def _later_occurrences(paths: DataFrame) -> DataFrame:
-    """Take the source, the earliest occurrence in the corpus, out of each path's starts."""
-    holds_source = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id")) == 1
-    occurrences = paths.withColumn("holds_source", holds_source).selectExpr("*", "posexplode(starts) AS (nth, start)")
-    return occurrences.where("nth > 0 OR NOT holds_source").select("parcel", "words", "start")
+    """All occurrences but the sources. A parcel enters a path once, so a frequent one doesn't crowd a task."""
+    rivals = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("start"))).orderBy("doc_id")
+    ranked = paths.withColumn("nth", F.row_number().over(rivals))
+    return ranked.where("nth > 1 OR digest IS NULL").select("parcel", "start", "words")
 
 
 def _cut(parcel: Parcel, repeats: pa.Table) -> dict[str, pa.Array]:
