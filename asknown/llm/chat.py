@@ -47,6 +47,12 @@ def as_events(turns: DataFrame) -> DataFrame:
     return turns.selectExpr("conv_id", "turn", *event, "role", "text")
 
 
+def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The `conv_id` of each conversation whose events lie in more than one part."""
+    parts = events.select("conv_id", _part(turns_per_part)).distinct()
+    return parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
+
+
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """What each message says after its last event: `conv_id`, `part`, `turn`, `message_id`, `role` and `text`.
 
@@ -57,7 +63,7 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     restarts = F.col("kind").isin(*RESTARTING_KINDS)
     event = F.struct("seq", (~restarts).alias("appends"), "kind", "text", "role")
     logs = events.where(restarts | (F.col("kind") == "delta")).select(
-        "conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), "turn", "message_id", event.alias("event")
+        "conv_id", _part(turns_per_part), "turn", "message_id", event.alias("event")
     )
     histories = logs.repartition(*PART).groupBy(*MESSAGE).agg(F.array_sort(F.collect_set("event")).alias("log"))
 
@@ -111,6 +117,10 @@ def learned_text(text: Column, loss_spans: Column) -> Column:
     return F.array_join(spans, "")
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).alias("part")
+
+
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*\|)", r"<\\$1")
 

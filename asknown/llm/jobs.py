@@ -20,35 +20,36 @@ from asknown.llm.tables import is_held_out, read, training_labels
 from asknown.llm.top_k import quantized, top_k
 from asknown.llm.toxicity import ToxicityModel
 from asknown.llm.vocabulary import ID_TYPE, Vocabulary, tokenizer_file
+from asknown.sources.tables import materialize
 
 
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a log, read each conversation's turns and learned text back from the result, and digest them.
 
-    SHA-256 can't be computed in parts, so this report, unlike the formatting, needs a conversation in one row.
+    SHA-256 can't be computed in pieces, so this report, unlike the formatting, needs a conversation in one row. Only
+    those of several parts are shuffled again for that. The others are digested where they were rendered.
     """
-    turns = chat.parsed_turns(F.col("text"))
-    parts = chat.format_conversations(events).withColumn("turns", turns)
-    part = F.struct(
-        F.isnull("part"),
-        "part",
-        F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS turns"),
-        chat.learned_text(F.col("text"), F.col("loss_spans")).alias("learned"),
+    formatted = chat.format_conversations(events).withColumn("parsed", chat.parsed_turns(F.col("text")))
+    parts = formatted.withColumns(
+        {
+            "turns": F.expr(r"array_join(transform(parsed, turn -> turn.role || '\n' || turn.text || '\n'), '')"),
+            "learned": chat.learned_text(F.col("text"), F.col("loss_spans")),
+        }
     )
-    conversations = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.array_sort(F.collect_list(part)).alias("parts"),
+    split = materialize(chat.split_conversations(events)).selectExpr("conv_id AS split_id", "true AS is_split")
+    flagged = parts.join(split, F.expr("conv_id <=> split_id"), "left")
+
+    def digest(column: str) -> Column:
+        pieces = f"array_sort(collect_list(IF(is_split, struct(isnull(part), part, {column}), NULL))).{column}"
+        return F.expr(f"nvl(max(IF(is_split, NULL, sha2({column}, 256))), sha2(array_join({pieces}, ''), 256))")
+
+    return flagged.groupBy("conv_id").agg(
+        F.sum(F.size("parsed")).alias("n_turns"),
+        digest("turns").alias("turns_sha256"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        digest("learned").alias("loss_sha256"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
-    learned = F.array_join("parts.learned", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("bigint").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
