@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asknown.sources.tables import union_all
+from asknown.sources.tables import materialize, union_all
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 20_000
@@ -94,8 +94,8 @@ def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str, conditi
 class KeySet:
     """The distinct values of a key column, for filtering other tables by them.
 
-    If they are few, they are broadcast and a table is filtered where it is read. Otherwise the table
-    is shuffled, with its hot keys spread.
+    If they are few, they are broadcast and a table is filtered where it is read. Otherwise only its hot
+    keys are, and its other rows meet them in a shuffle or, if it is bucketed, in their buckets.
     """
 
     keys: DataFrame
@@ -105,7 +105,10 @@ class KeySet:
     def of(cls, key: str, *frames: DataFrame, at_most: int | None = None) -> KeySet:
         """The keys of some frames. Their rows are counted to bound the size, unless a bound is known."""
         values = union_all(frame.select(key) for frame in frames)
-        return cls(values.distinct(), (values.count() if at_most is None else at_most) <= MAX_BROADCAST_KEYS)
+        if (values.count() if at_most is None else at_most) <= MAX_BROADCAST_KEYS:
+            return cls(values.distinct(), is_small=True)
+        # Stored keys have no partitioning of their own, which Spark might otherwise prefer to a table's buckets.
+        return cls(materialize(values.distinct()), is_small=False)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. Null keys are not."""
@@ -116,6 +119,12 @@ class KeySet:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        def joined(part: DataFrame, keys: DataFrame) -> DataFrame:
+            return part.join(keys, keys.columns, how).selectExpr(*rows.columns)
+
         if self.is_small:
-            return rows.join(F.broadcast(self.keys), self.keys.columns, how).selectExpr(*rows.columns)
-        return salted_join(rows, self.keys, HotKeys.of(rows, *self.keys.columns), how)
+            return joined(rows, F.broadcast(self.keys))
+        if not (hot := HotKeys.of(rows, *self.keys.columns)):
+            return joined(rows, self.keys)
+        hot_rows = joined(rows.where(hot.matches()), F.broadcast(self.keys.where(hot.matches())))
+        return hot_rows.union(joined(rows.where(~hot.matches()), self.keys))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from asknown import Feeds, Warehouse
+from asknown import Feeds, Layout, Warehouse
 from asknown.operators import skew
 from asknown.operators.running import OrderedBlocks
 from asknown.operators.skew import HotKeys, KeySet, salted_join
@@ -96,7 +96,7 @@ def scans_shuffled_whole(plan, is_shuffled: bool = False) -> list[str]:
 
 @pytest.mark.parametrize("rules, tables", [(DEFAULT_RULES, 4), (SHARED_ITEM_RULES, 5)], ids=ITEM_LINKS)
 def test_a_batch_of_any_size_reads_no_history_and_shuffles_no_state(
-    spark, tmp_path, unruly_dir, monkeypatch, rules, tables
+    spark, tmp_path, unruly_dir, monkeypatch, request, rules, tables
 ):
     plans, files, store = [], set(), sources.store
 
@@ -106,10 +106,11 @@ def test_a_batch_of_any_size_reads_no_history_and_shuffles_no_state(
         return store(rows, *arguments)
 
     feeds = Feeds.read(spark, unruly_dir)
-    warehouse = Warehouse(spark, str(tmp_path), rules)
+    # Fewer buckets than shuffle partitions tempt Spark to shuffle the buckets instead of the keys.
+    warehouse = Warehouse(spark, str(tmp_path), rules, Layout(buckets=3))
     for day in DAYS[-3:-1]:
         warehouse.run_batch(feeds, day)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(sources, "store", explain_and_store)
     with session_settings(spark, ALWAYS_SHUFFLE):
         warehouse.run_batch(feeds, DAYS[-1])
@@ -154,7 +155,9 @@ def test_too_many_keys_are_not_broadcast(spark, skewed, monkeypatch, plan_of):
     with session_settings(spark, ALWAYS_SHUFFLE):
         for size, is_broadcast in ((100, True), (101, False)):
             keys = KeySet.of("key", spark.range(size).toDF("key"))
-            assert ("Broadcast" in plan_of(keys.select(skewed))) == is_broadcast
+            assert ("Broadcast" in plan_of(keys.select(skewed.where("key > 0")))) == is_broadcast
+            assert ("SortMergeJoin" in plan_of(keys.select(skewed))) != is_broadcast
+            assert largest_share(keys.exclude(skewed)) < 0.4
             assert_same_table(keys.select(skewed).toArrow(), skewed.where(f"key < {size}").toArrow())
             assert_same_table(keys.exclude(skewed).toArrow(), skewed.where(f"(key < {size}) IS NOT TRUE").toArrow())
 
