@@ -78,24 +78,32 @@ class FeedState:
         kept, first_lacking_day = split_at(layers, day)
         if first_lacking_day and first_lacking_day > day:
             return kept
-        lacking = feeds.ingested(first_lacking_day, day), self.history.read(first_lacking_day, day)
-        return (*kept, StateLayer(self.write_layer(*lacking), day))
+        events, versions = feeds.ingested(first_lacking_day, day), self.history.read(first_lacking_day, day)
+        return (*kept, self._write_layer(events, versions, day))
 
     def fold(self, layers: Sequence[StateLayer], feeds: Feeds, day: date) -> tuple[StateLayer, ...]:
         """The same state, with all that was known at the end of a past day in a single layer."""
         known = self.as_of(layers, feeds, day)
-        folded = StateLayer(self.write_layer(known.events, known.versions), day)
+        folded = self._write_layer(known.events, known.versions, day)
         return (folded, *(layer for layer in layers if layer.through > day))
 
-    def write_layer(self, events: Feeds, versions: DataFrame) -> str:
-        """Write what some events and versions come to, and return the new folder."""
-        folder = f"{STATE_FOLDER}/{uuid.uuid4().hex}"
+    def write_events(self, folder: str, events: Feeds) -> None:
+        """Write the part of a new layer that follows from its events."""
         newest = self.newest(events)
-        tables = [*zip(FEED_TABLES.values(), newest), (_LATEST_VERSIONS, latest_versions(versions))]
+        tables = list(zip(FEED_TABLES.values(), newest))
         if self.rules.shares_items:
             tables.append((ITEM_HOLDERS, item_holders(newest.purchase)))
         run_together(self.spark, *(partial(self._write, rows, folder, table) for table, rows in tables))
-        return folder
+
+    def write_versions(self, folder: str, versions: DataFrame) -> None:
+        """Write the rest of a new layer, from the versions of its days."""
+        self._write(latest_versions(versions), folder, _LATEST_VERSIONS)
+
+    def _write_layer(self, events: Feeds, versions: DataFrame, through: date) -> StateLayer:
+        folder = new_layer_folder()
+        writes = partial(self.write_events, folder, events), partial(self.write_versions, folder, versions)
+        run_together(self.spark, *writes)
+        return StateLayer(folder, through)
 
     def _write(self, rows: DataFrame, folder: str, table: Table) -> None:
         self.layout.write(rows.selectExpr(*table.schema.names), self._path(folder, table), self._key(table))
@@ -111,6 +119,10 @@ class FeedState:
         return table_path(f"{self.root}/{folder}", table, self.layout.file_format)
 
 
+def new_layer_folder() -> str:
+    return f"{STATE_FOLDER}/{uuid.uuid4().hex}"
+
+
 def split_at(layers: Sequence[StateLayer], day: date) -> tuple[tuple[StateLayer, ...], date | None]:
     """The layers that know nothing of later days, and the first day that these lack; None if they lack all."""
     kept = tuple(layer for layer in layers if layer.through <= day)

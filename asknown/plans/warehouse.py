@@ -28,7 +28,7 @@ from asknown.operators.snapshots import latest_versions
 from asknown.operators.touched import daily_intake, touched_events
 from asknown.operators.versions import as_versions, find_changes, stamped
 from asknown.plans.batch_log import LOG_FOLDER, BatchLog, DailyCounts, by_first_column, count_versions
-from asknown.plans.feed_state import STATE_FOLDER, FeedState, Knowledge, split_at
+from asknown.plans.feed_state import STATE_FOLDER, FeedState, Knowledge, new_layer_folder, split_at
 from asknown.plans.progress import Progress, StateLayer
 from asknown.rules import Rules
 from asknown.session import passing_scratch, run_together
@@ -229,28 +229,31 @@ class Warehouse:
         """Record the starting point first, so that nobody reads, or builds on, days that are half replaced."""
         progress = replace(progress, layout=self.layout).commit(self.commits)
         first_day, rules = progress.first_open_day, progress.rules
-        fresh = feeds.ingested(first_day, last_day)
-        with passing_scratch(self.spark):
-            known = self._state.read(progress.state_layers) if first_day else None
-            changes = materialize(_changes(known, fresh, first_day, rules))
-            counts, intake = run_together(
-                self.spark, lambda: count_versions(changes), lambda: by_first_column(daily_intake(fresh))
-            )
-            through = last_day or max(intake, default=progress.loaded_through)
-            advances = through != progress.loaded_through
-            _, log, layer = run_together(
-                self.spark,
-                lambda: self._write_versions(changes, counts, rules, first_day, last_day),
-                lambda: self._log.extend(progress, intake, counts),
-                lambda: advances and self._state.write_layer(fresh, as_versions(changes, rules)),
-            )
-        reopened = progress.reopened_through
+        fresh, layer = feeds.ingested(first_day, last_day), new_layer_folder()
+
+        def write_versions() -> DailyCounts:
+            with passing_scratch(self.spark):
+                known = self._state.read(progress.state_layers) if first_day else None
+                changes = materialize(_changes(known, fresh, first_day, rules))
+                return run_together(
+                    self.spark,
+                    lambda: self._write_history(changes, rules, first_day, last_day),
+                    lambda: self._state.write_versions(layer, as_versions(changes, rules)),
+                )[0]
+
+        counts, intake, _ = run_together(
+            self.spark,
+            write_versions,
+            lambda: by_first_column(daily_intake(fresh)),
+            lambda: self._state.write_events(layer, fresh),
+        )
+        through, reopened = last_day or max(intake, default=progress.loaded_through), progress.reopened_through
         staged = replace(
             progress,
             loaded_through=through,
             reopened_through=reopened if reopened and last_day and last_day < reopened else None,
-            state_layers=(*progress.state_layers, StateLayer(layer, through)) if advances else progress.state_layers,
-            batch_log=log,
+            state_layers=(*progress.state_layers, StateLayer(layer, through)) if intake else progress.state_layers,
+            batch_log=self._log.extend(progress, intake, counts),
         )
         return Load("INCREMENTAL", len(intake), _total(counts), staged)
 
@@ -271,9 +274,7 @@ class Warehouse:
             changes = materialize(_changes(known, feeds.ingested(day, day), day, progress.rules))
             if not history_differences(self.files.read(day, day), as_versions(changes, progress.rules)).isEmpty():
                 raise ClosedDayError(f"the feeds no longer give the versions stored for {day}; replay from it")
-            counts = count_versions(changes)
-            self._write_versions(changes, counts, progress.rules, day, day)
-        return Load("REBUILD", 1, _total(counts), progress)
+            return Load("REBUILD", 1, _total(self._write_history(changes, progress.rules, day, day)), progress)
 
     def _require_unexpired(self, day: date, progress: Progress) -> None:
         if day < (progress.replayable_from or date.min):
@@ -286,19 +287,18 @@ class Warehouse:
         if lost := self._log.first_changed_day(progress.reopened_from(day), feeds, first_needed or date.min):
             raise ClosedDayError(f"the feeds no longer hold {lost} as it was loaded; restore it, or replay from {lost}")
 
-    def _write_versions(
-        self, changes: DataFrame, counts: DailyCounts, rules: Rules, first_day: date | None, last_day: date | None
-    ) -> None:
-        """Make the changes the only versions of a range of days."""
-
-        def complete(rows: DataFrame) -> DataFrame:
-            return stamped(as_versions(rows, rules))
-
-        if first_day is None:
-            self.files.replace(changes, complete)
-            return
-        leftovers = [day for day in self.files.days(first_day, last_day) if day not in counts]
-        self.files.replace_days(changes, complete, emptied=leftovers)
+    def _write_history(
+        self, changes: DataFrame, rules: Rules, first_day: date | None, last_day: date | None
+    ) -> DailyCounts:
+        """Make the changes the only versions of a range of days, and count them."""
+        write = self.files.replace_days if first_day else self.files.replace
+        counts, _ = run_together(
+            self.spark,
+            lambda: count_versions(changes),
+            lambda: write(changes, lambda rows: stamped(as_versions(rows, rules))),
+        )
+        self.files.empty_days(day for day in self.files.days(first_day, last_day) if day not in counts)
+        return counts
 
     def _history_at(self, progress: Progress, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         if progress.loaded_through is None:

@@ -69,10 +69,13 @@ class DayTable:
         """Make the rows the whole content of the table."""
         self._write(rows, complete, "static")
 
-    def replace_days(self, rows: DataFrame, complete: Completion | None = None, emptied: Iterable[date] = ()) -> None:
-        """Replace the days that occur in the rows, and the `emptied` ones by no rows. Other files stay untouched."""
+    def replace_days(self, rows: DataFrame, complete: Completion | None = None) -> None:
+        """Replace the days that occur in the rows. The files of all other days stay untouched."""
         self._write(rows, complete, "dynamic")
-        run_together(self.spark, *(partial(self._empty, day) for day in emptied))
+
+    def empty_days(self, days: Iterable[date]) -> None:
+        """Replace days by no rows, which `replace_days` has no way of saying."""
+        run_together(self.spark, *(partial(self._empty, day) for day in days))
 
     def days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:
         """The days in a range that have a partition."""

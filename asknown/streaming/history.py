@@ -86,7 +86,8 @@ class HistoryLoad(StreamJob):
                 content = self.computed_once(untouched.unionByName(content))
                 progress = progress.reopened_from(min(closed_days)).commit(warehouse.commits)
         if days:
-            warehouse.files.replace_days(content, emptied=days - _days_of(content))
+            warehouse.files.replace_days(content)
+            warehouse.files.empty_days(days - _days_of(content))
         replace(progress, loaded_through=through, reopened_through=None).commit(warehouse.commits)
 
 

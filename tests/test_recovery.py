@@ -67,13 +67,15 @@ def test_closed_days_keep_their_rules_in_audits_reruns_and_replays(spark, wareho
     assert amounts() == [50, 50, 50, 55, 55]
 
 
-def test_after_forty_batches_a_replay_needs_only_the_days_it_replays(warehouse, feeds):
+def test_after_forty_batches_a_replay_needs_only_the_days_it_replays(spark, warehouse):
     days = [day("01-20") + timedelta(days=number) for number in range(40)]
-    for batch_day in days:
-        warehouse.run_batch(feeds.ingested(batch_day, batch_day), batch_day)
+    header = TABLES[PURCHASES.name][0]
+    corrections = [{**header, "buyer_id": number, "transaction_date": sent} for number, sent in enumerate(days)]
+    for correction in corrections:
+        warehouse.catch_up(feeds_of(spark, {PURCHASES.name: [correction]}))
     assert [layer.through for layer in warehouse.progress().state_layers] == days
-    assert warehouse.replay_from(feeds.ingested(days[-3], days[-1]), days[-3]).versions == 2
-    assert drift(warehouse, feeds).isEmpty()
+    assert warehouse.replay_from(feeds_of(spark, {PURCHASES.name: corrections[-3:]}), days[-3]).versions == 3
+    assert_holds(warehouse, {**dict.fromkeys(TABLES, []), PURCHASES.name: corrections})
 
 
 @pytest.mark.parametrize("rules", [DEFAULT_RULES, SHARED_ITEM_RULES], ids=lambda rules: rules.item_link)

@@ -136,9 +136,8 @@ def test_a_late_event_rewrites_only_the_days_that_it_changes(spark, tmp_path, ru
 
 
 def test_days_that_a_crash_left_half_replaced_are_restored(spark, tmp_path, monkeypatch):
-    def empty_and_fail(table, *_, **__):
-        for stored_day in table.days()[-2:]:
-            table._empty(stored_day)
+    def empty_and_fail(table, *_):
+        table.empty_days(table.days()[-2:])
         raise OSError("made-up failure")
 
     job = open_job(HistoryLoad, spark, tmp_path)
