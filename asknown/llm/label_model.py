@@ -14,6 +14,7 @@ import numpy as np
 
 EM_STEPS = 60
 NEWTON_STEPS = 30
+PENALTY = 1.0
 
 # Two voters are tied if, given the label, they share this part of the less variable one's entropy. Weaker ties
 # are admitted only once the fit has settled, or they would explain what is due to the label.
@@ -90,18 +91,18 @@ class LabelModel:
         )
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, start: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """The weights of a logistic regression on soft targets, by Newton's method, with a pull towards `start`."""
+def fit_logistic(features: np.ndarray, counts: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A logistic regression on soft targets, each seen `counts` times, by Newton's method with a pull to `start`."""
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum() + penalty / 2 * ((weights - start) ** 2).sum()
+        return counts @ (np.logaddexp(0, logits) - targets * logits) + PENALTY / 2 * ((weights - start) ** 2).sum()
 
     weights = start
     for _ in range(NEWTON_STEPS):
         predicted = sigmoid(features @ weights)
-        gradient = features.T @ (predicted - targets) + penalty * (weights - start)
-        curvature = (features.T * (predicted * (1 - predicted))) @ features + penalty * np.eye(len(start))
+        gradient = features.T @ (counts * (predicted - targets)) + PENALTY * (weights - start)
+        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + PENALTY * np.eye(len(start))
         step = np.linalg.solve(curvature, gradient)
         weights = min((weights - step / 2**halvings for halvings in range(8)), key=loss)
         if np.abs(step).max() < 1e-6:

@@ -153,18 +153,22 @@ def _fit_label_model(examples: DataFrame, voters: Voters) -> LabelModel:
         return _to_lists(voters.vote_matrix(_to_matrix(evidence, voters.width)).view(np.int8))
 
     votes = per_batch(examples.sparkSession, cast_votes, F.col("evidence"), "array<tinyint>")
-    seen = examples.select(votes.alias("votes"), "toxic").groupBy("votes", "toxic").count().toArrow()
-    matrix, known = _to_matrix(seen["votes"], len(polarity)), seen["toxic"].to_numpy()
-    order = np.lexsort((*matrix.T, known))
-    return LabelModel.fit(matrix[order], seen["count"].to_numpy()[order], known[order], polarity)
+    return LabelModel.fit(*_distinct_rows(examples, votes, len(polarity)), polarity)
 
 
 def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel, max_examples: int) -> np.ndarray:
-    sample = _sample(examples, max_examples).toArrow().sort_by("lot")
-    evidence, known = _to_matrix(sample["evidence"], voters.width), sample["toxic"].to_numpy()
+    evidence, counts, known = _distinct_rows(_sample(examples, max_examples), F.col("evidence"), voters.width)
     targets = np.where(np.isnan(known), label_model.posterior(voters.vote_matrix(evidence)), known)
     count_of_votes = np.concatenate([[-0.5], 2 * label_model.polarity - 1, np.zeros(voters.width)])
-    return fit_logistic(voters.features(evidence), targets, start=count_of_votes)
+    return fit_logistic(voters.features(evidence), counts, targets, start=count_of_votes)
+
+
+def _distinct_rows(examples: DataFrame, values: Column, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of an array and a label, in a fixed order: the arrays, their counts, and the labels."""
+    seen = examples.select(values.alias("values"), "toxic").groupBy("values", "toxic").count().toArrow()
+    matrix, known = _to_matrix(seen["values"], width), seen["toxic"].to_numpy()
+    order = np.lexsort((*matrix.T, known))
+    return matrix[order], seen["count"].to_numpy()[order], known[order]
 
 
 def _to_lists(matrix: np.ndarray) -> pa.Array:
