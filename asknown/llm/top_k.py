@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from asknown.llm.arrays import Ragged, counting, owners
 from asknown.llm.workers import prepare_workers
 
-SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 256
+# A shard is shuffled once per block and a block once per shard, so the least is shuffled if they are equally large.
+SHARD_VECTORS = BLOCK_QUERIES = 16_384
+
+# So many queries of a block go through a shard together. This bounds a task's table of partial scores.
+QUERIES_AT_ONCE = 256
 
 # A shard is read in stretches that double up to this size. The terms are split anew for each, as thresholds rise.
 MAX_STRETCH = 512
@@ -54,8 +57,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    prepare_workers(vectors.sparkSession)
-    blocks, shards = queries.count() // block_queries + 1, vectors.count() // shard_vectors + 1
+    spark = vectors.sparkSession
+    prepare_workers(spark)
+    blocks = queries.count() // block_queries + 1
+    shards = max(vectors.count() // shard_vectors + 1, 2 * spark.sparkContext.defaultParallelism // blocks)
 
     def dealt(rows: DataFrame, key: str, own: str, own_count: int, across: str, across_count: int) -> DataFrame:
         usable = rows.where(F.col(key).isNotNull() & F.forall("weights", lambda weight: weight.isNotNull()))
@@ -126,17 +131,29 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     if (np.abs(weights, dtype=float) @ np.abs(postings, dtype=float).max(axis=1, initial=0) >= 2.0**62).any():
         raise OverflowError("the weights are too large for 64-bit scores")
 
-    best, thresholds, start = Hits.joined(), np.full(len(query_ids), NO_SCORE), 0
-    while start < len(vec_ids):
+    own_vectors = np.where(np.isin(query_ids, vec_ids) & skip_own_id, np.searchsorted(vec_ids, query_ids), -1)
+    found = []
+    for first in range(0, len(query_ids), QUERIES_AT_ONCE):
+        together = slice(first, first + QUERIES_AT_ONCE)
+        hits = _best_hits(weights[together], postings, k, own_vectors[together])
+        found.append(hits._replace(query=hits.query + first))
+    best = Hits.joined(*found)
+    return pa.table({"query_id": query_ids[best.query], "vec_id": vec_ids[best.vector], "score": best.score})
+
+
+def _best_hits(weights: np.ndarray, postings: np.ndarray, k: int, skipped: np.ndarray) -> Hits:
+    """Each query's k best vectors of a shard, other than the one at its position in `skipped`."""
+    best, thresholds, start = Hits.joined(), np.full(len(weights), NO_SCORE), 0
+    while start < postings.shape[1]:
         end = start + min(max(start, 2 * k), MAX_STRETCH)
         hits = max_score(weights, postings[:, start:end], thresholds)
         hits = hits._replace(vector=hits.vector + start)
-        best = Hits.joined(best, hits.where(query_ids[hits.query] != vec_ids[hits.vector]) if skip_own_id else hits)
+        best = Hits.joined(best, hits.where(hits.vector != skipped[hits.query]))
         best = best.where(np.lexsort((best.vector, -best.score, best.query)))
         rank = counting(np.bincount(best.query), 1)
         thresholds[best.query[rank == k]] = best.score[rank == k]
         best, start = best.where(rank <= k), end
-    return pa.table({"query_id": query_ids[best.query], "vec_id": vec_ids[best.vector], "score": best.score})
+    return best
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ import pytest
 
 from asknown.crosscheck import statement
 from asknown.llm import jobs
-from asknown.llm.top_k import NO_SCORE, max_score, quantized, top_k
+from asknown.llm.top_k import NO_SCORE, QUERIES_AT_ONCE, max_score, quantized, top_k
 from tests.support import assert_same_rows, assert_same_table, duckdb_result
 
 
@@ -36,6 +36,14 @@ def test_ties_go_to_the_smaller_id_however_the_work_is_split(spark, shard_vector
     assert_same_rows(_search(spark, rows, shard_vectors=shard_vectors, block_queries=block_queries), expected)
 
 
+def test_a_block_of_many_queries_is_searched_a_few_at_a_time(spark):
+    weights = np.random.default_rng(2).integers(-20, 21, (2 * QUERIES_AT_ONCE + 7, 6))
+    scores = weights @ weights.T
+    np.fill_diagonal(scores, NO_SCORE)
+    expected = [(query, 1, int(row.argmax()), int(row.max())) for query, row in enumerate(scores)]
+    assert_same_rows(_search(spark, list(enumerate(weights.tolist())), k=1), expected)
+
+
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
     rows = [(1, [1, 2]), (2, [-3, 1]), (2, [-3, 1]), (2, [-4, 9]), (3, None), (4, [1, None]), (None, [5, 5])]
     assert sorted(_search(spark, rows)) == [(1, 1, 2, -1), (2, 1, 1, -1)]
