@@ -14,6 +14,9 @@ message, and `seq` orders its events. Their kinds are:
 A turn is rendered as `<|im_start|>role\ntext<|im_end|>\n`. Within texts and roles, `<|` becomes `<\|`, and a `<`
 that is already followed by backslashes and `|` gains one more. No content can then pose as a marker, all else stays
 as it is, and the change can be undone. Everything is built from Spark's own functions, around one shuffle.
+
+A part is crowded if very many messages share a turn number, or one message has very many events. Only such parts take
+further shuffles, which spread them over many tasks. The result is the same either way.
 """
 
 from __future__ import annotations
@@ -23,22 +26,42 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from asknown.operators.running import OrderedBlocks
+from asknown.operators.skew import HotKeys, salted_join
+from asknown.sources.tables import materialize, union_all
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 RESTARTING_KINDS = ("message", "edit", "regenerate", "delete")
 
-# A conversation is handled in parts of this many turn numbers, so that no task or row has to hold a giant one.
+# A conversation is handled in parts of this many turn numbers, and written in sections of at most this many messages,
+# so that no task or row has to hold a giant one. A part has several sections only where messages share a number.
 TURNS_PER_PART = 256
 
 PART = ["conv_id", "part"]
 MESSAGE = [*PART, "turn", "message_id"]
+READING_ORDER = ["turn", "role", "text", "message_id"]
+
+# The running sums that give a turn its place in its part.
+PLACE = {"nth": "1", "end": "length(rendered)"}
 
 
 def format_conversations(
     events: DataFrame, learned_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Fold a log with `final_messages`, and `render` the result."""
-    return render(final_messages(events, turns_per_part), learned_role)
+    """Render a log's `final_messages`: one row per `conv_id`, `part` and `section`, with `text` and `loss_spans`.
+
+    Joined by part, null last, and then by section, the rows are the whole conversation. Turns go by number, null last,
+    then by role and text. There is a span, of `start` from 0 and `length` in code points, for the text of each turn of
+    the learned role. Texts of any length stay whole, and a conversation without messages has no row.
+    """
+    ordinary, crowded = _messages(events, turns_per_part)
+    so_far = Window.partitionBy(*PART).orderBy(*READING_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    placed = [_turns(ordinary).withColumns({name: F.sum(F.expr(step)).over(so_far) for name, step in PLACE.items()})]
+    if crowded is not None:
+        turns = _turns(crowded).withColumn("key", F.struct(*PART))
+        placed.append(OrderedBlocks.of_even_size(turns, ["key"], READING_ORDER).running_sum(PLACE))
+    return union_all(_sections(turns, learned_role, turns_per_part) for turns in placed)
 
 
 def as_events(turns: DataFrame) -> DataFrame:
@@ -48,9 +71,10 @@ def as_events(turns: DataFrame) -> DataFrame:
 
 
 def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The `conv_id` of each conversation whose events lie in more than one part."""
-    parts = events.select("conv_id", _part(turns_per_part)).distinct()
-    return parts.groupBy("conv_id").count().where("count > 1").select("conv_id")
+    """The `conv_id` of each conversation that has several parts, or enough events for several sections."""
+    parts = events.groupBy("conv_id", _part(turns_per_part)).count()
+    sizes = parts.groupBy("conv_id").agg(F.count("*").alias("parts"), F.sum("count").alias("events"))
+    return sizes.where((F.col("parts") > 1) | (F.col("events") > turns_per_part)).select("conv_id")
 
 
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -60,45 +84,11 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     null `seq` is the earliest. The role is the last one given. Null texts and roles are empty, and null is a value
     like any other in the three keys. Events of unknown or null kind and other columns are ignored.
     """
-    restarts = F.col("kind").isin(*RESTARTING_KINDS)
-    event = F.struct("seq", (~restarts).alias("appends"), "kind", "text", "role")
-    logs = events.where(restarts | (F.col("kind") == "delta")).select(
-        "conv_id", _part(turns_per_part), "turn", "message_id", event.alias("event")
-    )
-    histories = logs.repartition(*PART).groupBy(*MESSAGE).agg(F.array_sort(F.collect_set("event")).alias("log"))
-
-    since_restart = F.expr("coalesce(nullif(array_position(reverse(log.appends), false), 0), size(log))").cast("int")
-    in_force = histories.withColumn("in_force", F.slice("log", -since_restart, since_restart))
-    return in_force.where("in_force[0].kind <> 'delete'").select(
-        *MESSAGE,
-        F.expr("coalesce(try_element_at(array_compact(log.role), -1), '') AS role"),
-        F.array_join("in_force.text", "").alias("text"),
-    )
-
-
-def render(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
-    """One row per `conv_id` and `part`, with the formatted `text` and its `loss_spans`.
-
-    Joined in their order, null last, the parts are the whole conversation. Turns go by number, null last, then by role
-    and text. There is a span, of `start` from 0 and `length` in code points, for the text of each turn of the learned
-    role. Texts of any length stay whole, and a conversation without messages has no row.
-    """
-    one_line_role = F.replace(F.replace("role", F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
-    header, body = F.concat(F.lit(TURN_START), _escaped(one_line_role), F.lit("\n")), _escaped(F.col("text"))
-    turns = messages.withColumns({"rendered": F.concat(header, body, F.lit(TURN_END)), "length": F.length(body)})
-
-    in_order = Window.partitionBy(*PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    end = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = turns.withColumn("start", (end - len(TURN_END) - F.col("length")).cast("int"))
-    span = F.when(F.col("role") == learned_role, F.struct("start", "length"))
-    return placed.groupBy(*PART).agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("start", "rendered")))["rendered"], "").alias("text"),
-        F.array_sort(F.collect_list(span)).alias("loss_spans"),
-    )
+    return union_all(messages for messages in _messages(events, turns_per_part) if messages is not None)
 
 
 def parsed_turns(text: Column) -> Column:
-    """The inverse of `render`: an array of each turn's original `role` and `text`."""
+    """The inverse of the template: an array of each turn's original `role` and `text`."""
 
     def parsed(turn: Column) -> Column:
         header = F.substring_index(turn, "\n", 1)
@@ -117,6 +107,64 @@ def learned_text(text: Column, loss_spans: Column) -> Column:
     return F.array_join(spans, "")
 
 
+def _messages(events: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of ordinary parts, partitioned by part, and those of any parts with too many events for one task."""
+    restarts = F.col("kind").isin(*RESTARTING_KINDS)
+    event = F.struct("seq", (~restarts).alias("appends"), "kind", "text", "role")
+    logs = events.where(restarts | (F.col("kind") == "delta")).select(
+        "conv_id", _part(turns_per_part), "turn", "message_id", event.alias("event")
+    )
+    if not (crowded := HotKeys.of(logs, *PART)):
+        return _folded(logs.repartition(*PART)), None
+    ordinary = logs.where(~crowded.matches()).repartition(*PART)
+    return _folded(ordinary), _folded(_deciding_events(logs.where(crowded.matches())))
+
+
+def _deciding_events(logs: DataFrame) -> DataFrame:
+    """Drop superseded events without gathering them, so that a message may be edited any number of times."""
+    keyed = materialize(logs.withColumn("key", F.struct(*MESSAGE)))
+    latest = materialize(
+        keyed.groupBy("key").agg(
+            F.expr("max(IF(event.appends, NULL, event)) AS last_restart"),
+            F.expr("max(IF(event.role IS NULL, NULL, event)) AS last_with_role"),
+            F.expr("count(*) AS events"),
+        )
+    )
+    decides = "last_restart IS NULL OR event >= last_restart OR event = last_with_role"
+    busy = HotKeys.of_counts(latest, F.col("events"), "key")
+    return salted_join(keyed, latest, busy, "left_semi", decides).drop("key")
+
+
+def _folded(logs: DataFrame) -> DataFrame:
+    histories = logs.groupBy(*MESSAGE).agg(F.array_sort(F.collect_set("event")).alias("log"))
+    since_restart = F.expr("coalesce(nullif(array_position(reverse(log.appends), false), 0), size(log))").cast("int")
+    in_force = histories.withColumn("in_force", F.slice("log", -since_restart, since_restart))
+    return in_force.where("in_force[0].kind <> 'delete'").select(
+        *MESSAGE,
+        F.expr("coalesce(try_element_at(array_compact(log.role), -1), '') AS role"),
+        F.array_join("in_force.text", "").alias("text"),
+    )
+
+
+def _turns(messages: DataFrame) -> DataFrame:
+    """Add each message as it is `rendered`, and the `length` of its escaped text."""
+    one_line_role = F.replace(F.replace("role", F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    header, body = F.concat(F.lit(TURN_START), _escaped(one_line_role), F.lit("\n")), _escaped(F.col("text"))
+    return messages.withColumns({"rendered": F.concat(header, body, F.lit(TURN_END)), "length": F.length(body)})
+
+
+def _sections(turns: DataFrame, learned_role: str, size: int) -> DataFrame:
+    """Join turns that know their `PLACE`, `size` at a time. Spans count from the beginning of their section."""
+    start = (F.col("end") - len(TURN_END) - F.col("length")).alias("start")
+    sections = turns.groupBy(*PART, F.floor((F.col("nth") - 1) / size).alias("section")).agg(
+        F.expr("array_join(array_sort(collect_list(struct(nth, rendered))).rendered, '') AS text"),
+        F.expr("min(end - length(rendered)) AS origin"),
+        F.array_sort(F.collect_list(F.when(F.col("role") == learned_role, F.struct(start, "length")))).alias("spans"),
+    )
+    spans = "transform(spans, span -> struct(int(span.start - origin) AS start, span.length AS length))"
+    return sections.selectExpr(*PART, "section", "text", f"{spans} AS loss_spans")
+
+
 def _part(turns_per_part: int) -> Column:
     return F.floor(F.col("turn") / turns_per_part).alias("part")
 

@@ -27,7 +27,7 @@ def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a log, read each conversation's turns and learned text back from the result, and digest them.
 
     SHA-256 can't be computed in pieces, so this report, unlike the formatting, needs a conversation in one row. Only
-    those of several parts are shuffled again for that. The others are digested where they were rendered.
+    those that may be split are shuffled again for that. The others are digested where they were rendered.
     """
     formatted = chat.format_conversations(events).withColumn("parsed", chat.parsed_turns(F.col("text")))
     parts = formatted.withColumns(
@@ -40,7 +40,8 @@ def conversation_digests(events: DataFrame) -> DataFrame:
     flagged = parts.join(split, F.expr("conv_id <=> split_id"), "left")
 
     def digest(column: str) -> Column:
-        pieces = f"array_sort(collect_list(IF(is_split, struct(isnull(part), part, {column}), NULL))).{column}"
+        piece = f"struct(isnull(part), part, section, {column})"
+        pieces = f"array_sort(collect_list(IF(is_split, {piece}, NULL))).{column}"
         return F.expr(f"nvl(max(IF(is_split, NULL, sha2({column}, 256))), sha2(array_join({pieces}, ''), 256))")
 
     return flagged.groupBy("conv_id").agg(

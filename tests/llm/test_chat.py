@@ -3,21 +3,28 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from asknown.llm import chat, jobs
+from asknown.operators import skew
 from tests.llm.corpora import executed_plan, runs_python
 from tests.support import assert_same_rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
+@pytest.fixture(params=[skew.HOT_KEY_ROWS, 1], ids=["ordinary", "crowded"])
+def any_crowding(request, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", request.param)
+
+
 def _events(spark, rows):
     schema = "conv_id bigint, message_id int, turn bigint, seq bigint, kind string, role string, text string"
     return spark.createDataFrame([(1, 0, *row) for row in rows], schema).selectExpr("*", "'mine' part", "'mine' event")
 
 
-def test_deltas_edits_and_regenerations_fold_in_any_order_of_arrival(spark):
+def test_deltas_edits_and_regenerations_fold_in_any_order_of_arrival(spark, any_crowding):
     log = [
         *[(0, 1, "message", "user", "Helo"), (0, 7, "edit", None, "Hello"), (0, 8, "delta", None, "!")],
         *[(1, 2, "delta", "assistant", "Wrong"), (1, 9, "regenerate", None, None), (1, 10, "delta", None, "ha")],
@@ -50,10 +57,11 @@ def test_no_content_can_forge_a_turn(spark):
     assert_same_rows([(conv_id, turn, *content) for conv_id, turn, content in parsed], turns)
 
 
-def test_digests_cover_odd_rows_and_a_conversation_of_many_parts(spark):
+def test_digests_cover_odd_rows_and_a_conversation_of_many_parts(spark, any_crowding):
     conversations = {
         1: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(-3, 900)],
         2: [(0, None, None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "b"), (None, "user", "")],
+        3: [(7, "assistant", f"{n // 3:03}") for n in range(700)],
         None: [(0, "assistant", "<"), (1, "assistant", "\\|" + "é" * 500_000)],
     }
     rows, expected = [], []
@@ -68,5 +76,19 @@ def test_digests_cover_odd_rows_and_a_conversation_of_many_parts(spark):
     assert chat.format_conversations(events).where("conv_id = 1").count() == 5
 
 
+def test_unnumbered_turns_and_endless_edits_never_fill_one_row(spark):
+    many = 2 * skew.HOT_KEY_ROWS
+    unnumbered = ("1L conv_id", "bigint(NULL) turn", "id message_id", "0L seq", "'message' kind", "'ping' text")
+    edits = ("2L conv_id", "0L turn", "0L message_id", "id seq", "'edit' kind", "string(id) text")
+    events = spark.range(many).selectExpr(*unnumbered).union(spark.range(many).selectExpr(*edits))
+    formatted = chat.format_conversations(events.selectExpr("*", "IF(seq = 0, 'assistant', NULL) role"))
+    *sections, edited = sorted(formatted.collect(), key=lambda row: (row.conv_id, row.section))
+
+    full, rest = divmod(many, chat.TURNS_PER_PART)
+    assert [len(row.loss_spans) for row in sections] == [chat.TURNS_PER_PART] * full + [rest]
+    assert {row.text[start : start + length] for row in sections for start, length in row.loss_spans} == {"ping"}
+    assert edited.text == f"<|im_start|>assistant\n{many - 1}<|im_end|>\n"
+
+
 def test_no_events_give_no_rows(spark):
     assert jobs.conversation_digests(_events(spark, [])).collect() == []
