@@ -6,6 +6,8 @@ Parquet and read back, so that no stage is ever computed twice. Null texts count
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from asknown.llm.substring_dedup import remove_repeated_words
 from asknown.llm.tables import read, training_labels
 from asknown.llm.toxicity import ToxicityModel
 from asknown.llm.vocabulary import Vocabulary, tokenizer_file
-from asknown.sources.tables import materialize
+from asknown.session import passing_scratch, scratch_folder, ship_library
+from asknown.sources.files import CommitRecords, claim_folder
+from asknown.sources.tables import store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +62,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder. The result lasts as long as the application."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), compression="zstd")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder.
+
+    The results stay in `work_dir`, a folder that all executors share, and a second run with the same two folders goes
+    on after the last finished stage. Changed documents therefore need a new `work_dir`. Without one, the results last
+    as long as the application. Either way, a stage's intermediate tables are removed as soon as it ends.
+    """
+    folder = work_dir or scratch_folder(spark, "corpus")
+    claim_folder(spark, folder, f"the corpus in {sf_dir}")
+    # Executors that start later still fetch the library, so it must not be shipped from a stage's scratch space.
+    ship_library(spark)
+    records = CommitRecords(spark, f"{folder}/_commits")
+    finished, record = records.last()
+    docs = spark.read.parquet(f"{folder}/{record['table']}") if finished else read(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES[finished:], finished):
+        table = f"{name}-{uuid.uuid4().hex}"
+        with passing_scratch(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{table}", compression="zstd")
+        records.append(number, {"stage": name, "table": table})
     return docs
