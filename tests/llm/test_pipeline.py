@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from asknown.sources.files import ForeignFolderError, SharedPath
 from asknown.sources.tables import materialize
 from tests.llm.corpora import documents, prose
 
@@ -40,6 +41,30 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sorted(piece.doc_id for piece in pieces) == remaining
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, work_dir = _data_dir(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")]), f"{tmp_path}/work"
+    intermediates = []
+
+    def without_first(spark, docs, _):
+        intermediates.append(materialize(docs.orderBy("doc_id").offset(1)))
+        return intermediates[-1]
+
+    def interrupted(spark, docs, _):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", without_first), ("two", interrupted)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", without_first), ("two", without_first)])
+    for _ in range(2):
+        assert [row.doc_id for row in corpus_pipeline.run(spark, data_dir, work_dir).collect()] == [3]
+
+    assert len(intermediates) == 2
+    assert not any(SharedPath(spark, rows.inputFiles()[0]).exists() for rows in intermediates)
+    with pytest.raises(ForeignFolderError):
+        corpus_pipeline.run(spark, f"{data_dir}/other", work_dir)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_a_corpus_without_text_passes_through(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, _data_dir(spark, tmp_path, rows)).count() == len(rows)
