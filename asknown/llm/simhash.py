@@ -39,6 +39,9 @@ BLOCK_SIZE = 1024
 # The sizes of keys are estimated from a sample with about so many of a block's fingerprints. No result depends on it.
 SAMPLED_PER_BLOCK = 32
 
+# A fingerprint takes 8 bytes in a file and becomes some 40 rows of keys, so file sizes would give far too few tasks.
+FINGERPRINTS_PER_TASK = 100_000
+
 # The bits at which a half is cut into thirds.
 THIRDS = (0, 11, 22, 32)
 
@@ -119,9 +122,11 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges `a`, `b` between distinct fingerprints, which connect exactly those that chains of links connect."""
     fraction = min(SAMPLED_PER_BLOCK / BLOCK_SIZE, 1.0)
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    spread = fingerprints.repartition(max(fingerprints.count() // FINGERPRINTS_PER_TASK, cores), "fingerprint")
     keyed, sampled = (
         rows.mapInArrow(_keys, "fingerprint bigint, key bigint, is_own boolean")
-        for rows in (fingerprints, fingerprints.sample(fraction, seed=0))
+        for rows in (spread, fingerprints.sample(fraction, seed=0))
     )
     sizes = sampled.groupBy("key").agg((F.count("*") / fraction).alias("count"))
     crowded = materialize(sizes.where(F.col("count") > BLOCK_SIZE))
