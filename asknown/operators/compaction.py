@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from asknown.functions.scalars import date_literal
-from asknown.sources.tables import ingested, union_all
+from asknown.sources.tables import in_place, ingested, union_all
 
 _CLOCK = ("transaction_datetime", "transaction_date")
 
@@ -73,7 +73,8 @@ def newest_of_each_day(feeds: Mapping[str, DataFrame], key: str, first_day: date
     if first_day:
         opening_day = date_literal(first_day - timedelta(days=1))
         events = events.withColumn("transaction_date", F.expr(f"greatest(transaction_date, {opening_day})"))
-    return events.groupBy(key, "transaction_date").agg(*(F.expr(f"max({name}) AS {name}") for name in feeds))
+    newest = [F.expr(f"max({name}) AS {name}") for name in feeds]
+    return in_place(events, key, lambda rows: rows.groupBy(key, "transaction_date").agg(*newest))
 
 
 def _interleaved(feeds: Mapping[str, DataFrame], key: str) -> DataFrame:

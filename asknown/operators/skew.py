@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asknown.sources.tables import materialize, union_all
+from asknown.sources.tables import in_place, materialize, union_all
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 20_000
@@ -105,10 +105,11 @@ class KeySet:
     def of(cls, key: str, *frames: DataFrame, at_most: int | None = None) -> KeySet:
         """The keys of some frames. Their rows are counted to bound the size, unless a bound is known."""
         values = union_all(frame.select(key) for frame in frames)
+        keys = in_place(values, key, lambda rows: rows.distinct())
         if (values.count() if at_most is None else at_most) <= MAX_BROADCAST_KEYS:
-            return cls(values.distinct(), is_small=True)
+            return cls(keys, is_small=True)
         # Stored keys have no partitioning of their own, which Spark might otherwise prefer to a table's buckets.
-        return cls(materialize(values.distinct()), is_small=False)
+        return cls(materialize(keys), is_small=False)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. Null keys are not."""

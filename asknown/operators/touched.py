@@ -79,11 +79,10 @@ def touched_purchases_via_items(feeds: Feeds) -> DataFrame:
     )
 
 
-def daily_intake(feeds: Feeds) -> DataFrame:
-    """`daily_volumes`, with the distinct purchases that each day's events name."""
+def daily_purchases(feeds: Feeds) -> DataFrame:
+    """One row per ingestion day with events, counting the distinct purchases that they name."""
     touches = feeds.each(lambda events: events.select(*_TOUCH)).stacked()
-    purchases = F.expr("count(DISTINCT purchase_id) AS touched_purchases")
-    return touches.groupBy("transaction_date").agg(purchases, *_rows_per_feed())
+    return touches.groupBy("transaction_date").agg(F.expr("count(DISTINCT purchase_id) AS touched_purchases"))
 
 
 def item_holders(headers: DataFrame) -> DataFrame:

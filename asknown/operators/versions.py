@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asknown.functions.identity import has_ambiguous_payload, identifiers, payload_hash
-from asknown.functions.scalars import date_literal, labels_where
+from asknown.functions.scalars import date_literal, labels_where, or_zero
 from asknown.operators.compaction import by_day
 from asknown.operators.facts import EVENT_TIMES, apply_rules, daily_facts
 from asknown.rules import DEFAULT_RULES, FIELD_LABELS, HASHED_FIELDS, SOURCE_FIELDS, UNKNOWN_SUBSIDIARY, Rules
@@ -119,6 +119,13 @@ def as_versions(changes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def with_payload_hash(contents: DataFrame) -> DataFrame:
+    """Add the payload hash to rows that have the content fields."""
+    amount = or_zero("IF(is_gmv_eligible, purchase_gross_value, NULL)")
+    hashed_fields = contents.withColumns({"gmv_date": F.col("release_date"), "gmv_amount": F.expr(amount)})
+    return hashed_fields.selectExpr(*contents.columns, f"{payload_hash()} AS payload_hash")
+
+
 def stamped(versions: DataFrame) -> DataFrame:
     """Add the wall-clock columns, for versions that are about to be written."""
     now = datetime.now(timezone.utc)

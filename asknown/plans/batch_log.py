@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from asknown.functions.identity import batch_id
 from asknown.functions.scalars import date_literal
-from asknown.operators.touched import daily_volumes
+from asknown.operators.touched import daily_purchases, daily_volumes
 from asknown.plans.progress import Progress
 from asknown.session import run_together
 from asknown.sources.schemas import BIGINT, DATE, FEED_TABLES, TEXT, schema_of
@@ -39,6 +39,16 @@ def by_first_column(days: DataFrame) -> DailyCounts:
     return {day: dict(zip(days.columns[1:], figures)) for day, *figures in days.collect()}
 
 
+def daily_intake(feeds: Feeds, touches: Feeds) -> DailyCounts:
+    """Per day, the rows of each feed and the distinct purchases. `touches` name the same purchases on the same days."""
+    volumes, purchases = run_together(
+        feeds.purchase.sparkSession,
+        lambda: by_first_column(daily_volumes(feeds)),
+        lambda: by_first_column(daily_purchases(touches)),
+    )
+    return {day: {**purchases[day], **rows} for day, rows in volumes.items()}
+
+
 def count_versions(versions: DataFrame) -> DailyCounts:
     counts = (F.expr(f"count_if({kind}) AS {name}") for name, kind in _VERSION_COUNTS.items())
     return by_first_column(versions.groupBy("transaction_date").agg(*counts))

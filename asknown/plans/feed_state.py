@@ -27,7 +27,8 @@ from asknown.sources.tables import Feeds, table_path
 STATE_FOLDER = "state"
 
 # What a load needs to know about a purchase's latest version in order to continue from it.
-_CONTINUED = ("purchase_id", "version_number", "transaction_date", "payload_hash", "missing_components")
+# The payload hash would be larger than all of this together, and follows from the content fields.
+_CONTINUED = ("purchase_id", "version_number", "transaction_date", "missing_components")
 _LATEST_VERSIONS = Table("latest_versions", StructType([HISTORY.schema[name] for name in _CONTINUED + CONTENT_FIELDS]))
 
 

@@ -23,33 +23,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from asknown.days import ONE_DAY
 from asknown.operators.comparison import history_differences
-from asknown.operators.facts import EVENT_TIMES, daily_facts
+from asknown.operators.facts import daily_facts
+from asknown.operators.gathering import gathered
 from asknown.operators.snapshots import latest_versions
-from asknown.operators.touched import daily_intake, touched_events
-from asknown.operators.versions import as_versions, find_changes, stamped
-from asknown.plans.batch_log import LOG_FOLDER, BatchLog, DailyCounts, by_first_column, count_versions
+from asknown.operators.touched import touched_events
+from asknown.operators.versions import as_versions, find_changes, stamped, with_payload_hash
+from asknown.plans.batch_log import LOG_FOLDER, BatchLog, DailyCounts, count_versions, daily_intake
 from asknown.plans.feed_state import STATE_FOLDER, FeedState, Knowledge, new_layer_folder, split_at
 from asknown.plans.progress import Progress, StateLayer
 from asknown.rules import Rules
 from asknown.session import passing_scratch, run_together
 from asknown.sources.day_table import DayTable
+from asknown.sources.encoding import COMPACT_FILES
 from asknown.sources.files import CommitRecords, SharedPath, claim_folder
-from asknown.sources.layout import Layout
+from asknown.sources.layout import Layout, SortedBuckets
 from asknown.sources.schemas import FEED_TABLES, HISTORY
 from asknown.sources.tables import Feeds, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
-# These columns hardly ever repeat within a day, so Parquet would build their dictionaries in vain.
-_NEARLY_UNIQUE = ("purchase_id", "version_id", "payload_hash", "buyer_id", "version_valid_from_ts", *EVENT_TIMES)
-
-# Most of a history's bytes are hex digests, which zstd halves and Snappy can't shrink.
-_HISTORY_WRITE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    **{f"parquet.enable.dictionary#{column}": "false" for column in _NEARLY_UNIQUE},
-}
-
 
 class ClosedDayError(RuntimeError):
     """A load would change a closed day, or build on one that has changed."""
@@ -75,7 +67,7 @@ class Load:
 
 def history_table(spark: SparkSession, root: str, file_format: str = "parquet") -> DayTable:
     """The files of the version history under a root folder, whether or not they have been committed."""
-    return DayTable(spark, f"{root}/history", HISTORY.schema, file_format, _HISTORY_WRITE_OPTIONS)
+    return DayTable(spark, f"{root}/history", HISTORY.schema, file_format, COMPACT_FILES)
 
 
 class Warehouse:
@@ -231,22 +223,25 @@ class Warehouse:
         first_day, rules = progress.first_open_day, progress.rules
         fresh, layer = feeds.ingested(first_day, last_day), new_layer_folder()
 
-        def write_versions() -> DailyCounts:
+        def write_versions(events: Feeds) -> DailyCounts:
             with passing_scratch(self.spark):
                 known = self._state.read(progress.state_layers) if first_day else None
-                changes = materialize(_changes(known, fresh, first_day, rules))
+                changes = self._set_down(_changes(known, events, first_day, rules))
                 return run_together(
                     self.spark,
                     lambda: self._write_history(changes, rules, first_day, last_day),
                     lambda: self._state.write_versions(layer, as_versions(changes, rules)),
                 )[0]
 
-        counts, intake, _ = run_together(
-            self.spark,
-            write_versions,
-            lambda: by_first_column(daily_intake(fresh)),
-            lambda: self._state.write_events(layer, fresh),
-        )
+        with gathered(fresh, rules, self.layout.buckets) as events:
+            # The superseded events of a hot item, which gathering drops, may name further purchases.
+            touches = fresh if rules.shares_items else events
+            counts, intake, _ = run_together(
+                self.spark,
+                lambda: write_versions(events),
+                lambda: daily_intake(fresh, touches),
+                lambda: self._state.write_events(layer, events),
+            )
         through, reopened = last_day or max(intake, default=progress.loaded_through), progress.reopened_through
         staged = replace(
             progress,
@@ -271,7 +266,7 @@ class Warehouse:
         self._require_state_before(day, feeds, progress)
         known = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
         with passing_scratch(self.spark):
-            changes = materialize(_changes(known, feeds.ingested(day, day), day, progress.rules))
+            changes = self._set_down(_changes(known, feeds.ingested(day, day), day, progress.rules))
             if not history_differences(self.files.read(day, day), as_versions(changes, progress.rules)).isEmpty():
                 raise ClosedDayError(f"the feeds no longer give the versions stored for {day}; replay from it")
             return Load("REBUILD", 1, _total(self._write_history(changes, progress.rules, day, day)), progress)
@@ -287,16 +282,18 @@ class Warehouse:
         if lost := self._log.first_changed_day(progress.reopened_from(day), feeds, first_needed or date.min):
             raise ClosedDayError(f"the feeds no longer hold {lost} as it was loaded; restore it, or replay from {lost}")
 
+    def _set_down(self, changes: DataFrame) -> DataFrame:
+        """Store changes so that the state can take them by purchase and the history by day, with no shuffle."""
+        return materialize(changes, SortedBuckets(self.layout.buckets, "purchase_id", "transaction_date"))
+
     def _write_history(
         self, changes: DataFrame, rules: Rules, first_day: date | None, last_day: date | None
     ) -> DailyCounts:
         """Make the changes the only versions of a range of days, and count them."""
         write = self.files.replace_days if first_day else self.files.replace
-        counts, _ = run_together(
-            self.spark,
-            lambda: count_versions(changes),
-            lambda: write(changes, lambda rows: stamped(as_versions(rows, rules))),
-        )
+        counts = count_versions(changes)
+        sizes = {day: figures["versions"] for day, figures in counts.items()}
+        write(changes, lambda rows: stamped(as_versions(rows, rules)), sizes)
         self.files.empty_days(day for day in self.files.days(first_day, last_day) if day not in counts)
         return counts
 
@@ -311,7 +308,7 @@ def _changes(known: Knowledge | None, fresh: Feeds, first_day: date | None, rule
     if known is None:
         return find_changes(daily_facts(fresh, rules))
     purchases, earlier = touched_events(known.events, known.holders, fresh, rules)
-    stored = latest_versions(purchases.select(known.versions))
+    stored = with_payload_hash(latest_versions(purchases.select(known.versions)))
     return find_changes(daily_facts(earlier.union(fresh), rules, first_day), stored)
 
 

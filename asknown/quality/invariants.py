@@ -15,7 +15,10 @@ from asknown.quality.verdict import Verdict, tabulate
 from asknown.rules import DEFAULT_RULES, Rules
 from asknown.session import run_together, scratch_folder
 from asknown.sources.schemas import VERSION_COLUMNS
-from asknown.sources.tables import Feeds, materialize, union_all
+from asknown.sources.tables import Feeds, compact_copy, union_all
+
+# What the checks read of a version, besides the digest of all its columns.
+_EXAMINED = ("purchase_id", "version_number", "transaction_date", "version_valid_from_ts")
 
 
 def verify_invariants(
@@ -24,7 +27,8 @@ def verify_invariants(
     """Put two scratch warehouses through the loads that must not matter, and compare what they store.
 
     The first is loaded through `snapshot_day`, then to the end, then replayed from `replay_day`, with
-    a copy saved before each step. The second is built in one go. No live warehouse is touched.
+    a snapshot saved before the second step and the digest of every version before the third. The second is
+    built in one go. No live warehouse is touched.
     """
     spark = feeds.purchase.sparkSession
     stepwise = Warehouse(spark, scratch_folder(spark, "stepwise"), rules)
@@ -32,9 +36,9 @@ def verify_invariants(
 
     def load_in_steps() -> tuple[DataFrame, DataFrame]:
         stepwise.catch_up(feeds, snapshot_day)
-        early = materialize(stepwise.history())
+        early = compact_copy(stepwise.history())
         stepwise.catch_up(feeds)
-        whole = materialize(stepwise.history())
+        whole = compact_copy(_digested(stepwise.history()))
         stepwise.replay_from(feeds, replay_day)
         return early, whole
 
@@ -61,14 +65,35 @@ def _form_checks(history: DataFrame) -> DataFrame:
     return tabulate(figures, checks)
 
 
+def _digested(history: DataFrame) -> DataFrame:
+    """What the checks need of a history, unless it has been reduced to that already."""
+    if "digest" in history.columns:
+        return history
+    return history.selectExpr(*_EXAMINED, f"{row_digest(VERSION_COLUMNS)} AS digest")
+
+
 def _occurrences(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct version, with a column per table that says how often it occurs there."""
+    """One row per distinct version, with a column per table that says how often it occurs there.
+
+    A day that is the same in all the tables that have it is a single row. Its count and the exact sums of its
+    digests tell, so only the versions of the other days are shuffled.
+    """
     digests = union_all(
-        table.selectExpr("transaction_date", f"{row_digest(VERSION_COLUMNS)} AS digest", f"'{name}' AS origin")
+        _digested(table).selectExpr("transaction_date", "digest", f"'{name}' AS origin")
         for name, table in tables.items()
     )
-    counts = (F.expr(f"count_if(origin = '{name}') AS {name}") for name in tables)
-    return digests.groupBy("transaction_date", "digest.a", "digest.b").agg(*counts)
+    sums = (F.expr(f"sum(CAST(digest.{half} AS decimal(28,0))) AS {half}") for half in "ab")
+    days = compact_copy(digests.groupBy("transaction_date", "origin").agg(F.expr("count(*) AS versions"), *sums))
+    variants = days.groupBy("transaction_date").agg(F.expr("count(DISTINCT versions, a, b) AS variants"))
+    agreed = [day for day, count in variants.collect() if day and count == 1]
+    is_agreed = f"(transaction_date IN ({', '.join(map(date_literal, agreed)) or 'NULL'})) IS TRUE"
+
+    def counted(rows: DataFrame, weight: str, *key: str) -> DataFrame:
+        counts = (F.expr(f"sum(IF(origin = '{name}', {weight}, 0)) AS {name}") for name in tables)
+        return rows.groupBy("transaction_date", *key).agg(*counts).select("transaction_date", *tables)
+
+    disputed = counted(digests.where(f"NOT ({is_agreed})"), "1", "digest.a", "digest.b")
+    return counted(days.where(is_agreed), "versions").union(disputed)
 
 
 def _stability_checks(occurrences: DataFrame, later_day: date) -> DataFrame:

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from asknown.session import is_local, run_together, session_defaults
+from asknown.sources.encoding import compact_timestamps
 from asknown.sources.files import SharedPath
-from asknown.sources.tables import ingested, no_rows, read_files, read_if_written
+from asknown.sources.tables import ingested, no_rows, read_files, read_if_written, union_all
 
 # Splitting a shuffle partition splits the files of every day in it, so days should rarely share one.
 DAY_PARTITIONS = 512
 
+# A task that writes a range of days sorts at most about this many rows, so that it can do so in memory.
+ROWS_PER_TASK = 1_000_000
+
 _PARTITION = "transaction_date="
 
 Completion = Callable[[DataFrame], DataFrame]
+DaySizes = Mapping[date, int]
 
 
 def day_write_defaults(spark: SparkSession) -> dict[str, str]:
@@ -39,12 +45,33 @@ def grouped_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DAY_PARTITIONS, "transaction_date")
 
 
+def in_day_ranges(rows: DataFrame, sizes: DaySizes) -> DataFrame:
+    """Like `grouped_by_day` without the shuffle, for stored rows whose files are sorted by day.
+
+    Each task reads the pages of a range of days from every file, and a large day is shared by several tasks.
+    `sizes` are the rows per day. They only decide where the ranges, which cover all days, are cut.
+    """
+    share = min(ROWS_PER_TASK, sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism)
+    starts, totals = [None], [0]
+    for day, size in sorted(sizes.items()):
+        if totals[-1] and (totals[-1] >= share or totals[-1] + size > ROWS_PER_TASK):
+            starts.append(day)
+            totals.append(0)
+        totals[-1] += size
+    ends = [*(start - timedelta(days=1) for start in starts[1:]), None]
+    tasks = [math.ceil(total / ROWS_PER_TASK) or 1 for total in totals]
+    ranges = [ingested(rows, start, end).coalesce(count) for start, end, count in zip(starts, ends, tasks)]
+    # Spark runs a union of nothing but single partitions as one task. An empty part of another kind prevents that.
+    return union_all([*ranges, rows.sparkSession.range(0, numPartitions=2).select()])
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A folder with one partition per `transaction_date`, its files sorted by purchase.
 
     A write takes an optional function `complete` that adds derived columns. It is applied after the
     rows have been shuffled to their days, so that those columns are never shuffled or sorted.
+    Rows that are stored in day order need no shuffle at all, if their number per day is given as `sizes`.
     """
 
     spark: SparkSession
@@ -65,13 +92,13 @@ class DayTable:
         folders = [folder for folder in map(self.folder, days) if SharedPath(self.spark, folder).exists()]
         return read_files(self.spark, folders, self.schema, self.file_format, basePath=self.path)
 
-    def replace(self, rows: DataFrame, complete: Completion | None = None) -> None:
+    def replace(self, rows: DataFrame, complete: Completion | None = None, sizes: DaySizes | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, complete, "static")
+        self._write(rows, complete, sizes, "static")
 
-    def replace_days(self, rows: DataFrame, complete: Completion | None = None) -> None:
+    def replace_days(self, rows: DataFrame, complete: Completion | None = None, sizes: DaySizes | None = None) -> None:
         """Replace the days that occur in the rows. The files of all other days stay untouched."""
-        self._write(rows, complete, "dynamic")
+        self._write(rows, complete, sizes, "dynamic")
 
     def empty_days(self, days: Iterable[date]) -> None:
         """Replace days by no rows, which `replace_days` has no way of saying."""
@@ -92,11 +119,12 @@ class DayTable:
         nothing = no_rows(self.spark, self.schema).drop("transaction_date")
         nothing.write.save(self.folder(day), self.file_format, "overwrite")
 
-    def _write(self, rows: DataFrame, complete: Completion | None, overwrite_mode: str) -> None:
-        arranged = grouped_by_day(rows).sortWithinPartitions("transaction_date", "purchase_id")
+    def _write(self, rows: DataFrame, complete: Completion | None, sizes: DaySizes | None, overwrite_mode: str) -> None:
+        grouped = in_day_ranges(rows, sizes) if sizes else grouped_by_day(rows)
+        arranged = grouped.sortWithinPartitions("transaction_date", "purchase_id")
         if complete:
             arranged = complete(arranged)
         writer = arranged.selectExpr(*self.schema.names).write.partitionBy("transaction_date")
         writer = writer.options(partitionOverwriteMode=overwrite_mode, **self.write_options)
-        with session_defaults(rows.sparkSession, day_write_defaults(self.spark)):
+        with session_defaults(rows.sparkSession, day_write_defaults(self.spark)), compact_timestamps(rows.sparkSession):
             writer.save(self.path, self.file_format, "overwrite")

@@ -13,9 +13,13 @@ from pyspark.sql.types import StructType
 
 from asknown.functions.scalars import text_literal
 from asknown.session import is_local
+from asknown.sources.encoding import COMPACT_FILES, compact_timestamps
 from asknown.sources.files import SharedPath
 from asknown.sources.tables import no_rows
 
+# A reader skips whole pages only, so a table that is read by ranges needs short ones.
+_RANGE_PAGES = {"parquet.page.row.count.limit": "5000"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,11 +36,15 @@ class Layout:
         tasks = 1 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
         return Layout(self.file_format, self.buckets or max(tasks, spark.sparkContext.defaultParallelism))
 
-    def write(self, rows: DataFrame, path: str, key: str) -> None:
-        """Write rows to a new folder."""
+    def write(self, rows: DataFrame, path: str, key: str, order: Sequence[str] = (), **options: str) -> None:
+        """Write rows to a new folder, each file sorted by `order` and the key.
+
+        Rows that are already partitioned like the buckets are not shuffled again.
+        """
         spark = rows.sparkSession
-        writer = rows.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(key)
-        with _passing_table(spark) as table:
+        writer = rows.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(*order, key)
+        writer = writer.options(**COMPACT_FILES, **options)
+        with _passing_table(spark) as table, compact_timestamps(spark):
             writer.saveAsTable(table, self.file_format, path=SharedPath(spark, path).absolute())
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, key: str) -> DataFrame:
@@ -55,6 +63,21 @@ class Layout:
             return spark.table(table)
 
 
+@dataclass(frozen=True)
+class SortedBuckets:
+    """A Parquet table that can be read in two ways without a shuffle: by `key`, and by ranges of `sorted_by`."""
+
+    buckets: int
+    key: str
+    sorted_by: str
+
+    def store(self, rows: DataFrame, path: str) -> DataFrame:
+        """Write rows to a new folder, and return them as read from there."""
+        layout = Layout(buckets=self.buckets)
+        layout.write(rows, path, self.key, [self.sorted_by], **_RANGE_PAGES)
+        return layout.read(rows.sparkSession, [path], rows.schema.toNullable(), self.key)
+
+
 def _as_one_glob(spark: SparkSession, paths: Sequence[str]) -> str:
     folders = [SharedPath(spark, path).absolute() for path in paths]
     if len(folders) == 1:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,13 @@ from pyspark.sql.types import StructType
 
 from asknown.functions.scalars import date_literal
 from asknown.session import scratch_folder, session_defaults
+from asknown.sources.encoding import COMPACT_FILES, compact_timestamps
 from asknown.sources.files import SharedPath
 from asknown.sources.schemas import FEED_TABLES, HISTORY, OUTLET_FEEDS, OUTLET_HISTORY, Table
 
+if TYPE_CHECKING:
+    from asknown.sources.layout import SortedBuckets
+
 
 def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str:
     return f"{data_dir}/{table.name}.{file_format}"
@@ -61,18 +65,31 @@ def from_records(spark: SparkSession, records: Iterable[dict], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def store(rows: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> DataFrame:
-    """Write rows as a Parquet table, and return them as read from there."""
+def store(
+    rows: DataFrame, path: str, mode: str = "errorifexists", buckets: SortedBuckets | None = None, **options: str
+) -> DataFrame:
+    """Write rows as a Parquet table, and return them as read from there.
+
+    A table with `buckets` needs a new folder, and takes no options.
+    """
+    if buckets:
+        return buckets.store(rows, path)
     rows.write.options(**options).parquet(path, mode)
     return read_files(rows.sparkSession, [path], rows.schema)
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
+def materialize(rows: DataFrame, buckets: SortedBuckets | None = None, **options: str) -> DataFrame:
     """Compute rows once, into a new table in the shared scratch space. `options` go to the Parquet writer.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "intermediate"), **options)
+    return store(rows, scratch_folder(rows.sparkSession, "intermediate"), "errorifexists", buckets, **options)
+
+
+def compact_copy(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, in the encoding that suits events and versions."""
+    with compact_timestamps(rows.sparkSession):
+        return materialize(rows, **COMPACT_FILES)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,6 +97,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def in_place(rows: DataFrame, key: str, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a grouping by key to stacked frames, with no shuffle if all of them are partitioned alike by that key.
+
+    Spark sees that only if each frame's key is described exactly as in its partitioning, down to table name
+    and nullability. Marking the column for the duration of the grouping renews both descriptions.
+    """
+    return grouping(rows.withMetadata(key, {"grouped": True})).withMetadata(key, {})
+
+
 def ingested(rows: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """The rows of a range of ingestion days. Both ends are inclusive, and None leaves an end open."""
     if first_day:
