@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from asknown.functions.scalars import labels_where
 from asknown.sources.schemas import HISTORY, TEXTS, VERSION_COLUMNS
-from asknown.sources.tables import union_all
+from asknown.sources.tables import in_place, union_all
 
 VERSION_KEY = ["purchase_id", "transaction_date"]
 
@@ -77,9 +77,17 @@ def drifted_versions(stored: DataFrame, replayed: DataFrame) -> DataFrame:
 
 
 def revised_versions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The versions that are new or different `after`. Of one that is gone, only the purchase and day are not null."""
-    content = [name for name in VERSION_COLUMNS if name not in VERSION_KEY]
-    return _differing_pairs(before, after, f"struct({', '.join(content)})").select(*VERSION_KEY, "after.*")
+    """The versions that are new or different `after`. Of one that is gone, only the purchase and day are not null.
+
+    Both sides have the same columns, and one row per purchase and day. They are grouped rather than joined,
+    which needs no shuffle if they are partitioned alike by purchase.
+    """
+    content = f"struct({', '.join(name for name in after.columns if name not in VERSION_KEY)})"
+    sides = {"before": before, "after": after}
+    stacked = union_all(rows.selectExpr(*VERSION_KEY, f"{content} AS {side}") for side, rows in sides.items())
+    both = [F.expr(f"max({side}) AS {side}") for side in sides]
+    pairs = in_place(stacked, "purchase_id", lambda rows: rows.groupBy(*VERSION_KEY).agg(*both))
+    return pairs.where("NOT before <=> after").select(*VERSION_KEY, "after.*")
 
 
 def fingerprints(history: DataFrame) -> DataFrame:

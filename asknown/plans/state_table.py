@@ -11,7 +11,7 @@ from asknown.operators.skew import KeySet
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.layout import Layout
 from asknown.sources.schemas import INT, TEXT, Table, schema_of
-from asknown.sources.tables import union_all
+from asknown.sources.tables import in_place, union_all
 
 
 class StateTable:
@@ -51,7 +51,8 @@ class StateTable:
 
         event, keys = ranked(events, key), self.table.key
         rivals = [stored.selectExpr(*keys, f"{event} AS held"), events.selectExpr(*keys, f"{event} AS offered")]
-        best = union_all(rivals).groupBy(*keys).agg(F.expr("max(held) AS held"), F.expr("max(offered) AS offered"))
+        newest = F.expr("max(held) AS held"), F.expr("max(offered) AS offered")
+        best = in_place(union_all(rivals), key, lambda rows: rows.groupBy(*keys).agg(*newest))
         winners = best.where("held IS NULL OR offered > held").selectExpr(
             *unranked(events, key, "offered"),
             f"{self._merges + 1} AS merge_number",

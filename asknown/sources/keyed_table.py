@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from asknown.sources.files import CommitRecords, SharedPath
 from asknown.sources.layout import Layout
 from asknown.sources.schemas import BOOLEAN, INT, schema_of
+from asknown.sources.tables import in_place
 
 _LAYER_PREFIX = "layer-"
 
@@ -79,8 +80,8 @@ class KeyedTable:
 
     def _resolve(self, rows: DataFrame, is_layered: bool) -> DataFrame:
         if is_layered:
-            last_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
-            rows = rows.withColumn("_age", F.row_number().over(last_first)).where("_age = 1")
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+            rows = in_place(rows, self.key[0], lambda layers: layers.withColumn("_age", age).where("_age = 1"))
         return rows.where("NOT _deleted").selectExpr(*self.schema.names)
 
     def _commit(self, layer: DataFrame, kept_layers: list[str], progress: dict[str, Any] | None) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from asknown.session import is_local, run_together, session_defaults
 from asknown.sources.day_table import day_write_defaults
+from asknown.sources.encoding import COMPACT_FILES
 from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
 from asknown.sources.layout import Layout
@@ -101,7 +102,7 @@ class StreamJob(ABC):
 
     def computed_once(self, rows: DataFrame) -> DataFrame:
         """Write down rows that a batch needs more than once. They last until the next batch does the same."""
-        return store(rows, f"{self.folder}/batch_in_progress", "overwrite")
+        return store(rows, f"{self.folder}/batch_in_progress", "overwrite", **COMPACT_FILES)
 
     def computed_last(self, schema: StructType) -> DataFrame:
         """What `computed_once` wrote last, even if that was before a restart."""

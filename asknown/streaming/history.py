@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from asknown.functions.identity import identifiers
 from asknown.operators.comparison import VERSION_KEY, revised_versions
+from asknown.operators.facts import EVENT_TIMES, apply_rules, daily_facts
+from asknown.operators.gathering import gathered
 from asknown.operators.skew import KeySet
 from asknown.operators.snapshots import GMV_FIELDS, ranked_version
-from asknown.operators.versions import stamped, version_history
+from asknown.operators.versions import CONTENT_FIELDS, find_changes, stamped
 from asknown.plans.daily_table import DailyGmvTable
 from asknown.plans.progress import Progress
 from asknown.plans.warehouse import Warehouse
@@ -21,11 +24,16 @@ from asknown.rules import Rules
 from asknown.session import passing_scratch
 from asknown.sources.files import claim_folder
 from asknown.sources.keyed_table import KeyedTable
-from asknown.sources.schemas import FEED_TABLES, HISTORY
-from asknown.sources.tables import Feeds, materialize, union_all
+from asknown.sources.layout import SortedBuckets
+from asknown.sources.schemas import FEED_TABLES, HISTORY, WALL_CLOCK_COLUMNS
+from asknown.sources.tables import Feeds, compact_copy, materialize, union_all
 from asknown.streaming.base import StreamJob
 from asknown.streaming.journal import Journal
 
+# The columns of a stored version from which all others follow. The digests are added only as a day is written.
+_UNDERIVED = (*VERSION_KEY, "version_number", "version_type", "change_reason", *CONTENT_FIELDS, *EVENT_TIMES)
+_PENDING = StructType([HISTORY.schema[name] for name in (*_UNDERIVED, *WALL_CLOCK_COLUMNS)])
+
 
 @dataclass
 class HistoryLoad(StreamJob):
@@ -62,37 +70,44 @@ class HistoryLoad(StreamJob):
         progress = warehouse.progress().continued_with(self.rules)
         journal = self._journal(progress.rules)
         with passing_scratch(self.spark):
-            events = materialize(events)
+            events = compact_copy(events)
             last_day = events.agg(F.max("transaction_date")).first()[0]
             if last_day is None:
                 return
-            fresh = Feeds.unstacked(events)
-            earlier = journal.bearing_on(fresh)
-            before, after = (version_history(feeds, progress.rules) for feeds in (earlier, earlier.union(fresh)))
-            progress = replace(progress, layout=warehouse.layout)
-            self._publish(materialize(revised_versions(before, after)), warehouse, progress, last_day)
-            journal.record(fresh)
+            progress, rules = replace(progress, layout=warehouse.layout), progress.rules
+            by_day = SortedBuckets(warehouse.layout.buckets, "purchase_id", "transaction_date")
+            with gathered(Feeds.unstacked(events), rules, by_day.buckets) as fresh:
+                earlier = journal.bearing_on(fresh)
+                before, after = (find_changes(daily_facts(feeds, rules)) for feeds in (earlier, earlier.union(fresh)))
+                self._publish(materialize(revised_versions(before, after), by_day), warehouse, progress, last_day)
+                journal.record(fresh)
 
     def _publish(self, revisions: DataFrame, warehouse: Warehouse, progress: Progress, last_day: date) -> None:
         """Write the days that have revisions. Their new content is saved first, as it is derived from their old."""
         through = max(last_day, progress.published_through or last_day)
-        days = _days_of(revisions)
+        days = _day_sizes(revisions).keys()
         if progress.reopened_through:
-            content = self.computed_last(HISTORY.schema)
+            content = self.computed_last(_PENDING)
         else:
             content = stamped(revisions.where("version_number IS NOT NULL"))
             if closed_days := [day for day in days if progress.is_closed(day)]:
                 untouched = warehouse.files.read_days(closed_days).join(revisions, VERSION_KEY, "left_anti")
-                content = self.computed_once(untouched.unionByName(content))
+                content = untouched.select(*_PENDING.names).unionByName(content)
+                content = self.computed_once(content.sortWithinPartitions("transaction_date", "purchase_id"))
                 progress = progress.reopened_from(min(closed_days)).commit(warehouse.commits)
         if days:
-            warehouse.files.replace_days(content)
-            warehouse.files.empty_days(days - _days_of(content))
+            sizes = _day_sizes(content)
+            warehouse.files.replace_days(content, lambda rows: _completed(rows, progress.rules), sizes)
+            warehouse.files.empty_days(days - sizes.keys())
         replace(progress, loaded_through=through, reopened_through=None).commit(warehouse.commits)
 
 
-def _days_of(versions: DataFrame) -> set[date]:
-    return {row[0] for row in versions.select("transaction_date").distinct().collect()}
+def _completed(pending: DataFrame, rules: Rules) -> DataFrame:
+    return apply_rules(pending, rules).withColumns({name: F.expr(value) for name, value in identifiers().items()})
+
+
+def _day_sizes(versions: DataFrame) -> dict[date, int]:
+    return dict(versions.groupBy("transaction_date").count().collect())
 
 
 class LiveDailyGmv(StreamJob):

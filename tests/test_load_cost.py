@@ -11,6 +11,8 @@ from asknown.operators.versions import version_history
 from asknown.quality.invariants import judge_histories
 from asknown.sources.schemas import WALL_CLOCK_COLUMNS
 from asknown.sources.tables import materialize
+from asknown.streaming.backfill import backfill
+from asknown.streaming.history import HistoryLoad
 from tests.made_up import DAYS
 from tests.support import assert_same_table, session_settings
 
@@ -65,3 +67,10 @@ def test_histories_with_equal_daily_counts_are_still_told_apart(feeds):
     report = judge_histories(history, history.limit(0), DAYS[-1], edited, history).report
     violations = {row.check_name: row.violations for row in report.collect()}
     assert (violations["reprocess_unchanged"], violations["replay_deterministic"]) == (2, 0)
+
+
+def test_the_history_stream_shuffles_nothing_but_its_events(spark, tmp_path, unruly_dir, feeds, shuffled_tables):
+    job = HistoryLoad(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+    backfill(job, unruly_dir)
+    assert shuffled_tables == []
+    assert_history(job.result(), version_history(feeds))
