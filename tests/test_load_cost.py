@@ -74,3 +74,11 @@ def test_the_history_stream_shuffles_nothing_but_its_events(spark, tmp_path, unr
     backfill(job, unruly_dir)
     assert shuffled_tables == []
     assert_history(job.result(), version_history(feeds))
+
+
+def test_a_replay_shuffles_neither_its_changes_nor_its_versions(spark, tmp_path, feeds, shuffled_tables):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replay_all(feeds)
+    warehouse.replay_from(feeds, DAYS[3])
+    assert not {"intermediate", "history"} & set(shuffled_tables)
+    assert_history(warehouse.history(), version_history(feeds))
