@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -82,3 +83,11 @@ def test_a_replay_shuffles_neither_its_changes_nor_its_versions(spark, tmp_path,
     warehouse.replay_from(feeds, DAYS[3])
     assert not {"intermediate", "history"} & set(shuffled_tables)
     assert_history(warehouse.history(), version_history(feeds))
+
+
+def test_the_state_that_retention_keeps_has_no_digests(spark, tmp_path, feeds):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replay_all(feeds)
+    warehouse.expire(feeds, DAYS[3])
+    files = list((tmp_path / warehouse.progress().state_layers[0].folder).glob("*/part-*"))
+    assert files and all(".zstd." in file.name and "payload_hash" not in pq.read_schema(file).names for file in files)
