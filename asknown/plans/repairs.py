@@ -18,7 +18,7 @@ from asknown.rules import DEFAULT_RULES, Rules
 from asknown.session import passing_scratch, run_together
 from asknown.sources.files import claim_folder
 from asknown.sources.schemas import FEED_TABLES
-from asknown.sources.tables import Feeds, materialize, union_all
+from asknown.sources.tables import Feeds, compact_copy, materialize, union_all
 
 _ADOPTED = "an adopted history"
 
@@ -38,7 +38,7 @@ def repair_from(warehouse: Warehouse, feeds: Feeds, day: date) -> DataFrame:
 
     The affected partitions are copied first, because the replay overwrites them.
     """
-    snapshot = materialize(warehouse.history(first_day=day))
+    snapshot = compact_copy(warehouse.history(first_day=day))
     warehouse.replay_from(feeds, day)
     return history_differences(snapshot, warehouse.history(first_day=day))
 

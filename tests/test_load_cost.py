@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from asknown import Feeds, Warehouse
 from asknown.operators.versions import version_history
+from asknown.plans.repairs import withdraw_day
 from asknown.quality.invariants import judge_histories
 from asknown.sources.schemas import WALL_CLOCK_COLUMNS
 from asknown.sources.tables import materialize
@@ -91,3 +92,10 @@ def test_the_state_that_retention_keeps_has_no_digests(spark, tmp_path, feeds):
     warehouse.expire(feeds, DAYS[3])
     files = list((tmp_path / warehouse.progress().state_layers[0].folder).glob("*/part-*"))
     assert files and all(".zstd." in file.name and "payload_hash" not in pq.read_schema(file).names for file in files)
+
+
+def test_the_snapshot_before_a_repair_is_compressed_like_the_history(spark, tmp_path, feeds):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replay_all(feeds)
+    snapshot = [file for file in withdraw_day(warehouse, feeds, DAYS[3]).inputFiles() if "/intermediate/" in file]
+    assert snapshot and all(".zstd." in file for file in snapshot)
