@@ -11,6 +11,7 @@ from asknown import Feeds, Warehouse
 from asknown.operators.versions import version_history
 from asknown.plans.repairs import withdraw_day
 from asknown.quality.invariants import judge_histories
+from asknown.rules import SHARED_ITEM_RULES
 from asknown.sources.schemas import WALL_CLOCK_COLUMNS
 from asknown.sources.tables import materialize
 from asknown.streaming.backfill import backfill
@@ -99,3 +100,10 @@ def test_the_snapshot_before_a_repair_is_compressed_like_the_history(spark, tmp_
     warehouse.replay_all(feeds)
     snapshot = [file for file in withdraw_day(warehouse, feeds, DAYS[3]).inputFiles() if "/intermediate/" in file]
     assert snapshot and all(".zstd." in file for file in snapshot)
+
+
+def test_shared_items_are_shuffled_again_only_to_meet_their_holders(spark, tmp_path, feeds, shuffled_tables):
+    warehouse = Warehouse(spark, str(tmp_path), SHARED_ITEM_RULES)
+    warehouse.replay_all(feeds)
+    assert set(shuffled_tables) <= {"intermediate", "item_holders"}
+    assert_history(warehouse.history(), version_history(feeds, SHARED_ITEM_RULES))
