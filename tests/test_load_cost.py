@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from asknown import Feeds, Warehouse
-from asknown.operators.versions import version_history
+from asknown.operators.versions import CONTENT_FIELDS, version_history, with_payload_hash
 from asknown.plans.repairs import withdraw_day
 from asknown.quality.invariants import judge_histories
-from asknown.rules import SHARED_ITEM_RULES
+from asknown.rules import SHARED_ITEM_RULES, WIDER_CANCELLED_STATUSES, Rules
 from asknown.sources.schemas import WALL_CLOCK_COLUMNS
 from asknown.sources.tables import materialize
 from asknown.streaming.backfill import backfill
@@ -107,3 +107,9 @@ def test_shared_items_are_shuffled_again_only_to_meet_their_holders(spark, tmp_p
     warehouse.replay_all(feeds)
     assert set(shuffled_tables) <= {"intermediate", "item_holders"}
     assert_history(warehouse.history(), version_history(feeds, SHARED_ITEM_RULES))
+
+
+def test_the_payload_hash_follows_from_the_content_before_and_after_a_rule_change(feeds):
+    history = version_history(feeds, Rules().followed_by(Rules(cancelled_statuses=WIDER_CANCELLED_STATUSES), DAYS[3]))
+    derived = with_payload_hash(history.select(*CONTENT_FIELDS))
+    assert_same_table(derived.toArrow(), history.select(*derived.columns).toArrow())
