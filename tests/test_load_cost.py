@@ -12,6 +12,8 @@ from asknown.operators.versions import CONTENT_FIELDS, version_history, with_pay
 from asknown.plans.repairs import withdraw_day
 from asknown.quality.invariants import judge_histories
 from asknown.rules import SHARED_ITEM_RULES, WIDER_CANCELLED_STATUSES, Rules
+from asknown.sources import day_table
+from asknown.sources.layout import SortedBuckets
 from asknown.sources.schemas import WALL_CLOCK_COLUMNS
 from asknown.sources.tables import materialize
 from asknown.streaming.backfill import backfill
@@ -113,3 +115,15 @@ def test_the_payload_hash_follows_from_the_content_before_and_after_a_rule_chang
     history = version_history(feeds, Rules().followed_by(Rules(cancelled_statuses=WIDER_CANCELLED_STATUSES), DAYS[3]))
     derived = with_payload_hash(history.select(*CONTENT_FIELDS))
     assert_same_table(derived.toArrow(), history.select(*derived.columns).toArrow())
+
+
+def test_ranges_of_days_keep_small_days_whole_and_split_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(day_table, "ROWS_PER_TASK", 10_000)
+    day = "DATE '2023-11-01' + int(IF(id % 2 = 0, 7, id % 29)) AS transaction_date"
+    rows = spark.range(60_000).selectExpr("id AS purchase_id", day)
+    stored = materialize(rows, SortedBuckets(4, "purchase_id", "transaction_date"))
+    ranges = day_table.in_day_ranges(stored, dict(stored.groupBy("transaction_date").count().collect()))
+    shares = ranges.groupBy(F.day("transaction_date"), F.spark_partition_id()).count().collect()
+    assert sorted(day for day, _, _ in shares if day != 8) == [day for day in range(1, 30) if day != 8]
+    assert len({task for day, task, _ in shares if day == 8}) > 1
+    assert_same_table(ranges.toArrow(), rows.toArrow())
