@@ -111,6 +111,15 @@ def test_shared_items_are_shuffled_again_only_to_meet_their_holders(spark, tmp_p
     assert_history(warehouse.history(), version_history(feeds, SHARED_ITEM_RULES))
 
 
+def test_a_resumed_load_shuffles_nothing_but_its_events(spark, tmp_path, feeds, shuffled_tables):
+    stopped = Warehouse(spark, str(tmp_path))
+    stopped.catch_up(feeds, DAYS[2])
+    stopped.stage(feeds, DAYS[3])
+    Warehouse(spark, stopped.root).catch_up(feeds)
+    assert shuffled_tables == []
+    assert_history(stopped.history(), version_history(feeds))
+
+
 def test_the_payload_hash_follows_from_the_content_before_and_after_a_rule_change(feeds):
     history = version_history(feeds, Rules().followed_by(Rules(cancelled_statuses=WIDER_CANCELLED_STATUSES), DAYS[3]))
     derived = with_payload_hash(history.select(*CONTENT_FIELDS))
