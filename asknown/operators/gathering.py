@@ -25,7 +25,7 @@ def gathered(feeds: Feeds, rules: Rules, buckets: int) -> Iterator[Feeds]:
     again rather than written to disk a second time, and what an executor loses is recomputed.
     """
     keys = ("purchase_id", rules.item_link, "purchase_id")
-    arrangements = (partial(_by_key, events, key, buckets) for events, key in zip(feeds, keys))
+    arrangements = (partial(in_buckets, events, key, buckets) for events, key in zip(feeds, keys))
     arranged = Feeds(*run_together(feeds.purchase.sparkSession, *arrangements))
     try:
         yield arranged.each(lambda events: events.persist(StorageLevel.MEMORY_ONLY))
@@ -34,7 +34,8 @@ def gathered(feeds: Feeds, rules: Rules, buckets: int) -> Iterator[Feeds]:
             events.unpersist()
 
 
-def _by_key(events: DataFrame, key: str, buckets: int) -> DataFrame:
+def in_buckets(events: DataFrame, key: str, buckets: int) -> DataFrame:
+    """One feed as `gathered` arranges it, for a single job."""
     if hot := HotKeys.of(events, key):
         days = events.where(hot.matches()).groupBy(key, "transaction_date")
         newest = days.agg(F.expr(f"max({ranked(events, key)}) AS newest")).selectExpr(*unranked(events, key, "newest"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from asknown.days import ONE_DAY
 from asknown.operators.compaction import newest_events
+from asknown.operators.gathering import in_buckets
 from asknown.operators.snapshots import latest_versions
 from asknown.operators.touched import item_holders
 from asknown.operators.versions import CONTENT_FIELDS
@@ -101,7 +102,12 @@ class FeedState:
         self._write(latest_versions(versions), folder, _LATEST_VERSIONS)
 
     def _write_layer(self, events: Feeds, versions: DataFrame, through: date) -> StateLayer:
-        folder = new_layer_folder()
+        """Rows go to their buckets before they are reduced, as they would otherwise be shuffled twice."""
+        folder, buckets = new_layer_folder(), self.layout.buckets
+        keys = map(self._key, FEED_TABLES.values())
+        events = Feeds(*run_together(self.spark, *(partial(in_buckets, *feed, buckets) for feed in zip(events, keys))))
+        versions = versions.select(*_LATEST_VERSIONS.schema.names)
+        versions = versions.sortWithinPartitions("purchase_id").repartition(buckets, "purchase_id")
         writes = partial(self.write_events, folder, events), partial(self.write_versions, folder, versions)
         run_together(self.spark, *writes)
         return StateLayer(folder, through)

@@ -84,14 +84,12 @@ class Warehouse:
         self.root = root
         self.commits = CommitRecords(spark, f"{root}/_commits")
         self._new_rules = rules
-        recorded = self.progress()
-        self.layout = recorded.layout or (layout or Layout()).sized_for(spark)
+        self._new_layout = layout or Layout()
         if layout and self.layout != replace(layout, buckets=layout.buckets or self.layout.buckets):
             raise ValueError(f"the warehouse is stored with {self.layout}, which can't be changed")
         file_format = self.layout.file_format
         self.files = history_table(spark, root, file_format)
         self._feeds = [DayTable(spark, f"{root}/feeds/{t.name}", t.schema, file_format) for t in FEED_TABLES.values()]
-        self._state = FeedState(spark, root, recorded.rules_with(rules), self.layout, self.files)
         self._log = BatchLog(spark, root, file_format)
 
     def progress(self) -> Progress:
@@ -102,6 +100,11 @@ class Warehouse:
         """The rules of all days, past and to come."""
         return self.progress().rules_with(self._new_rules)
 
+    @property
+    def layout(self) -> Layout:
+        """The recorded layout. Unless a number of buckets is given, the first load chooses one to suit its feeds."""
+        return self.progress().layout or self._new_layout.sized_for(self.spark)
+
     def history(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The committed versions of a range of ingestion days; by default all. Reopened days can't be read."""
         progress = self.progress()
@@ -209,6 +212,10 @@ class Warehouse:
         layers = self._state.fold(progress.state_layers, feeds, keep_from - ONE_DAY)
         replace(progress, state_layers=layers, replayable_from=keep_from).commit(self.commits)
 
+    @property
+    def _state(self) -> FeedState:
+        return FeedState(self.spark, self.root, self.rules, self.layout, self.files)
+
     def _claim(self) -> Progress:
         claim_folder(self.spark, self.root, "a warehouse")
         return self.progress()
@@ -219,7 +226,8 @@ class Warehouse:
 
     def _stage(self, feeds: Feeds, progress: Progress, last_day: date | None) -> Load:
         """Record the starting point first, so that nobody reads, or builds on, days that are half replaced."""
-        progress = replace(progress, layout=self.layout).commit(self.commits)
+        layout = progress.layout or self._new_layout.sized_for(self.spark, feeds.event_count())
+        progress = replace(progress, layout=layout).commit(self.commits)
         first_day, rules = progress.first_open_day, progress.rules
         fresh, layer = feeds.ingested(first_day, last_day), new_layer_folder()
 
@@ -233,7 +241,7 @@ class Warehouse:
                     lambda: self._state.write_versions(layer, as_versions(changes, rules)),
                 )[0]
 
-        with gathered(fresh, rules, self.layout.buckets) as events:
+        with gathered(fresh, rules, layout.buckets) as events:
             # The superseded events of a hot item, which gathering drops, may name further purchases.
             touches = fresh if rules.shares_items else events
             counts, intake, _ = run_together(

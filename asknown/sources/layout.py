@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,9 @@ from asknown.sources.encoding import COMPACT_FILES, compact_timestamps
 from asknown.sources.files import SharedPath
 from asknown.sources.tables import no_rows
 
+# A task works on one bucket at a time, and can sort or hash about this many rows in memory.
+ROWS_PER_BUCKET = 1_000_000
+
 # A reader skips whole pages only, so a table that is read by ranges needs short ones.
 _RANGE_PAGES = {"parquet.page.row.count.limit": "5000"}
 
@@ -31,10 +35,15 @@ class Layout:
     file_format: str = "parquet"
     buckets: int | None = None
 
-    def sized_for(self, spark: SparkSession) -> Layout:
-        """The layout with a definite number of buckets: one per core, or on a cluster per shuffle partition."""
+    def sized_for(self, spark: SparkSession, rows: int = 0) -> Layout:
+        """The layout with a definite number of buckets: one per core, or on a cluster per shuffle partition.
+
+        Each core gets several if the `rows` to be expected would make the buckets too large for memory.
+        """
+        cores = spark.sparkContext.defaultParallelism
         tasks = 1 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return Layout(self.file_format, self.buckets or max(tasks, spark.sparkContext.defaultParallelism))
+        per_core = math.ceil(rows / (ROWS_PER_BUCKET * cores)) or 1
+        return Layout(self.file_format, self.buckets or max(tasks, per_core * cores))
 
     def write(self, rows: DataFrame, path: str, key: str, order: Sequence[str] = (), **options: str) -> None:
         """Write rows to a new folder, each file sorted by `order` and the key.

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from asknown import Feeds, Warehouse
+from asknown import Feeds, Layout, Warehouse
 from asknown.operators.versions import CONTENT_FIELDS, version_history, with_payload_hash
 from asknown.plans.repairs import withdraw_day
 from asknown.quality.invariants import judge_histories
 from asknown.rules import SHARED_ITEM_RULES, WIDER_CANCELLED_STATUSES, Rules
-from asknown.sources import day_table
+from asknown.sources import day_table, layout
 from asknown.sources.layout import SortedBuckets
 from asknown.sources.schemas import WALL_CLOCK_COLUMNS
 from asknown.sources.tables import materialize
@@ -30,12 +30,12 @@ def shuffles(plan) -> int:
 
 @pytest.fixture
 def shuffled_tables(spark, monkeypatch):
-    """The names of the tables whose writes take a shuffle of their own."""
+    """The names of the tables whose writes take a shuffle of their own, once for each such shuffle."""
     names = []
 
     def watched(write):
         def note_and_write(writer, target, *arguments, **options):
-            if shuffles(writer._df._jdf.queryExecution().executedPlan()):
+            for _ in range(shuffles(writer._df._jdf.queryExecution().executedPlan())):
                 names.append(Path(options.get("path", target)).stem)
             return write(writer, target, *arguments, **options)
 
@@ -136,3 +136,13 @@ def test_ranges_of_days_keep_small_days_whole_and_split_a_large_one(spark, monke
     assert sorted(day for day, _, _ in shares if day != 8) == [day for day in range(1, 30) if day != 8]
     assert len({task for day, task, _ in shares if day == 8}) > 1
     assert_same_table(ranges.toArrow(), rows.toArrow())
+
+
+def test_the_buckets_of_a_new_warehouse_grow_with_its_feeds(spark, tmp_path, feeds, monkeypatch, shuffled_tables):
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", feeds.event_count() // 5)
+    opened_earlier = Warehouse(spark, str(tmp_path))
+    Warehouse(spark, str(tmp_path)).catch_up(feeds, DAYS[5])
+    assert opened_earlier.layout == Layout(buckets=6)
+    opened_earlier.replay_from(feeds, DAYS[3])
+    assert sorted(shuffled_tables) == ["extra_info_cdc", "latest_versions", "product_item_cdc", "purchase_cdc"]
+    assert_history(opened_earlier.history(), version_history(feeds))
