@@ -89,7 +89,10 @@ class Warehouse:
             raise ValueError(f"the warehouse is stored with {self.layout}, which can't be changed")
         file_format = self.layout.file_format
         self.files = history_table(spark, root, file_format)
-        self._feeds = [DayTable(spark, f"{root}/feeds/{t.name}", t.schema, file_format) for t in FEED_TABLES.values()]
+        self._feeds = [
+            DayTable(spark, f"{root}/feeds/{name}", schema, file_format, COMPACT_FILES)
+            for name, schema in FEED_TABLES.values()
+        ]
         self._log = BatchLog(spark, root, file_format)
 
     def progress(self) -> Progress:
@@ -133,7 +136,7 @@ class Warehouse:
     def receive(self, feeds: Feeds) -> None:
         """Put whole ingestion days into the warehouse's own copy of the feeds, in place of what it has for them."""
         self._claim()
-        run_together(self.spark, *(partial(table.replace_days, rows) for table, rows in zip(self._feeds, feeds)))
+        run_together(self.spark, *(partial(table.copy_days, rows) for table, rows in zip(self._feeds, feeds)))
 
     def feeds(self) -> Feeds:
         """The days of the warehouse's own copy of the feeds that have not expired."""

@@ -22,6 +22,9 @@ DAY_PARTITIONS = 512
 # A task that writes a range of days sorts at most about this many rows, so that it can do so in memory.
 ROWS_PER_TASK = 1_000_000
 
+# Rows may be written where they lie if that takes at most this many times the files of a write in day order.
+MAX_SCATTER = 2
+
 _PARTITION = "transaction_date="
 
 Completion = Callable[[DataFrame], DataFrame]
@@ -45,6 +48,13 @@ def grouped_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DAY_PARTITIONS, "transaction_date")
 
 
+def lie_by_day(rows: DataFrame) -> bool:
+    """Whether stored rows are already dealt over several tasks by day, as in a feed whose files follow one another."""
+    pieces = rows.selectExpr("spark_partition_id() AS task", "transaction_date").distinct()
+    files, tasks, days = pieces.selectExpr("count(*)", *(f"count(DISTINCT {name})" for name in pieces.columns)).first()
+    return tasks > 1 and files <= MAX_SCATTER * (tasks + days)
+
+
 def in_day_ranges(rows: DataFrame, sizes: DaySizes) -> DataFrame:
     """Like `grouped_by_day` without the shuffle, for stored rows whose files are sorted by day.
 
@@ -94,11 +104,15 @@ class DayTable:
 
     def replace(self, rows: DataFrame, complete: Completion | None = None, sizes: DaySizes | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, complete, sizes, "static")
+        self._write(_grouped(rows, sizes), complete, "static")
 
     def replace_days(self, rows: DataFrame, complete: Completion | None = None, sizes: DaySizes | None = None) -> None:
         """Replace the days that occur in the rows. The files of all other days stay untouched."""
-        self._write(rows, complete, sizes, "dynamic")
+        self._write(_grouped(rows, sizes), complete, "dynamic")
+
+    def copy_days(self, stored: DataFrame) -> None:
+        """Like `replace_days`, for rows that are cheap to read twice. They are shuffled only if days are scattered."""
+        self._write(stored if lie_by_day(stored) else grouped_by_day(stored), None, "dynamic")
 
     def empty_days(self, days: Iterable[date]) -> None:
         """Replace days by no rows, which `replace_days` has no way of saying."""
@@ -119,12 +133,15 @@ class DayTable:
         nothing = no_rows(self.spark, self.schema).drop("transaction_date")
         nothing.write.save(self.folder(day), self.file_format, "overwrite")
 
-    def _write(self, rows: DataFrame, complete: Completion | None, sizes: DaySizes | None, overwrite_mode: str) -> None:
-        grouped = in_day_ranges(rows, sizes) if sizes else grouped_by_day(rows)
-        arranged = grouped.sortWithinPartitions("transaction_date", "purchase_id")
+    def _write(self, rows: DataFrame, complete: Completion | None, overwrite_mode: str) -> None:
+        arranged = rows.sortWithinPartitions("transaction_date", "purchase_id")
         if complete:
             arranged = complete(arranged)
         writer = arranged.selectExpr(*self.schema.names).write.partitionBy("transaction_date")
         writer = writer.options(partitionOverwriteMode=overwrite_mode, **self.write_options)
         with session_defaults(rows.sparkSession, day_write_defaults(self.spark)), compact_timestamps(rows.sparkSession):
             writer.save(self.path, self.file_format, "overwrite")
+
+
+def _grouped(rows: DataFrame, sizes: DaySizes | None) -> DataFrame:
+    return in_day_ranges(rows, sizes) if sizes else grouped_by_day(rows)

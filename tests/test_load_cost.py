@@ -1,6 +1,7 @@
 """Loads shuffle their events once, and store nothing bulky that can be derived."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -146,3 +147,18 @@ def test_the_buckets_of_a_new_warehouse_grow_with_its_feeds(spark, tmp_path, fee
     opened_earlier.replay_from(feeds, DAYS[3])
     assert sorted(shuffled_tables) == ["extra_info_cdc", "latest_versions", "product_item_cdc", "purchase_cdc"]
     assert_history(opened_earlier.history(), version_history(feeds))
+
+
+@pytest.mark.parametrize("filed_by, shuffled", [("transaction_date", 0), ("purchase_id", 3)])
+def test_feeds_are_copied_compactly_and_shuffled_only_if_their_days_are_scattered(
+    spark, tmp_path, feeds, monkeypatch, filed_by, shuffled
+):
+    delivered = feeds.each(lambda events: materialize(events.repartitionByRange(6, filed_by)))
+    monkeypatch.setattr(day_table, "grouped_by_day", shuffle := Mock(wraps=day_table.grouped_by_day))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "6"}):
+        warehouse.receive(delivered)
+    assert len(shuffle.call_args_list) == shuffled
+    for copy, events in zip(warehouse.feeds(), feeds):
+        assert all(".zstd." in file for file in copy.inputFiles())
+        assert_same_table(copy.toArrow(), events.toArrow())
