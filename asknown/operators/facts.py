@@ -38,9 +38,14 @@ FACT_COLUMNS = (
 )
 
 
-def daily_facts(feeds: Feeds, rules: Rules = DEFAULT_RULES, first_day: date | None = None) -> DataFrame:
-    """The candidates for a version: a fact row per purchase and ingestion day that touched it."""
-    return _fact_rows(purchase_days(feeds, rules, first_day), rules, "transaction_date")
+def daily_facts(
+    feeds: Feeds, rules: Rules = DEFAULT_RULES, first_day: date | None = None, buckets: int | None = None
+) -> DataFrame:
+    """The candidates for a version: a fact row per purchase and ingestion day that touched it.
+
+    If the feeds are gathered into `buckets`, shared items are sent there to join them.
+    """
+    return _fact_rows(purchase_days(feeds, rules, first_day, buckets), rules, "transaction_date")
 
 
 def current_facts(feeds: Feeds, rules: Rules = DEFAULT_RULES, **more_feeds: DataFrame) -> DataFrame:

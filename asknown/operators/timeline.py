@@ -40,13 +40,13 @@ def trimmed(part: str) -> Column:
     )
 
 
-def purchase_days(feeds: Feeds, rules: Rules, first_day: date | None = None) -> DataFrame:
+def purchase_days(feeds: Feeds, rules: Rules, first_day: date | None = None, buckets: int | None = None) -> DataFrame:
     """One row per purchase and day that touched it, from its first header and from `first_day` on.
 
     The structs `header`, `item` and `extra` hold the newest events ingested by the end of that day.
     """
     if rules.shares_items:
-        days = _days_with_shared_items(feeds, rules, first_day)
+        days = _days_with_shared_items(feeds, rules, first_day, buckets)
     else:
         days = day_end_states(parts_of(feeds), "purchase_id", first_day).where("header IS NOT NULL")
     return ingested(days, first_day)
@@ -69,29 +69,38 @@ def _next_day(key: str) -> Column:
     return F.coalesce(F.lead("transaction_date").over(by_day(key)), F.expr(f"{date_literal(date.max)} + 1"))
 
 
-def _days_with_shared_items(feeds: Feeds, rules: Rules, first_day: date | None) -> DataFrame:
-    """Overlay each purchase's spans with the spans of the item that it holds.
+def _days_with_shared_items(feeds: Feeds, rules: Rules, first_day: date | None, buckets: int | None) -> DataFrame:
+    """Add to each purchase's own events the item states that reach it. The last counts while that item is held."""
+    own = {"header": feeds.purchase, "extra": feeds.purchase_extra_info}
+    spans, hot = _item_spans(feeds.product_item, rules, first_day), HotKeys.of(feeds.purchase, "prod_item_id")
+    arrivals = _item_arrivals(item_holdings(own, first_day), spans, hot)
+    if buckets:
+        arrivals = arrivals.repartition(buckets, "purchase_id")
+    so_far = through_day("purchase_id")
+    newest = {**{part: F.max(trimmed(part)) for part in own}, "item": F.last("item", ignorenulls=True)}
+    daily = newest_of_each_day({**own, "item": arrivals}, "purchase_id", first_day)
+    states = daily.withColumns({part: event.over(so_far) for part, event in newest.items()}).where("header IS NOT NULL")
+    return states.withColumn("item", F.expr("IF(item.prod_item_id = header.prod_item_id, item, NULL)"))
 
-    A span meets the item state in force on its first day, and every change of the item inside it.
-    Resends of an unchanged item are not passed on to its holders: they can't make a version, and
-    for a widely shared item they would multiply its holders by the days of the year.
+
+def _item_arrivals(holdings: DataFrame, spans: DataFrame, hot: HotKeys) -> DataFrame:
+    """The item states that reach each purchase, dated by the day on which they do. Only ids and days go to fetch them.
+
+    A holding meets the item state in force on its first day, unless the purchase has that already, and every change
+    of the item inside it. Resends of an unchanged item are not passed on to its holders: they can't make a version,
+    and for a widely shared item they would multiply its holders by the days of the year.
     """
-    holdings = item_holdings({"header": feeds.purchase, "extra": feeds.purchase_extra_info}, first_day)
-    overlaid = salted_join(
-        holdings,
-        _item_spans(feeds.product_item, rules, first_day),
-        HotKeys.of(feeds.purchase, "prod_item_id"),
-        "left",
-        "item_from < held_until AND item_until > transaction_date AND (item_from <= transaction_date OR is_news)",
-    )
-    # If the item's very first event comes inside a span, the span also opens with a day without item.
-    waited = "IF(is_first AND item_from > transaction_date, array(false, true), array(true))"
-    return overlaid.withColumn("has_item", F.expr(f"explode({waited})")).selectExpr(
+    in_order = by_day("purchase_id")
+    continues = F.lag("prod_item_id").over(in_order) == F.col("prod_item_id")
+    held_before = F.when(continues, F.lag("transaction_date").over(in_order)).alias("held_before")
+    meets = "item_from < held_until AND item_until > transaction_date AND (item_from <= transaction_date OR is_news)"
+    is_unknown = "held_before IS NULL OR IF(is_news, item_from >= transaction_date, item_from > held_before)"
+    asking = holdings.select("purchase_id", "prod_item_id", "transaction_date", "held_until", held_before)
+    return salted_join(asking, spans, hot, "inner", f"{meets} AND ({is_unknown})").selectExpr(
         "purchase_id",
-        "IF(has_item, greatest(transaction_date, item_from), transaction_date) AS transaction_date",
-        "header",
-        "IF(has_item, item, NULL) AS item",
-        "extra",
+        "prod_item_id",
+        *(f"item.{field}" for field in (*_ITEM_CONTENT, "transaction_datetime")),
+        "greatest(transaction_date, item_from) AS transaction_date",
     )
 
 

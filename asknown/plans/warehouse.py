@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from asknown.days import ONE_DAY
 from asknown.operators.comparison import history_differences
 from asknown.operators.facts import daily_facts
-from asknown.operators.gathering import gathered
+from asknown.operators.gathering import gathered, in_buckets
 from asknown.operators.snapshots import latest_versions
 from asknown.operators.touched import touched_events
 from asknown.operators.versions import as_versions, find_changes, stamped, with_payload_hash
@@ -237,7 +237,7 @@ class Warehouse:
         def write_versions(events: Feeds) -> DailyCounts:
             with passing_scratch(self.spark):
                 known = self._state.read(progress.state_layers) if first_day else None
-                changes = self._set_down(_changes(known, events, first_day, rules))
+                changes = self._set_down(_changes(known, events, first_day, rules, layout.buckets))
                 return run_together(
                     self.spark,
                     lambda: self._write_history(changes, rules, first_day, last_day),
@@ -245,8 +245,10 @@ class Warehouse:
                 )[0]
 
         with gathered(fresh, rules, layout.buckets) as events:
-            # The superseded events of a hot item, which gathering drops, may name further purchases.
-            touches = fresh if rules.shares_items else events
+            touches = events
+            if rules.shares_items:
+                # The superseded events of a hot item, which gathering drops, may name further purchases.
+                touches = events._replace(product_item=in_buckets(fresh.product_item, "purchase_id", layout.buckets))
             counts, intake, _ = run_together(
                 self.spark,
                 lambda: write_versions(events),
@@ -277,7 +279,8 @@ class Warehouse:
         self._require_state_before(day, feeds, progress)
         known = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
         with passing_scratch(self.spark):
-            changes = self._set_down(_changes(known, feeds.ingested(day, day), day, progress.rules))
+            fresh = feeds.ingested(day, day)
+            changes = self._set_down(_changes(known, fresh, day, progress.rules, self.layout.buckets))
             if not history_differences(self.files.read(day, day), as_versions(changes, progress.rules)).isEmpty():
                 raise ClosedDayError(f"the feeds no longer give the versions stored for {day}; replay from it")
             return Load("REBUILD", 1, _total(self._write_history(changes, progress.rules, day, day)), progress)
@@ -314,13 +317,13 @@ class Warehouse:
         return self.files.read(first_day, min(last_day or date.max, progress.loaded_through))
 
 
-def _changes(known: Knowledge | None, fresh: Feeds, first_day: date | None, rules: Rules) -> DataFrame:
+def _changes(known: Knowledge | None, fresh: Feeds, first_day: date | None, rules: Rules, buckets: int) -> DataFrame:
     """The changes that the events from a day on bring, given what was known before it."""
     if known is None:
-        return find_changes(daily_facts(fresh, rules))
+        return find_changes(daily_facts(fresh, rules, buckets=buckets))
     purchases, earlier = touched_events(known.events, known.holders, fresh, rules)
     stored = with_payload_hash(latest_versions(purchases.select(known.versions)))
-    return find_changes(daily_facts(earlier.union(fresh), rules, first_day), stored)
+    return find_changes(daily_facts(earlier.union(fresh), rules, first_day, buckets), stored)
 
 
 def _total(counts: DailyCounts) -> int:

@@ -29,6 +29,26 @@ def shuffles(plan) -> int:
     return (plan.nodeName() == "Exchange") + sum(map(shuffles, children))
 
 
+def steps(plan, *names: str) -> list:
+    """The steps of a physical plan that have one of some names, apart from those behind a cache."""
+    children = [plan.children().apply(position) for position in range(plan.children().size())]
+    return [plan] * (plan.nodeName() in names) + [step for child in children for step in steps(child, *names)]
+
+
+@pytest.fixture
+def change_plans(spark, monkeypatch):
+    """The physical plans by which loads find their changes."""
+    plans, store = [], SortedBuckets.store
+
+    def note_and_store(buckets, rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return store(buckets, rows, path)
+
+    monkeypatch.setattr(SortedBuckets, "store", note_and_store)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
 @pytest.fixture
 def shuffled_tables(spark, monkeypatch):
     """The names of the tables whose writes take a shuffle of their own, once for each such shuffle."""
@@ -162,3 +182,10 @@ def test_feeds_are_copied_compactly_and_shuffled_only_if_their_days_are_scattere
     for copy, events in zip(warehouse.feeds(), feeds):
         assert all(".zstd." in file for file in copy.inputFiles())
         assert_same_table(copy.toArrow(), events.toArrow())
+
+
+def test_headers_stay_in_their_buckets_while_shared_items_are_fetched(spark, tmp_path, feeds, change_plans):
+    Warehouse(spark, str(tmp_path), SHARED_ITEM_RULES).replay_all(feeds)
+    back, there = (set(shuffle.schema().fieldNames()) for shuffle in steps(change_plans[0], "Exchange"))
+    assert there == {"purchase_id", "prod_item_id", "transaction_date", "held_until", "held_before"}
+    assert not back & {"header", "extra", "buyer_id", "subsidiary"}
