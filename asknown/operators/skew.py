@@ -92,19 +92,27 @@ def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str, conditi
 
 @dataclass(frozen=True)
 class KeySet:
-    """The distinct values of a key column, for filtering other tables by them.
+    """The values of a key column, for filtering other tables by them.
 
     If they are few, they are broadcast and a table is filtered where it is read. Otherwise only its hot
     keys are, and its other rows meet them in a shuffle or, if it is bucketed, in their buckets.
+    Keys that are aligned with a table's buckets stay where they are, and each task hashes those of its bucket.
     """
 
     keys: DataFrame
     is_small: bool
+    is_aligned: bool = False
 
     @classmethod
-    def of(cls, key: str, *frames: DataFrame, at_most: int | None = None) -> KeySet:
-        """The keys of some frames. Their rows are counted to bound the size, unless a bound is known."""
+    def of(cls, key: str, *frames: DataFrame, at_most: int | None = None, aligned: bool = False) -> KeySet:
+        """The keys of some frames. Their rows are counted to bound the size, unless a bound is known.
+
+        Frames are `aligned` if they are partitioned like the tables to be filtered, into parts that fit in memory.
+        Their keys may repeat, since hashing them is cheaper than making them distinct first.
+        """
         values = union_all(frame.select(key) for frame in frames)
+        if aligned:
+            return cls(values, is_small=False, is_aligned=True)
         keys = in_place(values, key, lambda rows: rows.distinct())
         if (values.count() if at_most is None else at_most) <= MAX_BROADCAST_KEYS:
             return cls(keys, is_small=True)
@@ -123,6 +131,8 @@ class KeySet:
         def joined(part: DataFrame, keys: DataFrame) -> DataFrame:
             return part.join(keys, keys.columns, how).selectExpr(*rows.columns)
 
+        if self.is_aligned:
+            return in_place(self.keys, *self.keys.columns, lambda keys: joined(rows, keys.hint("shuffle_hash")))
         if self.is_small:
             return joined(rows, F.broadcast(self.keys))
         if not (hot := HotKeys.of(rows, *self.keys.columns)):

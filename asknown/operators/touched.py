@@ -9,6 +9,7 @@ from asknown.operators.compaction import by_day
 from asknown.operators.skew import HotKeys, KeySet, salted_join
 from asknown.operators.timeline import item_holdings
 from asknown.rules import Rules
+from asknown.sources.layout import Layout
 from asknown.sources.schemas import FEED_TABLES
 from asknown.sources.tables import Feeds, materialize, union_all
 
@@ -90,13 +91,17 @@ def item_holders(headers: DataFrame) -> DataFrame:
     return headers.select("prod_item_id", "purchase_id").dropna().distinct()
 
 
-def touched_events(earlier: Feeds, holders: DataFrame, fresh: Feeds, rules: Rules) -> tuple[KeySet, Feeds]:
+def touched_events(
+    earlier: Feeds, holders: DataFrame, fresh: Feeds, rules: Rules, layout: Layout | None = None
+) -> tuple[KeySet, Feeds]:
     """The purchases that some fresh events may touch, and those of the earlier events that bear on them.
 
     `holders` are the `item_holders` of the earlier events. They are read only if items are shared.
+    A `layout` says that the earlier and the fresh events both lie in its buckets.
     """
     if not rules.shares_items:
-        purchases = KeySet.of("purchase_id", *fresh, at_most=fresh.event_count())
+        size = fresh.event_count()
+        purchases = KeySet.of("purchase_id", *fresh, at_most=size, aligned=bool(layout and layout.has_room_for(size)))
         return purchases, earlier.each(purchases.select)
 
     reached = KeySet.of("prod_item_id", fresh.product_item).select(holders)

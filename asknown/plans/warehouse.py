@@ -237,7 +237,7 @@ class Warehouse:
         def write_versions(events: Feeds) -> DailyCounts:
             with passing_scratch(self.spark):
                 known = self._state.read(progress.state_layers) if first_day else None
-                changes = self._set_down(_changes(known, events, first_day, rules, layout.buckets))
+                changes = self._set_down(_changes(known, events, first_day, rules, layout))
                 return run_together(
                     self.spark,
                     lambda: self._write_history(changes, rules, first_day, last_day),
@@ -279,8 +279,7 @@ class Warehouse:
         self._require_state_before(day, feeds, progress)
         known = self._state.as_of(progress.state_layers, feeds, day - ONE_DAY)
         with passing_scratch(self.spark):
-            fresh = feeds.ingested(day, day)
-            changes = self._set_down(_changes(known, fresh, day, progress.rules, self.layout.buckets))
+            changes = self._set_down(_changes(known, feeds.ingested(day, day), day, progress.rules))
             if not history_differences(self.files.read(day, day), as_versions(changes, progress.rules)).isEmpty():
                 raise ClosedDayError(f"the feeds no longer give the versions stored for {day}; replay from it")
             return Load("REBUILD", 1, _total(self._write_history(changes, progress.rules, day, day)), progress)
@@ -317,12 +316,21 @@ class Warehouse:
         return self.files.read(first_day, min(last_day or date.max, progress.loaded_through))
 
 
-def _changes(known: Knowledge | None, fresh: Feeds, first_day: date | None, rules: Rules, buckets: int) -> DataFrame:
-    """The changes that the events from a day on bring, given what was known before it."""
+def _changes(
+    known: Knowledge | None, fresh: Feeds, first_day: date | None, rules: Rules, layout: Layout | None = None
+) -> DataFrame:
+    """The changes that the events from a day on bring, given what was known before it.
+
+    A `layout` says that both already lie in its buckets.
+    """
+    buckets = layout and layout.buckets
     if known is None:
         return find_changes(daily_facts(fresh, rules, buckets=buckets))
-    purchases, earlier = touched_events(known.events, known.holders, fresh, rules)
+    purchases, earlier = touched_events(known.events, known.holders, fresh, rules, layout)
     stored = with_payload_hash(latest_versions(purchases.select(known.versions)))
+    if purchases.is_aligned:
+        # After a merge join, Spark would sort all the fact rows a second time.
+        stored = stored.hint("shuffle_hash")
     return find_changes(daily_facts(earlier.union(fresh), rules, first_day, buckets), stored)
 
 

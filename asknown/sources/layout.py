@@ -45,6 +45,10 @@ class Layout:
         per_core = math.ceil(rows / (ROWS_PER_BUCKET * cores)) or 1
         return Layout(self.file_format, self.buckets or max(tasks, per_core * cores))
 
+    def has_room_for(self, rows: int) -> bool:
+        """Whether a task can hold one bucket's share of so many rows in memory."""
+        return rows <= self.buckets * ROWS_PER_BUCKET
+
     def write(self, rows: DataFrame, path: str, key: str, order: Sequence[str] = (), **options: str) -> None:
         """Write rows to a new folder, each file sorted by `order` and the key.
 

@@ -189,3 +189,16 @@ def test_headers_stay_in_their_buckets_while_shared_items_are_fetched(spark, tmp
     back, there = (set(shuffle.schema().fieldNames()) for shuffle in steps(change_plans[0], "Exchange"))
     assert there == {"purchase_id", "prod_item_id", "transaction_date", "held_until", "held_before"}
     assert not back & {"header", "extra", "buyer_id", "subsidiary"}
+
+
+@pytest.mark.parametrize("room, hash_joins", [(1_000_000, 5), (1, 0)])
+def test_a_catch_up_looks_up_its_state_in_place_if_that_fits_in_memory(
+    spark, tmp_path, feeds, change_plans, monkeypatch, room, hash_joins
+):
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", room)
+    warehouse = Warehouse(spark, str(tmp_path), layout=Layout(buckets=3))
+    warehouse.catch_up(feeds, DAYS[3])
+    warehouse.catch_up(feeds)
+    assert len(steps(change_plans[-1], "ShuffledHashJoin")) == hash_joins
+    assert bool(steps(change_plans[-1], "Exchange", "BroadcastExchange", "SortMergeJoin")) == (not hash_joins)
+    assert_history(warehouse.history(), version_history(feeds))
